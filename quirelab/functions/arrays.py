@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def constant(value: list, kind: str) -> Column:
+    """A list as one literal of the given type; ``lit`` would build it element by element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that rounds toward zero and, unlike ``/``, is exact beyond 2**53."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -21,7 +21,6 @@ TOKEN_PATTERNS = {
     "words": f"{_WORD_CHARACTER}+",
     "long_words": f"{_WORD_CHARACTER}{{2,}}",
     "pieces": r"\P{IsWhite_Space}+",
-    "symbols": _SYMBOL,
     "words_and_symbols": f"{_WORD_CHARACTER}+|{_SYMBOL}",
 }
 
@@ -51,19 +50,14 @@ def tokenize(text: Column, mode: str = "words", lower: bool = True) -> Column:
     return F.transform(tokens, lambda token: F.lower(token)) if lower else tokens
 
 
-def count_tokens(text: Column, mode: str = "words") -> Column:
-    """The number of tokens that ``tokenize`` finds."""
-    return F.regexp_count(text, F.lit(TOKEN_PATTERNS[mode]))
-
-
 def replace_punctuation(text: Column, replacement: str = " ") -> Column:
     """The text with each of the 32 ASCII punctuation characters replaced."""
     return F.regexp_replace(text, r"\p{Punct}", replacement)
 
 
-def plain_text(text: Column) -> Column:
-    """Only the word characters and white space of a text, lower-cased."""
-    return F.lower(F.regexp_replace(text, _SYMBOL, ""))
+def remove_symbols(text: Column) -> Column:
+    """Only the word characters and white space of a text."""
+    return F.regexp_replace(text, _SYMBOL, "")
 
 
 def ngrams(tokens: Column, n: int) -> Column:

@@ -29,6 +29,12 @@ Statistic = TypeVar("Statistic")
 FAN_IN = 16
 
 ROWS_PER_BLOCK = 4096
+MIN_ROWS_PER_TASK = 1024
+
+
+def worthwhile_tasks(n_rows: int) -> int:
+    """The most tasks worth giving a pass. Each returns a model's worth of sums, however few rows it has."""
+    return max(math.ceil(n_rows / MIN_ROWS_PER_TASK), 1)
 
 
 def add(left: Any, right: Any) -> Any:
@@ -62,11 +68,11 @@ class Blocks:
 
     def __init__(self, frame: DataFrame):
         self.frame = frame
-        self._packed = materialize(map_batches(frame, _pack, "n_rows int, block binary"))
-        size, self._partitions = self._packed.withColumn("part", F.spark_partition_id() + 1).agg(
-            F.sum("n_rows"), F.max("part")
-        ).first()
+        packed = materialize(map_batches(frame, _pack, "n_rows int, block binary"))
+        size, last = packed.withColumn("part", F.spark_partition_id()).agg(F.sum("n_rows"), F.max("part")).first()
         self.size: int = size or 0
+        self._partitions = min((last or 0) + 1, worthwhile_tasks(self.size))
+        self._packed = packed.coalesce(self._partitions)
 
     def __enter__(self) -> Self:
         self._packed.persist()

@@ -63,7 +63,9 @@ def validation_loss(model: DataFrame, held_out: DataFrame, order: int, n_words:
     )
 
 
-def continue_texts(model: DataFrame, prompts: DataFrame, order: int, n_words: int, top_k: int = 50, seed: int = DEFAULT_SEED) -> DataFrame:
+def continue_texts(
+    model: DataFrame, prompts: DataFrame, order: int, n_words: int, top_k: int = 50, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Extend the ``tokens`` of every prompt by up to ``n_words``, each drawn from its ``top_k`` likeliest.
 
     All prompts advance together, one join per word. A prompt stops at a context that the model never saw.
@@ -73,7 +75,9 @@ def continue_texts(model: DataFrame, prompts: DataFrame, order: int, n_words: in
     for step in range(n_words):
         context = F.array_join(F.slice(_padded("tokens", order), F.size("tokens") + 1, order - 1), " ")
         offered = attach(prompts.withColumn("context", context), choices, "context", "left")
-        prompts = materialize(offered.withColumn("tokens", F.concat("tokens", _draw_word(step, seed))).select(*prompts.columns))
+        prompts = materialize(
+            offered.withColumn("tokens", F.concat("tokens", _draw_word(step, seed))).select(*prompts.columns)
+        )
     return prompts
 
 

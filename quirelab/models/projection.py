@@ -48,7 +48,9 @@ def fit_projection(points: Points, dims: int) -> Projection:
     if not points.size:
         return Projection(np.empty(0), np.empty((0, dims)))
     _, mean, scatter = points.measure(_moments, _merge_moments)
-    axes = np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :dims]
+    variances, axes = np.linalg.eigh(scatter)
+    # Along an axis without variance every coordinate is 0, not rounding noise.
+    axes = (axes * (variances > 1e-13 * variances[-1]))[:, ::-1][:, :dims]
     return Projection(mean, axes * np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(axes.shape[1])]))
 
 
@@ -76,7 +78,9 @@ def hashed_vectors(rows: DataFrame, cells: DataFrame, value: str, dims: int, see
 
     def densify(batch: pa.RecordBatch) -> Iterator[Columns]:
         slots = to_ragged(batch["slot"])
-        sums = np.bincount(slots.owners() * 2 * dims + slots.values, to_ragged(batch["value"]).values, len(slots) * 2 * dims)
+        sums = np.bincount(
+            slots.owners() * 2 * dims + slots.values, to_ragged(batch["value"]).values, len(slots) * 2 * dims
+        )
         signed = sums.reshape(len(slots), 2, dims)
         yield [*batch.drop_columns(["slot", "value"]).columns, to_lists(signed[:, 0] - signed[:, 1])]
 
@@ -105,7 +109,14 @@ def density_grid(points: DataFrame, x: str, y: str, bins: int = 50, bandwidth: f
         across, up = (np.exp(-0.5 * ((c - v[:, None]) / s) ** 2) / s for c, v, s in zip(centres, values, spreads))
         counts = np.histogram2d(*values, bins=edges)[0]
         x_bin, y_bin = np.indices((bins, bins)).reshape(2, -1)
-        yield [x_bin, y_bin, centres[0][x_bin], centres[1][y_bin], counts.ravel(), (across.T @ up).ravel() / (2 * np.pi * n)]
+        yield [
+            x_bin,
+            y_bin,
+            centres[0][x_bin],
+            centres[1][y_bin],
+            counts.ravel(),
+            (across.T @ up).ravel() / (2 * np.pi * n),
+        ]
 
     return (
         map_batches(points, tally, schema)

@@ -22,12 +22,16 @@ ROWS_PER_SHARD = 4096
 # Probes whose distances to a shard are held at once.
 _PROBES_PER_STEP = 128
 
+_SUMS = "run_name string, passage_id bigint, clustering int, cluster int, is_own boolean, n bigint, distance double"
+
 
 def _distance_sums(probes: pa.RecordBatch, shard: pa.RecordBatch) -> Columns:
     """For each probe, clustering and cluster: the shard's rows in it and their total distance to the probe."""
     own, theirs = to_numpy(probes["clusters"]), to_numpy(shard["clusters"])
     # One column per clustering and cluster, so that all clusterings share the distances.
-    codes, columns = np.unique(theirs.astype(np.int64) * theirs.shape[1] + np.arange(theirs.shape[1]), return_inverse=True)
+    codes, columns = np.unique(
+        theirs.astype(np.int64) * theirs.shape[1] + np.arange(theirs.shape[1]), return_inverse=True
+    )
     cluster, clustering = np.divmod(codes, theirs.shape[1])
     members = np.zeros((shard.num_rows, len(codes)))
     np.put_along_axis(members, columns, 1.0, axis=1)
@@ -56,13 +60,14 @@ def silhouettes(points: DataFrame, n_probes: int = 1000, seed: int = DEFAULT_SEE
     probes = sized.where(F.pmod(random_key(seed, "silhouette", "passage_id"), "count") < n_probes)
     probes = probes.select(*points.columns, F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard"))
 
-    schema = "run_name string, passage_id bigint, clustering int, cluster int, is_own boolean, n bigint, distance double"
-    sums = map_cogroups(probes, shards, ["run_name", "shard"], _distance_sums, schema)
+    sums = map_cogroups(probes, shards, ["run_name", "shard"], _distance_sums, _SUMS)
     probe = ("run_name", "clustering", "passage_id")
     others = F.sum("n") - F.col("is_own").cast("int")
     means = sums.groupBy(*probe, "cluster", "is_own").agg(F.try_divide(F.sum("distance"), others).alias("mean"))
     sides = means.groupBy(*probe).agg(
-        F.max(F.when(F.col("is_own"), F.col("mean"))).alias("a"), F.min(F.when(~F.col("is_own"), F.col("mean"))).alias("b")
+        F.max(F.when(F.col("is_own"), F.col("mean"))).alias("a"), F.min(
+            F.when(~F.col("is_own"), F.col("mean"))
+        ).alias("b")
     )
     score = F.when(F.col("b").isNotNull(), share(F.col("b") - F.col("a"), F.greatest("a", "b")))
     return sides.groupBy("run_name", "clustering").agg(F.avg(score).alias("silhouette"))

@@ -72,6 +72,8 @@ def resampled_scores(rows: DataFrame, repeats: int = 20, seed: int = DEFAULT_SEE
     def score(batch: pa.RecordBatch):
         weights, predicted = _weights(batch, repeats, seed), _probabilities(_design(scaling, batch), coefficients)
         row, repeat = np.nonzero(weights)
-        yield [batch["split"].take(row), repeat, batch["y_true"].take(row), predicted[row, repeat], weights[row, repeat]]
+        yield [
+            batch["split"].take(row), repeat, batch["y_true"].take(row), predicted[row, repeat], weights[row, repeat]
+        ]
 
     return map_batches(rows, score, schema)

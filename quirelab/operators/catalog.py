@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quirelab.functions.catalog import is_ascii_name, is_real_author, split_list
 from quirelab.operators.joins import attach
 from quirelab.operators.ordering import shared_places, top_counts, top_per_group
+from quirelab.session import materialize
 
 # Codes in the books table.
 ENGLISH = 1
@@ -82,19 +83,26 @@ def first_entries(catalog: Catalog, public_ids: DataFrame) -> DataFrame:
 
 def with_titles(rows: DataFrame, titles: DataFrame, key: str) -> DataFrame:
     """Add ``titles``: the distinct non-null titles under the row's key, in code point order."""
-    wanted = titles.join(rows.select(key).distinct(), key, "left_semi")
+    wanted = attach(titles.select(key, "title").distinct(), rows.select(key).distinct(), key, "left_semi")
     lists = wanted.groupBy(key).agg(F.sort_array(F.collect_set("title")).alias("titles"))
     return attach(rows, lists, key, "left").withColumn("titles", F.coalesce("titles", F.array()))
 
 
+def bibliographies(catalog: Catalog) -> DataFrame:
+    """One row per known author and English book of theirs, with the book's titles."""
+    books = catalog.credited(catalog.english_books()).join(catalog.authors, "author_id")
+    titled = with_titles(books, catalog.titles, "book_id")
+    return titled.select("author_id", "author_name", "book_id", "public_id", "titles")
+
+
 def prolific_authors(catalog: Catalog, min_books: int = MIN_WORKS, max_books: int | None = None) -> DataFrame:
     """The real authors whose number of English books lies within the bounds, ranked by it."""
     counted = catalog.books_per_author(catalog.english_books())
     counted = counted.where(is_real_author(F.col("author_name")) & (F.col("n_books") >= min_books))
     if max_books is not None:
         counted = counted.where(F.col("n_books") <= max_books)
-    ranked = shared_places(counted.withColumnRenamed("n_books", "english_books"), "english_books")
-    return ranked.withColumn("ascii_name", is_ascii_name(F.col("author_name")))
+    ranked = shared_places(materialize(counted.withColumnRenamed("n_books", "english_books")), "english_books")
+    return ranked.drop("share").withColumn("ascii_name", is_ascii_name(F.col("author_name")))
 
 
 def summarize_catalog(catalog: Catalog) -> DataFrame:

@@ -57,13 +57,17 @@ def remove_stop_words(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
 def normalize(passages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each passage in the normal forms that the models use, with its token counts and content words."""
     joined = F.col("text")
-    counts = {f"n_{mode}": mode for mode in ("words", "long_words", "pieces", "symbols")}
-    forms = passages.select("passage_id", text.join_lines("excerpt").alias("text")).select(
+    scans = {"words": text.tokenize(joined, lower=False), "bare": text.remove_symbols(joined)}
+    scanned = passages.select("passage_id", text.join_lines("excerpt").alias("text")).withColumns(scans)
+    forms = scanned.select(
         "passage_id",
         text.replace_punctuation(joined).alias("spaced_text"),
-        text.plain_text(joined).alias("plain_text"),
-        *(text.count_tokens(joined, mode).alias(name) for name, mode in counts.items()),
-        text.tokenize(joined).alias("tokens"),
+        F.lower("bare").alias("plain_text"),
+        F.size("words").alias("n_words"),
+        F.size(F.filter("words", lambda word: F.length(word) > 1)).alias("n_long_words"),
+        F.size(text.tokenize(joined, "pieces", lower=False)).alias("n_pieces"),
+        (F.length(joined) - F.length("bare")).alias("n_symbols"),
+        F.transform("words", lambda word: F.lower(word)).alias("tokens"),
     )
     return remove_stop_words(forms, stop_words).withColumnRenamed("tokens", "content_tokens")
 

@@ -54,7 +54,9 @@ def _exact_ratio(numerator: Column, denominator: Column) -> Column:
 def threshold_table(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Outcomes, precision, recall and F2 of predicting positive from each threshold up; 0 / 0 is 0."""
     stepped = counts.select(*by, _last_step_reached(F.col("score"), STEPS).alias("step_no"), "positives", "negatives")
-    tallies = stepped.groupBy(*by, "step_no").agg(F.struct(F.sum("positives").alias("p"), F.sum("negatives").alias("n")).alias("tally"))
+    tallies = stepped.groupBy(*by, "step_no").agg(
+        F.struct(F.sum("positives").alias("p"), F.sum("negatives").alias("n")).alias("tally")
+    )
     groups = tallies.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("step_no", "tally"))).alias("tallies"))
     steps = groups.withColumn("step_no", F.explode(F.sequence(F.lit(0), F.lit(STEPS))))
     positives, negatives = (F.coalesce(F.col("tallies")[F.col("step_no")][side], F.lit(0)) for side in "pn")
@@ -150,11 +152,15 @@ def _resampled_metrics(positives: np.ndarray, negatives: np.ndarray, steps: np.n
 
     lowest_first = np.flatnonzero(np.diff(steps, append=-1))[::-1]
     hits, flagged = hits[:, lowest_first], flagged[:, lowest_first]
-    table = np.stack([hits / np.maximum(flagged, 1), hits / np.maximum(actual, 1), 5 * hits / np.maximum(4 * actual + flagged, 1)])
+    table = np.stack(
+        [hits / np.maximum(flagged, 1), hits / np.maximum(actual, 1), 5 * hits / np.maximum(4 * actual + flagged, 1)]
+    )
     return np.vstack([table[:, np.arange(len(hits)), table[2].argmax(axis=1)], area])
 
 
-def bootstrap_intervals(counts: DataFrame, by: Sequence[str], repeats: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
+def bootstrap_intervals(
+    counts: DataFrame, by: Sequence[str], repeats: int = 500, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each of the ``curve_metrics`` as an exact ``estimate`` with a 95% percentile bootstrap interval.
 
     Resampling rows is a multinomial draw over their counts, so no row is ever copied. All rows are tallied
@@ -188,7 +194,9 @@ def bootstrap_intervals(counts: DataFrame, by: Sequence[str], repeats: int = 500
         return F.least(F.greatest(F.col(bound) + error, F.lit(0.0)), F.lit(1.0))
 
     return _metrics(counts, cumulative, by).join(bounds, [*by, "metric"]).select(
-        *by, "metric", F.col("value").alias("estimate"), corrected("low").alias("lower_bound"), corrected("high").alias("upper_bound")
+        *by, "metric", F.col("value").alias("estimate"), corrected("low").alias("lower_bound"), corrected("high").alias(
+            "upper_bound"
+        )
     )
 
 

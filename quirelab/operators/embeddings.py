@@ -112,7 +112,9 @@ def gather_matrices(line_vectors: DataFrame, rows: int = MATRIX_ROWS) -> DataFra
     too_many = F.raise_error(f"A passage has more than {rows} line vectors.")
     lines = F.when(F.size("lines") > rows, too_many).otherwise(F.col("lines"))
     zeros = F.array_repeat(F.lit(0.0), F.size(F.col("lines")[0]))
-    return gathered.select("passage_id", F.size(lines).alias("filled_rows"), pad_sequence(lines, rows, zeros).alias("matrix"))
+    return gathered.select(
+        "passage_id", F.size(lines).alias("filled_rows"), pad_sequence(lines, rows, zeros).alias("matrix")
+    )
 
 
 def centroids(points: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -33,7 +33,9 @@ def word_contrast(rows: DataFrame, n_words: int = 10) -> DataFrame:
         .groupBy("run_name", "passage_id", "y_true", "predicted", "word")
         .agg(F.count("*").cast("int").alias("passage_count"), F.min("pos").alias("pos"))
     )
-    top = materialize(top_per_group(in_wrong_rows, ["run_name", "passage_id"], [F.desc("passage_count"), "pos"], n_words))
+    top = materialize(
+        top_per_group(in_wrong_rows, ["run_name", "passage_id"], [F.desc("passage_count"), "pos"], n_words)
+    )
     wanted = attach(words, top.select("word").distinct(), "word", "left_semi")
     in_classes = materialize(wanted.groupBy("run_name", "y_true", "word").count())
 

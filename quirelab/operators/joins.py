@@ -40,6 +40,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A hash that deals rows out evenly, and the same way after a retry.
+
+    It reads only ``passage_id`` where there is one, so that wide columns can still be pruned.
+    """
+    return F.xxhash64(*(["passage_id"] if "passage_id" in rows.columns else rows.columns))
+
+
 def attach(
     rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner", load: str | None = None
 ) -> DataFrame:
@@ -57,14 +65,12 @@ def attach(
     loads = table.select(*keys, F.col(load).alias("count")) if load else materialize(rows.groupBy(*keys).count())
     hot = F.broadcast(_hot_keys(loads, keys))
     ways = F.coalesce("_ways", F.lit(1))
-    salt = F.pmod(F.xxhash64(*rows.columns), ways)
+    # Rows with a null key match nothing, so any salt will do to keep them from sharing one task.
+    keyless = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
+    salt = F.when(keyless, scatter(rows)).otherwise(F.pmod(scatter(rows), ways))
     dealt = rows.join(hot, keys, "left").select(*rows.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     copied = table.join(hot, keys, "left").select(*table.columns, every_salt.alias("_salt"))
-    if how in ("left", "left_anti"):
-        # Rows with a null key match nothing but stay, and would all land in one task.
-        keyless = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
-        dealt = dealt.withColumn("_salt", F.when(keyless, F.xxhash64(*rows.columns)).otherwise(F.col("_salt")))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

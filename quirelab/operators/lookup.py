@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quirelab.functions.batches import Columns, Ragged, list_lengths, map_batches, replacing, to_batch, to_numpy
-from quirelab.operators.joins import fits_broadcast
+from quirelab.operators.joins import fits_broadcast, scatter
 from quirelab.session import task_slots
 
 Entries = dict[str, np.ndarray]
@@ -82,7 +82,7 @@ def _map_blocks(
     schema: StructType,
 ) -> DataFrame:
     n_blocks = max(math.ceil(documents.count() / DOCUMENTS_PER_BLOCK), task_slots(documents.sparkSession))
-    blocked = documents.withColumn("_block", F.pmod(F.xxhash64(*documents.columns), F.lit(n_blocks)))
+    blocked = documents.withColumn("_block", F.pmod(scatter(documents), F.lit(n_blocks)))
     key = table.columns[0]
     needed = blocked.select(F.col("_block").alias("_for"), F.explode(F.array_distinct(tokens)).alias(key))
     supplied = needed.distinct().join(table.hint("merge"), key).select(*table.columns, "_for")

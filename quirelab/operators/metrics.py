@@ -21,7 +21,9 @@ def logged_classifications(scores: DataFrame) -> DataFrame:
 def logged_clusterings(scores: DataFrame) -> DataFrame:
     """The distinct clustering rows that have scores, with their ``cluster_no``."""
     rows = scores.where((F.col("task") == "clustering") & (F.size("logits") > 0))
-    return rows.select("run_name", "passage_id", "y_true", first_largest(F.col("logits")).alias("cluster_no")).distinct()
+    return rows.select(
+        "run_name", "passage_id", "y_true", first_largest(F.col("logits")).alias("cluster_no")
+    ).distinct()
 
 
 def logged_probabilities(scores: DataFrame) -> DataFrame:

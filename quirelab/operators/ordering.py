@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quirelab.functions.arrays import constant
 from quirelab.functions.draws import random_key
 from quirelab.session import materialize, shuffle_width
 
@@ -54,7 +55,7 @@ def numbered(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]
     for number, first_serial, rows in slices:
         shifts[number] = total - first_serial
         total += rows
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_slice")]
+    shift = constant(shifts, "array<bigint>")[F.col("_slice")]
     return sliced.select(*frame.columns, (F.col("_serial") + shift).alias(name)), total
 
 
@@ -62,8 +63,9 @@ def running_totals(
     frame: DataFrame, order: Order, amounts: dict[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """For each integer amount, add ``<name>``, its sum up to and including the row, and ``<name>_total``."""
-    sliced = frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    return _accumulate(materialize(sliced), by, order, amounts)
+    sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    # Only the first and the last group of a range can reach beyond it, so offsets are two rows per slice.
+    return _accumulate(sliced, by, order, amounts, F.broadcast(_offsets(sliced, by, amounts)))
 
 
 def shuffled_positions(
@@ -74,35 +76,56 @@ def shuffled_positions(
     # A uniform key needs no sampled range bounds: its leading bits already cut even slices.
     bits = (4 * shuffle_width(frame.sparkSession)).bit_length()
     sliced = frame.withColumn("_slice", F.shiftright(draw, 64 - bits).cast("int"))
-    return _accumulate(sliced, by, [draw, *key], {name: F.lit(1)}).withColumn(name, F.col(name) - 1)
+    ones = {name: F.lit(1)}
+    counted = _accumulate(sliced, by, [draw, *key], ones, _offsets(sliced, by, ones))
+    return counted.withColumn(name, F.col(name) - 1)
 
 
-def shared_places(frame: DataFrame, count: str, by: Sequence[str] = (), name: str = "place") -> DataFrame:
-    """Add 1 plus the number of the group's rows with a higher ``count``, so that ties share a place."""
+def shared_places(frame: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``place``, 1 plus the group's rows with a higher ``count``, and the ``share`` of its total count.
+
+    Only the distinct counts are ranked and broadcast: counts that sum to N take under ``sqrt(2 N) + 1``
+    values. ``by`` must therefore name a fixed, small set of groups.
+    """
     levels = frame.groupBy(*by, count).agg(F.count("*").alias("_tied"))
-    levels = running_totals(levels, [F.desc(count)], {"_reached": F.col("_tied")}, by)
-    places = levels.select(*by, count, (F.col("_reached") - F.col("_tied") + 1).alias(name))
-    return frame.join(places, [*by, count]).select(*frame.columns, name)
+    amounts = {"_reached": F.col("_tied"), "_sum": F.col("_tied") * F.col(count)}
+    places = running_totals(levels, [F.desc(count)], amounts, by).select(
+        *by,
+        count,
+        (F.col(count) / F.col("_sum_total")).alias("share"),
+        (F.col("_reached") - F.col("_tied") + 1).alias("place"),
+    )
+    return frame.join(F.broadcast(places), [*by, count]).select(*frame.columns, "share", "place")
 
 
-def _accumulate(sliced: DataFrame, by: Sequence[str], order: Order, amounts: dict[str, Column]) -> DataFrame:
+def _accumulate(
+    sliced: DataFrame, by: Sequence[str], order: Order, amounts: dict[str, Column], offsets: DataFrame
+) -> DataFrame:
+    """Sum within each slice and add its ``offsets``; a group without any lies in a single slice."""
     keys = [*by, "_slice"]
-    sums = sliced.groupBy(*keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    offsets = _group_offsets(sums, by, list(amounts)) if by else _table_offsets(sums, list(amounts))
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.sum(amount).over(so_far) + F.col(f"{name}_before") for name, amount in amounts.items()}
+    in_slice = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
+    for name, amount in amounts.items():
+        sums[name] = F.sum(amount).over(so_far) + F.coalesce(f"{name}_before", F.lit(0))
+        sums[f"{name}_total"] = F.coalesce(f"{name}_total", F.sum(amount).over(whole))
     helpers = ["_slice", *(f"{name}_before" for name in amounts)]
-    return sliced.join(offsets, keys).withColumns(running).drop(*helpers)
+    return sliced.join(offsets, keys, "left").withColumns(sums).drop(*helpers)
 
 
-def _group_offsets(sums: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:
-    """What precedes each slice of each group. A window here sees one row per slice."""
+def _offsets(sliced: DataFrame, by: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+    """What precedes each slice of the groups that span several. A window here sees one row per slice."""
+    sums = sliced.groupBy(*by, "_slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    if not by:
+        return _table_offsets(sums, list(amounts))
     group = Window.partitionBy(*by)
-    return sums.select(
+    spanning = sums.withColumn("_slices", F.count("*").over(group)).where(F.col("_slices") > 1)
+    return spanning.select(
         *by,
         "_slice",
-        *((F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"{name}_before") for name in names),
-        *(F.sum(name).over(group).alias(f"{name}_total") for name in names),
+        *((F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"{name}_before") for name in amounts),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
 
 

@@ -62,6 +62,11 @@ def sample_rows(
     return frame.where(among_first(frame, key, size, seed, "sample")[0])
 
 
+def shuffle_rows(frame: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``position``, a uniform random permutation from 0. Sort by it to read the rows in that order."""
+    return shuffled_positions(frame, key, seed, "shuffle", "position").drop("position_total")
+
+
 def sample_with_replacement(frame: DataFrame, key: Sequence[str], n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n`` independent uniform draws, with ``draw_no`` from 1 and the number of ``candidates``."""
     candidates, size = numbered(frame, key, "_at")

@@ -99,9 +99,8 @@ def leading_subjects(counts: DataFrame, n: int = 20) -> DataFrame:
 
 def select_seeds(ranked: DataFrame, min_works: int = MIN_WORKS) -> DataFrame:
     """The ranked works on a leading subject whose author is named, dated and has enough such works."""
-    leading = leading_places(slot_counts(ranked)).select(F.col("subject").alias("sub_a"))
-    dated = ranked.dropna(subset=["author", "birth_year", "death_year"])
-    candidates = dated.join(F.broadcast(leading), "sub_a", "left_semi")
+    leading = sorted({row.subject for row in leading_places(slot_counts(ranked)).collect()})
+    candidates = ranked.dropna(subset=["author", "birth_year", "death_year"]).where(F.col("sub_a").isin(leading))
     prolific = candidates.groupBy("author").count().where(F.col("count") >= min_works).select("author")
     return attach(candidates, prolific, "author", "left_semi").select(*ranked.columns)
 

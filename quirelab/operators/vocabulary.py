@@ -117,7 +117,9 @@ def language_model_blocks(encoded: DataFrame, length: int = SEQUENCE_LENGTH) ->
     def span(split: str, low: Column, high: Column) -> Column:
         """The document's start within a half, and where the half's last whole block ends."""
         usable = whole_quotient(high - low, length) * length
-        return F.struct(F.lit(split).alias("split"), (F.col("end") - F.col("n") - low).alias("at"), usable.alias("usable"))
+        return F.struct(
+            F.lit(split).alias("split"), (F.col("end") - F.col("n") - low).alias("at"), usable.alias("usable")
+        )
 
     spans = ends.select("passage_id", "n", F.inline(F.array(span("train", F.lit(0), half), span("val", half, total))))
     at, block_no = F.col("at"), F.col("block_no")

@@ -10,6 +10,8 @@ from quirelab.sources.stored import write_table
 from quirelab.sources.tables import read_table
 from quirelab.sources.text_files import read_book_folder
 
+__all__ = ["book_bodies", "book_chunks", "book_sentences"]
+
 
 def book_bodies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, book_folder: str | None = None

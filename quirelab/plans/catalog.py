@@ -13,6 +13,21 @@ from quirelab.sources.csv_files import read_export, write_csv
 from quirelab.sources.stored import write_table
 from quirelab.sources.tables import read_table
 
+__all__ = [
+    "catalog_csv_load",
+    "ranked_subjects",
+    "top_subjects",
+    "seed_works",
+    "catalog_wide",
+    "prolific_authors",
+    "author_bibliographies",
+    "catalog_summary",
+    "subject_top_downloads",
+    "shelf_counts",
+    "tag_frequencies",
+    "subject_inventory",
+]
+
 
 def catalog_csv_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_csv: str | None = None
@@ -34,7 +49,7 @@ def ranked_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_subjects(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """List the subjects that are among the commonest first, second or third subjects of the works."""
-    return subjects.leading_subjects(subjects.slot_counts(ranked_subjects(spark, data_dir)), n)
+    return subjects.leading_subjects(materialize(subjects.slot_counts(ranked_subjects(spark, data_dir))), n)
 
 
 def seed_works(
@@ -66,6 +81,11 @@ def prolific_authors(spark: SparkSession, data_dir: str, min_books: int = relati
     return relational.prolific_authors(read_catalog(spark, data_dir), min_books)
 
 
+def author_bibliographies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every known author's English books, each with all its titles, to look up who wrote what."""
+    return relational.bibliographies(read_catalog(spark, data_dir))
+
+
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the English books and the authors who meet each bar, to size up a sampling run."""
     return relational.summarize_catalog(read_catalog(spark, data_dir))

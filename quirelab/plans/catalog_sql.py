@@ -93,6 +93,13 @@ SELECT author_id, author_name, n_books AS english_books, rank() OVER (ORDER BY n
 FROM counts WHERE n_books >= 5 AND {_REAL_AUTHOR}
 """
 
+AUTHOR_BIBLIOGRAPHIES = """
+SELECT author_id, author_name, book_id, public_id,
+    coalesce(list(DISTINCT title ORDER BY title) FILTER (title IS NOT NULL), []) AS titles
+FROM authors JOIN book_authors USING (author_id) JOIN books USING (book_id) LEFT JOIN titles USING (book_id)
+WHERE language_code = 1 GROUP BY ALL
+"""
+
 CATALOG_SUMMARY = f"""
 WITH {_ENGLISH_COUNTS}
 SELECT 'english_books' AS measure, count(*) AS total FROM books WHERE language_code = 1

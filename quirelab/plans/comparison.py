@@ -26,6 +26,8 @@ from quirelab.session import output_folder, side_by_side
 from quirelab.sources.stored import write_table
 from quirelab.sources.tables import read_passages, read_table
 
+__all__ = ["representation_comparison"]
+
 METHODS = ("kmeans", "mixture", "ward")
 
 # Counts and TF-IDF weights are hashed to this many dimensions before they are clustered.
@@ -71,7 +73,9 @@ def representation_comparison(
     is_used = F.col("label").isNotNull()
     used = passages.where(is_used).select("passage_id", "label")
     representations = {
-        "counts": lambda: hashed_vectors(used, terms.term_frequencies(long_words.where(is_used)), "term_count", HASHED_DIMS, seed),
+        "counts": lambda: hashed_vectors(
+            used, terms.term_frequencies(long_words.where(is_used)), "term_count", HASHED_DIMS, seed
+        ),
         "tfidf_1": lambda: hashed_vectors(used, terms.tfidf(long_words).where(is_used), "weight", HASHED_DIMS, seed),
         "mean_vector": lambda: mean_vectors(words.where(is_used), read_table(spark, data_dir, "word_vectors")),
         "learned": lambda: learn_document_vectors(words, seed=seed).where(is_used),

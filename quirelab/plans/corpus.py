@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.arrays import one_hot
 from quirelab.functions.draws import DEFAULT_SEED
+from quirelab.functions.text import join_lines
 from quirelab.operators import corpus, labels, sampling
 from quirelab.operators.joins import attach
 from quirelab.operators.ordering import top_counts
@@ -16,9 +17,26 @@ from quirelab.plans.inputs import of_run, read_documents, read_stop_words
 from quirelab.session import materialize, output_folder, side_by_side
 from quirelab.sources.csv_files import write_csv
 from quirelab.sources.stored import write_table
-from quirelab.sources.tables import read_passages, read_table, stream_table
+from quirelab.sources.tables import read_passages, read_table, stream_passages
 from quirelab.streaming.word_counts import update_word_counts
 
+__all__ = [
+    "merged_book_text",
+    "cleaned_tokens",
+    "top_words",
+    "word_counts_stream",
+    "corpus_profile",
+    "passage_sentiment",
+    "corpus_prefix",
+    "label_distribution",
+    "label_codes",
+    "stratified_split",
+    "random_split",
+    "passage_sample",
+    "balanced_topics",
+    "training_batches",
+]
+
 
 def merged_book_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the sampled passages of each work into one document per run.
@@ -53,7 +71,7 @@ def word_counts_stream(
 
     Run it again with the same ``out_dir`` to add the files that have arrived since. Writes ``word_counts``.
     """
-    documents = corpus.tokenized(stream_table(spark, data_dir, "passages", files_per_batch))
+    documents = corpus.tokenized(stream_passages(spark, data_dir, files_per_batch))
     counts = update_word_counts(documents, output_folder(spark, out_dir, "word-counts"))
     return counts.withColumn("in_vocabulary", F.col("occurrences") >= MIN_COUNT)
 
@@ -61,7 +79,9 @@ def word_counts_stream(
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each sampling run: distinct passages, works, authors and topics, vocabulary and lengths."""
     metadata = corpus.distinct_profile(read_table(spark, data_dir, "passages"), "source_run")
-    return metadata.join(corpus.token_profile(read_documents(spark, data_dir, "source_run"), "source_run"), "source_run")
+    return metadata.join(
+        corpus.token_profile(read_documents(spark, data_dir, "source_run"), "source_run"), "source_run"
+    )
 
 
 def passage_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +139,19 @@ def random_split(
     return sampling.random_split(passages, ["passage_id"], val, test, seed)
 
 
+def passage_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw exactly a tenth of the labelled dataset, in shuffled order, for quick clustering experiments."""
+    labelled = of_run(read_table(spark, data_dir, "passages")).where(F.col("topic").isNotNull())
+    texts = labelled.select("passage_id", "work_id", "topic", join_lines("excerpt").alias("joined_text"))
+    drawn = sampling.sample_rows(texts, ["passage_id"], fraction=fraction, seed=seed)
+    return sampling.shuffle_rows(drawn, ["passage_id"], seed)
+
+
 def balanced_topics(spark: SparkSession, data_dir: str, n_topics: int = 10, per_topic: int = 100) -> DataFrame:
     """Make a balanced dataset: the first 100 passages of each of the ten largest subjects."""
-    balanced = labels.balance_labels(read_table(spark, data_dir, "passages"), "topic", "passage_id", n_topics, per_topic)
+    balanced = labels.balance_labels(
+        read_table(spark, data_dir, "passages"), "topic", "passage_id", n_topics, per_topic
+    )
     return balanced.select("passage_id", "work_id", "topic", F.col("label_rows").alias("topic_rows"), "place")
 
 

@@ -22,6 +22,18 @@ from quirelab.sources.tables import SCHEMAS, conform_columns, read_table, stream
 from quirelab.sources.text_files import stream_book_folder, write_corpus
 from quirelab.streaming.ingest import ingest_books
 
+__all__ = [
+    "passage_dataset",
+    "book_ingest_stream",
+    "passage_cleaning",
+    "holdout_corpus",
+    "pruned_dataset",
+    "work_manifest",
+    "curated_passages",
+    "sentence_dataset",
+    "subject_labelled_passages",
+]
+
 
 def _authored_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = subjects.seed_list(read_table(spark, data_dir, "work_metadata"))
@@ -99,7 +111,13 @@ def passage_cleaning(
     )
 
 
-def store_holdout(pool: DataFrame, dataset: DataFrame, out_dir: str, fraction: float = datasets.HOLDOUT_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
+def store_holdout(
+    pool: DataFrame,
+    dataset: DataFrame,
+    out_dir: str,
+    fraction: float = datasets.HOLDOUT_FRACTION,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Find the pool passages that a dataset lacks and write a sample of them to ``corpus``."""
     texts = pool.select("passage_id", "work_id", "text_lines", join_lines("excerpt").alias("joined_text"))
     held_out = datasets.mark_sample(datasets.hold_out(texts, dataset), fraction, seed)
@@ -108,7 +126,11 @@ def store_holdout(pool: DataFrame, dataset: DataFrame, out_dir: str, fraction: f
 
 
 def holdout_corpus(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, fraction: float = datasets.HOLDOUT_FRACTION, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fraction: float = datasets.HOLDOUT_FRACTION,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Build a text corpus for training word vectors from pool passages that the dataset does not contain.
 
@@ -120,7 +142,9 @@ def holdout_corpus(
     return held_out.select("passage_id", passage_key().alias("passage_key"), "work_unseen", "joined_text", "sampled")
 
 
-def store_pruned(dataset: DataFrame, out_dir: str, fraction: float = datasets.PRUNE_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
+def store_pruned(
+    dataset: DataFrame, out_dir: str, fraction: float = datasets.PRUNE_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Mark the passages of a random set of authors and write them to ``passages`` and ``passages_csv``."""
     marked = datasets.prune_by_author(dataset, fraction, seed)
     kept = write_table(marked.where("kept").select(*dataset.columns), f"{out_dir}/passages")
@@ -129,7 +153,11 @@ def store_pruned(dataset: DataFrame, out_dir: str, fraction: float = datasets.PR
 
 
 def pruned_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, fraction: float = datasets.PRUNE_FRACTION, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fraction: float = datasets.PRUNE_FRACTION,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Shrink the dataset for experiments to all passages of some authors, larger ones being likelier.
 

@@ -16,6 +16,19 @@ from quirelab.session import materialize, output_folder
 from quirelab.sources.stored import write_table
 from quirelab.sources.tables import read_passages, read_table
 
+__all__ = [
+    "classification_metrics",
+    "cluster_crosstab",
+    "cluster_alignment",
+    "cluster_quality",
+    "best_thresholds",
+    "precision_recall_area",
+    "calibration_table",
+    "bootstrap_intervals",
+    "error_centroid_similarity",
+    "error_word_contrast",
+]
+
 RUN = ["run_name"]
 RUN_AND_SPLIT = ["run_name", "split"]
 
@@ -70,7 +83,9 @@ def cluster_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     for way, match in (("claimed", metrics.claimed_labels), ("majority", metrics.majority_labels)):
         names = match(cells, RUN, "y_true", "cluster_no")
         kappas = metrics.aligned_agreement(cells, names, RUN, "y_true", "cluster_no")
-        clusters = clusters.join(names.withColumnRenamed("predicted", f"{way}_class"), ["run_name", "cluster_no"], "left")
+        clusters = clusters.join(
+            names.withColumnRenamed("predicted", f"{way}_class"), ["run_name", "cluster_no"], "left"
+        )
         clusters = clusters.join(kappas.select("run_name", F.col("kappa").alias(f"{way}_kappa")), "run_name")
     return clusters.fillna({"claimed_class": -1}).select(
         "run_name", "cluster_no", "n_rows", "claimed_class", "majority_class", "claimed_kappa", "majority_kappa"

@@ -13,6 +13,8 @@ from quirelab.session import materialize, output_folder, side_by_side
 from quirelab.sources.stored import StoredTable, Versions
 from quirelab.sources.tables import check_tables, read_table
 
+__all__ = ["passage_dataset_resume", "dataset_rebuild"]
+
 
 def _resume(
     spark: SparkSession, data_dir: str, seeds: DataFrame, store: StoredTable, seed: int

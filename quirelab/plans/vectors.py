@@ -19,9 +19,29 @@ from quirelab.sources.stored import write_table
 from quirelab.sources.tables import read_passages, read_table
 from quirelab.sources.vector_files import read_word_vectors, write_word_vectors
 
+__all__ = [
+    "word_vector_training",
+    "document_vectors",
+    "word_vector_files",
+    "similar_words",
+    "word_neighbours_approx",
+    "passage_mean_vectors",
+    "line_vectors",
+    "passage_matrices",
+    "pooled_token_states",
+    "pretrained_encoder_vectors",
+    "attention_weights",
+    "attention_pooling",
+    "skipgram_loss",
+]
+
 
 def word_vector_training(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, width: int = word_vectors.WIDTH, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    width: int = word_vectors.WIDTH,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn 50-wide word vectors from the corpus by predicting each word's neighbours.
 
@@ -34,7 +54,9 @@ def word_vector_training(
     return model
 
 
-def document_vectors(spark: SparkSession, data_dir: str, width: int = word_vectors.WIDTH, seed: int = DEFAULT_SEED) -> DataFrame:
+def document_vectors(
+    spark: SparkSession, data_dir: str, width: int = word_vectors.WIDTH, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Learn a 50-wide vector for every passage from the corpus alone, so that like subjects lie close."""
     return word_vectors.learn_document_vectors(read_documents(spark, data_dir), width, seed)
 

@@ -6,6 +6,8 @@ survive, and lists are stored as JSON.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -39,10 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     the read rather than turning into nulls.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    options = _DIALECT | {"multiLine": True, "nullValue": _NULL_SPELLING, "mode": "FAILFAST", "lineSep": "\n"}
-    header = spark.read.options(**options).csv(path).columns
-    if header and header[-1].endswith("\r"):
-        header[-1], options["lineSep"] = header[-1].removesuffix("\r"), "\r\n"
+    first_line = "".join(spark.read.text(path, lineSep="\n").first() or "")
+    header = next(csv.reader([first_line]))
     missing = [name for name in declared.names if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns: {', '.join(missing)}")
@@ -50,7 +50,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     lists = {field.name: field.dataType for field in declared if isinstance(field.dataType, ArrayType)}
     scalars = {field.name: field.dataType for field in declared if field.name not in lists}
     in_file = StructType([StructField(name, scalars.get(name, StringType())) for name in header])
-    rows = spark.read.schema(in_file).options(**options, enforceSchema=False).csv(path)
+    reader = spark.read.schema(in_file).options(**_DIALECT, lineSep="\r\n" if first_line.endswith("\r") else "\n")
+    rows = reader.csv(path, multiLine=True, nullValue=_NULL_SPELLING, mode="FAILFAST", enforceSchema=False)
     parsed = {name: F.from_json(name, kind, {"mode": "FAILFAST"}) for name, kind in lists.items()}
     return rows.withColumns(parsed).select(*declared.names)
 

@@ -47,8 +47,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages, for jobs that work on their text: a table too small to fill the cluster is dealt out."""
-    passages = read_table(spark, data_dir, "passages")
-    files, cores = passages.inputFiles(), task_slots(spark)
+    return _dealt_out(read_table(spark, data_dir, "passages"), data_dir)
+
+
+def stream_passages(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """``read_passages`` as a stream."""
+    return _dealt_out(stream_table(spark, data_dir, "passages", files_per_batch), data_dir)
+
+
+def _dealt_out(passages: DataFrame, data_dir: str) -> DataFrame:
+    spark = passages.sparkSession
+    files, cores = read_table(spark, data_dir, "passages").inputFiles(), task_slots(spark)
     if len(files) < cores and sum(file_size(spark, file) for file in files) < cores * _SMALL_BYTES_PER_CORE:
         return passages.repartition(cores, "passage_id")
     return passages

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from quirelab.sources.tables import SCHEMAS
 
 
-def run_sql(data_dir: str, query: str) -> pa.Table:
-    """Run a query with the input tables as views."""
+def run_sql(data_dir: str, query: str, **extra: pa.Table) -> pa.Table:
+    """Run a query with the input tables, and any ``extra`` ones, as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
@@ -21,6 +21,8 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for name, rows in extra.items():
+        connection.register(name, rows)
     return pa.table(connection.sql(query))
 
 
@@ -28,11 +30,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; floats may differ by rounding."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    keys = [
-        (field.name, "ascending")
-        for field in actual.schema
-        if not pa.types.is_floating(field.type) and not pa.types.is_nested(field.type)
-    ]
+    floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    keys = [(field.name, "ascending") for field in floats_last if not pa.types.is_nested(field.type)]
     actual, expected = actual.sort_by(keys), expected.sort_by(keys)
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name])
