@@ -95,12 +95,16 @@ def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(typed, schema=schema)
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def map_batches(
     frame: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[Columns]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that turns one batch into any number of lists of columns."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema = to_arrow_schema(as_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,10 +135,10 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 
 
-def replacing(frame: DataFrame, column: str, added: str) -> StructType:
+def replacing(frame: DataFrame, column: str, added: StructType | str) -> StructType:
     """The schema of ``frame`` without one column, followed by those that ``added`` declares."""
     kept = [field for field in frame.schema.toNullable() if field.name != column]
-    return StructType(kept + StructType.fromDDL(added).fields)
+    return StructType(kept + as_schema(added).fields)
 
 
 def map_vectors(

@@ -32,7 +32,8 @@ def decode_book(raw_bytes: Column) -> Column:
     """UTF-8 bytes as text without a byte order mark and with LF for every line break; null if malformed."""
     text = F.try_validate_utf8(raw_bytes.cast("string"))
     unmarked = using(text, lambda t: F.when(t.startswith("\ufeff"), F.substr(t, F.lit(2))).otherwise(t))
-    return F.regexp_replace(unmarked, r"\r\n?|[\x0b\x0c\x85\u2028\u2029]", "\n")
+    # \R is CRLF, LF, CR, VT, FF, NEL, or the line or paragraph separator.
+    return F.regexp_replace(unmarked, r"\R", "\n")
 
 
 def strip_boilerplate(text: Column, start: str = START_MARKER, end: str = END_MARKER) -> Column:

@@ -67,7 +67,6 @@ class Blocks:
     """A DataFrame checkpointed as Arrow blocks, so that a pass converts no rows. ``with`` also caches it."""
 
     def __init__(self, frame: DataFrame):
-        self.frame = frame
         packed = materialize(map_batches(frame, _pack, "n_rows int, block binary"))
         size, last = packed.withColumn("part", F.spark_partition_id()).agg(F.sum("n_rows"), F.max("part")).first()
         self.size: int = size or 0
@@ -115,32 +114,38 @@ def vectors_of(block: pa.RecordBatch) -> np.ndarray:
 
 
 class Points(Blocks):
-    """Blocks of rows with a ``vector`` column."""
+    """Blocks of rows with a ``vector`` column, whose other columns identify them."""
+
+    def __init__(self, frame: DataFrame):
+        super().__init__(frame.withColumn("_key", F.xxhash64(*frame.drop("vector").columns)))
+        self._frame = frame
 
     def with_columns(self, compute: Callable[[np.ndarray], Columns], added: str) -> DataFrame:
         """The rows with their vectors replaced by the ``added`` columns that ``compute`` derives from them."""
 
         def run(block: pa.RecordBatch) -> Columns:
-            return [*block.drop_columns(["vector"]).columns, *compute(vectors_of(block))]
+            return [*block.drop_columns(["vector", "_key"]).columns, *compute(vectors_of(block))]
+
+        return self.map(run, replacing(self._frame, "vector", added))
+
+    def distinct(self, n: int) -> np.ndarray:
+        """``n`` different vectors, or all if there are fewer."""
 
-        return self.map(run, replacing(self.frame, "vector", added))
+        def lowest(*matrices: np.ndarray) -> np.ndarray:
+            return np.unique(np.concatenate(matrices), axis=0)[:n]
 
-    def distinct_sample(self, n: int, seed: int) -> np.ndarray:
-        """``n`` different vectors to start a fit from, or all if there are fewer; the same in any row order."""
+        return self.measure(lambda block: lowest(vectors_of(block)), lowest) if self.size else np.empty((0, 0))
 
-        def draws(vectors: np.ndarray) -> np.ndarray:
-            bits = (vectors + 0.0).view(np.int64)
-            return uniform_array(seed, "start", np.arange(vectors.shape[1]), bits).sum(axis=1) % 1
+    def sample(self, n: int, n_distinct: int, seed: int) -> np.ndarray:
+        """The vectors of about ``n`` random rows, to start a fit from; the same in any row order.
 
-        def lowest(*values: np.ndarray) -> np.ndarray:
-            return np.unique(np.concatenate(values))[:n]
+        Where copies crowd out the rest, other vectors are added to make ``n_distinct`` different ones.
+        """
+        chance = n / self.size
 
-        def chosen(*matrices: np.ndarray) -> np.ndarray:
-            vectors = np.concatenate(matrices)
-            values, first = np.unique(draws(vectors), return_index=True)
-            return vectors[first[values <= cut]]
+        def drawn(block: pa.RecordBatch) -> np.ndarray:
+            return vectors_of(block)[uniform_array(seed, "start", block["_key"].to_numpy()) < chance]
 
-        if not self.size:
-            return np.empty((0, 0))
-        cut = self.measure(lambda block: lowest(draws(vectors_of(block))), lowest)[-1]
-        return self.measure(lambda block: chosen(vectors_of(block)), chosen)
+        vectors, copies = np.unique(self.measure(drawn, lambda a, b: np.vstack([a, b])), axis=0, return_counts=True)
+        sample = vectors.repeat(copies, axis=0)
+        return sample if len(vectors) >= n_distinct else np.vstack([sample, self.distinct(n_distinct)])

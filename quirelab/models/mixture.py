@@ -58,7 +58,7 @@ class Mixture:
 
 def _start(sample: np.ndarray, k: int, seed: int) -> Mixture:
     """Equal round components on k-means centres; centres repeat if there are too few distinct vectors."""
-    centres = starting_centres(sample, min(k, len(sample)), np.random.default_rng([seed, k]))
+    centres = starting_centres(sample, k, np.random.default_rng([seed, k]))
     dims = sample.shape[1]
     variance = squared_distances(sample, centres).min(axis=1).mean() / dims + VARIANCE_FLOOR
     return Mixture(np.full(k, 1 / k), centres[np.arange(k) % len(centres)], np.tile(variance * np.eye(dims), (k, 1, 1)))
@@ -87,9 +87,9 @@ def _maximize(mixture: Mixture, mass: np.ndarray, first: np.ndarray, second: np.
 
 def fit_mixtures(points: Points, ks: Sequence[int], max_passes: int = 100, seed: int = DEFAULT_SEED) -> list[Mixture]:
     """For each k, a mixture fitted to all rows by expectation-maximisation."""
-    if not points.size:
+    if not points.size or not ks:
         return [Mixture(np.empty(0), np.empty((0, 0)), np.empty((0, 0, 0))) for _ in ks]
-    sample = points.distinct_sample(START_SAMPLE, seed)
+    sample = points.sample(START_SAMPLE, max(ks), seed)
     running = {k: _start(sample, k, seed) for k in ks}
     scored = dict(running)
     for _ in range(max_passes):

@@ -72,15 +72,19 @@ def normalize(passages: DataFrame, stop_words: DataFrame) -> DataFrame:
     return remove_stop_words(forms, stop_words).withColumnRenamed("tokens", "content_tokens")
 
 
-def merge_passages(passages: DataFrame) -> DataFrame:
+def merge_passages(passages: DataFrame, per_part: int | None = None) -> DataFrame:
     """One text per run and work: its passages in id order, with the first one's author and title.
 
-    A work becomes a single value, which Spark limits to 2 GB. Models that need only a work's words should
-    add up its term counts instead.
+    A text is a single value, which one task must hold and Spark limits to 2 GB. Where a work may be larger,
+    ``per_part`` cuts works into consecutive parts of that many passages, each with its ``part_no``.
     """
+    keys = ["source_run", "work_id"]
+    if per_part is not None:
+        passages = running_totals(passages, ["passage_id"], {"seen": F.lit(1)}, keys)
+        keys.append(whole_quotient(F.col("seen") - 1, per_part).alias("part_no"))
     first = F.min_by(F.struct("author_id", "title"), "passage_id")
     in_order = F.sort_array(F.collect_list(F.struct("passage_id", text.join_lines("excerpt").alias("text"))))
-    return passages.groupBy("source_run", "work_id").agg(
+    return passages.groupBy(*keys).agg(
         first["author_id"].alias("author_id"),
         first["title"].alias("title"),
         F.count("*").alias("n_passages"),

@@ -98,5 +98,6 @@ def pool_word_states(
 
 def self_attention(states: np.ndarray, mask: np.ndarray) -> np.ndarray:
     """A layer without weights: each state is averaged with those it resembles (Vaswani et al. 2017)."""
-    scores = states @ states.swapaxes(1, 2) / np.sqrt(states.shape[2])
+    states = states.astype(np.float32)
+    scores = (states / states.shape[2] ** 0.5) @ states.swapaxes(1, 2)
     return (states + softmax(np.where(mask[:, None, :], scores, -1e30)) @ states) / 2

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from quirelab.functions.batches import Columns, Ragged, list_lengths, map_batches, replacing, to_batch, to_numpy
 from quirelab.operators.joins import fits_broadcast, scatter
-from quirelab.session import task_slots
+from quirelab.session import shuffle_width, task_slots
 
 Entries = dict[str, np.ndarray]
 Compute = Callable[[pa.RecordBatch, Ragged, Entries], Columns]
@@ -31,7 +31,7 @@ def map_with_entries(
     documents: DataFrame,
     table: DataFrame,
     compute: Compute,
-    added: str,
+    added: StructType | str,
     tokens: str = "tokens",
     rows_per_call: int = 512,
 ) -> DataFrame:
@@ -82,7 +82,7 @@ def _map_blocks(
     schema: StructType,
 ) -> DataFrame:
     n_blocks = max(math.ceil(documents.count() / DOCUMENTS_PER_BLOCK), task_slots(documents.sparkSession))
-    blocked = documents.withColumn("_block", F.pmod(scatter(documents), F.lit(n_blocks)))
+    blocked = documents.withColumn("_block", F.pmod(scatter(documents), F.lit(n_blocks)).cast("int"))
     key = table.columns[0]
     needed = blocked.select(F.col("_block").alias("_for"), F.explode(F.array_distinct(tokens)).alias(key))
     supplied = needed.distinct().join(table.hint("merge"), key).select(*table.columns, "_for")
@@ -94,4 +94,7 @@ def _map_blocks(
         results = [to_batch(columns, arrow_schema) for batch in batches for columns in resolve(batch, *unpacked)]
         return pa.Table.from_batches(results, arrow_schema)
 
-    return blocked.groupBy("_block").cogroup(supplied.groupBy("_for")).applyInArrow(run, schema)
+    # Placing blocks by number gives every task equally many, which hashing them would not.
+    n_tasks = min(n_blocks, shuffle_width(documents.sparkSession))
+    blocks = blocked.repartitionById(n_tasks, "_block").groupBy("_block")
+    return blocks.cogroup(supplied.repartitionById(n_tasks, "_for").groupBy("_for")).applyInArrow(run, schema)

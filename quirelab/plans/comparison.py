@@ -54,7 +54,7 @@ def _cluster_three_ways(rows: DataFrame, k: int, seed: int) -> DataFrame:
 def _topic_vectors(documents: DataFrame, n_topics: int, seed: int) -> DataFrame:
     # Words in most documents are stop words in effect, and would dominate every topic.
     space = TermSpace.of(terms.prune_vocabulary(documents, min_documents=2, max_share=0.5), n_topics)
-    vectorized = space.vectorize(documents, ["passage_id", "label"])
+    vectorized = space.vectorize(documents)
     mixed = fit_topics(space, vectorized, n_topics, seed=seed).mixtures(vectorized)
     return mixed.withColumn("vector", F.coalesce("mixture", F.array_repeat(F.lit(1 / n_topics), n_topics)))
 

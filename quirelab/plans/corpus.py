@@ -38,12 +38,15 @@ __all__ = [
 ]
 
 
-def merged_book_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merged_book_text(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, per_part: int | None = None
+) -> DataFrame:
     """Join the sampled passages of each work into one document per run.
 
-    Writes ``documents_csv``.
+    ``per_part`` cuts works into parts of that many passages, for works too large for one value. Writes
+    ``documents_csv``.
     """
-    merged = materialize(corpus.merge_passages(read_table(spark, data_dir, "passages")))
+    merged = materialize(corpus.merge_passages(read_table(spark, data_dir, "passages"), per_part))
     write_csv(merged, f"{output_folder(spark, out_dir, 'merged')}/documents_csv")
     return merged
 

@@ -9,6 +9,7 @@ from quirelab.operators.embeddings import mean_vectors, token_vectors
 from quirelab.operators.joins import attach
 from quirelab.operators.ordering import numbered, running_totals, shuffled_positions
 from tests.compare import assert_same_rows
+from tests.libraries import passage, table
 
 
 @pytest.fixture
@@ -20,8 +21,8 @@ def rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_attach_equals_a_plain_join(spark, rows, either_size, how):
-    table = spark.range(100).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    assert_same_rows(attach(rows, table, "key", how).toArrow(), rows.join(table, "key", how).toArrow())
+    values = spark.range(100).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    assert_same_rows(attach(rows, values, "key", how).toArrow(), rows.join(values, "key", how).toArrow())
 
 
 def test_attach_deals_out_hot_and_null_keys(spark, rows, large_tables):
@@ -69,3 +70,9 @@ def test_a_long_stop_list_is_looked_up_rather_than_inlined(spark, monkeypatch):
     )
     stop_words = spark.createDataFrame([("of",), ("the",)], "word string")
     assert dict(corpus.remove_stop_words(documents, stop_words).collect()) == {1: ["b", "a", "b"], 2: []}
+
+
+def test_a_huge_work_can_be_merged_in_parts(spark, large_tables):
+    passages = spark.createDataFrame(table("passages", [passage(n, f"p{n}", work_id="WK1") for n in range(7)]))
+    parts = corpus.merge_passages(passages, per_part=3).orderBy("part_no").collect()
+    assert [row.merged_text.split() for row in parts] == [["p0", "p1", "p2"], ["p3", "p4", "p5"], ["p6"]]

@@ -64,7 +64,7 @@ def test_terms_beyond_the_models_size_share_columns_and_none_is_lost(spark, plan
     space = TermSpace.of(prune_vocabulary(documents), n_topics=2, max_cells=80)
     assert (space.width, space.n_named) == (40, 30)
     totals = {
-        row.passage_id: row.features.toArray().sum() for row in space.vectorize(documents, ["passage_id"]).collect()
+        row.passage_id: row.features.toArray().sum() for row in space.vectorize(documents).collect()
     }
     assert totals == {row.passage_id: len(row.tokens) for row in documents.collect()}
 
