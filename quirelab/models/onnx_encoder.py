@@ -1,0 +1,53 @@
+"""Pretrained transformer encoders in ONNX form. Executors need the ``onnx`` extra."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
+
+from quirelab.operators.encoders import Encoder
+
+
+def onnx_encoder(spark: SparkSession, model_file: str, tokenizer_file: str) -> Callable[[], Encoder]:
+    """Ship a model and its ``tokenizer.json`` to the executors and return the loader that jobs take.
+
+    The model's first output must hold a state per subword. A word's state is the mean over its subwords,
+    and padding has the state zero. Spark keeps one file per name, so two models need different file names.
+    """
+    for file in (model_file, tokenizer_file):
+        spark.sparkContext.addFile(file)
+    model_name, tokenizer_name = (file.rsplit("/", 1)[-1] for file in (model_file, tokenizer_file))
+    return lambda: _load(SparkFiles.get(model_name), SparkFiles.get(tokenizer_name))
+
+
+def _load(model_file: str, tokenizer_file: str) -> Encoder:
+    import onnxruntime
+    from tokenizers import Tokenizer
+
+    options = onnxruntime.SessionOptions()
+    # Spark already runs a task on every core.
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(model_file, options)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    if tokenizer.padding is None:
+        tokenizer.enable_padding()
+
+    def encode(windows: list[list[str]], length: int) -> np.ndarray:
+        encoded = tokenizer.encode_batch(windows, is_pretokenized=True)
+        offered = {
+            "input_ids": [window.ids for window in encoded],
+            "attention_mask": [window.attention_mask for window in encoded],
+            "token_type_ids": [window.type_ids for window in encoded],
+        }
+        inputs = {wanted.name: np.array(offered[wanted.name], np.int64) for wanted in session.get_inputs()}
+        subword_states = session.run(None, inputs)[0]
+        # Markers and padding belong to no word; as NaN they match no position.
+        word_of = np.array([window.word_ids for window in encoded], np.float64)
+        belongs = word_of[:, None, :] == np.arange(length)[:, None]
+        return belongs / np.maximum(belongs.sum(axis=2, keepdims=True), 1) @ subword_states
+
+    return encode

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.batches import Columns, map_batches, to_lists, to_ragged
 from quirelab.functions.draws import DEFAULT_SEED, random_key
-from quirelab.models.blocks import Points, small_table, vectors_of
-from quirelab.session import materialize
+from quirelab.models.blocks import Points, vectors_of
+from quirelab.session import materialize, small_table
 
 Moments = tuple[int, np.ndarray, np.ndarray]
 

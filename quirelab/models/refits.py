@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.batches import map_batches
 from quirelab.functions.draws import DEFAULT_SEED, resample_counts
-from quirelab.models.blocks import Points, small_table, vectors_of
+from quirelab.models.blocks import Points, vectors_of
 from quirelab.models.projection import Projection, fit_scaling
+from quirelab.session import small_table
 
 RIDGE = 1.0
 MAX_PASSES = 25

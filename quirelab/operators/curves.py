@@ -1,4 +1,4 @@
-"""Scores of binary models: thresholds, precision-recall curves, calibration and bootstrap intervals.
+"""Scores of binary models: thresholds, precision-recall curves and calibration.
 
 Most operators take ``score_counts``: one row per distinct score, so tied scores cost nothing.
 """
@@ -7,24 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quirelab.functions.arrays import share, whole_quotient
-from quirelab.functions.draws import DEFAULT_SEED, random_key
 from quirelab.operators.joins import attach
 from quirelab.operators.ordering import first_per_group, running_totals
-from quirelab.session import materialize
 
 # Thresholds are step_no / STEPS, for step_no from 0 to STEPS.
 STEPS = 100
 METRICS = ("precision", "recall", "f2", "area")
-INTERVAL = (0.025, 0.975)
-
-# A curve is resampled in at most this many cells per class, besides those that the thresholds cut.
-BOOTSTRAP_CELLS = 2048
 
 
 def score_counts(
@@ -37,7 +29,7 @@ def score_counts(
     )
 
 
-def _last_step_reached(score: Column, steps: int) -> Column:
+def threshold_step(score: Column, steps: int = STEPS) -> Column:
     """The largest k with ``k / steps <= score``. The product can be off in its last bit, so it is checked."""
     nearest = F.rint(score * steps).cast("int")
     return nearest - (nearest / steps > score).cast("int")
@@ -53,7 +45,7 @@ def _exact_ratio(numerator: Column, denominator: Column) -> Column:
 
 def threshold_table(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Outcomes, precision, recall and F2 of predicting positive from each threshold up; 0 / 0 is 0."""
-    stepped = counts.select(*by, _last_step_reached(F.col("score"), STEPS).alias("step_no"), "positives", "negatives")
+    stepped = counts.select(*by, threshold_step(F.col("score")).alias("step_no"), "positives", "negatives")
     tallies = stepped.groupBy(*by, "step_no").agg(
         F.struct(F.sum("positives").alias("p"), F.sum("negatives").alias("n")).alias("tally")
     )
@@ -90,13 +82,13 @@ def best_thresholds(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return threshold_table(counts, by).withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
-def _cumulative(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def curve_points(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the ``hits`` and ``alarms`` (positives and negatives) from the top score down to each row's."""
     return running_totals(counts, [F.desc("score")], {"hits": F.col("positives"), "alarms": F.col("negatives")}, by)
 
 
 def _area() -> Column:
-    """The trapezoid area under the ``_cumulative`` rows of a group, from recall 0 and precision 1."""
+    """The trapezoid area under the ``curve_points`` rows of a group, from recall 0 and precision 1."""
     hits, flagged = F.col("hits"), F.col("hits") + F.col("alarms")
     previous = F.try_divide(hits - F.col("positives"), flagged - F.col("positives") - F.col("negatives"))
     mean_precision = (hits / flagged + F.coalesce(previous, F.lit(1.0))) / 2
@@ -105,12 +97,12 @@ def _area() -> Column:
 
 def precision_recall_area(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``area`` under each group's precision-recall curve; 0 without positives."""
-    return _cumulative(counts, by).groupBy(*by).agg(_area())
+    return curve_points(counts, by).groupBy(*by).agg(_area())
 
 
 def precision_recall_curve(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """A point per distinct score, with the group's ``area``. Groups without positives drop out."""
-    points = _cumulative(counts, by).where(F.col("hits_total") > 0)
+    points = curve_points(counts, by).where(F.col("hits_total") > 0)
     return attach(points, points.groupBy(*by).agg(_area()), list(by)).select(
         *by,
         F.col("score").alias("threshold"),
@@ -124,83 +116,16 @@ def calibration_table(
     rows: DataFrame, by: Sequence[str], score: str = "y_prob", label: str = "y_true", bins: int = 10
 ) -> DataFrame:
     """Mean probability and observed rate in equal bins that include their upper edge; empty bins drop out."""
-    bin_no = F.greatest(-_last_step_reached(-F.col(score), bins) - 1, F.lit(0))
+    # On the negated score, the last step reached is the first edge at or above the score.
+    bin_no = F.greatest(-threshold_step(-F.col(score), bins) - 1, F.lit(0))
     return rows.groupBy(*by, bin_no.alias("bin_no")).agg(
         F.count("*").alias("n_rows"), F.avg(score).alias("mean_prob"), F.avg(label).alias("positive_rate")
     )
 
 
-def curve_metrics(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A ``metric`` and ``value`` row for the area, and for precision, recall and F2 at the lowest best threshold."""
-    counts = materialize(counts)
-    return _metrics(counts, _cumulative(counts, by), by)
-
-
-def _metrics(counts: DataFrame, cumulative: DataFrame, by: Sequence[str]) -> DataFrame:
-    best = first_per_group(best_thresholds(counts, by), by, ["step_no"])
+def curve_metrics(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A ``value`` per ``metric`` of ``curve_points``; the first three are taken at the lowest best threshold."""
+    best = first_per_group(best_thresholds(points, by), by, ["step_no"])
     best = best.withColumnsRenamed({"precision_value": "precision", "recall_value": "recall"})
-    return best.join(cumulative.groupBy(*by).agg(_area()), list(by)).unpivot(list(by), list(METRICS), "metric", "value")
-
-
-def _resampled_metrics(positives: np.ndarray, negatives: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """The ``METRICS`` for each row of two matrices of counts, whose columns run by falling score."""
-    hits, flagged = positives.cumsum(axis=1), (positives + negatives).cumsum(axis=1)
-    actual = hits[:, -1:]
-    precision = np.where(flagged > 0, hits / np.maximum(flagged, 1), 1.0)
-    previous = np.column_stack([np.ones(len(hits)), precision[:, :-1]])
-    area = (positives * (precision + previous) / 2 / np.maximum(actual, 1)).sum(axis=1)
-
-    lowest_first = np.flatnonzero(np.diff(steps, append=-1))[::-1]
-    hits, flagged = hits[:, lowest_first], flagged[:, lowest_first]
-    table = np.stack(
-        [hits / np.maximum(flagged, 1), hits / np.maximum(actual, 1), 5 * hits / np.maximum(4 * actual + flagged, 1)]
-    )
-    return np.vstack([table[:, np.arange(len(hits)), table[2].argmax(axis=1)], area])
-
-
-def bootstrap_intervals(
-    counts: DataFrame, by: Sequence[str], repeats: int = 500, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Each of the ``curve_metrics`` as an exact ``estimate`` with a 95% percentile bootstrap interval.
-
-    Resampling rows is a multinomial draw over their counts, so no row is ever copied. All rows are tallied
-    into a bounded number of cells that never straddle a threshold, which keeps precision, recall and F2
-    exact. Where a cell holds several scores, the area's interval is shifted by the error this causes.
-    """
-    counts = materialize(counts)
-    cumulative = _cumulative(counts, by)
-    progress = [
-        F.floor(share(F.col(name), F.col(f"{name}_total")) * BOOTSTRAP_CELLS).alias(name) for name in ("hits", "alarms")
-    ]
-    cells = cumulative.groupBy(*by, _last_step_reached(F.col("score"), STEPS).alias("step_no"), *progress).agg(
-        F.max("score").alias("score"), F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
-    )
-
-    def intervals(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("score", ascending=False)
-        observed = np.concatenate([group["positives"], group["negatives"]])
-        random = np.random.default_rng(int(group["draw"].iloc[0]) % 2**64)
-        drawn = np.vstack([observed, random.multinomial(observed.sum(), observed / observed.sum(), repeats)])
-        values = _resampled_metrics(*np.hsplit(drawn, 2), group["step_no"].to_numpy())
-        low, high = np.quantile(values[:, 1:], INTERVAL, axis=1)
-        keys = {name: group[name].iloc[0] for name in by}
-        return pd.DataFrame(keys | {"metric": METRICS, "tallied": values[:, 0], "low": low, "high": high})
-
-    schema = f"{cells.select(*by).schema.toDDL()}, metric string, tallied double, low double, high double"
-    bounds = cells.withColumn("draw", random_key(seed, "bootstrap", *by)).groupBy(*by).applyInPandas(intervals, schema)
-    error = F.round(F.col("value") - F.col("tallied"), 12)
-
-    def corrected(bound: str) -> Column:
-        return F.least(F.greatest(F.col(bound) + error, F.lit(0.0)), F.lit(1.0))
-
-    return _metrics(counts, cumulative, by).join(bounds, [*by, "metric"]).select(
-        *by, "metric", F.col("value").alias("estimate"), corrected("low").alias("lower_bound"), corrected("high").alias(
-            "upper_bound"
-        )
-    )
-
-
-def percentile_intervals(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The 95% interval of each metric's ``value`` over a set number of repeats."""
-    low, high = (F.percentile("value", quantile) for quantile in INTERVAL)
-    return metrics.groupBy(*by, "metric").agg(low.alias("lower_bound"), high.alias("upper_bound"))
+    areas = points.groupBy(*by).agg(_area())
+    return best.join(areas, list(by)).unpivot(list(by), list(METRICS), "metric", "value")

@@ -6,6 +6,9 @@ misses the commonest case here: a join to counts that were grouped by the join k
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FloatType, IntegerType, NumericType, StringType, StructType
@@ -79,3 +82,8 @@ def _hot_keys(loads: DataFrame, keys: list[str]) -> DataFrame:
     total = loads.agg(F.sum("count")).first()[0] or 0
     ways = F.ceil(F.col("count") / max(total / (2 * shuffle_width(loads.sparkSession)), 1.0))
     return loads.select(*keys, ways.alias("_ways")).where(F.col("_ways") > 1)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

@@ -69,8 +69,9 @@ def classification_metrics(
 
 
 def held_out_metrics(predictions: DataFrame) -> DataFrame:
-    """The ``classification_metrics`` of each split other than train."""
-    return classification_metrics(predictions.where(F.col("split") != "train"), ["split"])
+    """The ``classification_metrics`` of each split other than train, with ``micro_f1`` spelled out."""
+    scores = classification_metrics(predictions.where(F.col("split") != "train"), ["split"])
+    return scores.withColumn("micro_f1", F.col("accuracy"))
 
 
 def cross_entropy(rows: DataFrame, by: Sequence[str], label: str = "y_true", logits: str = "logits") -> DataFrame:

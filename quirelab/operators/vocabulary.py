@@ -11,7 +11,7 @@ from quirelab.functions.batches import Columns, Ragged
 from quirelab.operators.corpus import token_rows
 from quirelab.operators.lookup import Entries, entry_values, map_with_entries
 from quirelab.operators.ordering import numbered, running_totals
-from quirelab.session import materialize
+from quirelab.session import materialize, small_table
 
 UNKNOWN = "<UNK>"
 MIN_COUNT = 5
@@ -43,25 +43,17 @@ def build_vocabulary(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFr
     counts = materialize(token_counts(documents))
     count = F.col("occurrences")
     frequent = count >= min_count
-    total, pooled, noise = (
-        value or 0
-        for value in counts.agg(
-            F.sum(count), F.sum(F.when(~frequent, count)), F.sum(F.when(frequent, count**NOISE_POWER))
-        ).first()
-    )
+    sums = counts.agg(F.sum(count), F.sum(F.when(~frequent, count)), F.sum(F.when(frequent, count**NOISE_POWER)))
+    n_tokens, n_rare, noise_weight = (value or 0 for value in sums.first())
+
     words, n_words = numbered(counts.where(frequent), ["first_seen"], "token_id")
-    unknown = documents.sparkSession.range(1, numPartitions=1).select(F.lit(UNKNOWN), F.lit(n_words), F.lit(pooled))
-    threshold = F.lit(SUBSAMPLING_RATE * total)
-    return (
-        words.select("token", F.col("token_id").cast("int"), "occurrences")
-        .union(unknown)
-        .withColumns(
-            {
-                "keep_prob": (F.sqrt(F.try_divide(count, threshold)) + 1) * threshold / F.greatest(count, F.lit(1)),
-                "noise_prob": F.try_divide(count**NOISE_POWER, F.lit(noise + pooled**NOISE_POWER)),
-            }
-        )
-    )
+    unknown = small_table(documents.sparkSession, [(UNKNOWN, n_words, n_rare)], "token string, id int, count bigint")
+    threshold = F.lit(SUBSAMPLING_RATE * n_tokens)
+    chances = {
+        "keep_prob": (F.sqrt(F.try_divide(count, threshold)) + 1) * threshold / F.greatest(count, F.lit(1)),
+        "noise_prob": F.try_divide(count**NOISE_POWER, F.lit(noise_weight + n_rare**NOISE_POWER)),
+    }
+    return words.select("token", F.col("token_id").cast("int"), "occurrences").union(unknown).withColumns(chances)
 
 
 def unknown_entry(vocabulary: DataFrame) -> dict:
@@ -111,29 +103,31 @@ def language_model_blocks(encoded: DataFrame, length: int = SEQUENCE_LENGTH) ->
     shuffled is a few slices per document rather than a row per token.
     """
     encoded = materialize(encoded.where(F.size("ids") > 0))
-    ends = running_totals(encoded.select("passage_id", F.size("ids").alias("n")), ["passage_id"], {"end": F.col("n")})
-    total, half = F.col("end_total"), whole_quotient(F.col("end_total"), 2)
-
-    def span(split: str, low: Column, high: Column) -> Column:
-        """The document's start within a half, and where the half's last whole block ends."""
-        usable = whole_quotient(high - low, length) * length
-        return F.struct(
-            F.lit(split).alias("split"), (F.col("end") - F.col("n") - low).alias("at"), usable.alias("usable")
-        )
-
-    spans = ends.select("passage_id", "n", F.inline(F.array(span("train", F.lit(0), half), span("val", half, total))))
-    at, block_no = F.col("at"), F.col("block_no")
-    first, stop = F.greatest(at, F.lit(0)), F.least(at + F.col("n"), "usable")
-    touched = F.explode(F.sequence(whole_quotient(first, length), whole_quotient(stop - 1, length)))
-    low, high = F.greatest(at, block_no * length), (block_no + 1) * length
-    piece = F.slice("ids", (low - at + 1).cast("int"), (high - low).cast("int"))
-    pieces = encoded.join(spans.where(first < stop), "passage_id").withColumn("block_no", touched)
+    start, block_no = F.col("start"), F.col("block_no")
+    first = F.greatest(start, F.lit(0))
+    stop = F.least(start + F.col("n_ids"), whole_quotient(F.col("half_size"), length) * length)
+    blocks_touched = F.sequence(whole_quotient(first, length), whole_quotient(stop - 1, length))
+    placed = encoded.join(_starts_in_halves(encoded).where(first < stop), "passage_id")
+
+    low, high = F.greatest(start, block_no * length), (block_no + 1) * length
+    piece = F.slice("ids", (low - start + 1).cast("int"), (high - low).cast("int"))
+    pieces = placed.withColumn("block_no", F.explode(blocks_touched)).withColumn("ids", piece)
     return pieces.groupBy("split", "block_no").agg(
         F.min("passage_id").alias("first_passage_id"),
-        F.flatten(F.sort_array(F.collect_list(F.struct("at", piece.alias("ids"))))["ids"]).alias("input_ids"),
+        F.flatten(F.sort_array(F.collect_list(F.struct("start", "ids")))["ids"]).alias("input_ids"),
     )
 
 
+def _starts_in_halves(encoded: DataFrame) -> DataFrame:
+    """Where each document starts, counted from the beginning of each half; it may lie outside that half."""
+    sizes = encoded.select("passage_id", F.size("ids").alias("n_ids"))
+    ends = running_totals(sizes, ["passage_id"], {"end": F.col("n_ids")})
+    start, middle = F.col("end") - F.col("n_ids"), whole_quotient(F.col("end_total"), 2)
+    train = F.lit("train"), start, middle
+    val = F.lit("val"), start - middle, F.col("end_total") - middle
+    return ends.select("passage_id", "n_ids", F.stack(F.lit(2), *train, *val).alias("split", "start", "half_size"))
+
+
 def line_examples(encoded_lines: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """One example per encoded line, cut to ``length`` ids."""
     return encoded_lines.withColumn("input_ids", F.slice("ids", 1, length)).drop("ids")

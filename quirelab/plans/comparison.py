@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from quirelab.models.word_vectors import learn_document_vectors
 from quirelab.operators import metrics, terms
 from quirelab.operators.corpus import tokenized
 from quirelab.operators.embeddings import mean_vectors
+from quirelab.operators.joins import union_all
 from quirelab.plans.clustering import MIXTURE_DIMS
 from quirelab.plans.inputs import MAIN_RUN
 from quirelab.session import output_folder, side_by_side
@@ -88,6 +89,6 @@ def representation_comparison(
     parts = side_by_side(spark, *(partial(clustered, name) for name in representations))
     path = f"{output_folder(spark, out_dir, 'comparison')}/assignments"
     by = ["representation", "method"]
-    cells = metrics.count_cells(write_table(reduce(DataFrame.union, parts), path), *by, "label", "cluster_no")
+    cells = metrics.count_cells(write_table(union_all(parts), path), *by, "label", "cluster_no")
     claims = metrics.claimed_labels(cells, by, "label", "cluster_no")
     return metrics.aligned_agreement(cells, claims, by, "label", "cluster_no").drop("weighted_f1")

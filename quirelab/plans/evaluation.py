@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.draws import DEFAULT_SEED
 from quirelab.models.quality import silhouettes
-from quirelab.operators import curves, errors, metrics
+from quirelab.operators import bootstrap, curves, errors, metrics
 from quirelab.operators.corpus import tokenized
 from quirelab.operators.embeddings import centroids
 from quirelab.operators.joins import broadcast_if_small
@@ -120,7 +120,7 @@ def calibration_table(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str, repeats: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
     """Put 95% bootstrap intervals on the precision, recall, F2 and curve area of every logged binary model."""
-    return curves.bootstrap_intervals(_score_counts(spark, data_dir), RUN_AND_SPLIT, repeats, seed)
+    return bootstrap.bootstrap_intervals(_score_counts(spark, data_dir), RUN_AND_SPLIT, repeats, seed)
 
 
 def error_centroid_similarity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.draws import DEFAULT_SEED
 from quirelab.models import neighbours, word_vectors
-from quirelab.operators import attention, embeddings, encoders, skipgram
-from quirelab.operators.corpus import tokenized_lines
+from quirelab.operators import attention, embeddings, encoders, vector_loss
+from quirelab.operators.corpus import tokenized, tokenized_lines
 from quirelab.operators.vocabulary import SEQUENCE_LENGTH
 from quirelab.plans.inputs import read_documents
 from quirelab.session import output_folder
@@ -142,14 +142,15 @@ def pretrained_encoder_vectors(
 ) -> DataFrame:
     """Run a pretrained encoder over the whole of every passage, window by window, and pool its states.
 
-    Without ``load_encoder``, the encoder is one self-attention layer on the pretrained word vectors. The
-    vector is null for a passage without words. Writes ``passage_vectors``.
+    ``load_encoder``, such as ``models.onnx_encoder`` makes, gets words and punctuation in their own case.
+    Without it, the encoder is one self-attention layer on the pretrained word vectors. The vector is null
+    for a passage without tokens. Writes ``passage_vectors``.
     """
-    documents = read_documents(spark, data_dir)
     if load_encoder:
+        documents = tokenized(read_passages(spark, data_dir), mode="words_and_symbols", lower=False)
         pooled = encoders.pool_encoder_states(documents, load_encoder, batch_size=batch_size)
     else:
-        vectors = read_table(spark, data_dir, "word_vectors")
+        documents, vectors = read_documents(spark, data_dir), read_table(spark, data_dir, "word_vectors")
         pooled = encoders.pool_word_states(documents, vectors, encoders.self_attention, batch_size=batch_size)
     rows = pooled.select("passage_id", F.col("n_positions").alias("n_tokens"), F.col("pooled_masked").alias("vector"))
     return write_table(rows, f"{output_folder(spark, out_dir, 'encoder')}/passage_vectors")
@@ -184,5 +185,5 @@ def skipgram_loss(
     if (examples is None) != (target_vectors is None):
         raise ValueError("Give examples and target_vectors together.")
     if examples is not None:
-        return skipgram.examples_loss(examples, target_vectors, context_vectors or target_vectors)
-    return skipgram.text_loss(read_documents(spark, data_dir), read_table(spark, data_dir, "word_vectors"))
+        return vector_loss.examples_loss(examples, target_vectors, context_vectors or target_vectors)
+    return vector_loss.text_loss(read_documents(spark, data_dir), read_table(spark, data_dir, "word_vectors"))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from quirelab.operators import curves, metrics
+from quirelab.operators import bootstrap, curves, metrics
 
 
 def test_agreement_of_a_worked_example(spark):
@@ -43,9 +43,9 @@ def plain_metrics(scores, labels):
     return [hits[best] / alarms[best], hits[best] / labels.sum(), f2[best], area]
 
 
-@pytest.mark.parametrize("n_cells", [curves.BOOTSTRAP_CELLS, 16])
+@pytest.mark.parametrize("n_cells", [bootstrap.CELLS_PER_CLASS, 16])
 def test_bootstrap_intervals_match_plain_resampling(spark, monkeypatch, n_cells):
-    monkeypatch.setattr(curves, "BOOTSTRAP_CELLS", n_cells)
+    monkeypatch.setattr(bootstrap, "CELLS_PER_CLASS", n_cells)
     random = np.random.default_rng(0)
     scores = random.random(300).round(3)
     labels = random.random(300) < scores**2
@@ -55,7 +55,7 @@ def test_bootstrap_intervals_match_plain_resampling(spark, monkeypatch, n_cells)
         frame = spark.createDataFrame(given, "run string, y_prob double, y_true int")
         return {
             row[:2]: row[2:]
-            for row in curves.bootstrap_intervals(curves.score_counts(frame, ["run"]), ["run"]).collect()
+            for row in bootstrap.bootstrap_intervals(curves.score_counts(frame, ["run"]), ["run"]).collect()
         }
 
     result = intervals(rows)

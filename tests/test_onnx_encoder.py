@@ -1,0 +1,49 @@
+"""An ONNX encoder with a subword tokenizer runs on the executors."""
+
+import numpy as np
+import pytest
+
+from quirelab.models.onnx_encoder import onnx_encoder
+from quirelab.plans.vectors import pretrained_encoder_vectors
+from tests.libraries import passage, write_library
+
+
+def varint(number):
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
+
+def message(*fields):
+    """A protocol buffer from pairs of field number and integer or bytes."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += varint(8 * number) + varint(value)
+        else:
+            encoded += varint(8 * number + 2) + varint(len(value)) + value
+    return encoded
+
+
+def embedding_model(table):
+    """An ONNX model with one node, which looks ``input_ids`` up in a table."""
+    float32, int64 = 1, 7
+
+    def declared(name, element_type):
+        return message((1, name), (2, message((1, message((1, element_type))))))
+
+    node = message((1, b"table"), (1, b"input_ids"), (2, b"states"), (4, b"Gather"))
+    weights = message(*((1, size) for size in table.shape), (2, float32), (8, b"table"), (9, table.tobytes()))
+    ends = (11, declared(b"input_ids", int64)), (12, declared(b"states", float32))
+    return message((1, 8), (7, message((1, node), (2, b"lookup"), (5, weights), *ends)), (8, message((2, 13))))
+
+
+def test_subword_states_are_pooled_by_word_and_then_by_passage(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+    tokenizers = pytest.importorskip("tokenizers")
+    pieces = {"[UNK]": 0, "Sail": 1, "##ing": 2, "!": 3}
+    tokenizers.Tokenizer(tokenizers.models.WordPiece(pieces, unk_token="[UNK]")).save(f"{tmp_path}/tokenizer.json")
+    (tmp_path / "model.onnx").write_bytes(embedding_model(np.array([[100], [2], [4], [9]], np.float32)))
+    passages = [passage(1, "Sailing!"), passage(2, "Sail " * 200, "!" * 100), passage(3)]
+
+    load = onnx_encoder(spark, f"{tmp_path}/model.onnx", f"{tmp_path}/tokenizer.json")
+    result = pretrained_encoder_vectors(spark, write_library(tmp_path / "in", passages=passages), load_encoder=load)
+    assert sorted(result.collect()) == [(1, 2, [6]), (2, 300, [1300 / 300]), (3, 0, None)]

@@ -72,7 +72,7 @@ def test_a_callers_encoder_sees_batches_of_windows(spark, tiny):
         (3, 0, [9], None),
     ]
     whole = vectors.pretrained_encoder_vectors(spark, tiny, load_encoder=load, batch_size=2)
-    assert sorted(whole.collect()) == [(1, 4, [7 / 4]), (2, 300, [(128 + 2 * 172) / 300]), (3, 0, None)]
+    assert sorted(whole.collect()) == [(1, 5, [8 / 5]), (2, 300, [(128 + 2 * 172) / 300]), (3, 0, None)]
 
 
 def test_the_default_encoder_attends_within_each_window(spark, tiny):
