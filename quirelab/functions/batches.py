@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 Columns = Sequence[np.ndarray | pa.Array]
 
 # Values handled at once where each expands to a vector; small enough to stay in the processor's cache.
-VALUES_PER_STEP = 4096
+VALUES_PER_STEP = 2048
 
 
 class Ragged:
@@ -147,8 +147,10 @@ def map_vectors(
     """Replace a vector column by the ``added`` columns that ``compute`` derives from a matrix of rows."""
 
     def run(batch: pa.RecordBatch) -> Iterator[Columns]:
-        vectors = to_numpy(batch[column]).astype(np.float64, copy=False)
-        yield [*batch.drop_columns([column]).columns, *compute(vectors)]
+        for start in range(0, batch.num_rows, VALUES_PER_STEP):
+            rows = batch.slice(start, VALUES_PER_STEP)
+            vectors = to_numpy(rows[column]).astype(np.float64, copy=False)
+            yield [*rows.drop_columns([column]).columns, *compute(vectors)]
 
     return map_batches(frame, run, replacing(frame, column, added))
 

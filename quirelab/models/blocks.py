@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from quirelab.functions.batches import Columns, map_batches, replacing, to_numpy
 from quirelab.functions.draws import uniform_array
-from quirelab.session import materialize
+from quirelab.session import materialize, task_slots
 
 Statistic = TypeVar("Statistic")
 
@@ -31,9 +31,9 @@ ROWS_PER_BLOCK = 4096
 MIN_ROWS_PER_TASK = 1024
 
 
-def worthwhile_tasks(n_rows: int) -> int:
+def worthwhile_tasks(frame: DataFrame, n_rows: int) -> int:
     """The most tasks worth giving a pass. Each returns a model's worth of sums, however few rows it has."""
-    return max(math.ceil(n_rows / MIN_ROWS_PER_TASK), 1)
+    return min(max(math.ceil(n_rows / MIN_ROWS_PER_TASK), 1), 2 * task_slots(frame.sparkSession))
 
 
 def add(left: Any, right: Any) -> Any:
@@ -62,7 +62,7 @@ class Blocks:
         packed = materialize(map_batches(frame, _pack, "n_rows int, block binary"))
         size, last = packed.withColumn("part", F.spark_partition_id()).agg(F.sum("n_rows"), F.max("part")).first()
         self.size: int = size or 0
-        self._partitions = min((last or 0) + 1, worthwhile_tasks(self.size))
+        self._partitions = min((last or 0) + 1, worthwhile_tasks(frame, self.size))
         self._packed = packed.coalesce(self._partitions)
 
     def __enter__(self) -> Self:

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from quirelab.functions.arrays import share
 from quirelab.functions.batches import Columns, map_cogroups, to_numpy
 from quirelab.functions.draws import DEFAULT_SEED, random_key
-from quirelab.models.blocks import vectors_of
+from quirelab.models.blocks import ROWS_PER_BLOCK, vectors_of
 from quirelab.models.kmeans import squared_distances
 from quirelab.operators.joins import attach
-from quirelab.session import materialize
+from quirelab.session import materialize, task_slots
 
-ROWS_PER_SHARD = 4096
+# Every shard of a run receives all its probes, so shards are as large as a task can comfortably hold.
+ROWS_PER_SHARD = 32_768
 
 # Probes whose distances to a shard are held at once.
-_PROBES_PER_STEP = 128
+_PROBES_PER_STEP = 64
 
 _SUMS = "run_name string, passage_id bigint, clustering int, cluster int, is_own boolean, n bigint, distance double"
 
@@ -55,7 +56,8 @@ def silhouettes(points: DataFrame, n_probes: int = 1000, seed: int = DEFAULT_SEE
     """
     points = materialize(points.select("run_name", "passage_id", "vector", "clusters"))
     sized = attach(points, points.groupBy("run_name").count(), "run_name", load="count")
-    n_shards = F.ceil(F.col("count") / ROWS_PER_SHARD)
+    enough_to_fill_cores = F.least(F.ceil(F.col("count") / ROWS_PER_BLOCK), F.lit(task_slots(points.sparkSession)))
+    n_shards = F.greatest(F.ceil(F.col("count") / ROWS_PER_SHARD), enough_to_fill_cores)
     shards = sized.select(*points.columns, F.pmod(F.xxhash64("passage_id"), n_shards).alias("shard"))
     probes = sized.where(F.pmod(random_key(seed, "silhouette", "passage_id"), "count") < n_probes)
     probes = probes.select(*points.columns, F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard"))

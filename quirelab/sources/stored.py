@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +34,14 @@ class Versions:
         self.spark = spark
         self.path = path
 
+    def newest_first(self) -> Iterator[str]:
+        """The complete folders, each checked only when it is asked for."""
+        candidates = (f"{self.path}/{name}" for name in reversed(self._names()))
+        return (folder for folder in candidates if folders.exists(self.spark, f"{folder}/{_MARKER}"))
+
     def complete(self) -> list[str]:
         """The complete folders, oldest first."""
-        candidates = (f"{self.path}/{name}" for name in self._names())
-        return [folder for folder in candidates if folders.exists(self.spark, f"{folder}/{_MARKER}")]
+        return list(self.newest_first())[::-1]
 
     def add(self, write: Callable[[str], object], label: str = "full") -> str:
         """Have ``write`` fill the next folder, then mark it complete."""
@@ -49,8 +53,7 @@ class Versions:
 
     def once(self, write: Callable[[str], object]) -> str:
         """The newest complete folder; ``write`` runs only if there is none."""
-        done = self.complete()
-        return done[-1] if done else self.add(write)
+        return next(self.newest_first(), None) or self.add(write)
 
     def _names(self) -> list[str]:
         return [name for name in folders.list_names(self.spark, self.path) if name[:8].isdigit()]
@@ -65,13 +68,16 @@ class StoredTable:
 
     def parts(self) -> list[str]:
         """The folders that make up the table: the last replacement and what was appended since."""
-        done = self.versions.complete()
-        replacements = [i for i, folder in enumerate(done) if folder.endswith("-full")]
-        return done[replacements[-1] if replacements else 0 :]
+        parts = []
+        for folder in self.versions.newest_first():
+            parts.append(folder)
+            if folder.endswith("-full"):
+                break
+        return parts
 
     def holds(self, tag: str) -> bool:
         """Whether the latest change carries ``tag``; a writer that repeats itself can then skip it."""
-        return any(folder.endswith((f"-{tag}-full", f"-{tag}-more")) for folder in self.parts()[-1:])
+        return next(self.versions.newest_first(), "").endswith((f"-{tag}-full", f"-{tag}-more"))
 
     def read(self) -> DataFrame:
         """The table's current rows."""

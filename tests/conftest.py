@@ -22,7 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    # Four cores, and two attempts per task.
+    return build_session("local[4, 2]", settings)
 
 
 @pytest.fixture
