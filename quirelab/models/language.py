@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.draws import DEFAULT_SEED, uniform
 from quirelab.functions.text import ngrams
-from quirelab.operators.joins import attach
+from quirelab.operators.joins import attach, never_broadcast
 from quirelab.operators.ordering import top_per_group
 from quirelab.session import materialize
 
@@ -56,7 +56,8 @@ def validation_loss(model: DataFrame, held_out: DataFrame, order: int, n_words:
         contexts = counts.groupBy("recent").agg(F.sum("seen").alias("total"), F.count("*").alias("kinds"))
         scored = attach(scored.select(*held_out.columns, "p", recent), contexts, "recent", "left")
         blended = (seen + F.col("kinds") * F.col("p")) / (F.col("total") + F.col("kinds"))
-        scored = scored.join(counts, ["recent", "word"], "left").withColumn("p", F.coalesce(blended, "p"))
+        scored = scored.join(never_broadcast(counts), ["recent", "word"], "left")
+        scored = scored.withColumn("p", F.coalesce(blended, "p"))
     return scored.agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("n_tokens"),
         (-F.sum(F.col("count") * F.log("p")) / F.sum("count")).alias("loss"),
@@ -75,9 +76,8 @@ def continue_texts(
     for step in range(n_words):
         context = F.array_join(F.slice(_padded("tokens", order), F.size("tokens") + 1, order - 1), " ")
         offered = attach(prompts.withColumn("context", context), choices, "context", "left")
-        prompts = materialize(
-            offered.withColumn("tokens", F.concat("tokens", _draw_word(step, seed))).select(*prompts.columns)
-        )
+        extended = offered.withColumn("tokens", F.concat("tokens", _draw_word(step, seed)))
+        prompts = materialize(extended.select(*prompts.columns))
     return prompts
 
 

@@ -57,7 +57,7 @@ class Mixture:
 
 
 def _start(sample: np.ndarray, k: int, seed: int) -> Mixture:
-    """Equal round components on k-means centres; centres repeat if there are too few distinct vectors."""
+    """Equal spherical components on k-means centres; centres repeat if there are too few distinct vectors."""
     centres = starting_centres(sample, k, np.random.default_rng([seed, k]))
     dims = sample.shape[1]
     variance = squared_distances(sample, centres).min(axis=1).mean() / dims + VARIANCE_FLOOR

@@ -1,4 +1,4 @@
-"""Principal components, and the density of points on a plane."""
+"""Principal components, scaling, feature hashing, and the density of points on a plane."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quirelab.functions.batches import Columns, map_batches, to_lists, to_ragged
 from quirelab.functions.draws import DEFAULT_SEED, random_key
 from quirelab.models.blocks import Points, vectors_of
+from quirelab.operators.joins import never_broadcast
 from quirelab.session import materialize, small_table
 
 Moments = tuple[int, np.ndarray, np.ndarray]
@@ -74,15 +75,14 @@ def hashed_vectors(rows: DataFrame, cells: DataFrame, value: str, dims: int, see
     """
     slot = F.pmod(random_key(seed, "hashing", "term"), F.lit(2 * dims)).cast("int").alias("slot")
     lists = cells.groupBy("passage_id").agg(F.collect_list(F.struct(slot, F.col(value).alias("value"))).alias("cells"))
-    sparse = rows.join(lists, "passage_id", "left").select(*rows.columns, "cells.slot", "cells.value")
+    sparse = rows.join(never_broadcast(lists), "passage_id", "left").select(*rows.columns, "cells.slot", "cells.value")
 
     def densify(batch: pa.RecordBatch) -> Iterator[Columns]:
         slots = to_ragged(batch["slot"])
-        sums = np.bincount(
-            slots.owners() * 2 * dims + slots.values, to_ragged(batch["value"]).values, len(slots) * 2 * dims
-        )
-        signed = sums.reshape(len(slots), 2, dims)
-        yield [*batch.drop_columns(["slot", "value"]).columns, to_lists(signed[:, 0] - signed[:, 1])]
+        sums = np.zeros((len(slots), 2 * dims))
+        np.add.at(sums, (slots.owners(), slots.values), to_ragged(batch["value"]).values)
+        # The upper half of the slots counts negatively.
+        yield [*batch.drop_columns(["slot", "value"]).columns, to_lists(sums[:, :dims] - sums[:, dims:])]
 
     return map_batches(sparse, densify, f"{rows.schema.toNullable().toDDL()}, vector array<double>")
 
@@ -109,14 +109,8 @@ def density_grid(points: DataFrame, x: str, y: str, bins: int = 50, bandwidth: f
         across, up = (np.exp(-0.5 * ((c - v[:, None]) / s) ** 2) / s for c, v, s in zip(centres, values, spreads))
         counts = np.histogram2d(*values, bins=edges)[0]
         x_bin, y_bin = np.indices((bins, bins)).reshape(2, -1)
-        yield [
-            x_bin,
-            y_bin,
-            centres[0][x_bin],
-            centres[1][y_bin],
-            counts.ravel(),
-            (across.T @ up).ravel() / (2 * np.pi * n),
-        ]
+        density = across.T @ up / (2 * np.pi * n)
+        yield [x_bin, y_bin, centres[0][x_bin], centres[1][y_bin], counts.ravel(), density.ravel()]
 
     return (
         map_batches(points, tally, schema)

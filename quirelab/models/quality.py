@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.arrays import share
 from quirelab.functions.batches import Columns, map_cogroups, to_numpy
-from quirelab.functions.draws import DEFAULT_SEED, random_key
+from quirelab.functions.draws import DEFAULT_SEED, uniform
 from quirelab.models.blocks import ROWS_PER_BLOCK, vectors_of
 from quirelab.models.kmeans import squared_distances
 from quirelab.operators.joins import attach
@@ -30,10 +30,9 @@ def _distance_sums(probes: pa.RecordBatch, shard: pa.RecordBatch) -> Columns:
     """For each probe, clustering and cluster: the shard's rows in it and their total distance to the probe."""
     own, theirs = to_numpy(probes["clusters"]), to_numpy(shard["clusters"])
     # One column per clustering and cluster, so that all clusterings share the distances.
-    codes, columns = np.unique(
-        theirs.astype(np.int64) * theirs.shape[1] + np.arange(theirs.shape[1]), return_inverse=True
-    )
-    cluster, clustering = np.divmod(codes, theirs.shape[1])
+    n_clusterings = theirs.shape[1]
+    codes, columns = np.unique(theirs.astype(np.int64) * n_clusterings + np.arange(n_clusterings), return_inverse=True)
+    cluster, clustering = np.divmod(codes, n_clusterings)
     members = np.zeros((shard.num_rows, len(codes)))
     np.put_along_axis(members, columns, 1.0, axis=1)
 
@@ -59,7 +58,7 @@ def silhouettes(points: DataFrame, n_probes: int = 1000, seed: int = DEFAULT_SEE
     enough_to_fill_cores = F.least(F.ceil(F.col("count") / ROWS_PER_BLOCK), F.lit(task_slots(points.sparkSession)))
     n_shards = F.greatest(F.ceil(F.col("count") / ROWS_PER_SHARD), enough_to_fill_cores)
     shards = sized.select(*points.columns, F.pmod(F.xxhash64("passage_id"), n_shards).alias("shard"))
-    probes = sized.where(F.pmod(random_key(seed, "silhouette", "passage_id"), "count") < n_probes)
+    probes = sized.where(uniform(seed, "silhouette", "passage_id") < n_probes / F.col("count"))
     probes = probes.select(*points.columns, F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard"))
 
     sums = map_cogroups(probes, shards, ["run_name", "shard"], _distance_sums, _SUMS)
@@ -67,9 +66,8 @@ def silhouettes(points: DataFrame, n_probes: int = 1000, seed: int = DEFAULT_SEE
     others = F.sum("n") - F.col("is_own").cast("int")
     means = sums.groupBy(*probe, "cluster", "is_own").agg(F.try_divide(F.sum("distance"), others).alias("mean"))
     sides = means.groupBy(*probe).agg(
-        F.max(F.when(F.col("is_own"), F.col("mean"))).alias("a"), F.min(
-            F.when(~F.col("is_own"), F.col("mean"))
-        ).alias("b")
+        F.max(F.when(F.col("is_own"), F.col("mean"))).alias("a"),
+        F.min(F.when(~F.col("is_own"), F.col("mean"))).alias("b"),
     )
     score = F.when(F.col("b").isNotNull(), share(F.col("b") - F.col("a"), F.greatest("a", "b")))
     return sides.groupBy("run_name", "clustering").agg(F.avg(score).alias("silhouette"))

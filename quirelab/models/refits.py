@@ -6,6 +6,7 @@ resamples are fitted in the same few passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirelab.functions.batches import map_batches
+from quirelab.functions.batches import Columns, map_batches
 from quirelab.functions.draws import DEFAULT_SEED, resample_counts
 from quirelab.models.blocks import Points, vectors_of
 from quirelab.models.projection import Projection, fit_scaling
@@ -39,6 +40,7 @@ def _weights(block: pa.RecordBatch, repeats: int, seed: int) -> np.ndarray:
 
 
 def _derivatives(scaling: Projection, coefficients: np.ndarray, seed: int, block: pa.RecordBatch) -> list[np.ndarray]:
+    """The gradient and the Hessian of every resample's log loss."""
     design, weights = _design(scaling, block), _weights(block, len(coefficients), seed)
     predicted = _probabilities(design, coefficients)
     gradients = (weights * (predicted - block["y_true"].to_numpy()[:, None])).T @ design
@@ -70,11 +72,10 @@ def resampled_scores(rows: DataFrame, repeats: int = 20, seed: int = DEFAULT_SEE
             return small_table(rows.sparkSession, [], schema)
         scaling, coefficients = _fit(train, repeats, seed)
 
-    def score(batch: pa.RecordBatch):
+    def score(batch: pa.RecordBatch) -> Iterator[Columns]:
         weights, predicted = _weights(batch, repeats, seed), _probabilities(_design(scaling, batch), coefficients)
         row, repeat = np.nonzero(weights)
-        yield [
-            batch["split"].take(row), repeat, batch["y_true"].take(row), predicted[row, repeat], weights[row, repeat]
-        ]
+        split, y_true = batch.select(["split", "y_true"]).take(row).columns
+        yield [split, repeat, y_true, predicted[row, repeat], weights[row, repeat]]
 
     return map_batches(rows, score, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelab.functions.arrays import using
@@ -63,7 +63,7 @@ def draw_chunks(
     Books that are unreadable or too short keep their row, with an empty list.
     """
 
-    def chunks(lines):
+    def chunks(lines: Column) -> Column:
         available = count_chunks(lines, length)
         if per_work is None:
             numbers = F.transform(F.array_repeat(F.lit(0), available), lambda _, position: position)
@@ -93,7 +93,7 @@ def sentence_rows(books: DataFrame) -> DataFrame:
 def draw_sentences(books: DataFrame, per_work: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``work_id`` and ``sentences``: up to ``per_work`` random numbered sentences in text order."""
 
-    def draw(sentences):
+    def draw(sentences: Column) -> Column:
         positions = choose_positions(F.size(sentences), per_work, seed, "sentences", F.col("work_id"))
         return F.transform(
             positions, lambda at: F.struct((at + 1).alias("sentence_no"), F.get(sentences, at).alias("sentence"))

@@ -71,7 +71,7 @@ def cooccurrence(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """For each two of the ``terms`` that share a document, lower one first, how many they share.
 
     This is the sparse product XᵀX of the document-term matrix, computed by stripes of rows (Lin 2008);
-    word pairs are never written out per document. A cell belongs to the row of its rarer term. Terms in
+    no row is made per pair and document. A cell belongs to the row of its rarer term. Terms in
     too many documents for one stripe are therefore left with only each other, and that corner is tallied
     without moving the documents.
     """
@@ -85,13 +85,14 @@ def cooccurrence(documents: DataFrame, terms: DataFrame) -> DataFrame:
     lists = encode(distinct, names, unknown_id=None).select(F.sort_array("ids").alias("ids"))
     if n_hot:
         lists = materialize(lists)
-    counts = _striped_counts(lists, n_hot, n_stripes)
-    if n_hot:
-        counts = counts.union(_summed_counts(lists, n_hot))
+        counts = _striped_counts(lists, n_hot, n_stripes).union(_summed_counts(lists, n_hot))
+    else:
+        counts = _striped_counts(lists, 0, n_stripes)
 
+    # A term has at most one cell per other term, so no key of these joins is hot.
+    spellings = broadcast_if_small(names)
     for side in ("rarer", "commoner"):
-        # A term has at most one cell per other term, so no key of this join is hot.
-        counts = counts.join(broadcast_if_small(names.toDF(f"{side}_term", side)), side)
+        counts = counts.join(spellings.toDF(f"{side}_term", side), side)
     return counts.select(
         F.least("rarer_term", "commoner_term").alias("term_a"),
         F.greatest("rarer_term", "commoner_term").alias("term_b"),
@@ -99,30 +100,35 @@ def cooccurrence(documents: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def _shared_documents(top: DataFrame, documents: DataFrame, n_terms: int) -> DataFrame:
+    """For each topic and each two of its places ``i`` and ``j``, the documents that hold ``both`` terms.
+
+    A document is reduced to one bit mask of places per topic, and equal masks are counted together.
+    """
+    held = attach(documents.select("passage_id", F.explode(F.array_distinct("tokens")).alias("term")), top, "term")
+    masks = held.groupBy("passage_id", "topic").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
+    places = masks.groupBy("topic", "mask").count().withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_terms - 1))))
+    shared_with = F.array(*(F.sum(F.getbit("mask", F.lit(j)) * F.col("count")) for j in range(n_terms)))
+    rows = places.where(F.getbit("mask", "i") == 1).groupBy("topic", "i").agg(shared_with.alias("shared"))
+    cells = F.posexplode(F.coalesce("shared", F.array_repeat(F.lit(0), n_terms))).alias("j", "both")
+    return top.join(rows, ["topic", "i"], "left").select("topic", "term", "i", cells)
+
+
 def topic_coherence(ranked_terms: DataFrame, documents: DataFrame, n_terms: int = 20) -> DataFrame:
     """The UMass coherence (Mimno et al. 2011) of each topic's leading terms, and its mean over topics.
 
-    ``ranked_terms`` has ``topic``, ``place`` from 1 and ``term``. A document is reduced to one bit mask
-    per topic, and equal masks are counted together. Topics with fewer than two terms drop out.
+    ``ranked_terms`` has ``topic``, ``place`` from 1 and ``term``. Topics with fewer than two terms drop out.
     """
     if n_terms > 63:
         raise ValueError("Coherence is measured on at most 63 terms per topic.")
     top = ranked_terms.where(F.col("place") <= n_terms).select("topic", "term", (F.col("place") - 1).alias("i"))
-    top = materialize(top)
-    held = attach(documents.select("passage_id", F.explode(F.array_distinct("tokens")).alias("term")), top, "term")
-    masks = held.groupBy("passage_id", "topic").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
-    members = masks.groupBy("topic", "mask").count().withColumn("i", F.explode(F.lit(list(range(n_terms)))))
-    shared_with = F.array(*(F.sum(F.getbit("mask", F.lit(j)) * F.col("count")) for j in range(n_terms)))
-    shared = members.where(F.getbit("mask", "i") == 1).groupBy("topic", "i").agg(shared_with.alias("shared"))
-
-    i, j, n = F.col("i"), F.col("j"), documents.count()
-    row = F.posexplode(F.coalesce("shared", F.array_repeat(F.lit(0), n_terms))).alias("j", "both")
-    cells = top.join(shared, ["topic", "i"], "left").select("topic", "term", "i", row)
-    cells = cells.withColumn("single", F.max(F.when(i == j, F.col("both"))).over(Window.partitionBy("topic", "j")))
-    confirmation = F.log(F.try_divide(F.col("both") + 1e-12 * n, "single"))
+    i, j, both = F.col("i"), F.col("j"), F.col("both")
+    with_term_j = F.max(F.when(i == j, both)).over(Window.partitionBy("topic", "j"))
+    confirmation = F.log(F.try_divide(both + 1e-12 * documents.count(), with_term_j))
+    cells = _shared_documents(materialize(top), documents, n_terms).withColumn("confirmation", confirmation)
     topics = cells.groupBy("topic").agg(
         F.sort_array(F.collect_set(F.struct("i", "term")))["term"].alias("top_terms"),
-        F.avg(F.when(j < i, confirmation)).alias("coherence"),
+        F.avg(F.when(j < i, F.col("confirmation"))).alias("coherence"),
     )
     topics = materialize(topics.where(F.size("top_terms") >= 2))
     return topics.withColumn("mean_coherence", topics.agg(F.avg("coherence")).scalar())

@@ -10,7 +10,7 @@ from quirelab.functions import text
 from quirelab.functions.arrays import whole_quotient
 from quirelab.functions.batches import Columns, Ragged
 from quirelab.functions.draws import DEFAULT_SEED
-from quirelab.operators.joins import attach
+from quirelab.operators.joins import attach, broadcast_if_small
 from quirelab.operators.lookup import Entries, map_with_entries
 from quirelab.operators.ordering import numbered, running_totals, shuffled_positions
 from quirelab.operators.sampling import exact_fraction
@@ -126,7 +126,7 @@ def corpus_prefix(passages: DataFrame, fraction: float = 0.3) -> DataFrame:
     start = F.col("end") - F.col("length") - 1
     room = whole_quotient((F.col("end_total") - 1) * share.numerator, share.denominator) - start
     inside = ends.select("passage_id", "length", start.alias("start_offset"), room.alias("room")).where("room > 0")
-    return texts.join(inside, "passage_id").select(
+    return texts.join(broadcast_if_small(inside), "passage_id").select(
         "passage_id",
         "start_offset",
         F.left("text", F.least("room", "length").cast("int")).alias("kept_text"),

@@ -11,7 +11,7 @@ from quirelab.functions.catalog import decade, is_real_author, passage_key, work
 from quirelab.functions.draws import DEFAULT_SEED
 from quirelab.operators.books import chunk_rows, clean_books, draw_chunks, draw_sentences
 from quirelab.operators.catalog import MIN_WORKS, Catalog, first_entries, with_titles
-from quirelab.operators.joins import attach
+from quirelab.operators.joins import attach, never_broadcast
 from quirelab.operators.ordering import first_per_group, numbered
 from quirelab.operators.sampling import (
     among_first,
@@ -44,7 +44,7 @@ def sample_works(works: DataFrame, deliveries: DataFrame, per_work: int, seed: i
     drawn = draw_chunks(clean_books(deliveries, works), per_work, seed=seed)
     drawn = drawn.select("work_id", "chunks", F.col("status").isin("ok", "empty").alias("_readable"))
     status = F.when(F.size("chunks") > 0, "sampled").when(F.col("_readable"), "too_short").otherwise("no_book")
-    return works.join(drawn, "work_id", "left").withColumn("status", status).drop("_readable")
+    return works.join(never_broadcast(drawn), "work_id", "left").withColumn("status", status).drop("_readable")
 
 
 def sample_seed_works(
@@ -154,13 +154,12 @@ def sample_sentences(
     drawn = drawn.where(F.size("sentences") == sentences_per_work)
 
     eligible = credits.join(drawn.select("work_id"), "work_id")
-    works = sample_per_group(eligible, "author_id", "public_id", works_per_author, "work_no", seed)
-    works = materialize(works)
+    works = materialize(sample_per_group(eligible, "author_id", "public_id", works_per_author, "work_no", seed))
     authors = works.where(F.col("work_no") == works_per_author).select("author_id")
     if n_authors is not None:
         authors = sample_rows(authors, ["author_id"], n_authors, seed=seed)
 
     titles = catalog.titles.join(catalog.books, "book_id").select("public_id", "title")
     works = with_titles(works.join(authors, "author_id"), titles, "public_id")
-    rows = works.join(drawn, "work_id").select(*works.columns, F.posexplode("sentences"))
+    rows = works.join(never_broadcast(drawn), "work_id").select(*works.columns, F.posexplode("sentences"))
     return rows.select(*works.columns, (F.col("pos") + 1).alias("draw_no"), "col.*")

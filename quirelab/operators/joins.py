@@ -37,10 +37,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark rows that grow with the corpus for a shuffle join.
+
+    Spark guesses sizes from compressed input files, and is far too low for decoded text or exploded tokens.
+    """
+    return frame.hint("merge")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a table once and mark it for a broadcast join if it is small, else for a shuffle join."""
     table = materialize(table)
-    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+    return F.broadcast(table) if fits_broadcast(table) else never_broadcast(table)
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -74,7 +82,7 @@ def attach(
     dealt = rows.join(hot, keys, "left").select(*rows.columns, salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     copied = table.join(hot, keys, "left").select(*table.columns, every_salt.alias("_salt"))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(never_broadcast(copied), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(loads: DataFrame, keys: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quirelab.functions.batches import Columns, Ragged, list_lengths, map_batches, replacing, to_batch, to_numpy
-from quirelab.operators.joins import fits_broadcast, scatter
+from quirelab.operators.joins import fits_broadcast, never_broadcast, scatter
 from quirelab.session import shuffle_width, task_slots
 
 Entries = dict[str, np.ndarray]
@@ -85,7 +85,7 @@ def _map_blocks(
     blocked = documents.withColumn("_block", F.pmod(scatter(documents), F.lit(n_blocks)).cast("int"))
     key = table.columns[0]
     needed = blocked.select(F.col("_block").alias("_for"), F.explode(F.array_distinct(tokens)).alias(key))
-    supplied = needed.distinct().join(table.hint("merge"), key).select(*table.columns, "_for")
+    supplied = needed.distinct().join(never_broadcast(table), key).select(*table.columns, "_for")
     arrow_schema = to_arrow_schema(schema)
 
     def run(block: pa.Table, entries: pa.Table) -> pa.Table:

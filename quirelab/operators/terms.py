@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.arrays import value_counts, whole_quotient
 from quirelab.functions.text import ngrams
-from quirelab.operators.joins import attach
+from quirelab.operators.joins import attach, never_broadcast
 from quirelab.operators.ordering import numbered, running_totals
 from quirelab.operators.sampling import exact_fraction
 from quirelab.operators.vocabulary import token_counts
@@ -111,7 +111,7 @@ def sparse_rows(documents: DataFrame, terms: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(cell)).alias("cells"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
     )
     cells = F.coalesce("cells", F.array())
-    return documents.select("passage_id").join(rows, "passage_id", "left").select(
+    return documents.select("passage_id").join(never_broadcast(rows), "passage_id", "left").select(
         "passage_id",
         cells["position"].alias("positions"),
         cells["count"].alias("counts"),

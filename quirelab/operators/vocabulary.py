@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quirelab.functions.arrays import pad_sequence, whole_quotient
 from quirelab.functions.batches import Columns, Ragged
 from quirelab.operators.corpus import token_rows
+from quirelab.operators.joins import never_broadcast
 from quirelab.operators.lookup import Entries, entry_values, map_with_entries
 from quirelab.operators.ordering import numbered, running_totals
 from quirelab.session import materialize, small_table
@@ -72,6 +73,16 @@ def encode(documents: DataFrame, vocabulary: DataFrame, unknown_id: int | None)
     return map_with_entries(documents, vocabulary.select("token", "token_id"), ids, "ids array<int>")
 
 
+def decode(encoded: DataFrame, vocabulary: DataFrame, column: str = "ids") -> DataFrame:
+    """Replace a column of ids by ``tokens``. Ids that the vocabulary lacks are dropped."""
+
+    def tokens(_: pa.RecordBatch, found: Ragged, entries: Entries) -> Columns:
+        known = found.keep(found.values >= 0)
+        return [known.to_arrow(pa.array(entries["token"][known.values], pa.string()))]
+
+    return map_with_entries(encoded, vocabulary.select("token_id", "token"), tokens, "tokens array<string>", column)
+
+
 def _decoded(tokens: Column | str, ids: Column | str, unknown_id: int) -> Column:
     """What the ids stand for. Reading it off the tokens they came from saves a second lookup."""
     return F.zip_with(tokens, ids, lambda token, number: F.when(number == unknown_id, UNKNOWN).otherwise(token))
@@ -107,7 +118,7 @@ def language_model_blocks(encoded: DataFrame, length: int = SEQUENCE_LENGTH) ->
     first = F.greatest(start, F.lit(0))
     stop = F.least(start + F.col("n_ids"), whole_quotient(F.col("half_size"), length) * length)
     blocks_touched = F.sequence(whole_quotient(first, length), whole_quotient(stop - 1, length))
-    placed = encoded.join(_starts_in_halves(encoded).where(first < stop), "passage_id")
+    placed = never_broadcast(encoded).join(_starts_in_halves(encoded).where(first < stop), "passage_id")
 
     low, high = F.greatest(start, block_no * length), (block_no + 1) * length
     piece = F.slice("ids", (low - start + 1).cast("int"), (high - low).cast("int"))

@@ -73,10 +73,9 @@ def representation_comparison(
     words, long_words = tokenized(passages, "label"), tokenized(passages, "label", mode="long_words")
     is_used = F.col("label").isNotNull()
     used = passages.where(is_used).select("passage_id", "label")
+    counts = terms.term_frequencies(long_words.where(is_used))
     representations = {
-        "counts": lambda: hashed_vectors(
-            used, terms.term_frequencies(long_words.where(is_used)), "term_count", HASHED_DIMS, seed
-        ),
+        "counts": lambda: hashed_vectors(used, counts, "term_count", HASHED_DIMS, seed),
         "tfidf_1": lambda: hashed_vectors(used, terms.tfidf(long_words).where(is_used), "weight", HASHED_DIMS, seed),
         "mean_vector": lambda: mean_vectors(words.where(is_used), read_table(spark, data_dir, "word_vectors")),
         "learned": lambda: learn_document_vectors(words, seed=seed).where(is_used),

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from quirelab.operators.skipgram import NoiseTable
+from quirelab.operators.vocabulary import decode, encode, unknown_entry
 from quirelab.plans import sequences, vectors
+from quirelab.plans.inputs import read_documents
 from tests.compare import assert_same_rows
 from tests.libraries import passage, write_library
 
@@ -32,6 +34,15 @@ def test_vocabulary_of_a_worked_example_is_stored_and_loaded(spark, tmp_path):
     assert [row.noise_prob for row in rows] == pytest.approx([27 / 36, 8 / 36, 1 / 36])
 
 
+@pytest.mark.parametrize("keep_rare", [True, False])
+def test_encoded_documents_decode_to_their_tokens(spark, data_dir, texts, keep_rare):
+    words, counts = sequences.vocabulary(spark, data_dir), Counter(word for text in texts for word in text)
+    encoded = encode(read_documents(spark, data_dir), words, unknown_entry(words)["token_id"] if keep_rare else None)
+    for number, tokens in decode(encoded, words).collect():
+        masked = [word if counts[word] >= 5 else "<UNK>" for word in texts[number]]
+        assert tokens == [word for word in masked if keep_rare or word != "<UNK>"]
+
+
 @pytest.mark.parametrize("avoid", range(5))
 def test_noise_draws_skip_the_avoided_word_and_words_that_never_occur(avoid):
     table = NoiseTable(np.array([0, 1, 16]), np.array([1, 3, 1]))

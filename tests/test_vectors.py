@@ -118,11 +118,12 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, library):
 
 def test_neighbours_among_many_equal_vectors_are_found_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_SIDE", 8)
-    rows = [(f"same{n:02}", [2.0 * (n + 1), 0.0]) for n in range(30)] + [("other", [1.0, 1.0]), ("zero", [0.0, 0.0])]
+    rows = [(f"same{n:02}", [2.0 * max(n - 14, 1), 0.0]) for n in range(30)] + [
+        ("other", [1.0, 1.0]), ("zero", [0.0, 0.0])
+    ]
     table = spark.createDataFrame(rows, "word string, vector array<float>")
-    exact = neighbours.nearest_words(
-        table, table, 2
-    ).toPandas().sort_values("place").groupby("word")["neighbour"].agg(list)
+    found = neighbours.nearest_words(table, table, 2).toPandas()
+    exact = found.sort_values("place").groupby("word")["neighbour"].agg(list)
     assert exact[["same00", "same17", "zero"]].tolist() == [
         ["same01", "same02"], ["same00", "same01"], ["other", "same00"]
     ]
