@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quirelab.functions.draws import DEFAULT_SEED
 from quirelab.operators.books import chunk_rows, clean_books, draw_chunks, rejected_deliveries
 from quirelab.operators.datasets import PASSAGES_PER_WORK
+from quirelab.operators.joins import never_broadcast
 from quirelab.operators.ordering import first_per_group
 from quirelab.streaming.sinks import MergingTable, drain
 
@@ -35,7 +36,8 @@ def ingest_books(
     rejected = MergingTable(spark, f"{out_dir}/rejected", lambda files: files.distinct())
 
     def sample(batch: DataFrame) -> DataFrame:
-        return draw_chunks(clean_books(batch, works), per_work, seed=seed).join(works, "work_id")
+        drawn = draw_chunks(clean_books(batch, works), per_work, seed=seed)
+        return never_broadcast(drawn).join(works, "work_id")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         rejected.add(rejected_deliveries(batch), batch_id)

@@ -1,6 +1,7 @@
 """Round trips through the file formats, and the refusal of bad input."""
 
 import os
+from itertools import product
 from unittest.mock import Mock
 
 import pytest
@@ -18,6 +19,7 @@ from tests.libraries import book
 
 def test_csv_reads_back_exactly(spark, tmp_path):
     texts = [None, "", " ", "a\r\nb", "a\rb", "\n", '"', '""', '\\"', "\\", "#x", ' x, "y" ', "\U00010330", "null"]
+    texts += ["".join(characters) for characters in product('"\\,\r\n \0a', repeat=3)]
     rows = [(text, number, [text or "", "x"] if number else None, text) for number, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "first string, n int, lines array<string>, last string")
     write_csv(frame, f"{tmp_path}/csv")
@@ -25,8 +27,9 @@ def test_csv_reads_back_exactly(spark, tmp_path):
 
 
 def test_csv_columns_are_found_by_name_in_files_from_other_tools(spark, tmp_path):
-    (tmp_path / "given.csv").write_bytes(b'extra,n,"name"\r\nx,1,"a\r\nb"\r\ny,2,c\r\n')
+    (tmp_path / "given.csv").write_bytes(b'\xef\xbb\xbfextra,n,"name"\r\nx,1,"a\r\nb"\r\ny,2,c\r\n')
     assert read_csv(spark, f"{tmp_path}/given.csv", "name string, n int").collect() == [("a\r\nb", 1), ("c", 2)]
+    assert read_csv(spark, f"{tmp_path}/given.csv", "extra string").collect() == [("x",), ("y",)]
 
 
 def test_csv_without_a_column_or_with_a_bad_value_is_refused(spark, tmp_path):
