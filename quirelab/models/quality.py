@@ -45,7 +45,7 @@ def _distance_sums(probes: pa.RecordBatch, shard: pa.RecordBatch) -> Columns:
     return [*keys, clustering[column], cluster[column], is_own, members.sum(axis=0)[column], sums.ravel()]
 
 
-def silhouettes(points: DataFrame, n_probes: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
+def silhouettes(points: DataFrame, n_probes: int = 2000, seed: int = DEFAULT_SEED) -> DataFrame:
     """The mean Euclidean silhouette (Rousseeuw 1987) per ``run_name`` and ``clustering``; null for one cluster.
 
     Points have ``run_name``, ``passage_id``, ``vector`` and ``clusters``, a list with their cluster in each

@@ -61,8 +61,8 @@ def as_stored_passages(sampled: DataFrame, first_id: int, source_run: str) -> Da
     """Sampled seed works as rows of the passages table, with ids from ``first_id`` on."""
     labelled = chunk_rows(sampled).select(
         F.lit(source_run).alias("source_run"),
-        *("work_id", "author_id", "author_name", "title", "excerpt", "text_lines"),
-        *("birth_year", "death_year", "downloads"),
+        "work_id", "author_id", "author_name", "title", "excerpt", "text_lines",
+        "birth_year", "death_year", "downloads",
         F.col("sub_a").alias("topic"),
         F.col("sub_b").alias("second_topic"),
     )
@@ -90,11 +90,14 @@ def repair_metadata(passages: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def hold_out(pool: DataFrame, dataset: DataFrame) -> DataFrame:
-    """The pool passages that the dataset lacks; ``work_unseen`` marks those whose whole work it lacks."""
+    """The ids of the pool passages that the dataset lacks; ``work_unseen`` if it lacks their whole work.
+
+    Only keys go through the joins. Fetch the passages by id afterwards.
+    """
     used = dataset.select("work_id", "text_lines").distinct()
     seen = dataset.select("work_id").distinct().withColumn("_seen", F.lit(True))
-    unused = attach(pool, used, ["work_id", "text_lines"], "left_anti")
-    return attach(unused, seen, "work_id", "left").select(*pool.columns, F.isnull("_seen").alias("work_unseen"))
+    unused = attach(pool.select("passage_id", *used.columns), used, used.columns, "left_anti")
+    return attach(unused, seen, "work_id", "left").select("passage_id", F.isnull("_seen").alias("work_unseen"))
 
 
 def mark_sample(passages: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:

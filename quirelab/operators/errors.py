@@ -19,7 +19,7 @@ def centroid_similarity(rows: DataFrame, class_centroids: DataFrame) -> DataFram
     paired = attach(attach(rows, true, ["run_name", "y_true"]), predicted, ["run_name", "predicted"], "left")
     vector, is_wrong = F.col("vector"), F.col("predicted") != F.col("y_true")
     return paired.select(
-        *("run_name", "passage_id", "y_true", "predicted"),
+        "run_name", "passage_id", "y_true", "predicted",
         cosine(vector, F.col("centroid")).alias("true_similarity"),
         F.when(is_wrong, cosine(vector, F.col("predicted_centroid"))).alias("predicted_similarity"),
     )
@@ -43,7 +43,7 @@ def word_contrast(rows: DataFrame, n_words: int = 10) -> DataFrame:
         counts = in_classes.toDF("run_name", side, "word", name)
         top = attach(top, counts, ["run_name", side, "word"], "left").fillna({name: 0})
     return top.select(
-        *("run_name", "passage_id", "place", "y_true", "predicted", "word", "passage_count"),
-        *("true_count", "predicted_count"),
+        "run_name", "passage_id", "place", "y_true", "predicted", "word", "passage_count",
+        "true_count", "predicted_count",
         (F.col("true_count") - F.col("predicted_count")).alias("difference"),
     )

@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quirelab.functions.arrays import whole_quotient
@@ -38,7 +38,7 @@ def among_first(
     positions = shuffled_positions(keys, key, seed, purpose, "_at")
     cuts = positions.agg(*(F.max(F.when(F.col("_at") < size, place)) for size in sizes(keys.count()))).first()
 
-    def up_to(cut) -> Column:
+    def up_to(cut: Row) -> Column:
         values = F.struct(*(F.lit(value).alias(name) for name, value in cut.asDict().items()))
         return place <= values
 

@@ -36,7 +36,7 @@ def typed_catalog(metadata: DataFrame) -> DataFrame:
     return works.select(
         "work_id",
         public_id_of(F.col("work_id")).alias("public_id"),
-        *("title", "author", "birth_year", "death_year", "downloads", "media_type"),
+        "title", "author", "birth_year", "death_year", "downloads", "media_type",
         parse_language_list(F.col("languages")).alias("language_list"),
         parse_subject_set(F.col("subjects")).alias("subject_terms"),
     )

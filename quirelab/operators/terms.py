@@ -151,7 +151,7 @@ def describe_terms(documents: DataFrame, quantiles: Sequence[float] = (0.25, 0.5
     return summary.select(
         "term",
         F.lit(n).cast("bigint").alias("n_documents"),
-        *("mean_count", "std_count", "min_count"),
+        "mean_count", "std_count", "min_count",
         *(F.col("quantiles")[i].alias(f"q{round(100 * q)}") for i, q in enumerate(quantiles)),
         "max_count",
     )

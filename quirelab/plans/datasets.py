@@ -13,6 +13,7 @@ from quirelab.functions.text import join_lines
 from quirelab.operators import datasets, subjects
 from quirelab.operators.books import chunk_rows
 from quirelab.operators.catalog import MIN_WORKS
+from quirelab.operators.joins import broadcast_if_small
 from quirelab.plans.inputs import POOL_RUN, of_run, read_catalog
 from quirelab.session import materialize, output_folder, side_by_side
 from quirelab.sources.csv_files import read_export, write_csv
@@ -66,8 +67,8 @@ def passage_dataset(
     files = read_table(spark, data_dir, "book_files")
     sampled = datasets.sample_seed_works(_authored_seeds(spark, data_dir), files, per_work, seed)
     columns = [
-        *("work_id", "draw_no", "passage_key", "author_id", "author_name", "title"),
-        *("birth_year", "death_year", "downloads", "sub_a", "text_lines", "excerpt"),
+        "work_id", "draw_no", "passage_key", "author_id", "author_name", "title",
+        "birth_year", "death_year", "downloads", "sub_a", "text_lines", "excerpt",
     ]
     return _store_sample(sampled, columns, output_folder(spark, out_dir, "passage-dataset"))
 
@@ -106,8 +107,8 @@ def passage_cleaning(
     cleaned = datasets.repair_metadata(passages, subjects.seed_list(read_table(spark, data_dir, "work_metadata")))
     dataset = StoredTable(spark, f"{output_folder(spark, out_dir, 'cleaning')}/dataset")
     return dataset.replace(cleaned).select(
-        *("passage_id", "passage_key", "work_id", "author_id", "title", "birth_year", "death_year"),
-        *("downloads", "topic", "second_topic", "repaired"),
+        "passage_id", "passage_key", "work_id", "author_id", "title", "birth_year", "death_year",
+        "downloads", "topic", "second_topic", "repaired",
     )
 
 
@@ -120,7 +121,8 @@ def store_holdout(
 ) -> DataFrame:
     """Find the pool passages that a dataset lacks and write a sample of them to ``corpus``."""
     texts = pool.select("passage_id", "work_id", "text_lines", join_lines("excerpt").alias("joined_text"))
-    held_out = datasets.mark_sample(datasets.hold_out(texts, dataset), fraction, seed)
+    marks = datasets.mark_sample(materialize(datasets.hold_out(pool, dataset)), fraction, seed)
+    held_out = texts.join(broadcast_if_small(marks), "passage_id")
     write_corpus(held_out.where("sampled"), "joined_text", f"{out_dir}/corpus")
     return held_out
 
@@ -206,8 +208,8 @@ def curated_passages(
     works = materialize(datasets.curated_entries(reading_list, read_catalog(spark, data_dir)))
     sampled = datasets.sample_works(works, read_table(spark, data_dir, "book_files"), per_work, seed)
     columns = [
-        *("public_id", "draw_no", "book_id", "author_id", "author_name", "title"),
-        *("decade", "gender", "penname", "text_lines", "excerpt"),
+        "public_id", "draw_no", "book_id", "author_id", "author_name", "title",
+        "decade", "gender", "penname", "text_lines", "excerpt",
     ]
     return _store_sample(sampled, columns, out_dir)
 

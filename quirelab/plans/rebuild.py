@@ -10,7 +10,7 @@ from quirelab.operators import datasets, subjects
 from quirelab.plans.datasets import store_holdout, store_pruned
 from quirelab.plans.inputs import MAIN_RUN, POOL_RUN, of_run, read_catalog
 from quirelab.session import materialize, output_folder, side_by_side
-from quirelab.sources.stored import StoredTable, Versions
+from quirelab.sources.stored import StoredTable, Versions, claim_folder
 from quirelab.sources.tables import check_tables, read_table
 
 __all__ = ["passage_dataset_resume", "dataset_rebuild"]
@@ -49,7 +49,9 @@ def passage_dataset_resume(
 
     Extends ``sampled``. A second run on the same ``out_dir`` finds those works done and adds nothing.
     """
-    store = StoredTable(spark, f"{output_folder(spark, out_dir, 'resume')}/sampled")
+    out_dir = output_folder(spark, out_dir, "resume")
+    claim_folder(spark, out_dir, data_dir=data_dir, seed=seed)
+    store = StoredTable(spark, f"{out_dir}/sampled")
     seeds = subjects.seed_list(read_table(spark, data_dir, "work_metadata"))
     statuses, added = _resume(spark, data_dir, seeds, store, seed)
     account = (
@@ -74,6 +76,7 @@ def dataset_rebuild(
     """
     check_tables(spark, data_dir, "work_metadata", "books", "book_authors", "authors", "book_files", "passages")
     out_dir = output_folder(spark, out_dir, "rebuild")
+    claim_folder(spark, out_dir, data_dir=data_dir, seed=seed)
     metadata, passages = read_table(spark, data_dir, "work_metadata"), read_table(spark, data_dir, "passages")
 
     seeds = StoredTable(spark, f"{out_dir}/seeds").read_or_build(lambda: subjects.seed_list(metadata))

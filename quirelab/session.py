@@ -80,11 +80,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
+    # Settled first, so that no two threads choose a folder each.
     shared_folder(spark)
-
-    def run(action: Callable[[], Any]) -> Any:
-        return action()
-
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,17 @@ def read_part(spark: SparkSession, path: str, column: str, value: str) -> DataFr
     return spark.read.parquet(f"{path}/{column}={value}").withColumn(column, F.lit(value))
 
 
+def claim_folder(spark: SparkSession, path: str, **settings: object) -> None:
+    """Note the settings of the run that uses a folder, and refuse to continue it with other ones."""
+    names = folders.list_names(spark, path)
+    for setting, value in settings.items():
+        note = f"_{setting}-{hashlib.sha256(str(value).rstrip('/').encode()).hexdigest()[:16]}"
+        if any(name.startswith(f"_{setting}-") and name != note for name in names):
+            raise ValueError(f"{path} holds a run with another {setting}; use a new folder for {value}.")
+        if note not in names:
+            folders.touch(spark, f"{path}/{note}")
+
+
 class Versions:
     """Numbered folders under ``path``, of which only those marked complete count.
 

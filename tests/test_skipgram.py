@@ -29,7 +29,11 @@ def data_dir(texts, tmp_path_factory):
 def test_vocabulary_of_a_worked_example_is_stored_and_loaded(spark, tmp_path):
     data_dir = write_library(tmp_path / "in", passages=[passage(2, "Cat " * 16, "bird"), passage(1, "the " * 81)])
     sequences.vocabulary(spark, data_dir, str(tmp_path))
-    rows = sequences.vocabulary(spark, "not read again", str(tmp_path)).orderBy("token_id").collect()
+    with pytest.raises(ValueError, match="another data_dir"):
+        sequences.vocabulary(spark, "another corpus", str(tmp_path))
+    # With the corpus emptied, the rows can only come from the stored table.
+    write_library(tmp_path / "in", passages=[])
+    rows = sequences.vocabulary(spark, data_dir, str(tmp_path)).orderBy("token_id").collect()
     assert [row[:3] for row in rows] == [("the", 0, 81), ("cat", 1, 16), ("<UNK>", 2, 1)]
     assert [row.noise_prob for row in rows] == pytest.approx([27 / 36, 8 / 36, 1 / 36])
 
