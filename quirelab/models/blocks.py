@@ -1,7 +1,8 @@
 """Rows packed for iterative fits.
 
 The fits in this package that MLlib does not offer share one shape: each pass measures small sufficient
-statistics on every block of rows and adds them up. Only those sums and the model leave the executors.
+statistics on every block of rows and adds them up. Only those sums, and a sample of fixed size to start
+from, leave the executors.
 """
 
 from __future__ import annotations
@@ -80,7 +81,8 @@ class Blocks:
         """One pass over at least one row: the ``statistic`` of every block, merged in a tree."""
 
         def merged(values: Iterator[Statistic]) -> Iterator[pa.RecordBatch]:
-            for first in values:
+            first = next(values, None)
+            if first is not None:
                 yield pa.record_batch([[pickle.dumps(reduce(merge, values, first))]], names=["value"])
 
         def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,15 +6,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-    files, location = _locate(spark, spark._jvm.java.net.URI(uri))
-    return files.getFileStatus(location).getLen()
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quirelab.session import task_slots
-from quirelab.sources.folders import file_size
+from quirelab.sources.folders import size_of
 
 SCHEMAS = {
     "work_metadata": """work_id string, title string, author string, birth_year int, death_year int,
@@ -58,7 +58,7 @@ def stream_passages(spark: SparkSession, data_dir: str, files_per_batch: int | N
 def _dealt_out(passages: DataFrame, data_dir: str) -> DataFrame:
     spark = passages.sparkSession
     files, cores = read_table(spark, data_dir, "passages").inputFiles(), task_slots(spark)
-    if len(files) < cores and sum(file_size(spark, file) for file in files) < cores * _SMALL_BYTES_PER_CORE:
+    if len(files) < cores and size_of(spark, table_path(data_dir, "passages")) < cores * _SMALL_BYTES_PER_CORE:
         return passages.repartition(cores, "passage_id")
     return passages
 
