@@ -23,11 +23,29 @@ from quirelab.operators.joins import broadcast_if_small
 
 PASSAGE_LINES = 50
 
+# More deliveries of one work than this are a crowd. Only the largest crowds can hold a real share of the files.
+CROWD_SIZE = 1000
+_MAX_CROWDS = 1000
+
 
 def newest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of each work. Copies are dropped before the shuffle; other file names are ignored."""
+    """The latest delivery of each work; files with other names are ignored.
+
+    Each task drops its own surplus copies before the shuffle. A work delivered over and over would still
+    send a whole book from every task to one, so such works are first narrowed down in several groups.
+    """
     named = deliveries.withColumn("work_id", work_id_of_file(F.col("file_name"))).dropna(subset=["work_id"])
-    return named.groupBy("work_id").agg(
+    counts = named.groupBy("work_id").count().where(F.col("count") > CROWD_SIZE)
+    crowded = [row.work_id for row in counts.orderBy(F.desc("count")).take(_MAX_CROWDS)]
+    if not crowded:
+        return _latest(named)
+    in_crowd = F.col("work_id").isin(crowded)
+    narrowed = _latest(named.where(in_crowd).withColumn("_group", F.spark_partition_id() % CROWD_SIZE), "_group")
+    return _latest(named.where(~in_crowd)).unionByName(_latest(narrowed))
+
+
+def _latest(deliveries: DataFrame, *within: str) -> DataFrame:
+    return deliveries.groupBy("work_id", *within).agg(
         F.max("fetched_at").alias("fetched_at"), F.max_by("raw_bytes", "fetched_at").alias("raw_bytes")
     )
 

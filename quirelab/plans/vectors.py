@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.draws import DEFAULT_SEED
 from quirelab.models import neighbours, word_vectors
+from quirelab.models.onnx_encoder import onnx_encoder
 from quirelab.operators import attention, embeddings, encoders, vector_loss
 from quirelab.operators.corpus import tokenized, tokenized_lines
 from quirelab.operators.vocabulary import SEQUENCE_LENGTH
@@ -138,14 +139,17 @@ def pretrained_encoder_vectors(
     data_dir: str,
     out_dir: str | None = None,
     load_encoder: Callable[[], encoders.Encoder] | None = None,
+    onnx_dir: str | None = None,
     batch_size: int = encoders.BATCH_SIZE,
 ) -> DataFrame:
     """Run a pretrained encoder over the whole of every passage, window by window, and pool its states.
 
-    ``load_encoder``, such as ``models.onnx_encoder`` makes, gets words and punctuation in their own case.
-    Without it, the encoder is one self-attention layer on the pretrained word vectors. The vector is null
-    for a passage without tokens. Writes ``passage_vectors``.
+    Give ``load_encoder``, or an ``onnx_dir`` with ``model.onnx`` and ``tokenizer.json``; the encoder gets
+    words and punctuation in their own case. Without either, it is one self-attention layer on the pretrained
+    word vectors. The vector is null for a passage without tokens. Writes ``passage_vectors``.
     """
+    if onnx_dir:
+        load_encoder = onnx_encoder(spark, f"{onnx_dir}/model.onnx", f"{onnx_dir}/tokenizer.json")
     if load_encoder:
         documents = tokenized(read_passages(spark, data_dir), mode="words_and_symbols", lower=False)
         pooled = encoders.pool_encoder_states(documents, load_encoder, batch_size=batch_size)

@@ -4,7 +4,7 @@ import random
 import re
 from itertools import takewhile
 
-from quirelab.operators.books import clean_books
+from quirelab.operators import books
 from tests.libraries import delivery, table
 
 BREAKS = ["\r\n", "\n", "\r", "\x0b", "\x0c", "\x85", "\N{LINE SEPARATOR}", "\N{PARAGRAPH SEPARATOR}"]
@@ -23,6 +23,14 @@ def test_random_files_are_cleaned_as_in_plain_python(spark):
     deliveries = spark.createDataFrame(
         table("book_files", (delivery(n, 0, content) for n, content in enumerate(files)))
     )
-    cleaned = {row.work_id: (row.status, row.n_lines, row.body) for row in clean_books(deliveries).collect()}
+    cleaned = {row.work_id: (row.status, row.n_lines, row.body) for row in books.clean_books(deliveries).collect()}
     for number, body in enumerate(map(plain_body, files)):
         assert cleaned[f"WK{number}"] == (("ok", body.count("\n") + 1, body) if body else ("empty", 0, ""))
+
+
+def test_a_work_delivered_over_and_over_keeps_only_its_newest_text(spark, either_size):
+    crowd = [delivery(1, day % 40, f"edition {day % 40}".encode()) for day in range(books.CROWD_SIZE + 1)]
+    files = table("book_files", [*crowd, delivery(2, 1, b"old"), delivery(2, 2, b"new"), delivery(3, 1, b"unwanted")])
+    wanted = spark.createDataFrame([("WK1",), ("WK2",)], "work_id string")
+    cleaned = books.clean_books(spark.createDataFrame(files).repartition(5), wanted)
+    assert sorted(cleaned.select("work_id", "body").collect()) == [("WK1", "edition 39"), ("WK2", "new")]

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from quirelab.models.onnx_encoder import onnx_encoder
 from quirelab.plans.vectors import pretrained_encoder_vectors
 from tests.libraries import passage, write_library
 
@@ -44,6 +43,6 @@ def test_subword_states_are_pooled_by_word_and_then_by_passage(spark, tmp_path):
     (tmp_path / "model.onnx").write_bytes(embedding_model(np.array([[100], [2], [4], [9]], np.float32)))
     passages = [passage(1, "Sailing!"), passage(2, "Sail " * 200, "!" * 100), passage(3)]
 
-    load = onnx_encoder(spark, f"{tmp_path}/model.onnx", f"{tmp_path}/tokenizer.json")
-    result = pretrained_encoder_vectors(spark, write_library(tmp_path / "in", passages=passages), load_encoder=load)
+    data_dir = write_library(tmp_path / "in", passages=passages)
+    result = pretrained_encoder_vectors(spark, data_dir, onnx_dir=str(tmp_path))
     assert sorted(result.collect()) == [(1, 2, [6]), (2, 300, [1300 / 300]), (3, 0, None)]
