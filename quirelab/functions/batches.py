@@ -40,6 +40,18 @@ class Ragged:
         kept_before = np.concatenate([[0], np.cumsum(mask)])
         return Ragged(np.diff(kept_before[self.offsets]), self.values[mask])
 
+    def take(self, lists: np.ndarray) -> Ragged:
+        """The lists with the given numbers, in that order."""
+        lengths = self.lengths[lists]
+        return Ragged(lengths, self.values[span_indexes(self.offsets[lists], lengths)])
+
+    def sums(self, amounts: np.ndarray) -> np.ndarray:
+        """Each list's sum of ``amounts``, which hold a number or a row for every value; zero if it is empty."""
+        totals = np.zeros((len(self), *amounts.shape[1:]), amounts.dtype)
+        filled = self.lengths > 0
+        totals[filled] = np.add.reduceat(amounts, self.offsets[:-1][filled])
+        return totals
+
     def rectangles(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Non-empty lists in small groups of equal length: their numbers, and a matrix of flat indexes."""
         order = np.argsort(self.lengths, kind="stable")
@@ -57,6 +69,31 @@ class Ragged:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), flat)
 
 
+def span_indexes(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indexes that a series of spans covers, one span after the other."""
+    indexes = np.repeat(starts - np.cumsum(lengths, dtype=np.int64) + lengths, lengths)
+    indexes += np.arange(len(indexes))
+    return indexes
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Marks the first element, and each that differs from the one before it in any of the keys."""
+    starts = np.zeros(len(keys[0]), bool)
+    starts[:1] = True
+    for key in keys:
+        starts[1:] |= key[1:] != key[:-1]
+    return starts
+
+
+def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut items into ranges whose sizes sum to at most ``limit``; a larger item has a range to itself."""
+    reached, first = np.cumsum(sizes, dtype=np.int64), 0
+    while first < len(sizes):
+        last = max(int(np.searchsorted(reached, reached[first] - sizes[first] + limit, "right")), first + 1)
+        yield first, last
+        first = last
+
+
 def list_lengths(lists: pa.Array) -> np.ndarray:
     """The length of each list in an Arrow column; 0 for null."""
     return lists.value_lengths().fill_null(0).to_numpy()

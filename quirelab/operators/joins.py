@@ -31,10 +31,10 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(size, F.lit(8))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table and tell whether it may be copied to every executor."""
+def fits_broadcast(table: DataFrame, share: float = 1.0) -> bool:
+    """Measure a table and tell whether it is within a ``share`` of what may be copied to every executor."""
     row_bytes = sum((_bytes_of(table[field.name], field.dataType) for field in table.schema), F.lit(8))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= share * broadcast_limit(table.sparkSession)
 
 
 def never_broadcast(frame: DataFrame) -> DataFrame:
@@ -72,7 +72,11 @@ def attach(
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, load)
 
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, load: str | None = None) -> DataFrame:
+    """The shuffle join of ``attach``, for a ``table`` that is cheap to read more than once."""
     loads = table.select(*keys, F.col(load).alias("count")) if load else materialize(rows.groupBy(*keys).count())
     hot = F.broadcast(_hot_keys(loads, keys))
     ways = F.coalesce("_ways", F.lit(1))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quirelab.sources.folders import locate
+
 BROADCAST_LIMIT_SETTING = "spark.quirelab.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -56,6 +59,45 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class Scratch:
+    """A new folder inside the shared one. It goes when the application ends, or earlier by ``with``."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
+        self._files, self._location = locate(spark, self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self._files.delete(self._location, True)
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet: later reads prune columns, and Spark knows the size."""
+    path = f"{Scratch(frame.sparkSession).path}/rows"
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A model's parameters or scores as a DataFrame in one partition."""
     declared = to_arrow_schema(StructType.fromDDL(schema))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from quirelab.session import task_slots
@@ -47,29 +48,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages, for jobs that work on their text: a table too small to fill the cluster is dealt out."""
-    return _dealt_out(read_table(spark, data_dir, "passages"), data_dir)
+    return dealt_out(read_table(spark, data_dir, "passages"), table_path(data_dir, "passages"), "passage_id")
 
 
 def stream_passages(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_passages`` as a stream."""
-    return _dealt_out(stream_table(spark, data_dir, "passages", files_per_batch), data_dir)
+    passages = stream_table(spark, data_dir, "passages", files_per_batch)
+    return dealt_out(passages, table_path(data_dir, "passages"), "passage_id")
 
 
-def _dealt_out(passages: DataFrame, data_dir: str) -> DataFrame:
-    spark = passages.sparkSession
-    files, cores = read_table(spark, data_dir, "passages").inputFiles(), task_slots(spark)
-    if len(files) < cores and size_of(spark, table_path(data_dir, "passages")) < cores * _SMALL_BYTES_PER_CORE:
-        return passages.repartition(cores, "passage_id")
-    return passages
+def dealt_out(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """The rows of the table at ``path``, spread over all cores if it has too few files and bytes to fill them."""
+    spark = rows.sparkSession
+    files, cores = spark.read.schema(rows.schema).parquet(path).inputFiles(), task_slots(spark)
+    if len(files) < cores and size_of(spark, path) < cores * _SMALL_BYTES_PER_CORE:
+        return rows.repartition(cores, key)
+    return rows
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes every file once, however old its date."""
+    # By default Spark skips, without a word, files dated over a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def table_pattern(data_dir: str, name: str) -> str:
+    """``table_path`` for streams, which refuse the path of a single file but take a pattern that matches it."""
+    return table_path(data_dir, f"{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(table_pattern(data_dir, name))
 
 
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -52,7 +51,7 @@ def either_size(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def library(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The sample tables, with hand-made awkward rows added."""
-    return libraries.with_awkward_rows(Path(os.environ["TEST_DATA_DIR"], "sf0.01"), tmp_path_factory.mktemp("library"))
+    return libraries.with_awkward_rows(libraries.sample_tables("sf0.01"), tmp_path_factory.mktemp("library"))
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -28,6 +29,13 @@ _TYPES = {
 BIG = 5_000_000_000
 
 
+def sample_tables(scale: str) -> Path:
+    """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 def table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows with an input table's schema; what a row leaves out is null."""
     schema = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))
