@@ -14,7 +14,7 @@ from quirelab.operators.ordering import top_counts
 from quirelab.operators.terms import without_words
 from quirelab.operators.vocabulary import MIN_COUNT, token_counts
 from quirelab.plans.inputs import of_run, read_documents, read_stop_words
-from quirelab.session import materialize, output_folder, side_by_side
+from quirelab.session import materialize, output_folder, resumable_folder, side_by_side
 from quirelab.sources.csv_files import write_csv
 from quirelab.sources.stored import write_table
 from quirelab.sources.tables import read_passages, read_table, stream_passages
@@ -75,7 +75,7 @@ def word_counts_stream(
     Run it again with the same ``out_dir`` to add the files that have arrived since. Writes ``word_counts``.
     """
     documents = corpus.tokenized(stream_passages(spark, data_dir, files_per_batch))
-    counts = update_word_counts(documents, output_folder(spark, out_dir, "word-counts"))
+    counts = update_word_counts(documents, resumable_folder(spark, out_dir, "word-counts"))
     return counts.withColumn("in_vocabulary", F.col("occurrences") >= MIN_COUNT)
 
 

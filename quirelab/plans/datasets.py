@@ -15,12 +15,12 @@ from quirelab.operators.books import chunk_rows
 from quirelab.operators.catalog import MIN_WORKS
 from quirelab.operators.joins import broadcast_if_small
 from quirelab.plans.inputs import POOL_RUN, of_run, read_catalog
-from quirelab.session import materialize, output_folder, side_by_side
+from quirelab.session import materialize, output_folder, resumable_folder, side_by_side
 from quirelab.sources.csv_files import read_export, write_csv
 from quirelab.sources.manifest import write_manifest
 from quirelab.sources.stored import StoredTable, write_table
 from quirelab.sources.tables import SCHEMAS, conform_columns, read_table, stream_table, table_path
-from quirelab.sources.text_files import stream_book_folder, write_corpus
+from quirelab.sources.text_files import empty_book_files, stream_book_folder, write_corpus
 from quirelab.streaming.ingest import ingest_books
 
 __all__ = [
@@ -88,10 +88,11 @@ def book_ingest_stream(
     """
     works = _authored_seeds(spark, data_dir).select("work_id", "author_id").dropna()
     if book_folder:
-        deliveries = stream_book_folder(spark, book_folder)
+        deliveries, empty = stream_book_folder(spark, book_folder), empty_book_files(spark, book_folder)
     else:
-        deliveries = stream_table(spark, data_dir, "book_files", files_per_batch)
-    passages = ingest_books(deliveries, materialize(works), output_folder(spark, out_dir, "ingest"), seed=seed)
+        deliveries, empty = stream_table(spark, data_dir, "book_files", files_per_batch), None
+    out_dir = resumable_folder(spark, out_dir, "ingest")
+    passages = ingest_books(deliveries, materialize(works), out_dir, seed=seed, unstreamed=empty)
     return passages.select("work_id", "draw_no", "author_id", "fetched_at", "passage_key", "text_lines", "excerpt")
 
 
@@ -105,7 +106,7 @@ def passage_cleaning(
     stored = spark.read.parquet(table_path(data_dir, "passages"))
     passages = of_run(conform_columns(stored, SCHEMAS["passages"], renames))
     cleaned = datasets.repair_metadata(passages, subjects.seed_list(read_table(spark, data_dir, "work_metadata")))
-    dataset = StoredTable(spark, f"{output_folder(spark, out_dir, 'cleaning')}/dataset")
+    dataset = StoredTable(spark, f"{resumable_folder(spark, out_dir, 'cleaning')}/dataset")
     return dataset.replace(cleaned).select(
         "passage_id", "passage_key", "work_id", "author_id", "title", "birth_year", "death_year",
         "downloads", "topic", "second_topic", "repaired",

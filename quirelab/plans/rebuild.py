@@ -9,7 +9,7 @@ from quirelab.functions.draws import DEFAULT_SEED
 from quirelab.operators import datasets, subjects
 from quirelab.plans.datasets import store_holdout, store_pruned
 from quirelab.plans.inputs import MAIN_RUN, POOL_RUN, of_run, read_catalog
-from quirelab.session import materialize, output_folder, side_by_side
+from quirelab.session import materialize, resumable_folder, side_by_side
 from quirelab.sources.stored import StoredTable, Versions, claim_folder
 from quirelab.sources.tables import check_tables, read_table
 
@@ -49,7 +49,7 @@ def passage_dataset_resume(
 
     Extends ``sampled``. A second run on the same ``out_dir`` finds those works done and adds nothing.
     """
-    out_dir = output_folder(spark, out_dir, "resume")
+    out_dir = resumable_folder(spark, out_dir, "resume")
     claim_folder(spark, out_dir, data_dir=data_dir, seed=seed)
     store = StoredTable(spark, f"{out_dir}/sampled")
     seeds = subjects.seed_list(read_table(spark, data_dir, "work_metadata"))
@@ -75,7 +75,7 @@ def dataset_rebuild(
     Returns an account of the dataset per author.
     """
     check_tables(spark, data_dir, "work_metadata", "books", "book_authors", "authors", "book_files", "passages")
-    out_dir = output_folder(spark, out_dir, "rebuild")
+    out_dir = resumable_folder(spark, out_dir, "rebuild")
     claim_folder(spark, out_dir, data_dir=data_dir, seed=seed)
     metadata, passages = read_table(spark, data_dir, "work_metadata"), read_table(spark, data_dir, "passages")
 

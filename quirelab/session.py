@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quirelab.sources.folders import locate
+from quirelab.sources import folders
 
 BROADCAST_LIMIT_SETTING = "spark.quirelab.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -48,11 +48,32 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """The caller's output folder, or else a new one for this run inside the shared folder."""
+def resumable_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """For a job that continues from what it finds: the caller's folder, or else a new one inside the shared one."""
     return out_dir or f"{shared_folder(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """For a job that starts afresh: as ``resumable_folder``, but a second run gets ``rerun-0001`` within, and so on.
+
+    A retry thus never meets, and never overwrites, what an earlier run left.
+    """
+    if not out_dir:
+        return resumable_folder(spark, None, job)
+    earlier = sum(name.startswith(f"_{job}-run-") for name in folders.list_names(spark, out_dir))
+    folders.touch(spark, f"{out_dir}/_{job}-run-{earlier}")
+    return f"{out_dir}/rerun-{earlier:04d}" if earlier else out_dir
+
+
+def newest_run(spark: SparkSession, out_dir: str, table: str) -> str:
+    """The folder of the latest run in ``out_dir`` that finished writing ``table``."""
+    reruns = [f"{out_dir}/{name}" for name in folders.list_names(spark, out_dir) if name.startswith("rerun-")]
+    for folder in [*reversed(reruns), out_dir]:
+        if folders.exists(spark, f"{folder}/{table}/_SUCCESS"):
+            return folder
+    raise FileNotFoundError(f"No run under {out_dir} has written {table}.")
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -64,7 +85,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.path = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
-        self._files, self._location = locate(spark, self.path)
+        self._files, self._location = folders.locate(spark, self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 

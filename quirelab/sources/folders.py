@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last changed."""
+    files, location = locate(spark, path)
+    return datetime.fromtimestamp(files.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = locate(spark, path)

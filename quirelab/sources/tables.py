@@ -32,6 +32,15 @@ SCHEMAS = {
     "lexicon": "word string, is_stop boolean, polarity double, subjectivity double",
 }
 
+# The weights of pretrained models.
+MODEL_SCHEMAS = {
+    "encoder_tokens": "token string, vector array<float>",
+    "encoder_positions": "pos bigint, vector array<float>",
+    "encoder_layers": """layer_no bigint, wq array<float>, wk array<float>, wv array<float>, w1 array<float>,
+        w2 array<float>""",
+    "language_model": "token string, input_vector array<float>, output_vector array<float>, bias float",
+}
+
 # Below this many bytes per core, a table in a few files has too few row groups to keep all cores busy.
 _SMALL_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -43,7 +52,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema((SCHEMAS | MODEL_SCHEMAS)[name]).parquet(table_path(data_dir, name))
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A tag that changes with the names, sizes and dates of a table's files. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    digest = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{(digest or 0) % 2**64:016x}"
 
 
 def read_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quirelab.session import small_table
+from quirelab.sources.folders import modified_at
+from quirelab.sources.tables import file_stream
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -16,17 +22,31 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def _files_under(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
 def read_book_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of book files as deliveries, dated by modification time. Spark skips files of no length."""
-    return _as_deliveries(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path))
+    """A folder of book files, empty ones included, as deliveries dated by modification time."""
+    return _as_deliveries(_files_under(spark, path)).union(empty_book_files(spark, path))
+
+
+def empty_book_files(spark: SparkSession, path: str) -> DataFrame:
+    """The deliveries of no length under a folder, which Spark lists but gives no row."""
+    files = _files_under(spark, path)
+    listed = small_table(spark, zip(files.inputFiles()), "file string")
+    unread = listed.join(files.select(F.input_file_name().alias("file")), "file", "left_anti")
+    paths = (unquote(row.file) for row in unread.toLocalIterator())
+    return _as_deliveries(small_table(spark, ((path, modified_at(spark, path), 0, b"") for path in paths), _FILE_SCHEMA))
 
 
 def stream_book_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The book files that appear under a folder, as a stream of deliveries.
+    """The book files that appear under a folder, however old their dates, as a stream of deliveries.
 
-    Spark reads each path once, so a revised edition must arrive in a new subfolder.
+    Spark reads each path once, so a revised edition must arrive in a new subfolder. It streams no row for an
+    empty file; those come from ``empty_book_files``.
     """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
+    reader = file_stream(spark, _FILE_SCHEMA).format("binaryFile").option("recursiveFileLookup", True)
     return _as_deliveries(reader.load(path))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,15 @@ def ingest_books(
     out_dir: str,
     per_work: int = PASSAGES_PER_WORK,
     seed: int = DEFAULT_SEED,
+    unstreamed: DataFrame | None = None,
 ) -> DataFrame:
     """Bring the dataset under ``out_dir`` up to date with a stream of deliveries and return its passages.
 
     ``works`` is the static list of wanted works; its columns go with every passage. A work's passages are
     stored together in one row under the delivery's time, and the newest row wins. So a revised edition
     replaces them all, even by none, and late or repeated deliveries change nothing. No watermark and no
-    streaming state are needed. Files that are no readable book go to ``rejected``.
+    streaming state are needed. Files that are no readable book go to ``rejected``. ``unstreamed`` holds
+    deliveries that the stream cannot see, such as empty files.
     """
     spark = works.sparkSession
     dataset = MergingTable(spark, f"{out_dir}/samples", _newest)
@@ -39,9 +43,11 @@ def ingest_books(
         drawn = draw_chunks(clean_books(batch, works), per_work, seed=seed)
         return never_broadcast(drawn).join(works, "work_id")
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
+    def store_batch(batch: DataFrame, batch_id: int | str) -> None:
         rejected.add(rejected_deliveries(batch), batch_id)
         dataset.add(sample(batch), batch_id)
 
     drain(deliveries, store_batch, f"{out_dir}/checkpoint")
+    if unstreamed is not None and not unstreamed.isEmpty():
+        store_batch(unstreamed, uuid.uuid4().hex)
     return chunk_rows(dataset.read(lambda: sample(spark.createDataFrame([], deliveries.schema))))

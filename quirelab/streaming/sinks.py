@@ -23,7 +23,7 @@ class MergingTable:
         self.merge = merge
         self.max_parts = max_parts
 
-    def add(self, increment: DataFrame, batch_id: int) -> None:
+    def add(self, increment: DataFrame, batch_id: int | str) -> None:
         """Store a batch's rows, unless they were stored before a restart that now replays the batch."""
         tag = f"batch{batch_id}"
         if self.table.holds(tag):

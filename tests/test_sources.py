@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quirelab.plans.books import book_bodies
 from quirelab.plans.catalog import catalog_csv_load
 from quirelab.session import output_folder, shared_folder
+from quirelab.session import newest_run
 from quirelab.sources.csv_files import read_csv, write_csv
 from quirelab.sources.stored import StoredTable
 from quirelab.sources.tables import check_tables, conform_columns
@@ -71,6 +72,12 @@ def test_books_are_read_from_a_folder_and_bad_files_set_aside(spark, tmp_path):
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected").select("file_name", "reason")
     assert dict(rejected.collect()) == {"WK2_text.txt": "invalid", "WK3_text.txt.tmp": "wrong_name"}
 
+    # An emptied file counts as the newest delivery, and a second run leaves the first one's output alone.
+    (tmp_path / "in" / "WK1_text.txt").write_bytes(b"")
+    book_bodies(spark, "unused", f"{tmp_path}/out", book_folder=f"{tmp_path}/in")
+    for run, status in [(f"{tmp_path}/out", "ok"), (newest_run(spark, f"{tmp_path}/out", "bodies"), "empty")]:
+        assert spark.read.parquet(f"{run}/bodies").where("work_id = 'WK1'").first().status == status
+
 
 def test_a_stored_table_changes_all_at_once_or_not_at_all(spark, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/with space")

@@ -1,5 +1,8 @@
 """Streams give the batch result, whatever the batches, their order and the restarts."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,11 +11,11 @@ from quirelab.plans.corpus_sql import WORD_COUNTS_STREAM
 from quirelab.plans.datasets import book_ingest_stream, passage_dataset
 from quirelab.sources.stored import StoredTable
 from quirelab.sources.tables import stream_table
-from quirelab.sources.text_files import stream_book_folder
+from quirelab.sources.text_files import empty_book_files, stream_book_folder
 from quirelab.streaming.ingest import ingest_books
 from quirelab.streaming.sinks import MergingTable
 from tests.compare import assert_same_rows, run_sql
-from tests.libraries import book, delivery, table
+from tests.libraries import book, delivery, passage, table
 
 
 def test_ingesting_in_small_batches_equals_the_batch_job(spark, library, reordered_library):
@@ -27,6 +30,8 @@ def test_the_newest_delivery_decides_across_restarts(spark, tmp_path):
     def deliver(name, *rows):
         if rows:
             pq.write_table(table("book_files", rows), tmp_path / "book_files.parquet" / f"{name}.parquet")
+        if name == "later":
+            dated_a_month_back(tmp_path / "book_files.parquet" / "later.parquet")
         passages = ingest_books(stream_table(spark, str(tmp_path), "book_files"), works, f"{tmp_path}/out")
         return sorted((row.work_id, row.excerpt[0].split()[-2]) for row in passages.collect())
 
@@ -40,12 +45,33 @@ def test_the_newest_delivery_decides_across_restarts(spark, tmp_path):
     assert rejected.select("file_name", "reason").collect() == [("WK3_text.txt", "invalid")]
 
 
-def test_whole_files_can_be_streamed_from_a_folder(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "WK1_text.txt").write_bytes(book(200))
-    works = spark.createDataFrame([("WK1",)], "work_id string")
-    passages = ingest_books(stream_book_folder(spark, f"{tmp_path}/in"), works, f"{tmp_path}/out")
-    assert sorted(row.text_lines for row in passages.collect()) == [40, 90, 140]
+def dated_a_month_back(path):
+    os.utime(path, (time.time() - 30 * 86400,) * 2)
+
+
+def test_whole_files_are_streamed_from_a_folder_even_if_old_or_empty(spark, tmp_path):
+    folder, works = tmp_path / "in", spark.createDataFrame([("WK1",), ("WK2",)], "work_id string")
+
+    def ingest():
+        stream, empty = stream_book_folder(spark, str(folder)), empty_book_files(spark, str(folder))
+        return sorted(ingest_books(stream, works, f"{tmp_path}/out", unstreamed=empty).select("work_id", "text_lines").collect())
+
+    (folder / "second lot").mkdir(parents=True)
+    (folder / "WK1_text.txt").write_bytes(book(200))
+    assert ingest() == [("WK1", 40), ("WK1", 90), ("WK1", 140)]
+    (folder / "second lot" / "WK1_text.txt").write_bytes(b"")
+    (folder / "WK2_text.txt").write_bytes(book(70))
+    dated_a_month_back(folder / "WK2_text.txt")
+    assert ingest() == [("WK2", 14)]
+
+
+def test_word_counts_take_a_file_that_is_dated_long_ago(spark, tmp_path):
+    (folder := tmp_path / "passages.parquet").mkdir()
+    pq.write_table(table("passages", [passage(2, "word")]), folder / "first.parquet")
+    word_counts_stream(spark, str(tmp_path), f"{tmp_path}/out")
+    pq.write_table(table("passages", [passage(1, "word word")]), folder / "late.parquet")
+    dated_a_month_back(folder / "late.parquet")
+    assert word_counts_stream(spark, str(tmp_path), f"{tmp_path}/out").first().occurrences == 3
 
 
 def test_word_counts_survive_a_stop_between_storing_a_batch_and_logging_it(
