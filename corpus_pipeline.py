@@ -18,7 +18,7 @@ from quirelab.llm.quality import fit_quality, score_quality
 from quirelab.llm.queries import END_OF_DOCUMENT, PACKING_VOCABULARY
 from quirelab.llm.substring_dedup import remove_repeated_passages
 from quirelab.llm.tables import identified, named, read_corpus, sized
-from quirelab.session import materialize, output_folder
+from quirelab.session import materialize, resumable_folder
 from quirelab.sources.stored import StoredTable, claim_folder
 
 
@@ -81,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     A run that is given the same ``out_dir`` resumes after the last stage that is complete there.
     """
-    folder, docs = output_folder(spark, out_dir, "corpus_pipeline"), read_corpus(spark, sf_dir)
+    folder, docs = resumable_folder(spark, out_dir, "corpus_pipeline"), read_corpus(spark, sf_dir)
     claim_folder(spark, folder, input=sf_dir)
     for name, stage in STAGES:
         stored = StoredTable(spark, f"{folder}/{name}")
