@@ -19,7 +19,8 @@ from quirelab.functions.books import (
 from quirelab.functions.catalog import passage_key
 from quirelab.functions.draws import DEFAULT_SEED, choose_positions
 from quirelab.functions.text import split_sentences
-from quirelab.operators.joins import broadcast_if_small
+from quirelab.operators.joins import maybe_among
+from quirelab.session import materialize
 
 PASSAGE_LINES = 50
 
@@ -28,20 +29,26 @@ CROWD_SIZE = 1000
 _MAX_CROWDS = 1000
 
 
-def newest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The latest delivery of each work; files with other names are ignored.
+def newest_deliveries(deliveries: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The latest delivery of each work, or of each ``wanted`` one; files with other names are ignored.
 
-    Each task drops its own surplus copies before the shuffle. A work delivered over and over would still
-    send a whole book from every task to one, so such works are first narrowed down in several groups.
+    The wanted deliveries are chosen from names and dates alone, and other books are dropped at the scan. Each
+    task then drops its own surplus copies before any bytes are shuffled. A work delivered over and over would
+    still send a whole book from every task to one, so such works are first narrowed down in several groups.
     """
     named = deliveries.withColumn("work_id", work_id_of_file(F.col("file_name"))).dropna(subset=["work_id"])
-    counts = named.groupBy("work_id").count().where(F.col("count") > CROWD_SIZE)
-    crowded = [row.work_id for row in counts.orderBy(F.desc("count")).take(_MAX_CROWDS)]
-    if not crowded:
-        return _latest(named)
+    works = named.groupBy("work_id").agg(F.max("fetched_at").alias("fetched_at"), F.count("*").alias("n"))
+    if wanted is not None:
+        # Inner joins, because Spark would push a semi join, and its shuffle, below the aggregations.
+        works = materialize(works.join(wanted.select("work_id").distinct(), "work_id"))
+        named = maybe_among(named, works, ["work_id", "fetched_at"])
+    crowded = [row.work_id for row in works.where(F.col("n") > CROWD_SIZE).orderBy(F.desc("n")).take(_MAX_CROWDS)]
     in_crowd = F.col("work_id").isin(crowded)
-    narrowed = _latest(named.where(in_crowd).withColumn("_group", F.spark_partition_id() % CROWD_SIZE), "_group")
-    return _latest(named.where(~in_crowd)).unionByName(_latest(narrowed))
+    newest = _latest(named.where(~in_crowd))
+    if crowded:
+        narrowed = _latest(named.where(in_crowd).withColumn("_group", F.spark_partition_id() % CROWD_SIZE), "_group")
+        newest = newest.unionByName(_latest(narrowed))
+    return newest if wanted is None else newest.join(works.select("work_id").hint("shuffle_hash"), "work_id")
 
 
 def _latest(deliveries: DataFrame, *within: str) -> DataFrame:
@@ -60,11 +67,9 @@ def rejected_deliveries(deliveries: DataFrame) -> DataFrame:
 def clean_books(deliveries: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Each work's newest text without header and footer, and its ``status``: ok, empty, missing or invalid.
 
-    ``wanted`` limits the result to its work ids; if it is small, other books are dropped at the scan.
+    ``wanted`` limits the result to its work ids.
     """
-    newest = newest_deliveries(deliveries)
-    if wanted is not None:
-        newest = newest.join(broadcast_if_small(wanted.select("work_id")), "work_id", "left_semi")
+    newest = newest_deliveries(deliveries, wanted)
     raw, body = F.col("raw_bytes"), F.col("body")
     decoded = newest.withColumn("body", strip_boilerplate(decode_book(raw)))
     status = F.when(raw.isNull(), "missing").when(body.isNull(), "invalid").when(body == "", "empty")

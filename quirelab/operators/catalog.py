@@ -63,7 +63,7 @@ def flatten_catalog(catalog: Catalog) -> DataFrame:
         missing = books.join(rows.select("book_id").distinct(), "book_id", "left_anti")
         return rows.unionByName(missing, allowMissingColumns=True).select(*rows.columns)
 
-    credits = with_missing_books(catalog.credited(books).join(catalog.authors, "author_id"))
+    credits = with_missing_books(attach(catalog.credited(books), catalog.authors, "author_id"))
     titles = with_missing_books(catalog.titles.select("book_id", "title").distinct())
     return credits.join(titles, "book_id").select("book_id", "public_id", "author_id", "author_name", "title")
 
@@ -90,7 +90,7 @@ def with_titles(rows: DataFrame, titles: DataFrame, key: str) -> DataFrame:
 
 def bibliographies(catalog: Catalog) -> DataFrame:
     """One row per known author and English book of theirs, with the book's titles."""
-    books = catalog.credited(catalog.english_books()).join(catalog.authors, "author_id")
+    books = attach(catalog.credited(catalog.english_books()), catalog.authors, "author_id")
     titled = with_titles(books, catalog.titles, "book_id")
     return titled.select("author_id", "author_name", "book_id", "public_id", "titles")
 
@@ -136,7 +136,7 @@ def book_headings(books: DataFrame, feed: DataFrame) -> DataFrame:
     """Each book once for every distinct subject heading that the feed lists under its public id."""
     subjects = feed.select("public_id", "subjects").distinct()
     headings = F.explode(F.array_distinct(split_list(F.col("subjects")))).alias("heading")
-    return books.join(subjects, "public_id").select(*books.columns, headings)
+    return attach(books, subjects, "public_id").select(*books.columns, headings)
 
 
 def heading_counts(headed_books: DataFrame, n: int = 25) -> DataFrame:
@@ -148,6 +148,8 @@ def heading_counts(headed_books: DataFrame, n: int = 25) -> DataFrame:
 def top_downloads(headed_books: DataFrame, titles: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` most downloaded titles under each heading; a book without a title counts once."""
     named = titles.where(F.col("title").isNotNull()).select("book_id", "title").distinct()
+    # Only a book's first titles can be listed, which also keeps one with very many from being a hot key.
+    named = top_per_group(named, ["book_id"], ["title"], n).drop("place")
     untitled = headed_books.join(named.select("book_id").distinct(), "book_id", "left_anti")
     candidates = headed_books.join(named, "book_id").unionByName(untitled, allowMissingColumns=True)
     return top_per_group(candidates, ["heading"], [F.desc_nulls_last("downloads"), "book_id", "title"], n)

@@ -151,7 +151,7 @@ def sample_sentences(
     """
     real = catalog.authors.where(is_real_author(F.col("author_name")))
     credits = catalog.credited(catalog.english_books()).select("author_id", "public_id").distinct()
-    credits = materialize(credits.join(real, "author_id").withColumn("work_id", work_id_of(F.col("public_id"))))
+    credits = materialize(attach(credits, real, "author_id").withColumn("work_id", work_id_of(F.col("public_id"))))
     books = clean_books(deliveries, credits.select("work_id").distinct())
     drawn = materialize(draw_sentences(books, sentences_per_work, seed))
     drawn = drawn.where(F.size("sentences") == sentences_per_work)
@@ -162,7 +162,7 @@ def sample_sentences(
     if n_authors is not None:
         authors = sample_rows(authors, ["author_id"], n_authors, seed=seed)
 
-    titles = catalog.titles.join(catalog.books, "book_id").select("public_id", "title")
+    titles = attach(catalog.titles, catalog.books.select("book_id", "public_id"), "book_id")
     works = with_titles(works.join(authors, "author_id"), titles, "public_id")
     rows = works.join(never_broadcast(drawn), "work_id").select(*works.columns, F.posexplode("sentences"))
     return rows.select(*works.columns, (F.col("pos") + 1).alias("draw_no"), "col.*")

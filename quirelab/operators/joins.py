@@ -51,6 +51,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else never_broadcast(table)
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose keys are not in ``wanted``, and none whose keys are.
+
+    The keys are hashed into a bitmap of at most 2 ** 20 words, which is broadcast however many they are.
+    """
+    hashed = F.xxhash64(*keys)
+    place = {"_word": F.shiftrightunsigned(hashed, 44), "_bit": hashed.bitwiseAND(63).cast("int")}
+    bitmap = wanted.withColumns(place).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    marked = rows.withColumns(place).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.getbit("_bits", "_bit") == 1).select(*rows.columns)
+
+
 def scatter(rows: DataFrame) -> Column:
     """A hash that deals rows out evenly, and the same way after a retry.
 

@@ -5,7 +5,8 @@ import re
 from itertools import takewhile
 
 from quirelab.operators import books
-from tests.libraries import delivery, table
+from quirelab.sources.tables import read_table
+from tests.libraries import delivery, table, write_library
 
 BREAKS = ["\r\n", "\n", "\r", "\x0b", "\x0c", "\x85", "\N{LINE SEPARATOR}", "\N{PARAGRAPH SEPARATOR}"]
 OTHER_PIECES = ["*** START OF", "*** END OF", "word", " ", "\t", "\x1c", "\N{NO-BREAK SPACE}", "\N{BYTE ORDER MARK}"]
@@ -34,3 +35,12 @@ def test_a_work_delivered_over_and_over_keeps_only_its_newest_text(spark, either
     wanted = spark.createDataFrame([("WK1",), ("WK2",)], "work_id string")
     cleaned = books.clean_books(spark.createDataFrame(files).repartition(5), wanted)
     assert sorted(cleaned.select("work_id", "body").collect()) == [("WK1", "edition 39"), ("WK2", "new")]
+
+
+def test_copies_are_dropped_before_any_bytes_are_shuffled(spark, large_tables, tmp_path, capsys):
+    data_dir = write_library(tmp_path, book_files=[delivery(1, 1, b"hot")] * (books.CROWD_SIZE + 1))
+    books.clean_books(read_table(spark, data_dir, "book_files"), spark.sql("SELECT 'WK1' AS work_id")).explain()
+    steps = capsys.readouterr().out.splitlines()
+    for scan in (number for number, step in enumerate(steps) if "FileScan" in step and "raw_bytes" in step):
+        assert "partial_max_by" in next(step for step in steps[scan::-1] if "Exchange" in step or "Aggregate" in step)
+    assert any("Exchange hashpartitioning(work_id" in step and "_group" in step for step in steps)
