@@ -52,6 +52,27 @@ class Ragged:
         totals[filled] = np.add.reduceat(amounts, self.offsets[:-1][filled])
         return totals
 
+    def counted(self) -> tuple[Ragged, np.ndarray]:
+        """Each list's distinct values, rising, and how often each occurs in it. Values are from 0 to 2 ** 32."""
+        cells, counts = np.unique(self.owners() << 32 | self.values, return_counts=True)
+        return Ragged(np.bincount(cells >> 32, minlength=len(self)), cells & 0xFFFFFFFF), counts
+
+    def padded(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Non-empty lists in groups of about equal length: their numbers, flat indexes, and which of those are real.
+
+        A group stays small even when each value expands to ``width`` numbers.
+        """
+        filled = np.flatnonzero(self.lengths)
+        classes = np.ceil(1.5 * np.log2(self.lengths[filled])).astype(np.int8)
+        for kind in np.flatnonzero(np.bincount(classes)):
+            members = filled[classes == kind]
+            longest = self.lengths[members].max()
+            step = max(128 * VALUES_PER_STEP // (int(longest) * width), 1)
+            for first in range(0, len(members), step):
+                lists = members[first : first + step]
+                real = np.arange(longest) < self.lengths[lists, None]
+                yield lists, self.offsets[lists, None] + np.arange(longest) * real, real
+
     def rectangles(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Non-empty lists in small groups of equal length: their numbers, and a matrix of flat indexes."""
         order = np.argsort(self.lengths, kind="stable")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quirelab.functions.batches import Columns, Ragged, map_batches, to_batch, to_ragged
+from quirelab.functions.batches import Columns, Ragged, bounded_ranges, map_batches, span_indexes, to_batch, to_ragged
 from quirelab.operators.joins import attach, broadcast_if_small
 from quirelab.operators.ordering import numbered
 from quirelab.operators.vocabulary import encode
@@ -19,6 +19,9 @@ from quirelab.session import materialize, shuffle_width, task_slots
 # A stripe of the matrix is given terms with about this many documents in all.
 POSTINGS_PER_STRIPE = 250_000
 
+# The cells among this many of the commonest terms are always summed before any shuffle.
+CORNER_TERMS = 512
+
 # Matrix cells tallied in one step inside a task.
 _CELLS_PER_STEP = 2_000_000
 
@@ -41,10 +44,19 @@ def _matrix_rows(documents: Ragged, wanted: np.ndarray) -> Iterator[Columns]:
 
 
 def _striped_counts(documents: DataFrame, first_term: int, n_stripes: int) -> DataFrame:
-    """The rows from ``first_term`` on. A document goes once to each stripe in which it has a term."""
-    own = F.filter("ids", lambda term: term >= first_term)
-    stripes = F.explode(F.array_distinct(F.transform(own, lambda term: term % n_stripes)))
-    dealt = documents.select("ids", stripes.alias("stripe"))
+    """The rows from ``first_term`` on. A stripe gets a document only up to its last term in that stripe."""
+
+    def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
+        lists = to_ragged(batch["ids"])
+        backwards, positions = np.flatnonzero(lists.values >= first_term)[::-1], lists.positions()
+        visits = lists.owners()[backwards] * n_stripes + lists.values[backwards] % n_stripes
+        lasts = backwards[np.unique(visits, return_index=True)[1]]
+        for first, stop in bounded_ranges(positions[lasts] + 1, _CELLS_PER_STEP):
+            some, lengths = lasts[first:stop], positions[lasts[first:stop]] + 1
+            beginnings = Ragged(lengths, lists.values[span_indexes(some + 1 - lengths, lengths)])
+            yield [beginnings.to_arrow(), lists.values[some] % n_stripes]
+
+    dealt = map_batches(documents, deal, "ids array<int>, stripe int")
     n_tasks = min(n_stripes, 4 * shuffle_width(documents.sparkSession))
 
     def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,13 +69,25 @@ def _striped_counts(documents: DataFrame, first_term: int, n_stripes: int) -> Da
 
 
 def _summed_counts(documents: DataFrame, n_terms: int) -> DataFrame:
-    """The first ``n_terms`` rows, tallied where the documents lie and then added up."""
+    """The first ``n_terms`` rows, tallied where the documents lie and then added up.
 
-    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        lists = to_ragged(batch["ids"])
-        return _matrix_rows(lists, lists.values < n_terms)
-
-    partial = map_batches(documents, count, _COUNTS)
+    The rows of the commonest terms are nearly full, so a task tallies them all in one dense matrix.
+    """
+    side = min(n_terms, CORNER_TERMS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        corner = np.zeros((side, side), np.int64)
+        for batch in batches:
+            lists = to_ragged(batch["ids"])
+            common, holds = lists.keep(lists.values < side), np.zeros((len(lists), side), np.float32)
+            holds[common.owners(), common.values] = 1
+            corner += (holds.T @ holds).astype(np.int64)
+            for columns in _matrix_rows(lists, (lists.values >= side) & (lists.values < n_terms)):
+                yield to_batch(columns, _ARROW_COUNTS)
+        cells = np.nonzero(np.tril(corner, -1))
+        yield to_batch([*cells, corner[cells]], _ARROW_COUNTS)
+
+    partial = documents.mapInArrow(count, _COUNTS)
     return partial.groupBy("rarer", "commoner").agg(F.sum("n_documents").alias("n_documents"))
 
 
@@ -71,23 +95,19 @@ def cooccurrence(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """For each two of the ``terms`` that share a document, lower one first, how many they share.
 
     This is the sparse product XᵀX of the document-term matrix, computed by stripes of rows (Lin 2008);
-    no row is made per pair and document. A cell belongs to the row of its rarer term. Terms in
-    too many documents for one stripe are therefore left with only each other, and that corner is tallied
-    without moving the documents.
+    no row is made per pair and document. A cell belongs to the row of its rarer term. The commonest
+    terms, and all that are in too many documents for one stripe, are therefore left with only each other, and
+    that corner is tallied without moving the documents.
     """
     ranked, _ = numbered(terms, [F.desc("n_documents"), "term"], "token_id")
     names = ranked.select(F.col("term").alias("token"), F.col("token_id").cast("int"))
-    is_hot = F.col("n_documents") > POSTINGS_PER_STRIPE
+    is_hot = (F.col("n_documents") > POSTINGS_PER_STRIPE) | (F.col("token_id") < CORNER_TERMS)
     n_hot, postings = ranked.agg(F.count_if(is_hot), F.sum(F.when(~is_hot, F.col("n_documents")))).first()
     n_stripes = max(math.ceil((postings or 0) / POSTINGS_PER_STRIPE), task_slots(documents.sparkSession))
 
     distinct = documents.select("passage_id", F.array_distinct("tokens").alias("tokens"))
-    lists = encode(distinct, names, unknown_id=None).select(F.sort_array("ids").alias("ids"))
-    if n_hot:
-        lists = materialize(lists)
-        counts = _striped_counts(lists, n_hot, n_stripes).union(_summed_counts(lists, n_hot))
-    else:
-        counts = _striped_counts(lists, 0, n_stripes)
+    lists = materialize(encode(distinct, names, unknown_id=None).select(F.sort_array("ids").alias("ids")))
+    counts = _striped_counts(lists, n_hot, n_stripes).union(_summed_counts(lists, n_hot))
 
     # A term has at most one cell per other term, so no key of these joins is hot.
     spellings = broadcast_if_small(names)

@@ -1,7 +1,7 @@
 """Positions and running totals over whole tables or very large groups.
 
 A plain window sends each group to one task. These operators cut the order into slices, total each
-slice, and add the total of the earlier slices to a window that never leaves its slice. Every ``order``
+slice, and add the total of the earlier slices to sums that never leave their slice. Every ``order``
 must be free of ties within a group, and group keys must not be null.
 """
 
@@ -11,10 +11,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quirelab.functions.arrays import constant
+from quirelab.functions.batches import run_starts, to_batch
 from quirelab.functions.draws import random_key
 from quirelab.session import materialize, shuffle_width
 
@@ -62,10 +66,55 @@ def numbered(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]
 def running_totals(
     frame: DataFrame, order: Order, amounts: dict[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each integer amount, add ``<name>``, its sum up to and including the row, and ``<name>_total``."""
-    sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    """For each integer amount, add ``<name>``, its sum up to and including the row, and ``<name>_total``.
+
+    Rows are shuffled once, by range, and summed as they stream through their sorted slices.
+    """
+    ordered = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()))
     # Only the first and the last group of a range can reach beyond it, so offsets are two rows per slice.
-    return _accumulate(sliced, by, order, amounts, F.broadcast(_offsets(sliced, by, amounts)))
+    rows = sliced.join(F.broadcast(_offsets(sliced, by, amounts)), [*by, "_slice"], "left")
+    rows = rows.withColumns({f"{name}_own": F.zeroifnull(amount).cast("bigint") for name, amount in amounts.items()})
+    names, kept, by = list(amounts), frame.drop(*amounts).schema.toNullable(), list(by)
+    schema = StructType(kept.fields + [StructField(name + end, LongType()) for name in names for end in ("", "_total")])
+    arrow_schema = to_arrow_schema(schema)
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_group, carried = None, {}
+        for batch in _settled(batches, by, f"{names[0]}_total"):
+            starts, columns = _group_starts(batch, by), batch.select(kept.names).columns
+            sizes = np.diff(starts, append=batch.num_rows)
+            for name in names:
+                own = batch[f"{name}_own"].to_numpy()
+                sums = np.cumsum(own)
+                sums -= np.repeat((sums - own)[starts], sizes)
+                if [batch[key][0] for key in by] == last_group:
+                    sums[: sizes[0]] += carried[name]
+                carried[name] = sums[-1]
+                totals = pc.coalesce(batch[f"{name}_total"], np.repeat(sums[starts + sizes - 1], sizes))
+                columns += [sums + batch[f"{name}_before"].fill_null(0).to_numpy(), totals]
+            last_group = [batch[key][-1] for key in by]
+            yield to_batch(columns, arrow_schema)
+
+    return rows.mapInArrow(accumulate, schema)
+
+
+def _group_starts(batch: pa.RecordBatch, by: Sequence[str]) -> np.ndarray:
+    groups = (batch[key].dictionary_encode().indices.to_numpy() for key in by)
+    return np.flatnonzero(run_starts(np.zeros(batch.num_rows, bool), *groups))
+
+
+def _settled(batches: Iterator[pa.RecordBatch], by: Sequence[str], total: str) -> Iterator[pa.RecordBatch]:
+    """The rows again, cut only between groups or within one whose ``total`` is known from the offsets."""
+    held = []
+    for batch in filter(len, batches):
+        cut = batch.num_rows if batch[total][-1].is_valid else _group_starts(batch, by)[-1]
+        if cut:
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+        held += filter(len, [batch.slice(cut)])
+    if held:
+        yield pa.concat_batches(held)
 
 
 def shuffled_positions(

@@ -8,12 +8,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirelab.functions.arrays import value_counts, whole_quotient
+from quirelab.functions.arrays import using, value_counts, whole_quotient
+from quirelab.functions.batches import Columns, Ragged
 from quirelab.functions.text import ngrams
-from quirelab.operators.joins import attach, never_broadcast
+from quirelab.operators.joins import attach
+from quirelab.operators.lookup import Entries, entry_values, map_with_entries
 from quirelab.operators.ordering import numbered, running_totals
 from quirelab.operators.sampling import exact_fraction
 from quirelab.operators.vocabulary import token_counts
@@ -82,41 +87,52 @@ def document_term_matrix(documents: DataFrame, columns: DataFrame, bias: bool =
     return cells.union(documents.select("passage_id", F.lit(0), F.lit(BIAS), F.lit(1))) if bias else cells
 
 
-def _raw_weights(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Term counts times smoothed inverse document frequency. Unlisted terms are in one document only."""
-    cells = attach(term_frequencies(documents), terms, "term", "left", load="n_documents").fillna({"n_documents": 1})
-    rarity = F.log((1 + documents.count()) / (1 + F.col("n_documents"))) + 1
-    return cells.withColumn("weight", F.col("term_count") * rarity)
+def _unit_weights(counts: np.ndarray, holders: np.ndarray, n_documents: int, rows: np.ndarray) -> np.ndarray:
+    """Counts times smoothed inverse document frequency, with the cells of each row scaled to unit length."""
+    weights = counts * (np.log((1 + n_documents) / (1 + holders)) + 1)
+    return weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
 
 
-def tfidf(documents: DataFrame) -> DataFrame:
-    """The TF-IDF ``weight`` of every term in every document, with each document scaled to unit length.
+def tfidf(documents: DataFrame, sizes: Sequence[int] = (1,)) -> DataFrame:
+    """The TF-IDF ``weight`` of every run of ``n`` words in every document, of unit length per document and ``n``.
 
-    Most n-grams occur in a single document. They need no lookup, which keeps the joined table small.
+    One pass counts the documents of all terms. In a second, each document is weighed and scaled while it is still
+    one row, so its cells are never shuffled. Most n-grams are in a single document, and need no lookup.
     """
-    shared = document_frequencies(documents).where(F.col("n_documents") > 1)
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("passage_id")))
-    return _raw_weights(documents, shared).withColumn("weight", F.col("weight") / length)
+    all_sizes = using(F.col("tokens"), lambda words: F.concat(*(ngrams(words, n) for n in sizes)))
+    grams, n_documents = documents.withColumn("tokens", all_sizes), documents.count()
+    shared = materialize(document_frequencies(grams).where(F.col("n_documents") > 1))
+
+    def weigh(rows: pa.RecordBatch, found: Ragged, entries: Entries) -> Columns:
+        spelt = rows["tokens"].flatten().dictionary_encode()
+        holders = np.empty(len(spelt.dictionary), np.int64)
+        holders[spelt.indices.to_numpy()] = entry_values(entries["n_documents"], found.values, 1)
+        terms, counts = Ragged(found.lengths, spelt.indices.to_numpy()).counted()
+        n, holders = pc.count_substring(spelt.dictionary, " ").to_numpy()[terms.values] + 1, holders[terms.values]
+        weights = _unit_weights(counts, holders, n_documents, terms.owners() * n.max(initial=1) + n)
+        cells = [n, spelt.dictionary.take(terms.values), counts, holders, weights]
+        return [terms.to_arrow(pa.StructArray.from_arrays(cells, ["n", "term", "term_count", "n_documents", "weight"]))]
+
+    added = "cells array<struct<n int, term string, term_count int, n_documents bigint, weight double>>"
+    return map_with_entries(grams, shared, weigh, added).select(*documents.drop("tokens").columns, F.inline("cells"))
 
 
 def term_positions(documents: DataFrame) -> tuple[DataFrame, int]:
     """Every term with ``n_documents`` and a ``position`` from 0, and the number of terms."""
-    return numbered(document_frequencies(documents), ["term"], "position")
+    return numbered(materialize(document_frequencies(documents)), ["term"], "position")
 
 
 def sparse_rows(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Each document's ``positions`` among the ``term_positions``, with its ``counts`` and ``tfidf`` there."""
-    cell = F.struct("position", F.col("term_count").cast("double").alias("count"), "weight")
-    rows = _raw_weights(documents, terms).groupBy("passage_id").agg(
-        F.sort_array(F.collect_list(cell)).alias("cells"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
-    )
-    cells = F.coalesce("cells", F.array())
-    return documents.select("passage_id").join(never_broadcast(rows), "passage_id", "left").select(
-        "passage_id",
-        cells["position"].alias("positions"),
-        cells["count"].alias("counts"),
-        F.transform(cells["weight"], lambda weight: weight / F.col("length")).alias("tfidf"),
-    )
+    n_documents = documents.count()
+
+    def weigh(_: pa.RecordBatch, found: Ragged, entries: Entries) -> Columns:
+        known, counts = found.keep(found.values >= 0).counted()
+        weights = _unit_weights(counts, entries["n_documents"][known.values], n_documents, known.owners())
+        return [known.to_arrow(values) for values in (entries["position"][known.values], counts, weights)]
+
+    added = "positions array<bigint>, counts array<double>, tfidf array<double>"
+    return map_with_entries(documents.select("passage_id", "tokens"), terms, weigh, added)
 
 
 def postings(frequencies: DataFrame, block_size: int = 1000) -> DataFrame:
