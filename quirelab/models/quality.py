@@ -9,68 +9,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirelab.functions.arrays import share
 from quirelab.functions.batches import Columns, map_cogroups, to_numpy
-from quirelab.functions.draws import DEFAULT_SEED, uniform
-from quirelab.models.blocks import ROWS_PER_BLOCK, vectors_of
+from quirelab.functions.draws import DEFAULT_SEED, random_key
+from quirelab.models.blocks import MIN_ROWS_PER_TASK, vectors_of
 from quirelab.models.kmeans import squared_distances
+from quirelab.operators.embeddings import centroids
 from quirelab.operators.joins import attach
+from quirelab.operators.ordering import top_per_group
 from quirelab.session import materialize, task_slots
 
-# Every shard of a run receives all its probes, so shards are as large as a task can comfortably hold.
+# Every shard of a run receives all its summaries, so shards are as large as a task can comfortably hold.
 ROWS_PER_SHARD = 32_768
 
-# Probes whose distances to a shard are held at once.
-_PROBES_PER_STEP = 64
-
-_SUMS = "run_name string, passage_id bigint, clustering int, cluster int, is_own boolean, n bigint, distance double"
-
-
-def _distance_sums(probes: pa.RecordBatch, shard: pa.RecordBatch) -> Columns:
-    """For each probe, clustering and cluster: the shard's rows in it and their total distance to the probe."""
-    own, theirs = to_numpy(probes["clusters"]), to_numpy(shard["clusters"])
-    # One column per clustering and cluster, so that all clusterings share the distances.
-    n_clusterings = theirs.shape[1]
-    codes, columns = np.unique(theirs.astype(np.int64) * n_clusterings + np.arange(n_clusterings), return_inverse=True)
-    cluster, clustering = np.divmod(codes, n_clusterings)
-    members = np.zeros((shard.num_rows, len(codes)))
-    np.put_along_axis(members, columns, 1.0, axis=1)
-
-    starts, ends = vectors_of(probes), vectors_of(shard)
-    steps = range(0, len(starts), _PROBES_PER_STEP)
-    sums = np.vstack([np.sqrt(squared_distances(starts[i : i + _PROBES_PER_STEP], ends)) @ members for i in steps])
-    probe, column = np.indices(sums.shape).reshape(2, -1)
-    is_own = own[probe, clustering[column]] == cluster[column]
-    keys = probes.select(["run_name", "passage_id"]).take(probe).columns
-    return [*keys, clustering[column], cluster[column], is_own, members.sum(axis=0)[column], sums.ravel()]
-
-
-def silhouettes(points: DataFrame, n_probes: int = 2000, seed: int = DEFAULT_SEED) -> DataFrame:
+_POINTS_PER_STEP = 256
+
+# Around an anchor lie this many rings, each twice as far out as the last.
+_RINGS = 128
+
+
+def _with_parts(shard: pa.RecordBatch, anchors: pa.RecordBatch) -> Columns:
+    """Add each point's ``part``: its nearest anchor, and its ring, which keeps outliers apart."""
+    anchors = anchors.sort_by("place")
+    squares = squared_distances(vectors_of(shard), vectors_of(anchors))
+    ring = np.log2(squares.min(axis=1).clip(2.0**-_RINGS, 2.0 ** (_RINGS - 1))) // 2 + _RINGS // 2
+    return [*shard.columns, squares.argmin(axis=1) * _RINGS + ring.astype(int)]
+
+
+def _total_score(points: np.ndarray, own: np.ndarray, own_part: np.ndarray, summaries: pa.RecordBatch) -> float | None:
+    """The sum of the points' scores in one clustering; None if it has a single cluster."""
+    cluster, part, size, inertia, means = (to_numpy(summaries[name]) for name in ("cluster", "part", "n_rows", "inertia", "centroid"))
+    names = np.unique(cluster)
+    members, total = (cluster[:, None] == names) * size[:, None].astype(float), 0.0
+    for first in range(0, len(points) if len(names) > 1 else 0, _POINTS_PER_STEP):
+        some = slice(first, first + _POINTS_PER_STEP)
+        distances = np.sqrt(squared_distances(points[some], means) + inertia / size)
+        # A point's own summary holds the point itself, at distance 0.
+        row, summary = np.nonzero((own[some, None] == cluster) & (own_part[some, None] == part))
+        distances[row, summary] *= np.sqrt(1 - 1 / size[summary])
+        is_own = own[some, None] == names
+        others = members.sum(axis=0) - is_own
+        mean_distances = distances @ members / np.maximum(others, 1)
+        a, b = mean_distances[is_own], np.where(is_own, np.inf, mean_distances).min(axis=1)
+        total += ((b - a) / np.maximum(a, b).clip(1e-300))[others[is_own] > 0].sum()
+    return total if len(names) > 1 else None
+
+
+def _total_scores(shard: pa.RecordBatch, summaries: pa.RecordBatch) -> Columns:
+    points, parts, clustering = vectors_of(shard), to_numpy(shard["part"]), to_numpy(summaries["clustering"])
+    totals = [
+        _total_score(points, own, parts, summaries.filter(clustering == number))
+        for number, own in enumerate(to_numpy(shard["clusters"]).T)
+    ]
+    return [shard["run_name"].take([0] * len(totals)), np.arange(len(totals)), totals, [len(points)] * len(totals)]
+
+
+def silhouettes(points: DataFrame, n_anchors: int = 256, seed: int = DEFAULT_SEED) -> DataFrame:
     """The mean Euclidean silhouette (Rousseeuw 1987) per ``run_name`` and ``clustering``; null for one cluster.
 
-    Points have ``run_name``, ``passage_id``, ``vector`` and ``clusters``, a list with their cluster in each
-    of the run's clusterings. About ``n_probes`` random points per run, or all if there are no more, are
-    scored exactly against every point. That is unbiased and linear in the data, and the standard error is
-    the scores' deviation, at most 1, over ``sqrt(n_probes)``. MLlib's evaluator squares the distances.
+    Points have ``run_name``, ``passage_id``, ``vector`` and ``clusters``, a list with their cluster in each of the
+    run's clusterings. Each cluster is divided among ``n_anchors`` random points into compact parts, summarised by
+    size, mean and spread. Every point is scored against every summary, taking the root mean square distance to
+    a part for the mean. So all points count on both sides, in linear time. MLlib's evaluator squares distances.
     """
     points = materialize(points.select("run_name", "passage_id", "vector", "clusters"))
-    sized = attach(points, points.groupBy("run_name").count(), "run_name", load="count")
-    enough_to_fill_cores = F.least(F.ceil(F.col("count") / ROWS_PER_BLOCK), F.lit(task_slots(points.sparkSession)))
+    enough_to_fill_cores = F.least(F.ceil(F.col("count") / MIN_ROWS_PER_TASK), F.lit(task_slots(points.sparkSession)))
     n_shards = F.greatest(F.ceil(F.col("count") / ROWS_PER_SHARD), enough_to_fill_cores)
-    shards = sized.select(*points.columns, F.pmod(F.xxhash64("passage_id"), n_shards).alias("shard"))
-    probes = sized.where(uniform(seed, "silhouette", "passage_id") < n_probes / F.col("count"))
-    probes = probes.select(*points.columns, F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard"))
-
-    sums = map_cogroups(probes, shards, ["run_name", "shard"], _distance_sums, _SUMS)
-    probe = ("run_name", "clustering", "passage_id")
-    others = F.sum("n") - F.col("is_own").cast("int")
-    means = sums.groupBy(*probe, "cluster", "is_own").agg(F.try_divide(F.sum("distance"), others).alias("mean"))
-    sides = means.groupBy(*probe).agg(
-        F.max(F.when(F.col("is_own"), F.col("mean"))).alias("a"),
-        F.min(F.when(~F.col("is_own"), F.col("mean"))).alias("b"),
-    )
-    score = F.when(F.col("b").isNotNull(), share(F.col("b") - F.col("a"), F.greatest("a", "b")))
-    return sides.groupBy("run_name", "clustering").agg(F.avg(score).alias("silhouette"))
+    keys, every_shard = ["run_name", "shard"], F.explode(F.sequence(F.lit(0), n_shards - 1))
+    sized = attach(points, points.groupBy("run_name").count(), "run_name", load="count")
+    shards = sized.withColumn("shard", F.pmod(F.xxhash64("passage_id"), n_shards))
+
+    anchors = top_per_group(sized, ["run_name"], [random_key(seed, "silhouette", "passage_id")], n_anchors)
+    schema = f"{shards.schema.toNullable().toDDL()}, part int"
+    filed = materialize(map_cogroups(shards, anchors.withColumn("shard", every_shard), keys, _with_parts, schema))
+    memberships = filed.select("*", F.posexplode("clusters").alias("clustering", "cluster"))
+    summaries = centroids(memberships, ["run_name", "count", "clustering", "cluster", "part"])
+    schema = "run_name string, clustering int, total double, n bigint"
+    totals = map_cogroups(filed, summaries.withColumn("shard", every_shard), keys, _total_scores, schema)
+    return totals.groupBy("run_name", "clustering").agg((F.sum("total") / F.sum("n")).alias("silhouette"))
 
 
 def elbow(ks: Sequence[int], distortions: Sequence[float]) -> int | None:

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quirelab.functions.arrays import share
+from quirelab.functions.arrays import whole_quotient
+from quirelab.functions.batches import Columns, map_batches
 from quirelab.functions.draws import DEFAULT_SEED, random_key
-from quirelab.operators.curves import METRICS, curve_metrics, curve_points, threshold_step
+from quirelab.operators.curves import METRICS, curve_metrics, threshold_step
+from quirelab.operators.joins import never_broadcast
+from quirelab.operators.ordering import running_totals
+from quirelab.session import materialize, shuffle_width
 
 INTERVAL = (0.025, 0.975)
 
-# A curve is resampled in at most this many cells per class, besides those that the thresholds cut.
-CELLS_PER_CLASS = 2048
+# A tile, the unit of work, is a slice of one curve in some of the repeats.
+SCORES_PER_TILE = 4096
+REPEATS_PER_TILE = 100
+
+Fields = dict[str, np.ndarray]
 
 
 def bootstrap_intervals(
@@ -24,36 +31,36 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Each metric of each group's ``score_counts``, as an exact ``estimate`` with a 95% interval.
 
-    Resampling rows is a multinomial draw over their counts, so no row is ever copied. All rows are tallied
-    into a bounded number of cells that never straddle a threshold, which keeps precision, recall and F2
-    exact. Where a cell holds several scores, the area's interval is shifted by the error that this causes.
+    In a resample the rows at each distinct score have Poisson counts (Oza and Russell 2001), so no row is copied
+    and no score merged. Each tile is drawn twice from one seed: first for its totals, which place it on its
+    curves, and then for its part of the metrics.
     """
-
-    def intervals(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values("score", ascending=False)
-        observed = np.concatenate([cells["positives"], cells["negatives"]])
-        random = np.random.default_rng(int(cells["seed"].iloc[0]) % 2**64)
-        resamples = random.multinomial(observed.sum(), observed / observed.sum(), repeats)
-        values = _metrics_of_tallies(*np.hsplit(np.vstack([observed, resamples]), 2), cells["step_no"].to_numpy())
-        low, high = np.quantile(values[:, 1:], INTERVAL, axis=1)
-        keys = {name: cells[name].iloc[0] for name in by}
-        return pd.DataFrame(keys | {"metric": METRICS, "tallied": values[:, 0], "low": low, "high": high})
-
-    def corrected(bound: str) -> Column:
-        error = F.round(F.col("value") - F.col("tallied"), 12)
-        return F.least(F.greatest(F.col(bound) + error, F.lit(0.0)), F.lit(1.0))
-
-    points = curve_points(counts, by)
-    seeded = _tally(points, by).withColumn("seed", random_key(seed, "bootstrap", *by))
-    schema = f"{counts.select(*by).schema.toDDL()}, metric string, tallied double, low double, high double"
-    bounds = seeded.groupBy(*by).applyInPandas(intervals, schema).join(curve_metrics(points, by), [*by, "metric"])
-    return bounds.select(
-        *by,
-        "metric",
-        F.col("value").alias("estimate"),
-        corrected("low").alias("lower_bound"),
-        corrected("high").alias("upper_bound"),
+    amounts = {"hits": F.col("positives"), "alarms": F.col("negatives"), "place": F.lit(1)}
+    points, keys = materialize(running_totals(counts, [F.desc("score")], amounts, by)), [*by, "slice", "first_repeat"]
+    cell = F.struct("place", threshold_step(F.col("score")).alias("step"), "positives", "negatives")
+    slices = points.groupBy(*by, whole_quotient(F.col("place") - 1, SCORES_PER_TILE).alias("slice"))
+    first_repeats = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1), F.lit(REPEATS_PER_TILE)))
+    tiles = slices.agg(F.sort_array(F.collect_list(cell)).alias("cells")).withColumn("first_repeat", first_repeats)
+    tiles = tiles.repartition(shuffle_width(counts.sparkSession), *keys)
+    tiles = tiles.withColumn("seed", random_key(seed, "bootstrap", *keys))
+
+    totals = _map_tiles(tiles, keys, repeats, _tile_totals, "positives bigint, negatives bigint, first_step int")
+    along = Window.partitionBy(*by, "repeat").orderBy("slice")
+    start = F.struct(
+        "repeat",
+        (F.sum("positives").over(along) - F.col("positives")).alias("hits"),
+        (F.sum("negatives").over(along) - F.col("negatives")).alias("alarms"),
+        F.sum("positives").over(Window.partitionBy(*by, "repeat")).alias("actual"),
+        F.lead("first_step", 1, -1).over(along).alias("next_step"),
     )
+    starts = totals.withColumn("start", start).groupBy(*keys).agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    measured = ", ".join(f"{metric} double" for metric in METRICS)
+    parts = _map_tiles(tiles.join(never_broadcast(starts), keys), keys, repeats, _tile_metrics, measured)
+    best = F.max(F.struct("f2", "slice", "precision", "recall")).alias("best")
+    curves = parts.groupBy(*by, "repeat").agg(best, F.least(F.sum("area"), F.lit(1.0)).alias("area"))
+    values = curves.select(*by, "best.*", "area").unpivot(list(by), list(METRICS), "metric", "value")
+    estimates = curve_metrics(points, by).withColumnRenamed("value", "estimate")
+    return estimates.join(percentile_intervals(values, by), [*by, "metric"])
 
 
 def percentile_intervals(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -62,27 +69,35 @@ def percentile_intervals(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     return metrics.groupBy(*by, "metric").agg(low.alias("lower_bound"), high.alias("upper_bound"))
 
 
-def _tally(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge neighbouring points of a curve that lie at one threshold and about equally far along both classes."""
-    progress = (
-        F.floor(share(F.col(name), F.col(f"{name}_total")) * CELLS_PER_CLASS).alias(name) for name in ("hits", "alarms")
-    )
-    return points.groupBy(*by, threshold_step(F.col("score")).alias("step_no"), *progress).agg(
-        F.max("score").alias("score"), F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
-    )
-
-
-def _metrics_of_tallies(positives: np.ndarray, negatives: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """A row per metric and a column per tally, from counts with a row per tally and a column per cell."""
-    hits, flagged = positives.cumsum(axis=1), (positives + negatives).cumsum(axis=1)
-    actual = hits[:, -1:]
-    precision = hits / np.maximum(flagged, 1)
-    recall = hits / np.maximum(actual, 1)
-    f2 = 5 * hits / np.maximum(4 * actual + flagged, 1)
-
-    heights = np.insert(np.where(flagged > 0, precision, 1.0), 0, 1.0, axis=1)
-    area = np.trapezoid(heights, np.insert(recall, 0, 0.0, axis=1))
-    # A threshold flags all cells up to the last of its step. Reversed, the lowest threshold wins ties.
-    thresholds = np.flatnonzero(np.diff(steps, append=-1))[::-1]
-    best = np.arange(len(hits)), thresholds[f2[:, thresholds].argmax(axis=1)]
-    return np.stack([precision[best], recall[best], f2[best], area])
+def _map_tiles(
+    tiles: DataFrame, keys: list[str], repeats: int, measure: Callable[[Fields, np.ndarray, np.ndarray], Columns], added: str
+) -> DataFrame:
+    """A row per tile and repeat, which ``measure`` makes of the tile's lists and its resampled counts."""
+
+    def run(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for tile in (batch.slice(row, 1) for row in range(batch.num_rows)):
+            lists = [column.flatten() for column in tile.columns if pa.types.is_list(column.type)]
+            fields = {name: rows.field(name).to_numpy() for rows in lists for name in rows.type.names}
+            first, random = tile["first_repeat"][0].as_py(), np.random.default_rng(tile["seed"][0].as_py() % 2**64)
+            numbers = np.arange(first, min(first + REPEATS_PER_TILE, repeats))
+            drawn = (random.poisson(fields[side], (len(numbers), len(fields[side]))) for side in ("positives", "negatives"))
+            yield [*tile.select(keys).take(0 * numbers).columns, numbers, *measure(fields, *drawn)]
+
+    return map_batches(tiles, run, f"{tiles.select(*keys).schema.toNullable().toDDL()}, repeat int, {added}")
+
+
+def _tile_totals(fields: Fields, positives: np.ndarray, negatives: np.ndarray) -> Columns:
+    return [positives.sum(axis=1), negatives.sum(axis=1), np.full(len(positives), fields["step"][0])]
+
+
+def _tile_metrics(fields: Fields, positives: np.ndarray, negatives: np.ndarray) -> Columns:
+    """Per repeat: precision, recall and F2 at the tile's best threshold (F2 is -1 if it has none), and its area."""
+    hits = np.column_stack([fields["hits"], positives]).cumsum(axis=1)
+    flagged = hits + np.column_stack([fields["alarms"], negatives]).cumsum(axis=1)
+    actual, heights = np.maximum(fields["actual"], 1), np.divide(hits, flagged, out=np.ones(hits.shape), where=flagged > 0)
+    area = np.vecdot(heights[:, 1:] + heights[:, :-1], positives) / (2 * actual)
+    # A threshold flags all scores up to the last of its step. Reversed, the lowest threshold wins ties.
+    ends = np.append(np.flatnonzero(np.diff(fields["step"], append=fields["next_step"][0]))[::-1] + 1, 0)
+    f2 = np.where(ends > 0, 5 * hits[:, ends] / (4 * actual[:, None] + flagged[:, ends]), -1.0)
+    best = np.arange(len(hits)), ends[f2.argmax(axis=1)]
+    return [hits[best] / np.maximum(flagged[best], 1), hits[best] / actual, f2.max(axis=1), area]

@@ -92,14 +92,14 @@ def cluster_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cluster_quality(spark: SparkSession, data_dir: str, n_probes: int = 8000, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_quality(spark: SparkSession, data_dir: str, n_anchors: int = 512, seed: int = DEFAULT_SEED) -> DataFrame:
     """Judge every logged clustering without labels, by inertia and silhouette on mean word vectors."""
     rows = metrics.logged_clusterings(read_table(spark, data_dir, "model_scores"))
     points = _with_vectors(spark, data_dir, rows)
     runs = centroids(points, ["run_name", "cluster_no"]).groupBy("run_name").agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").cast("int").alias("n_clusters"), F.sum("inertia").alias("inertia")
     )
-    scores = silhouettes(points.withColumn("clusters", F.array("cluster_no")), n_probes, seed)
+    scores = silhouettes(points.withColumn("clusters", F.array("cluster_no")), n_anchors, seed)
     return runs.join(scores.drop("clustering"), "run_name", "left")
 
 

@@ -25,6 +25,10 @@ def inertia(matrix, clusters):
     return sum(((matrix[clusters == c] - matrix[clusters == c].mean(axis=0)) ** 2).sum() for c in set(clusters))
 
 
+# How far a silhouette from summaries may be from the exact one.
+SUMMARY_ERROR = 0.01
+
+
 def silhouette(matrix, clusters):
     scores = []
     for vector, own in zip(matrix, clusters):
@@ -138,9 +142,8 @@ def test_kmeans_sweep(spark, library, matrix, tmp_path):
     for k, *scores in rows:
         assert_local_optimum(matrix, clusters[k], k)
         whole = inertia(matrix, np.zeros(len(matrix)))
-        assert scores == pytest.approx(
-            [len(matrix), whole, inertia(matrix, clusters[k]), silhouette(matrix, clusters[k])]
-        )
+        assert scores[:3] == pytest.approx([len(matrix), whole, inertia(matrix, clusters[k])])
+        assert scores[3] == pytest.approx(silhouette(matrix, clusters[k]), abs=SUMMARY_ERROR)
 
 
 def test_a_mixture_recovers_two_gaussians(spark):
@@ -180,7 +183,8 @@ def test_mixture_sweep(spark, library, matrix, tmp_path):
     assert [row.k for row in rows if row.is_best] == [min(rows, key=lambda row: row.bic).k]
     assert rows[-1].log_likelihood > rows[0].log_likelihood
     reduced = components(matrix, rows[0].dims)
-    assert [row.silhouette for row in rows] == pytest.approx([silhouette(reduced, clusters[k]) for k in range(2, 10)])
+    exact = [silhouette(reduced, clusters[k]) for k in range(2, 10)]
+    assert [row.silhouette for row in rows] == pytest.approx(exact, abs=SUMMARY_ERROR)
 
 
 def test_the_tree_is_exact_when_every_row_is_a_leaf_and_close_with_few_leaves(spark):
@@ -223,12 +227,12 @@ def test_cluster_quality(spark, library):
     expected = {}
     for run, rows in run_sql(library, query).to_pandas().groupby("run_name"):
         points, clusters = np.stack(rows["vector"]), rows["cluster"].to_numpy()
-        score = silhouette(points, clusters) if len(set(clusters)) > 1 else None
-        expected[run] = pytest.approx((len(rows), len(set(clusters)), inertia(points, clusters), score))
+        score = pytest.approx(silhouette(points, clusters), abs=SUMMARY_ERROR) if len(set(clusters)) > 1 else None
+        expected[run] = (len(rows), len(set(clusters)), pytest.approx(inertia(points, clusters)), score)
     assert {row[0]: row[1:] for row in evaluation.cluster_quality(spark, library).collect()} == expected
 
 
-def test_silhouette_from_probes_and_shards_is_close_to_the_exact_one(spark, large_tables, monkeypatch):
+def test_silhouette_from_summaries_and_shards_is_close_to_the_exact_one(spark, large_tables, monkeypatch):
     monkeypatch.setattr(quality, "ROWS_PER_SHARD", 300)
     clusters = np.arange(1500) % 3
     sample = np.random.default_rng(0).normal(size=(1500, 2)) + 2 * clusters[:, None]
@@ -236,4 +240,4 @@ def test_silhouette_from_probes_and_shards_is_close_to_the_exact_one(spark, larg
     points = spark.createDataFrame(
         rows, "run_name string, passage_id bigint, vector array<double>, clusters array<int>"
     )
-    assert quality.silhouettes(points, 500).first().silhouette == pytest.approx(silhouette(sample, clusters), abs=0.03)
+    assert quality.silhouettes(points).first().silhouette == pytest.approx(silhouette(sample, clusters), abs=0.003)

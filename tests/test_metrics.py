@@ -43,9 +43,9 @@ def plain_metrics(scores, labels):
     return [hits[best] / alarms[best], hits[best] / labels.sum(), f2[best], area]
 
 
-@pytest.mark.parametrize("n_cells", [bootstrap.CELLS_PER_CLASS, 16])
-def test_bootstrap_intervals_match_plain_resampling(spark, monkeypatch, n_cells):
-    monkeypatch.setattr(bootstrap, "CELLS_PER_CLASS", n_cells)
+@pytest.mark.parametrize("n_scores", [bootstrap.SCORES_PER_TILE, 16])
+def test_bootstrap_intervals_match_plain_resampling(spark, monkeypatch, n_scores):
+    monkeypatch.setattr(bootstrap, "SCORES_PER_TILE", n_scores)
     random = np.random.default_rng(0)
     scores = random.random(300).round(3)
     labels = random.random(300) < scores**2
