@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_SEED = 699
+DEFAULT_SEED = 2718
 
 # P(X <= k) for a Poisson variable with mean 1; the mass beyond the last entry is below 1e-10.
 POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))

@@ -44,23 +44,54 @@ def add(left: Any, right: Any) -> Any:
     return left + right
 
 
-def _pack(batch: pa.RecordBatch) -> Iterator[Columns]:
+def pack(block: pa.RecordBatch) -> bytes:
+    """Rows as one value, which Spark moves without converting them."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema) as writer:
+        writer.write_batch(block)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The blocks in a column of packed ones."""
+    return (pa.ipc.open_stream(block.as_py()).read_next_batch() for block in packed)
+
+
+def _cut(batch: pa.RecordBatch) -> Iterator[Columns]:
     for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
-        block, sink = batch.slice(start, ROWS_PER_BLOCK), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, block.schema) as writer:
-            writer.write_batch(block)
-        yield [pa.array([block.num_rows]), pa.array([sink.getvalue().to_pybytes()])]
+        block = batch.slice(start, ROWS_PER_BLOCK)
+        yield [[block.num_rows], [pack(block)]]
+
 
+def merge_in_tree(
+    frame: DataFrame,
+    n_partitions: int,
+    statistics: Callable[[Iterator[pa.RecordBatch]], Iterator[Statistic]],
+    merge: Callable[[Statistic, Statistic], Statistic] = add,
+) -> Statistic | None:
+    """The ``statistics`` of all partitions, merged a few at a time; None if there are none."""
 
-def _unpack(packed: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (pa.ipc.open_stream(block.as_py()).read_next_batch() for block in packed["block"])
+    def merged(values: Iterator[Statistic]) -> Iterator[pa.RecordBatch]:
+        first = next(values, None)
+        if first is not None:
+            yield pa.record_batch([[pickle.dumps(reduce(merge, values, first))]], names=["value"])
+
+    def of_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merged(pickle.loads(value.as_buffer()) for batch in batches for value in batch["value"])
+
+    partials = frame.mapInArrow(lambda batches: merged(statistics(batches)), "value binary")
+    while n_partitions > FAN_IN:
+        n_partitions = math.ceil(n_partitions / FAN_IN)
+        partials = partials.repartition(n_partitions).mapInArrow(of_partials, "value binary")
+    values = [pickle.loads(row.value) for row in partials.collect()]
+    return reduce(merge, values) if values else None
 
 
 class Blocks:
     """A DataFrame checkpointed as Arrow blocks, so that a pass converts no rows. ``with`` also caches it."""
 
     def __init__(self, frame: DataFrame):
-        packed = materialize(map_batches(frame, _pack, "n_rows int, block binary"))
+        packed = materialize(map_batches(frame, _cut, "n_rows int, block binary"))
         size, last = packed.withColumn("part", F.spark_partition_id()).agg(F.sum("n_rows"), F.max("part")).first()
         self.size: int = size or 0
         self._partitions = min((last or 0) + 1, worthwhile_tasks(frame, self.size))
@@ -80,26 +111,14 @@ class Blocks:
     ) -> Statistic:
         """One pass over at least one row: the ``statistic`` of every block, merged in a tree."""
 
-        def merged(values: Iterator[Statistic]) -> Iterator[pa.RecordBatch]:
-            first = next(values, None)
-            if first is not None:
-                yield pa.record_batch([[pickle.dumps(reduce(merge, values, first))]], names=["value"])
-
-        def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return merged(statistic(block) for batch in batches for block in _unpack(batch))
-
-        def of_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return merged(pickle.loads(value.as_buffer()) for batch in batches for value in batch["value"])
+        def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Statistic]:
+            return (statistic(block) for batch in batches for block in unpack(batch["block"]))
 
-        partials, count = self._packed.mapInArrow(of_blocks, "value binary"), self._partitions
-        while count > FAN_IN:
-            count = math.ceil(count / FAN_IN)
-            partials = partials.repartition(count).mapInArrow(of_partials, "value binary")
-        return reduce(merge, (pickle.loads(row.value) for row in partials.collect()))
+        return merge_in_tree(self._packed, self._partitions, of_blocks, merge)
 
     def map(self, compute: Callable[[pa.RecordBatch], Columns], schema: StructType | str) -> DataFrame:
         """The rows that ``compute`` makes of each block."""
-        return map_batches(self._packed, lambda batch: map(compute, _unpack(batch)), schema)
+        return map_batches(self._packed, lambda batch: map(compute, unpack(batch["block"])), schema)
 
 
 def vectors_of(block: pa.RecordBatch) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelab.functions.arrays import pad_sequence
@@ -63,13 +63,14 @@ def mean_vectors(documents: DataFrame, vectors: DataFrame, null_if_unknown: bool
 
 
 def token_vectors(documents: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by ``vectors``: those of the known tokens, in text order."""
+    """Replace ``tokens`` by their number, the known ``tokens`` in text order, and those tokens' ``vectors``."""
 
-    def compute(_: pa.RecordBatch, found: Ragged, matrix: np.ndarray) -> Columns:
-        known = found.keep(found.values >= 0)
-        return [known.to_arrow(to_lists(matrix[known.values]))]
+    def compute(rows: pa.RecordBatch, found: Ragged, matrix: np.ndarray) -> Columns:
+        known, spelt = found.keep(found.values >= 0), rows["tokens"].flatten().filter(found.values >= 0)
+        return [found.lengths, known.to_arrow(spelt), known.to_arrow(to_lists(matrix[known.values]))]
 
-    return map_with_vectors(documents, vectors, compute, "vectors array<array<float>>", rows_per_call=64)
+    added = "n_tokens int, tokens array<string>, vectors array<array<float>>"
+    return map_with_vectors(documents, vectors, compute, added, rows_per_call=64)
 
 
 def map_line_vectors(
@@ -117,6 +118,11 @@ def gather_matrices(line_vectors: DataFrame, rows: int = MATRIX_ROWS) -> DataFra
     )
 
 
+def vector_sum(column: str) -> Column:
+    """The aggregate that adds up equally wide vectors."""
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(column))))
+
+
 def centroids(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``n_rows``, mean vector (``centroid``) and sum of squared distances to it (``inertia``)."""
     moments = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col("vector")))

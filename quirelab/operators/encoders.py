@@ -11,20 +11,30 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from quirelab.functions.batches import Columns, Ragged, list_lengths, map_batches, replacing, softmax, to_lists
+from pyspark.sql import functions as F
+
+from quirelab.functions.batches import (
+    Columns,
+    Ragged,
+    list_lengths,
+    map_batches,
+    replacing,
+    softmax,
+    to_lists,
+    to_numpy,
+)
 from quirelab.operators.embeddings import centroids, map_with_vectors
+from quirelab.operators.joins import fits_broadcast
 from quirelab.operators.lookup import entry_values
 from quirelab.operators.vocabulary import SEQUENCE_LENGTH
+from quirelab.session import BROADCAST_LIMIT_SETTING
 
 # Takes windows of tokens and the number of positions; gives states of shape (windows, positions, width).
 Encoder = Callable[[list[list[str]], int], np.ndarray]
 
-# Takes states of shape (windows, positions, width) and the mask of real positions; gives new states.
-Layer = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 BATCH_SIZE = 16
 
+_MARKERS = ("[UNK]", "[CLS]", "[SEP]")
 _POOLED = "n_positions int, pooled_all array<double>, pooled_masked array<double>"
 
 
@@ -74,13 +84,12 @@ def pool_encoder_states(
 def pool_word_states(
     documents: DataFrame,
     vectors: DataFrame,
-    layer: Layer | None = None,
     length: int = SEQUENCE_LENGTH,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Replace ``tokens`` by pooled states that start as word vectors and may pass through a ``layer``.
+    """Replace ``tokens`` by pooled states that are the word vectors themselves.
 
-    Unknown words start as zeros, and padding as the mean of all word vectors.
+    Unknown words are zeros, and padding is the mean of all word vectors.
     """
     padding = np.array(centroids(vectors, []).first().centroid)
 
@@ -89,15 +98,46 @@ def pool_word_states(
             states = np.empty((*mask.shape, len(padding)))
             states[~mask] = padding
             states[mask] = entry_values(matrix, windows.values, 0.0)
-            return layer(states, mask) if layer else states
+            return states
 
         return _pool(found, states_of, length, batch_size)
 
     return map_with_vectors(documents, vectors, compute, _POOLED)
 
 
-def self_attention(states: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """A layer without weights: each state is averaged with those it resembles (Vaswani et al. 2017)."""
-    states = states.astype(np.float32)
-    scores = (states / states.shape[2] ** 0.5) @ states.swapaxes(1, 2)
-    return (states + softmax(np.where(mask[:, None, :], scores, -1e30)) @ states) / 2
+def pool_transformer_states(
+    documents: DataFrame, tokens: DataFrame, positions: DataFrame, layers: DataFrame, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Replace ``tokens`` by the pooled states of a pretrained transformer (Vaswani et al. 2017) given as tables.
+
+    Its vocabulary, which may be large, is looked up like any table of vectors; positions and layers go to every
+    task if they are within the broadcast limit. A window lies between ``[CLS]`` and ``[SEP]``, which are not pooled.
+    """
+    if not fits_broadcast(layers) or not fits_broadcast(positions):
+        raise ValueError(f"The encoder's layers are larger than {BROADCAST_LIMIT_SETTING} allows.")
+    special = dict(tokens.where(F.col("token").isin(*_MARKERS)).collect())
+    unknown, opening, closing = (np.array(special[marker], np.float32) for marker in _MARKERS)
+    places = to_numpy(positions.toArrow().sort_by("pos")["vector"].combine_chunks())
+    length, width = places.shape
+    stacked = np.array([row[1:] for row in sorted(layers.collect())], np.float32).reshape(-1, 5, width, width)
+    weights = documents.sparkSession.sparkContext.broadcast(stacked)
+
+    def compute(_: pa.RecordBatch, found: Ragged, matrix: np.ndarray) -> Columns:
+        def states_of(windows: Ragged, mask: np.ndarray) -> np.ndarray:
+            states = np.tile(closing, (len(mask), length, 1))
+            states[:, 0], states[:, 1:-1][mask] = opening, entry_values(matrix, windows.values, unknown)
+            states += places
+            hidden = np.where(np.arange(length) < windows.lengths[:, None, None] + 2, 0, -np.inf).astype(np.float32)
+            for query, key, value, inner, outer in weights.value:
+                scores = (states @ query / width**0.5) @ (states @ key).mT
+                states = _standardised(states + softmax(scores + hidden) @ (states @ value))
+                states = _standardised(states + np.maximum(states @ inner, 0) @ outer)
+            return states[:, 1:-1]
+
+        return _pool(found, states_of, length - 2, batch_size)
+
+    return map_with_vectors(documents, tokens.withColumnRenamed("token", "word"), compute, _POOLED)
+
+
+def _standardised(states: np.ndarray) -> np.ndarray:
+    return (states - states.mean(axis=-1, keepdims=True)) / np.sqrt(states.var(axis=-1, keepdims=True) + 1e-5)

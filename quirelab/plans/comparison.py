@@ -8,20 +8,19 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quirelab.functions.batches import Columns, to_lists
+from quirelab.functions.batches import Columns
 from quirelab.functions.draws import DEFAULT_SEED
 from quirelab.models.blocks import Points
 from quirelab.models.kmeans import fit_kmeans
 from quirelab.models.mixture import fit_mixtures
-from quirelab.models.projection import fit_projection, hashed_vectors
-from quirelab.models.topics import TermSpace, fit_topics
+from quirelab.models.projection import hashed_vectors
+from quirelab.models.topics import fit_topics
 from quirelab.models.ward import fit_tree
 from quirelab.models.word_vectors import learn_document_vectors
 from quirelab.operators import metrics, terms
 from quirelab.operators.corpus import tokenized
 from quirelab.operators.embeddings import mean_vectors
 from quirelab.operators.joins import union_all
-from quirelab.plans.clustering import MIXTURE_DIMS
 from quirelab.plans.inputs import MAIN_RUN
 from quirelab.session import output_folder, side_by_side
 from quirelab.sources.stored import write_table
@@ -40,23 +39,17 @@ def _cluster_three_ways(rows: DataFrame, k: int, seed: int) -> DataFrame:
     with Points(rows.select("passage_id", "label", "vector")) as points:
         (kmeans,) = fit_kmeans(points, [k], seed=seed)
         cut = fit_tree(points, seed=seed).assigner([k])
-        project = fit_projection(points, MIXTURE_DIMS)
-        reduced = points.with_columns(lambda vectors: [to_lists(project(vectors))], "vector array<double>")
-        with Points(reduced) as components:
-            (mixture,) = fit_mixtures(components, [k], seed=seed)
+        (mixture,) = fit_mixtures(points, [k], seed=seed)
 
     def assign(vectors: np.ndarray) -> Columns:
-        return [kmeans.assign(vectors), mixture.assign(project(vectors)), *cut(vectors)]
+        return [kmeans.assign(vectors), mixture.assign(vectors), *cut(vectors)]
 
     clustered = points.with_columns(assign, ", ".join(f"{method} int" for method in METHODS))
     return clustered.unpivot(["passage_id", "label"], list(METHODS), "method", "cluster_no")
 
 
 def _topic_vectors(documents: DataFrame, n_topics: int, seed: int) -> DataFrame:
-    # Words in most documents are stop words in effect, and would dominate every topic.
-    space = TermSpace.of(terms.prune_vocabulary(documents, min_documents=2, max_share=0.5), n_topics)
-    vectorized = space.vectorize(documents)
-    mixed = fit_topics(space, vectorized, n_topics, seed=seed).mixtures(vectorized)
+    mixed = fit_topics(documents, terms.prune_vocabulary(documents), n_topics, seed=seed).mixtures(documents)
     return mixed.withColumn("vector", F.coalesce("mixture", F.array_repeat(F.lit(1 / n_topics), n_topics)))
 
 

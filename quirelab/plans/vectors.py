@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.draws import DEFAULT_SEED
 from quirelab.models import neighbours, word_vectors
-from quirelab.models.onnx_encoder import onnx_encoder
 from quirelab.operators import attention, embeddings, encoders, vector_loss
 from quirelab.operators.corpus import tokenized, tokenized_lines
+from quirelab.operators.lookup import map_with_entries
 from quirelab.operators.vocabulary import SEQUENCE_LENGTH
 from quirelab.plans.inputs import read_documents
 from quirelab.session import output_folder
@@ -27,6 +27,7 @@ __all__ = [
     "similar_words",
     "word_neighbours_approx",
     "passage_mean_vectors",
+    "passage_token_vectors",
     "line_vectors",
     "passage_matrices",
     "pooled_token_states",
@@ -91,6 +92,20 @@ def passage_mean_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.mean_vectors(read_documents(spark, data_dir), read_table(spark, data_dir, "word_vectors"))
 
 
+def passage_token_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn every passage into the ordered vectors of its known words, the input of word-level sequence models.
+
+    Nothing is cut or padded. Writes ``longest_sequence``, the length that a model would have to pad to.
+    """
+    documents, vectors = read_documents(spark, data_dir), read_table(spark, data_dir, "word_vectors")
+    lengths = map_with_entries(
+        documents, vectors.select("word"), lambda _, found, __: [found.keep(found.values >= 0).lengths], "length int"
+    )
+    longest = lengths.agg(F.zeroifnull(F.max("length")).alias("length"))
+    write_table(longest, f"{output_folder(spark, out_dir, 'token-vectors')}/longest_sequence")
+    return embeddings.token_vectors(documents, vectors)
+
+
 def line_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Embed every line as the mean pretrained vector of its space-separated words, null if it has none.
 
@@ -139,23 +154,20 @@ def pretrained_encoder_vectors(
     data_dir: str,
     out_dir: str | None = None,
     load_encoder: Callable[[], encoders.Encoder] | None = None,
-    onnx_dir: str | None = None,
     batch_size: int = encoders.BATCH_SIZE,
 ) -> DataFrame:
     """Run a pretrained encoder over the whole of every passage, window by window, and pool its states.
 
-    Give ``load_encoder``, or an ``onnx_dir`` with ``model.onnx`` and ``tokenizer.json``; the encoder gets
-    words and punctuation in their own case. Without either, it is one self-attention layer on the pretrained
-    word vectors. The vector is null for a passage without tokens. Writes ``passage_vectors``.
+    The encoder is the transformer in the tables ``encoder_tokens``, ``encoder_positions`` and ``encoder_layers``,
+    which reads words and punctuation in lower case, or else the caller's ``load_encoder``, which gets them in
+    their own case. The vector is null for a passage without tokens. Writes ``passage_vectors``.
     """
-    if onnx_dir:
-        load_encoder = onnx_encoder(spark, f"{onnx_dir}/model.onnx", f"{onnx_dir}/tokenizer.json")
+    documents = tokenized(read_passages(spark, data_dir), mode="words_and_symbols", lower=load_encoder is None)
     if load_encoder:
-        documents = tokenized(read_passages(spark, data_dir), mode="words_and_symbols", lower=False)
         pooled = encoders.pool_encoder_states(documents, load_encoder, batch_size=batch_size)
     else:
-        documents, vectors = read_documents(spark, data_dir), read_table(spark, data_dir, "word_vectors")
-        pooled = encoders.pool_word_states(documents, vectors, encoders.self_attention, batch_size=batch_size)
+        weights = (read_table(spark, data_dir, f"encoder_{part}") for part in ("tokens", "positions", "layers"))
+        pooled = encoders.pool_transformer_states(documents, *weights, batch_size)
     rows = pooled.select("passage_id", F.col("n_positions").alias("n_tokens"), F.col("pooled_masked").alias("vector"))
     return write_table(rows, f"{output_folder(spark, out_dir, 'encoder')}/passage_vectors")
 

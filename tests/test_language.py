@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from quirelab.models import language
-from quirelab.plans.sequences import language_model_training
+from quirelab.models import language, next_word
+from quirelab.plans.sequences import language_model_training, neural_model_tuning
+from tests.libraries import passage, sample_tables, write_library
 
 
 def documents(spark, *texts):
@@ -46,3 +47,19 @@ def test_prompts_are_continued_in_proportion_to_the_counts(spark):
     continued = language.continue_texts(model, documents(spark, *["go"] * 400, "unseen"), 2, n_words=2)
     texts = Counter(" ".join(row.tokens) for row in continued.collect())
     assert texts == pytest.approx({"go left now": 300, "go right": 100, "unseen": 1}, abs=35)
+
+
+def test_held_out_works_are_not_pretrained_on(spark, tmp_path):
+    passages = [passage(number, f"main{number}") for number in range(60)]
+    passages += [passage(100 + n, f"pool{n}", work_id=f"WK{n}", source_run="pool", text_lines=1) for n in range(60)]
+    language_model_training(spark, write_library(tmp_path, passages=passages), str(tmp_path))
+    words = Counter(row.word[4:] for row in spark.read.parquet(f"{tmp_path}/model").collect())
+    assert len(words) < 60 and set(words.values()) == {2}
+
+
+def test_tuning_pretrained_vectors_lowers_the_loss_and_the_model_writes_text(spark, tmp_path):
+    log = neural_model_tuning(spark, str(sample_tables("sf0.01")), str(tmp_path), passes=3).collect()
+    assert [row.pass_no for row in log] == [0, 1, 2, 3]
+    assert log[-1].train_loss < log[0].train_loss and log[-1].val_loss < log[0].val_loss
+    model = next_word.likeliest_words(spark.read.parquet(f"{tmp_path}/model"), top_k=3)
+    assert len(language.continue_texts(model, documents(spark, "[UNK]"), 2, n_words=2).first().tokens) == 3

@@ -60,7 +60,8 @@ def test_lookups_keep_every_document(spark, either_size):
     vectors = spark.createDataFrame([("b", [0.0, 3.0]), ("a", [1.0, 0.0])], "word string, vector array<float>")
     means = [(1, 4, 3, [2 / 3, 1]), (2, 1, 0, [0, 0]), (3, 0, 0, [0, 0]), (4, 0, 0, [0, 0])]
     assert sorted(mean_vectors(documents, vectors).collect()) == means
-    assert dict(token_vectors(documents, vectors).collect()) == {1: [[1, 0], [0, 3], [1, 0]], 2: [], 3: [], 4: []}
+    sequences = token_vectors(documents, vectors).select("passage_id", "vectors")
+    assert dict(sequences.collect()) == {1: [[1, 0], [0, 3], [1, 0]], 2: [], 3: [], 4: []}
 
 
 def test_a_long_stop_list_is_looked_up_rather_than_inlined(spark, monkeypatch):

@@ -9,6 +9,7 @@ from quirelab.operators.skipgram import NoiseTable
 from quirelab.operators.vocabulary import decode, encode, unknown_entry
 from quirelab.plans import sequences, vectors
 from quirelab.plans.inputs import read_documents
+from quirelab.sources.stored import StoredTable
 from tests.compare import assert_same_rows
 from tests.libraries import passage, write_library
 
@@ -26,16 +27,15 @@ def data_dir(texts, tmp_path_factory):
     return write_library(tmp_path_factory.mktemp("zipf"), passages=passages)
 
 
-def test_vocabulary_of_a_worked_example_is_stored_and_loaded(spark, tmp_path):
+def test_vocabulary_of_a_worked_example_is_loaded_until_the_corpus_changes(spark, tmp_path):
     data_dir = write_library(tmp_path / "in", passages=[passage(2, "Cat " * 16, "bird"), passage(1, "the " * 81)])
     sequences.vocabulary(spark, data_dir, str(tmp_path))
-    with pytest.raises(ValueError, match="another data_dir"):
-        sequences.vocabulary(spark, "another corpus", str(tmp_path))
-    # With the corpus emptied, the rows can only come from the stored table.
-    write_library(tmp_path / "in", passages=[])
     rows = sequences.vocabulary(spark, data_dir, str(tmp_path)).orderBy("token_id").collect()
     assert [row[:3] for row in rows] == [("the", 0, 81), ("cat", 1, 16), ("<UNK>", 2, 1)]
     assert [row.noise_prob for row in rows] == pytest.approx([27 / 36, 8 / 36, 1 / 36])
+    assert len(list(tmp_path.glob("vocabulary/*"))) == 1
+    write_library(tmp_path / "in", passages=[passage(1, "new " * 5)])
+    assert sorted(row.token for row in sequences.vocabulary(spark, data_dir, str(tmp_path)).collect()) == ["<UNK>", "new"]
 
 
 @pytest.mark.parametrize("keep_rare", [True, False])
@@ -75,7 +75,7 @@ def test_subsampling_keeps_each_word_at_its_rate(spark, data_dir, texts, request
     assert_same_rows(sequences.subsampled_tokens(spark, data_dir).toArrow(), result)
 
 
-def test_examples_hold_true_neighbours_and_well_drawn_negatives(spark, data_dir, tmp_path, either_size):
+def test_examples_hold_true_neighbours_and_well_drawn_negatives(spark, data_dir, tmp_path):
     examples = sequences.skipgram_training_data(spark, data_dir, str(tmp_path)).collect()
     noise = sequences.vocabulary(spark, data_dir, str(tmp_path)).toArrow().sort_by("token_id")["noise_prob"].to_numpy()
     expected = {}
@@ -98,6 +98,26 @@ def test_examples_hold_true_neighbours_and_well_drawn_negatives(spark, data_dir,
     assert (np.abs(drawn - due) <= 5 * np.sqrt(due)).all()
 
 
+def test_examples_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, request):
+    expected = sequences.skipgram_training_data(spark, data_dir).toArrow()
+    request.getfixturevalue("large_tables")
+    assert_same_rows(sequences.skipgram_training_data(spark, data_dir).toArrow(), expected)
+
+
+def test_held_out_losses_can_be_recomputed_from_what_is_stored(spark, planted, tmp_path):
+    words = sequences.word_vector_validation(spark, planted, str(tmp_path)).toPandas().sort_values("token_id")
+    # Of the 467 passages, the last 94 begin with this one.
+    examples = StoredTable(spark, f"{tmp_path}/examples").read().where("passage_id >= 373").toPandas()
+    targets, contexts = (np.stack(words[side]).astype(float) for side in ("target_vector", "context_vector"))
+    scores = np.vecdot(targets[examples["target_id"], None], contexts[np.stack(examples["samples"])])
+    costs = np.log1p(np.exp(np.where(np.stack(examples["sample_labels"]), -scores, scores))).mean(axis=1)
+    assert words["val_examples"].tolist() == np.bincount(examples["target_id"], minlength=len(words)).tolist()
+    totals = (words["val_examples"] * words["val_loss"]).fillna(0)
+    np.testing.assert_allclose(totals, np.bincount(examples["target_id"], costs, len(words)))
+    first, second, held_out = (row.loss for row in sorted(StoredTable(spark, f"{tmp_path}/losses").read().collect()))
+    assert second < first and held_out == pytest.approx(costs.mean()) and held_out < 0.63
+
+
 def test_a_corpus_of_one_word_gives_no_examples(spark, tmp_path):
     assert sequences.skipgram_training_data(spark, write_library(tmp_path, passages=[passage(1, "a " * 900)])).isEmpty()
 

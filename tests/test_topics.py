@@ -1,10 +1,13 @@
 """Topic models recover the planted subjects."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from quirelab.models.topics import TermSpace, dominant_topic
+from quirelab.models.topics import digamma, dominant_topic, fit_topics
 from quirelab.operators.terms import prune_vocabulary
 from quirelab.plans import comparison, topics
 from quirelab.plans.inputs import read_documents
@@ -30,6 +33,11 @@ def test_genres_follow_the_subjects(spark, planted, tmp_path):
     named = genres.dropna().select("genre_no", dominant_topic(genres["mixture"], "abcdefg")).distinct()
     assert all(name == "abcdefg"[number] for number, name in named.collect())
 
+    inferred = topics.saved_topic_inference(spark, planted, model_dir=str(tmp_path)).toPandas().set_index("passage_id")
+    assert np.allclose(np.stack(inferred.loc[rows["passage_id"], "mixture"]), mixtures, atol=1e-4)
+    new = inferred[inferred["is_new"]]
+    assert len(new) == 9 and new["genre_no"].tolist() == inferred.loc[new.index - 1100, "genre_no"].tolist()
+
 
 def test_book_topics(spark, planted):
     rows = topics.book_topics(spark, planted).toPandas().sort_values(["topic_no", "weight"], ascending=[True, False])
@@ -59,14 +67,35 @@ def test_naive_bayes_on_many_topics(spark, planted, tmp_path):
     assert all(row.accuracy > 0.8 for row in spark.read.parquet(f"{tmp_path}/metrics").collect())
 
 
-def test_terms_beyond_the_models_size_share_columns_and_none_is_lost(spark, planted):
-    documents = read_documents(spark, planted)
-    space = TermSpace.of(prune_vocabulary(documents), n_topics=2, max_cells=80)
-    assert (space.width, space.n_named) == (40, 30)
-    totals = {
-        row.passage_id: row.features.toArray().sum() for row in space.vectorize(documents).collect()
-    }
-    assert totals == {row.passage_id: len(row.tokens) for row in documents.collect()}
+def test_every_document_and_every_term_is_learned_from(spark):
+    documents = spark.range(20_000).selectExpr("id AS passage_id", "array(concat('own', id)) AS tokens")
+    model = fit_topics(documents, prune_vocabulary(documents), 64, passes=2)
+    counted = F.aggregate(F.slice("vector", 1, 64), F.lit(0.0), lambda total, count: total + count)
+    assert tuple(model.terms.agg(F.count("*"), F.min(counted), F.max(counted)).first()) == pytest.approx((20_000, 1, 1), rel=1e-4)
+
+
+def test_digamma_is_the_slope_of_log_gamma():
+    points = np.array([0.01, 0.5, 1, 7, 1000])
+    assert digamma(points) == pytest.approx([(math.lgamma(x + 1e-6) - math.lgamma(x - 1e-6)) / 2e-6 for x in points])
+
+
+def test_topics_are_the_same_when_the_model_cannot_be_broadcast(spark, planted, request):
+    def weights():
+        documents = read_documents(spark, planted)
+        model = fit_topics(documents, prune_vocabulary(documents), 3, passes=2, learn_priors=True)
+        return np.array([row[3:] for row in sorted(model.weights().collect())])
+
+    expected = weights()
+    request.getfixturevalue("large_tables")
+    np.testing.assert_allclose(weights(), expected, rtol=1e-3)
+
+
+def test_priors_tell_shared_terms_from_those_of_one_subject(spark, planted, tmp_path):
+    rows = topics.learned_topic_priors(spark, planted, str(tmp_path)).toPandas()
+    assert len(rows) == 5 * 225 and np.allclose(rows.groupby("topic_no")["weight"].sum(), 1, atol=1e-9)
+    priors = rows.groupby(rows["term"].map(family))["term_prior"].mean()
+    assert priors["common"] > 2 * priors[list(SUBJECTS)].max() and rows["topic_prior"].nunique() > 1
+    assert spark.read.parquet(f"{tmp_path}/mixtures").count() == 458
 
 
 def test_a_dataset_without_terms_has_no_topics(spark, tmp_path):

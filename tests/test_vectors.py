@@ -4,16 +4,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from quirelab.functions.batches import unit_rows
-from quirelab.models import neighbours
-from quirelab.models.word_vectors import learn_word_vectors
+from quirelab.functions.batches import softmax, unit_rows
+from quirelab.models import neighbours, term_rows, word_vectors
 from quirelab.operators import embeddings
-from quirelab.plans import vectors
+from quirelab.plans import clustering, vectors
 from quirelab.plans.inputs import read_documents
 from quirelab.sources.tables import read_table
 from quirelab.sources.vector_files import read_word_vectors
 from tests.compare import assert_same_rows
-from tests.libraries import SUBJECTS, passage, write_library
+from tests.libraries import SUBJECTS, passage, sample_tables, write_library
 
 
 def cosine_gap(matrix, groups):
@@ -37,8 +36,32 @@ def test_word_vectors_bring_a_subjects_words_together_and_are_exported(spark, pl
     assert_same_rows(exported.toArrow(), learned.drop("occurrences").toArrow())
 
 
-def test_a_vocabulary_too_large_to_copy_is_factorised(spark, planted):
-    assert subject_gap(learn_word_vectors(read_documents(spark, planted), max_model_cells=0)) > 0.1
+def test_vectors_are_the_same_when_the_model_cannot_be_broadcast(spark, planted, request, monkeypatch):
+    monkeypatch.setattr(term_rows, "IDS_PER_BLOCK", 10_000)
+    monkeypatch.setattr(word_vectors, "PARTS_PER_PASS", 1)
+
+    def learned(passes, partitions):
+        rows = word_vectors.learn_word_vectors(read_documents(spark, planted).repartition(partitions), passes=passes)
+        return np.array([row.vector for row in sorted(rows.collect())])
+
+    expected = learned(2, 1)
+    assert not np.allclose(learned(1, 1), expected, atol=1e-3)
+    request.getfixturevalue("large_tables")
+    np.testing.assert_allclose(learned(2, 3), expected, atol=1e-3)
+
+
+def test_the_thesaurus_lists_words_of_the_same_subject(spark, planted, tmp_path):
+    rows = clustering.corpus_thesaurus(spark, planted, str(tmp_path)).toPandas()
+    assert len(rows) == 200 and set(rows["neighbours"].map(len)) == {10} and set(rows["vector"].map(len)) == {100}
+    topical = rows[rows["word"].str[:3] != "pen"].explode("neighbours")
+    assert (topical["word"].str[:3] == topical["neighbours"].str[:3]).mean() > 0.8
+    assert spark.read.parquet(f"{tmp_path}/cluster_words").count() == (rows["place"] <= 5).sum()
+
+
+def test_token_vectors_keep_their_order_and_the_longest_is_reported(spark, tiny, tmp_path):
+    rows = sorted(vectors.passage_token_vectors(spark, tiny, str(tmp_path)).collect())
+    assert [rows[0], rows[2]] == [(1, 4, ["a", "bb", "bb"], [[1, 0], [0, 3], [0, 3]]), (3, 0, [], [])]
+    assert spark.read.parquet(f"{tmp_path}/longest_sequence").collect() == [(300,)]
 
 
 def test_document_vectors_bring_a_subjects_passages_together(spark, planted):
@@ -75,12 +98,27 @@ def test_a_callers_encoder_sees_batches_of_windows(spark, tiny):
     assert sorted(whole.collect()) == [(1, 5, [8 / 5]), (2, 300, [(128 + 2 * 172) / 300]), (3, 0, None)]
 
 
-def test_the_default_encoder_attends_within_each_window(spark, tiny):
-    states = np.array([[1, 0], [0, 3], [0, 0], [0, 3]])
-    weights = np.exp(states @ states.T / np.sqrt(2))
-    expected = ((states + weights / weights.sum(axis=1, keepdims=True) @ states) / 2).mean(axis=0)
-    result = [row.vector for row in sorted(vectors.pretrained_encoder_vectors(spark, tiny).collect())]
-    assert result == [pytest.approx(expected), pytest.approx([128 / 300, 3 * 172 / 300]), None]
+def test_the_pretrained_encoder_equals_one_window_at_a_time(spark):
+    folder = sample_tables("sf0.001")
+    tables = {name: pq.read_table(folder / f"encoder_{name}.parquet").to_pandas() for name in ("tokens", "positions", "layers")}
+    known = dict(tables["tokens"][["token", "vector"]].to_numpy())
+    positions = np.stack(tables["positions"].sort_values("pos")["vector"])
+
+    def encode(tokens):
+        states = np.stack([known.get(token, known["[UNK]"]) for token in ["[CLS]", *tokens, "[SEP]"]]).astype(float)
+        states += positions[: len(states)]
+        for _, layer in tables["layers"].sort_values("layer_no").iterrows():
+            query, key, value, inner, outer = (layer[name].reshape(32, 32) for name in ("wq", "wk", "wv", "w1", "w2"))
+            states += softmax(states @ query @ (states @ key).T / np.sqrt(32)) @ states @ value
+            states = (states - states.mean(axis=1)[:, None]) / np.sqrt(states.var(axis=1) + 1e-5)[:, None]
+            states += (states @ inner).clip(0) @ outer
+            states = (states - states.mean(axis=1)[:, None]) / np.sqrt(states.var(axis=1) + 1e-5)[:, None]
+        return states[1:-1]
+
+    found = {row.passage_id: row.vector for row in vectors.pretrained_encoder_vectors(spark, str(folder)).collect()}
+    for number, tokens in read_documents(spark, str(folder), mode="words_and_symbols").collect():
+        windows = [encode(tokens[start : start + 126]) for start in range(0, len(tokens), 126)]
+        assert found[number] == (pytest.approx(np.vstack(windows).mean(axis=0), abs=1e-4) if tokens else None)
 
 
 def test_given_heads_stay_finite_however_large(spark, tiny):
