@@ -28,18 +28,20 @@ from pyspark.sql.types import StructType
 from quirelab.functions.batches import Ragged, bounded_ranges, run_starts, span_indexes
 from quirelab.llm.suffix_arrays import MergedWindows, eight_grams
 from quirelab.llm.tables import identified, named, sized
-from quirelab.llm.texts import from_binary, scramble, to_binary, utf8
+from quirelab.llm.texts import from_binary, hash_words, scramble, to_binary, utf8
 from quirelab.session import materialize, shuffle_width
 
 _HASH_STEP = 1 << 15
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHARD_BYTES = 1 << 19
-_MAX_WINDOWS_PER_PIECE = 64
+_WINDOWS_PER_PIECE = 64
+_PIECES_PER_STEP = 1 << 15
 
-_PIECE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
+# A stretch of a document. A non-zero ``echo`` says that it shares the fate of the one so many bytes before it.
+_PIECE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("echo", "<i4")])
 _REPORTS = "bucket int, block int, once binary, often binary"
 _REPLIES = "block int, shared binary, hot binary"
-_PARCELS = "bucket int, block int, pieces binary, data binary, repeats binary"
+_PARCELS = "bucket int, block int, pieces binary, data binary, settled binary"
 
 
 def remove_repeated_passages(
@@ -121,11 +123,23 @@ def _packed(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> pa.Arra
 
 
 def _spans(doc_id: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    spans = np.empty(len(doc_id), _PIECE)
+    spans = np.zeros(len(doc_id), _PIECE)
     spans["doc_id"], spans["start"], spans["length"] = doc_id, start, length
     return spans
 
 
+def _stretches(texts: Ragged, at: np.ndarray, lengths: np.ndarray) -> Ragged:
+    return Ragged(lengths, texts.values[span_indexes(at, lengths)])
+
+
+def _first_alike(texts: Ragged, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each of the ``places``, which start ``at`` these positions, the first of them with the same bytes."""
+    contents = _stretches(texts, at, places["length"])
+    kinds = to_binary(contents.offsets, contents.values).dictionary_encode().indices.to_numpy()
+    order = np.lexsort([places["doc_id"], kinds])
+    return places[order[run_starts(kinds[order])][kinds]]
+
+
 def _distinct_texts(block: pa.Table) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """A block's distinct texts, the smallest id of each, and for each row the number of its text."""
     texts = block["text"].cast(pa.large_binary()).combine_chunks().dictionary_encode()
@@ -176,51 +190,56 @@ class _Steps:
         return _table(block=used, shared=shared, hot=hot)
 
     def route(self, block: pa.Table, replies: pa.Table) -> pa.Table:
-        """The pieces that may repeat. Equal ones travel once, and those in later texts are repeats at once."""
+        """The block's pieces that may repeat, in parcels for their buckets."""
         texts, doc_ids, _ = _distinct_texts(block)
         text, starts, windows, anchors = anchored_pieces(texts, self.width)
         is_hot, is_shared = (_among(anchors, from_binary(replies[kind], "<u8").values) for kind in ("hot", "shared"))
-        most = np.where(is_hot, 1, _MAX_WINDOWS_PER_PIECE)
-        parts = np.where(is_hot | is_shared, -(-windows // most), 0)
-        sent = []
-        for first, last in bounded_ranges(parts * (self.width + _MAX_WINDOWS_PER_PIECE), 16 * _SHARD_BYTES):
+        parts, sent = np.where(is_hot | is_shared, -(-windows // _WINDOWS_PER_PIECE), 0), []
+        for first, last in bounded_ranges(np.where(is_hot, windows, parts), _PIECES_PER_STEP):
             piece = np.repeat(np.arange(first, last), parts[first:last])
-            skipped = span_indexes(np.zeros(last - first, np.int64), parts[first:last]) * most[piece]
-            at, lengths = starts[piece] + skipped, np.minimum(windows[piece] - skipped, most[piece]) + self.width - 1
+            skipped = span_indexes(np.zeros(last - first, np.int64), parts[first:last]) * _WINDOWS_PER_PIECE
+            lengths = np.minimum(windows[piece] - skipped, _WINDOWS_PER_PIECE) + self.width - 1
+            at = starts[piece] + skipped
             places = _spans(doc_ids[text[piece]], at - texts.offsets[text[piece]], lengths)
-            contents = Ragged(lengths, texts.values[span_indexes(at, lengths)])
-            sent.append(self._parcels(block["block"][0].as_py(), places, contents, anchors[piece], is_hot[piece]))
+            sent.append(self._parcels(block["block"][0].as_py(), texts, at, places, anchors[piece], is_hot[piece]))
         return pa.concat_tables(sent) if sent else pa.table({})
 
-    def _parcels(self, block: int, places: np.ndarray, contents: Ragged, keys: np.ndarray, hot: np.ndarray) -> pa.Table:
-        kinds = to_binary(contents.offsets, contents.values).dictionary_encode().indices.to_numpy()
-        order = np.lexsort([places["doc_id"], kinds])
-        leaders = order[run_starts(kinds[order])]
-        for at in [*range(0, self.width - 8, 8), self.width - 8] if hot.any() else ():
-            grams = contents.values[span_indexes(contents.offsets[:-1][hot] + at, np.full(hot.sum(), 8))]
-            keys[hot] = scramble(keys[hot] ^ grams.view("<u8"))
-        buckets = self._bucket(keys)
-        order = np.lexsort([keys, buckets])
-        is_repeat = (places["doc_id"] > places["doc_id"][leaders][kinds])[order]
-        repeats, travelling, used = order[is_repeat], order[~is_repeat], np.unique(buckets)
-        data = contents.take(travelling)
-        bounds = np.append(np.searchsorted(buckets[travelling], used), len(travelling))
-        # Settled repeats only need a way back to their block, so they are spread evenly over the parcels.
-        evenly = np.linspace(0, len(repeats), len(used) + 1).round()
+    def _parcels(
+        self, block: int, texts: Ragged, at: np.ndarray, places: np.ndarray, keys: np.ndarray, hot: np.ndarray
+    ) -> pa.Table:
+        """Equal pieces travel once: one in a later document is a repeat, and one in the same document an echo."""
+        first = _first_alike(texts, at, places)
+        places["echo"] = (places["start"] - first["start"]) * (places["doc_id"] == first["doc_id"])
+        leads = (places["doc_id"] == first["doc_id"]) & (places["echo"] == 0)
+        whole, counts = leads & ~hot, np.where(leads & hot, places["length"] - self.width + 1, 0)
+
+        windows, window_at = np.repeat(places, counts), span_indexes(at, counts)
+        windows["start"], windows["length"] = span_indexes(places["start"], counts), self.width
+        new = windows["doc_id"] == _first_alike(texts, window_at, windows)["doc_id"]
+        spelt = _stretches(texts, window_at[new], windows["length"][new])
+        settled = np.append(places[~leads], windows[~new])
+
+        keys = np.append(keys[whole], hash_words(to_binary(spelt.offsets, spelt.values)))
+        order = np.argsort(keys)
+        places, buckets = np.append(places[whole], windows[new])[order], self._bucket(keys[order])
+        data = _stretches(texts, np.append(at[whole], window_at[new])[order], places["length"])
+        firsts = np.flatnonzero(run_starts(buckets))
+        # What is settled only needs a way back, and takes a last parcel, to the bucket of the block's own number.
+        bounds, used = np.append(firsts, [len(places)] * 2), np.append(buckets[firsts], np.int32(block))
         return _table(
             bucket=used,
             block=np.full_like(used, block),
-            pieces=to_binary(bounds, places[travelling]),
+            pieces=to_binary(bounds, places),
             data=to_binary(data.offsets[bounds], data.values),
-            repeats=to_binary(evenly, places[np.sort(repeats)]),
+            settled=to_binary(np.append(np.zeros_like(used), len(settled)), settled),
         )
 
     def match(self, parcels: pa.Table) -> pa.Table:
         """For each block, the spans of its pieces in this bucket that a smaller id also holds."""
-        pieces, repeats = from_binary(parcels["pieces"], _PIECE), from_binary(parcels["repeats"], _PIECE)
+        pieces, settled = from_binary(parcels["pieces"], _PIECE), from_binary(parcels["settled"], _PIECE)
         senders, places = parcels["block"].to_numpy(), pieces.values
-        contents, piece_senders = Ragged(places["length"], from_binary(parcels["data"]).values), senders[pieces.owners()]
-        spans, blocks = [repeats.values], [senders[repeats.owners()]]
+        contents = Ragged(places["length"], from_binary(parcels["data"]).values)
+        spans, blocks, piece_senders = [settled.values], [senders[settled.owners()]], senders[pieces.owners()]
         order, merged = np.argsort(places["doc_id"]), MergedWindows(self.width)
         for first, last in bounded_ranges(places["length"][order], _SHARD_BYTES):
             shard = contents.take(order[first:last])
@@ -237,7 +256,7 @@ class _Steps:
 
     def cut(self, block: pa.Table, found: pa.Table) -> pa.Table:
         """The block's documents without the spans that were found, and without the copies that met here."""
-        block, spans = block.sort_by("doc_id"), from_binary(found["spans"], _PIECE).values
+        block, spans = block.sort_by("doc_id"), self._with_echoes(from_binary(found["spans"], _PIECE).values)
         texts, doc_ids = from_binary(block["text"]), block["doc_id"].to_numpy()
         _, firsts, text_of = _distinct_texts(block)
         copies = np.flatnonzero((doc_ids > firsts[text_of]) & (texts.lengths >= self.width))
@@ -248,11 +267,22 @@ class _Steps:
         row, begin, end = self._maximal(texts, row[begin < end], begin[begin < end], end[begin < end])
 
         runs = Ragged(np.bincount(row, minlength=len(texts)), end - begin)
-        listed = pa.StructArray.from_arrays([begin - texts.offsets[row], runs.values], ["start", "length"])
+        fields = [begin - texts.offsets[row], runs.values]
+        listed = runs.to_arrow(pa.StructArray.from_arrays(fields, ["start", "length"]))
         stretches = np.diff(np.column_stack([begin, end]).ravel(), prepend=0, append=len(texts.values))
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         kept = to_binary(texts.offsets - np.append(0, np.cumsum(runs.sums(runs.values))), texts.values[stays])
-        return _table(doc_id=doc_ids, other=block["other"], n_bytes=texts.lengths, spans=runs.to_arrow(listed), kept=kept)
+        return _table(doc_id=doc_ids, other=block["other"], n_bytes=texts.lengths, spans=listed, kept=kept)
+
+    def _with_echoes(self, spans: np.ndarray) -> np.ndarray:
+        """Replace each echo by the spans that begin in the windows of the piece that it echoes."""
+        begin = (np.unique(spans["doc_id"], return_inverse=True)[1] << 32) + spans["start"] - spans["echo"]
+        order = np.argsort(begin)
+        found, echoes = order[spans["echo"][order] == 0], order[spans["echo"][order] != 0]
+        low, high = np.searchsorted(begin[found], [begin[echoes], (begin + spans["length"] - self.width + 1)[echoes]])
+        echoed = spans[found[span_indexes(low, high - low)]]
+        echoed["start"] += np.repeat(spans["echo"][echoes], high - low)
+        return np.append(spans[found], echoed)
 
     def _maximal(self, texts: Ragged, row: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
         """Join spans that overlap or touch within a row, then give back any partly covered characters."""
