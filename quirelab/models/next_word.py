@@ -27,16 +27,17 @@ _WORDS_PER_STEP = 128
 
 
 def fine_tune(model: DataFrame, documents: DataFrame, passes: int, rate: float = 0.05) -> tuple[DataFrame, list[tuple]]:
-    """The model after ``passes`` of Adagrad, and each pass's number and mean loss on train and ``held_out`` documents."""
+    """The model after ``passes`` of Adagrad, and each pass with its mean loss on train and ``held_out`` rows."""
     spark, (words, weights), log = model.sparkSession, _load(model), []
     listed = small_table(spark, zip(words, range(len(words))), "token string, token_id int")
     encoded = encode(documents, listed, words.index(UNKNOWN))
     pairs = encoded.select("held_out", "ids", F.posexplode("ids").alias("pos", "word"))
     pairs = pairs.select("held_out", "word", F.get("ids", F.col("pos") + 1).alias("next")).dropna()
-    counts = pairs.groupBy("word", "next").agg(F.count_if(~pairs.held_out).alias("train"), F.count_if("held_out").alias("val"))
+    by_split = F.count_if(~F.col("held_out")).alias("train"), F.count_if("held_out").alias("val")
+    counts = pairs.groupBy("word", "next").agg(*by_split).repartition(task_slots(spark), "word")
     rows = counts.groupBy("word").agg(F.collect_list(F.struct("next", "train", "val")).alias("cells"))
     squares = [np.zeros_like(values) for values in weights]
-    with Blocks(rows.select("word", "cells.next", "cells.train", "cells.val").repartition(task_slots(spark), "word")) as blocks:
+    with Blocks(rows.select("word", "cells.next", "cells.train", "cells.val")) as blocks:
         for number in range(passes + 1 if blocks.size else 0):
             gradients, costs, sizes = blocks.measure(partial(_gradients, weights))
             log.append((number, *(float(cost / size) if size else None for cost, size in zip(costs, sizes))))

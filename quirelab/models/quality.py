@@ -37,7 +37,8 @@ def _with_parts(shard: pa.RecordBatch, anchors: pa.RecordBatch) -> Columns:
 
 def _total_score(points: np.ndarray, own: np.ndarray, own_part: np.ndarray, summaries: pa.RecordBatch) -> float | None:
     """The sum of the points' scores in one clustering; None if it has a single cluster."""
-    cluster, part, size, inertia, means = (to_numpy(summaries[name]) for name in ("cluster", "part", "n_rows", "inertia", "centroid"))
+    columns = summaries.select(["cluster", "part", "n_rows", "inertia", "centroid"]).columns
+    cluster, part, size, inertia, means = map(to_numpy, columns)
     names = np.unique(cluster)
     members, total = (cluster[:, None] == names) * size[:, None].astype(float), 0.0
     for first in range(0, len(points) if len(names) > 1 else 0, _POINTS_PER_STEP):

@@ -26,6 +26,7 @@ Visit = Callable[[pa.RecordBatch, Ragged, np.ndarray], tuple[np.ndarray, np.ndar
 
 IDS_PER_BLOCK = 100_000
 
+_BLOCKS = "block int, terms array<int>, rows binary"
 _ROWS = "term_id int, vector array<float>"
 _SUMMARY_ID = -1
 
@@ -85,7 +86,8 @@ class TermBlocks:
         self._n_tasks = min(self._per_part, task_slots(documents.sparkSession))
 
         def store(number: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-            (rows,) = block.drop_columns("block").sort_by([(name, "ascending") for name in key]).combine_chunks().to_batches()
+            ordered = block.drop_columns("block").sort_by([(name, "ascending") for name in key])
+            rows = pa.concat_batches(ordered.to_batches())
             ids = to_ragged(rows["ids"])
             terms, local = np.unique(ids.values.astype(np.int32), return_inverse=True)
             rows = rows.drop_columns(["ids"]).append_column("ids", ids.to_arrow(local.astype(np.int32)))
@@ -93,7 +95,7 @@ class TermBlocks:
 
         number = F.pmod(F.xxhash64(*key), F.lit(self._per_part * n_parts)).cast("int")
         dealt = documents.withColumn("block", number).repartitionById(self._n_tasks, "block")
-        self._blocks = materialize(dealt.groupBy("block").applyInArrow(store, "block int, terms array<int>, rows binary"))
+        self._blocks = materialize(dealt.groupBy("block").applyInArrow(store, _BLOCKS))
 
     def sweep(self, model: TermRows, visit: Visit, part: int = 0) -> tuple[TermRows, np.ndarray] | None:
         """One pass over a part: the sums by term, and the summed summaries; None if the part holds nothing."""

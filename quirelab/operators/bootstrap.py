@@ -24,6 +24,7 @@ SCORES_PER_TILE = 4096
 REPEATS_PER_TILE = 100
 
 Fields = dict[str, np.ndarray]
+Measure = Callable[[Fields, np.ndarray, np.ndarray], Columns]
 
 
 def bootstrap_intervals(
@@ -69,9 +70,7 @@ def percentile_intervals(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     return metrics.groupBy(*by, "metric").agg(low.alias("lower_bound"), high.alias("upper_bound"))
 
 
-def _map_tiles(
-    tiles: DataFrame, keys: list[str], repeats: int, measure: Callable[[Fields, np.ndarray, np.ndarray], Columns], added: str
-) -> DataFrame:
+def _map_tiles(tiles: DataFrame, keys: list[str], repeats: int, measure: Measure, added: str) -> DataFrame:
     """A row per tile and repeat, which ``measure`` makes of the tile's lists and its resampled counts."""
 
     def run(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -80,7 +79,8 @@ def _map_tiles(
             fields = {name: rows.field(name).to_numpy() for rows in lists for name in rows.type.names}
             first, random = tile["first_repeat"][0].as_py(), np.random.default_rng(tile["seed"][0].as_py() % 2**64)
             numbers = np.arange(first, min(first + REPEATS_PER_TILE, repeats))
-            drawn = (random.poisson(fields[side], (len(numbers), len(fields[side]))) for side in ("positives", "negatives"))
+            shape = len(numbers), len(fields["step"])
+            drawn = (random.poisson(fields[side], shape) for side in ("positives", "negatives"))
             yield [*tile.select(keys).take(0 * numbers).columns, numbers, *measure(fields, *drawn)]
 
     return map_batches(tiles, run, f"{tiles.select(*keys).schema.toNullable().toDDL()}, repeat int, {added}")
@@ -94,7 +94,8 @@ def _tile_metrics(fields: Fields, positives: np.ndarray, negatives: np.ndarray)
     """Per repeat: precision, recall and F2 at the tile's best threshold (F2 is -1 if it has none), and its area."""
     hits = np.column_stack([fields["hits"], positives]).cumsum(axis=1)
     flagged = hits + np.column_stack([fields["alarms"], negatives]).cumsum(axis=1)
-    actual, heights = np.maximum(fields["actual"], 1), np.divide(hits, flagged, out=np.ones(hits.shape), where=flagged > 0)
+    actual = np.maximum(fields["actual"], 1)
+    heights = np.divide(hits, flagged, out=np.ones(hits.shape), where=flagged > 0)
     area = np.vecdot(heights[:, 1:] + heights[:, :-1], positives) / (2 * actual)
     # A threshold flags all scores up to the last of its step. Reversed, the lowest threshold wins ties.
     ends = np.append(np.flatnonzero(np.diff(fields["step"], append=fields["next_step"][0]))[::-1] + 1, 0)

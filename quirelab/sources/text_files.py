@@ -37,7 +37,8 @@ def empty_book_files(spark: SparkSession, path: str) -> DataFrame:
     listed = small_table(spark, zip(files.inputFiles()), "file string")
     unread = listed.join(files.select(F.input_file_name().alias("file")), "file", "left_anti")
     paths = (unquote(row.file) for row in unread.toLocalIterator())
-    return _as_deliveries(small_table(spark, ((path, modified_at(spark, path), 0, b"") for path in paths), _FILE_SCHEMA))
+    rows = ((empty, modified_at(spark, empty), 0, b"") for empty in paths)
+    return _as_deliveries(small_table(spark, rows, _FILE_SCHEMA))
 
 
 def stream_book_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_vocabulary_of_a_worked_example_is_loaded_until_the_corpus_changes(spark
     assert [row.noise_prob for row in rows] == pytest.approx([27 / 36, 8 / 36, 1 / 36])
     assert len(list(tmp_path.glob("vocabulary/*"))) == 1
     write_library(tmp_path / "in", passages=[passage(1, "new " * 5)])
-    assert sorted(row.token for row in sequences.vocabulary(spark, data_dir, str(tmp_path)).collect()) == ["<UNK>", "new"]
+    assert {row.token for row in sequences.vocabulary(spark, data_dir, str(tmp_path)).collect()} == {"<UNK>", "new"}
 
 
 @pytest.mark.parametrize("keep_rare", [True, False])

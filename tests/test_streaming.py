@@ -54,7 +54,8 @@ def test_whole_files_are_streamed_from_a_folder_even_if_old_or_empty(spark, tmp_
 
     def ingest():
         stream, empty = stream_book_folder(spark, str(folder)), empty_book_files(spark, str(folder))
-        return sorted(ingest_books(stream, works, f"{tmp_path}/out", unstreamed=empty).select("work_id", "text_lines").collect())
+        passages = ingest_books(stream, works, f"{tmp_path}/out", unstreamed=empty)
+        return sorted(passages.select("work_id", "text_lines").collect())
 
     (folder / "second lot").mkdir(parents=True)
     (folder / "WK1_text.txt").write_bytes(book(200))

@@ -71,7 +71,8 @@ def test_every_document_and_every_term_is_learned_from(spark):
     documents = spark.range(20_000).selectExpr("id AS passage_id", "array(concat('own', id)) AS tokens")
     model = fit_topics(documents, prune_vocabulary(documents), 64, passes=2)
     counted = F.aggregate(F.slice("vector", 1, 64), F.lit(0.0), lambda total, count: total + count)
-    assert tuple(model.terms.agg(F.count("*"), F.min(counted), F.max(counted)).first()) == pytest.approx((20_000, 1, 1), rel=1e-4)
+    extremes = model.terms.agg(F.count("*"), F.min(counted), F.max(counted)).first()
+    assert tuple(extremes) == pytest.approx((20_000, 1, 1), rel=1e-4)
 
 
 def test_digamma_is_the_slope_of_log_gamma():

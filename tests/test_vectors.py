@@ -100,7 +100,8 @@ def test_a_callers_encoder_sees_batches_of_windows(spark, tiny):
 
 def test_the_pretrained_encoder_equals_one_window_at_a_time(spark):
     folder = sample_tables("sf0.001")
-    tables = {name: pq.read_table(folder / f"encoder_{name}.parquet").to_pandas() for name in ("tokens", "positions", "layers")}
+    names = "tokens", "positions", "layers"
+    tables = {name: pq.read_table(folder / f"encoder_{name}.parquet").to_pandas() for name in names}
     known = dict(tables["tokens"][["token", "vector"]].to_numpy())
     positions = np.stack(tables["positions"].sort_values("pos")["vector"])
 

@@ -75,7 +75,8 @@ def test_flat_catalog_bibliographies_and_summary(spark, catalogs):
     wide = [*first, *((*book, 1, "Doe, Jane", None) for book in others), (6, None, None, None, None)]
     assert_rows(catalog.catalog_wide(spark, catalogs), wide)
     titled = [(1, "Doe, Jane", 1, 10, ["B", "b"]), (2, "Various", 1, 10, ["B", "b"])]
-    assert_rows(catalog.author_bibliographies(spark, catalogs), titled + [(1, "Doe, Jane", *book, []) for book in others])
+    untitled = [(1, "Doe, Jane", *book, []) for book in others]
+    assert_rows(catalog.author_bibliographies(spark, catalogs), titled + untitled)
     assert dict(catalog.catalog_summary(spark, catalogs).collect()) == {
         "english_books": 5,
         "author_names": 2,
@@ -89,10 +90,12 @@ def test_flat_catalog_bibliographies_and_summary(spark, catalogs):
 
 def test_headings_and_tags(spark, catalogs):
     places = [(1, 1, "B", 7), (2, 1, "b", 7), (3, 3, None, 7), (4, 2, None, None)]
-    tied = [(name, place, rank, 3, *book) for rank, name in [(1, "Sea -- Tales"), (2, "Ships -- Sea")] for place, *book in places]
+    ranks = [(1, "Sea -- Tales"), (2, "Ships -- Sea")]
+    tied = [(name, place, rank, 3, *book) for rank, name in ranks for place, *book in places]
     assert_rows(catalog.subject_top_downloads(spark, catalogs), [*tied, ("A--B", 1, 3, 1, 4, None, 1)])
     subjects = [("Sea", 4, 2, 2), ("Tales", 2, 2, 1), ("Ships", 2, 2, 1), ("A--B", 1, 1, 1)]
-    assert_rows(catalog.tag_frequencies(spark, catalogs), [*(("subject", *tag) for tag in subjects), ("shelf", "Old", 2, 1, 2)])
+    tags = [*(("subject", *tag) for tag in subjects), ("shelf", "Old", 2, 1, 2)]
+    assert_rows(catalog.tag_frequencies(spark, catalogs), tags)
     headings = [("Sea -- Tales", True, False), ("Ships -- Sea", True, False), ("A--B", True, True)]
     assert_rows(catalog.subject_inventory(spark, catalogs), [*headings, ("Ships", False, True), ("Sea", False, True)])
 
@@ -100,6 +103,7 @@ def test_headings_and_tags(spark, catalogs):
 @pytest.fixture(scope="module")
 def texts(tmp_path_factory):
     """The tokens are: 1 (the, sea, sea, x), 2 (sea, sea, ox), 3 (sea) and 4 (none)."""
+    chances = [0, 0.1, 0.3, math.nextafter(0.3, 1), 1, None, 1.1]
     return write_library(
         tmp_path_factory.mktemp("texts"),
         passages=[
@@ -120,7 +124,7 @@ def texts(tmp_path_factory):
             (3, "groups", "clustering", "val", 6, [1.0]),
             (4, "groups", "clustering", "val", None, [1.0]),
             (5, "groups", "clustering", "val", 7, []),
-            *((n, "odds", "binary", "val", n % 2, None, p) for n, p in enumerate([0, 0.1, 0.3, 0.1 + 0.2, 1, None, 1.1])),
+            *((n, "odds", "binary", "val", n % 2, None, chance) for n, chance in enumerate(chances)),
         ]
         * 2,
     )
@@ -143,9 +147,11 @@ def test_tokens_and_top_words(spark, texts):
 def test_profile_sentiment_and_prefix(spark, texts):
     profile = [("main", 3, 2, 2, 2, 2, 7, 4, 0, 4), ("pool", 1, 1, 1, 1, 0, 1, 1, 1, 1)]
     assert_rows(corpus.corpus_profile(spark, texts), profile)
-    assert_rows(corpus.passage_sentiment(spark, texts), [(1, 3, 0, 0.5), (2, 2, -0.5, 0.75), (3, 1, -0.5, 0.75), (4, 0, 0, 0)])
+    ratings = [(1, 3, 0, 0.5), (2, 2, -0.5, 0.75), (3, 1, -0.5, 0.75), (4, 0, 0, 0)]
+    assert_rows(corpus.passage_sentiment(spark, texts), ratings)
     # The texts have 62, 58, 52 and 52 characters, so the corpus has 227 and its prefix 68.
-    assert_rows(corpus.corpus_prefix(spark, texts), [(1, 0, "The sea, SEA x" + " " * 48, False), (2, 63, "sea s", True)])
+    prefix = [(1, 0, "The sea, SEA x" + " " * 48, False), (2, 63, "sea s", True)]
+    assert_rows(corpus.corpus_prefix(spark, texts), prefix)
 
 
 def test_labels(spark, texts):
@@ -168,7 +174,8 @@ def test_sequences(spark, texts):
 
 def test_term_counts(spark, texts):
     rare = [("ox", 0, 1, [2], [1]), ("x", 0, 1, [1], [1])]
-    assert_rows(features.term_postings(spark, texts, block_size=2), [("sea", 0, 3, [1, 2], [2, 2]), ("sea", 1, 3, [3], [1]), *rare])
+    common = [("sea", 0, 3, [1, 2], [2, 2]), ("sea", 1, 3, [3], [1])]
+    assert_rows(features.term_postings(spark, texts, block_size=2), common + rare)
     assert_rows(features.term_cooccurrence(spark, texts, 1, 0.75), [("ox", "sea", 1), ("sea", "x", 1)])
     assert_rows(features.bag_of_words(spark, texts), [(1, 0, "sea", 2, 2), (2, 0, "sea", 2, 2), (3, 0, "sea", 1, 2)])
     once = (4, 0.25, 0.5, 0, 0, 0, 0.25, 1)
@@ -190,7 +197,8 @@ def test_attention_weights(spark, texts):
     e = math.e
     sea, ox = (1 / 3, 1 / (2 + e), e / (2 * e + 1), 0), (1 / 3, e / (2 + e), 1 / (2 * e + 1), 1)
     alike = [(1, 1, "sea", *[0.5] * 4), (1, 2, "sea", *[0.5] * 4), (3, 0, "sea", *[1] * 4)]
-    assert_rows(vectors.attention_weights(spark, texts), [*alike, (2, 0, "sea", *sea), (2, 1, "sea", *sea), (2, 2, "ox", *ox)])
+    mixed = [(2, 0, "sea", *sea), (2, 1, "sea", *sea), (2, 2, "ox", *ox)]
+    assert_rows(vectors.attention_weights(spark, texts), alike + mixed)
 
 
 def test_logged_scores(spark, texts):
