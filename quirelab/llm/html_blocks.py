@@ -103,7 +103,8 @@ class Page:
             element = len(self.elements) - 1
         elif tag == "a":
             self._in_link = "href" in given
-        self._open.append((tag, element, hidden or "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))))
+        hidden = hidden or "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+        self._open.append((tag, element, hidden))
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:

@@ -66,7 +66,8 @@ class FactorisationMachine:
 
         pulls = errors[row] * values
         pairs = np.column_stack([per_feature(pulls * column[row]) for column in summed.T])
-        return [errors.sum(keepdims=True), per_feature(pulls), pairs - self.factors * per_feature(pulls * values)[:, None]]
+        with_itself = self.factors * per_feature(pulls * values)[:, None]
+        return [errors.sum(keepdims=True), per_feature(pulls), pairs - with_itself]
 
 
 def fit_quality(

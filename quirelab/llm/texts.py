@@ -37,7 +37,7 @@ def from_binary(column: pa.Array | pa.ChunkedArray, kind: type | str = np.uint8)
 
 def to_binary(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     """The bytes of ``values`` between each offset and the next, as an Arrow column."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    buffers = [None, *map(pa.py_buffer, (offsets.astype(np.int64) * values.itemsize, np.ascontiguousarray(values)))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

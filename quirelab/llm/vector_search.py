@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from quirelab.functions.batches import Columns, Ragged, as_schema, map_cogroups, span_indexes, to_batch, to_numpy, unit_rows
+from quirelab.functions.batches import Columns, Ragged, map_cogroups, span_indexes, to_batch, to_numpy, unit_rows
 from quirelab.llm.hnsw import Graph
 from quirelab.llm.texts import scramble, to_binary
 from quirelab.operators.ordering import top_per_group
@@ -20,6 +21,7 @@ from quirelab.operators.ordering import top_per_group
 INDEX_SCHEMA = """shard int, width int, degree int, layer_sizes array<int>, neighbours array<int>,
     vectors array<double>, copies array<int>, vec_ids array<bigint>"""
 
+_FLAT_ARRAYS = ("layer_sizes", "neighbours", "vectors", "copies", "vec_ids")
 _SCORES_PER_STEP = 1 << 21
 
 
@@ -39,7 +41,7 @@ def build_index(rows: DataFrame, shard_rows: int = 10_000, degree: int = 16, bea
     ``copies`` that the node stands for. Vectors of another width get a graph of their own. A repeated row counts
     once, and other columns are ignored.
     """
-    n_shards, schema = rows.count() // shard_rows + 1, to_arrow_schema(as_schema(INDEX_SCHEMA))
+    n_shards, schema = rows.count() // shard_rows + 1, to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
 
     def build(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         ids, firsts = np.unique(shard["vec_id"].to_numpy(), return_index=True)
@@ -49,7 +51,8 @@ def build_index(rows: DataFrame, shard_rows: int = 10_000, degree: int = 16, bea
         node_of = distinct.indices.to_numpy()
         vectors = vectors[np.unique(node_of, return_index=True)[1]]
         graph = Graph.build(unit_rows(vectors), degree, beam)
-        arrays = [graph.layer_sizes, graph.neighbours, vectors.ravel(), np.bincount(node_of), ids[np.lexsort([ids, node_of])]]
+        by_node = ids[np.lexsort([ids, node_of])]
+        arrays = [graph.layer_sizes, graph.neighbours, vectors.ravel(), np.bincount(node_of), by_node]
         lists = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays]
         return pa.Table.from_batches([to_batch([[key[0].as_py()], [key[1].as_py()], [degree], *lists], schema)])
 
@@ -75,7 +78,7 @@ def nearest_neighbours(
     shards = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
 
     def search(shard: pa.RecordBatch, block: pa.RecordBatch) -> Columns:
-        flat = {name: shard[name].flatten().to_numpy() for name in shard.schema.names[3:8]}
+        flat = {name: shard[name].flatten().to_numpy() for name in _FLAT_ARRAYS}
         vectors, points = flat["vectors"].reshape(len(flat["copies"]), -1), to_numpy(block["embedding"])
         graph = Graph(unit_rows(vectors), flat["layer_sizes"], shard["degree"][0].as_py(), flat["neighbours"])
         members, found = Ragged(flat["copies"], flat["vec_ids"]), []
@@ -87,7 +90,8 @@ def nearest_neighbours(
             found.append(_best(own, nodes, _cosines(some, vectors, nodes), members, k))
         return [np.concatenate(column) for column in zip(*found)]
 
-    found = map_cogroups(shards, asked, ["shard", "width", "block"], search, "query_id bigint, vec_id bigint, score double")
+    schema = "query_id bigint, vec_id bigint, score double"
+    found = map_cogroups(shards, asked, ["shard", "width", "block"], search, schema)
     merged = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return merged.select("query_id", "rank", "vec_id", "score")
 

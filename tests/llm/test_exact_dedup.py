@@ -29,7 +29,8 @@ def test_the_corpus_equals_its_statement(spark, corpus, corpus_texts):
 def test_awkward_rows_and_a_hot_group(spark, large_tables):
     spaced = ["a b", "a\tb", "a \r\n b", " a b", "a b ", "a b", "A b", "long " * 400_000, "long\n" * 400_000]
     rows = list(enumerate([*AWKWARD_TEXTS, *spaced, *["hot"] * 500], -3))
-    found = sorted(map(tuple, exact_duplicates(documents(spark, [*rows, (None, "x"), (900, "y"), (900, "y")])).collect()))
+    docs = documents(spark, [*rows, (None, "x"), (900, "y"), (900, "y")])
+    found = sorted(map(tuple, exact_duplicates(docs).collect()))
     assert found[:-2] == expected(rows)
     assert [row[:4] for row in found[-2:]] == [(900, 900, 2, False), (900, 900, 2, True)]
 
@@ -39,7 +40,8 @@ def test_no_rows(spark):
 
 
 def test_state_survives_a_restart_and_bytes_decide_over_digests(spark, tmp_path):
-    source, early, late = tmp_path / "in box", [(5, "abc"), (6, "a  b"), (7, "four")], [(1, "abc"), (8, "a\nb"), (9, "five")]
+    early, late = [(5, "abc"), (6, "a  b"), (7, "four")], [(1, "abc"), (8, "a\nb"), (9, "five")]
+    source = tmp_path / "in box"
     source.mkdir()
 
     def index():

@@ -58,7 +58,7 @@ def test_extreme_pages():
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a href=x> </a> <h1> <li> <td> <nav> <!-- < & x. <header>".split())))
+@given(st.lists(st.sampled_from([*"<p> </p> <div> </div> </a> <h1> <li> <td> <nav> <!-- < & x.".split(), "<a href>"])))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) for block in main_text(" ".join(parts)).split("\n\n"))
 

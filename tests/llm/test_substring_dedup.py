@@ -34,7 +34,8 @@ def brute_force(rows, width):
 
 
 def assert_matches(spark, rows, width, **options):
-    found, expected = remove_repeated_passages(documents(spark, rows), width, False, **options), brute_force(rows, width)
+    found = remove_repeated_passages(documents(spark, rows), width, False, **options)
+    expected = brute_force(rows, width)
     listed = sorted((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in found.collect())
     assert listed == sorted((doc_id, *expected[doc_id]) for doc_id, _ in rows)
 
@@ -68,7 +69,7 @@ def test_the_corpus(spark, corpus, corpus_texts):
 
 def test_hot_passages_copies_and_awkward_rows_over_many_blocks(spark, large_tables):
     passage, long = prose(0, 60), prose(1, 15_000)
-    texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, "a" * 70, "b ab " * 2 + "ab " * 900, "q" * 49, "q" * 49, "r" * 50, "r" * 50]
+    texts = [*AWKWARD_TEXTS, "q" * 49, "r" * 50] * 2 + ["a" * 70, "b ab " * 2 + "ab " * 900]
     texts += [long, long[32_000:70_000], prose(2, 30) * 2, passage * 5, *[prose(3, 40)] * 150]
     texts += [prose(seed, 9) + passage[: 30 + seed] + prose(-seed - 999, 9) for seed in range(10, 300)]
     random.Random(0).shuffle(texts)

@@ -20,7 +20,8 @@ def test_the_corpus(spark, corpus):
     ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     scores = vectors @ vectors.T - 9 * np.eye(len(ids))
-    nearest = [(q, rank, row) for q in np.flatnonzero(ids % 50 == 0) for rank, row in enumerate(np.argsort(-scores[q])[:5])]
+    asking = np.flatnonzero(ids % 50 == 0)
+    nearest = [(q, rank, row) for q in asking for rank, row in enumerate(np.argsort(-scores[q])[:5])]
     found = sorted(queries.nearest_embeddings(spark, corpus).collect())
     assert [row[:3] for row in found] == [(ids[q], rank + 1, ids[row]) for q, rank, row in nearest]
     assert [row.score for row in found] == pytest.approx([scores[q, row] for q, _, row in nearest], abs=1e-12)
@@ -38,7 +39,7 @@ def test_recall_of_a_stored_index_with_copies_and_a_tight_cluster(spark, tmp_pat
 
 def test_ties_unusable_vectors_and_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
-    usable = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [-1.0, 0.0]), (5, [1.0, 0.0, 0.0])]
+    usable = [*enumerate([[1.0, 0.0], [2.0, 0.0], [1.0, 0.0], [-1.0, 0.0], [1.0, 0.0, 0.0]], 1), (3, [1.0, 0.0])]
     rows = embeddings(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
     index = materialize(build_index(rows, shard_rows=8))
     found = sorted(map(tuple, nearest_neighbours(index, rows, 5, block_rows=4).collect()))
