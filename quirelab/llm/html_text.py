@@ -29,10 +29,10 @@ from quirelab.llm.texts import map_slices, utf8
 # Tags, and words in a class, id or role, that mark a part of the page as something other than the article.
 _ASIDE_TAGS = frozenset("aside button dialog fieldset footer form menu nav".split())
 _ASIDE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer gdpr login masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar widget""".split()
 )
 # Words after which a class tells what an element has or is about, not what it is: ``has-sidebar``.
 _QUALIFIED = re.compile(r"\b(?:has|with|without|no|and|tag|category)[-_]\S*")
@@ -86,9 +86,13 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
     lasts = np.zeros_like(firsts)
     np.maximum.at(lasts, path_of, np.arange(len(holders)))
-    received = tree.spread(map(tree.container, holders[firsts], holders[lasts]), fused)
-    # A title often stands one level outside the body that it heads.
-    smoothed = np.maximum(fused, np.bincount(path_of, received[holders]) / blocks / np.where(is_title, _DECAY, 1))
+    containers = list(map(tree.container, holders[firsts], holders[lasts]))
+    received = tree.spread(containers, fused)
+    # A page's only title often stands one level outside its body. Bare text in a box is seldom part of another.
+    is_bare = np.array([page.elements[holder].tag in ("div", "header") for holder in holders[firsts]])
+    affinity = np.where(is_title & (is_title.sum() == 1), 1 / _DECAY, np.where(is_bare, _DECAY, 1))
+    inherited = np.where(holders == containers[fused.argmax()], 1, affinity[path_of]) * received[holders]
+    smoothed = np.maximum(fused, np.bincount(path_of, inherited) / blocks)
     content = eligible & (smoothed >= threshold * fused.max())
     return "\n\n".join(block.text for block, chosen in zip(page.blocks, content[path_of]) if chosen)
 
@@ -107,11 +111,11 @@ class _Tree:
         self.paths, self.weights, self._decays, in_article, numbers = [0], [1.0], [1.0], [False], {}
         for number, (parent, tag, names) in enumerate(elements[1:], 1):
             words = tuple(re.findall(r"[a-z]+", _QUALIFIED.sub("", names))) if names else ()
-            # Top-level containers are different regions of the page even where they are named alike.
-            region = number if parent == 0 and tag in _CONTAINERS else 0
+            # Top-level containers, and an unnamed one with the title, differ from siblings that look alike.
+            region = number if tag in _CONTAINERS and (parent == 0 or (number in headed and not words)) else 0
             self.paths.append(numbers.setdefault((self.paths[parent], tag, words, region), len(numbers) + 1))
             is_aside = tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words)
-            is_aside |= tag == "header" and not in_article[parent]
+            is_aside |= tag == "header" and not in_article[parent] and (parent == 0 or not titled[number])
             is_aside |= elements[parent].tag == "header" and tag not in HEADINGS and not titled[number]
             # Whatever wraps the title and most of the text is no aside, like a form around the whole page.
             is_wrapper = titled[number] and 2 * text[number] > text[0] and tag != "header"

@@ -36,6 +36,19 @@ def test_ratios_alone_find_the_article():
     assert main_text(page).split("\n\n") == ["Ice", FIRST, "No.", SECOND, FIRST]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<table><tr><td>{menu}<td><h1>Ice</h1>{body}<td><p>{other}</table>",
+        "<div><div>{menu}</div><div><header><h1>Ice</h1></header>{body}</div><div><p>{other}<p>{other}</div></div>",
+        "<h1>Site</h1><article><h1>Ice</h1><div class='x7'>Buy now!</div>{body}</article><div>{other}</div>",
+    ],
+)
+def test_unnamed_layouts(layout):
+    page = layout.format(menu=MENU, body=f"<p>{FIRST}<p>{SECOND}", other="Well said, and high time too. " * 4)
+    assert main_text(page).split("\n\n") == ["Ice", FIRST, SECOND]
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
