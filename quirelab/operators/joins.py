@@ -11,14 +11,23 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, FloatType, IntegerType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    FloatType,
+    IntegerType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from quirelab.session import broadcast_limit, materialize, shuffle_width
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About how much memory a value takes."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         size = F.octet_length(value) + 16
     elif isinstance(kind, StructType):
         size = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))

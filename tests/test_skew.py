@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quirelab.operators import corpus
 from quirelab.operators.embeddings import mean_vectors, token_vectors
-from quirelab.operators.joins import attach
+from quirelab.operators.joins import attach, fits_broadcast, maybe_among
 from quirelab.operators.ordering import numbered, running_totals, shuffled_positions
 from tests.compare import assert_same_rows
 from tests.libraries import passage, table
@@ -31,6 +31,15 @@ def test_attach_deals_out_hot_and_null_keys(spark, rows, large_tables):
     assert tasks[0] > 1 and tasks[None] > 1 and tasks[1] == 1
 
 
+def test_byte_strings_count_towards_the_broadcast_limit(spark):
+    assert not fits_broadcast(spark.range(100).selectExpr("binary(repeat('x', 1000000)) AS content"))
+
+
+def test_the_bitmap_filter_keeps_every_wanted_row_and_few_others(spark):
+    kept = {row.id for row in maybe_among(spark.range(50_000), spark.range(1000), ["id"]).collect()}
+    assert kept >= set(range(1000)) and len(kept) < 1010
+
+
 def test_rows_are_numbered_without_gaps(rows, large_tables):
     result, size = numbered(rows, [F.desc("amount"), "id"], "n")
     ordered = sorted(result.collect(), key=lambda row: (-row.amount, row.id))
