@@ -4,10 +4,10 @@ A document gets two collections of half-keys, and every left half combined with
 one table. So 2 x 20 half-keys of 3 minhashes give 400 tables of 6 rows from 120 minhashes rather than 2,400. A
 pair at similarity 0.8 shares no table about once in a million times, and closer pairs far more rarely.
 
-Buckets are never expanded into all pairs. Each member is first checked against its bucket's smallest id, which
-settles groups of copies of any size. Only members of buckets that then still hold several components are
-compared further, in tiles of bounded size, behind a bound that rules out no true link. Every link is confirmed
-on the full sets, so the result is the components of all true links that share a table.
+Buckets are never expanded into all pairs. A document is first checked against the id that is smallest in most
+of its buckets, which settles groups of copies of any size. Only members of buckets that then still hold several
+components are compared further, in tiles of bounded size, behind a bound that rules out no true link. Every link
+is confirmed on the full sets, so the result is the components of all true links that share a table.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from quirelab.llm.components import connected_components
 from quirelab.llm.minhash import BITMAP_BITS, confirm, half_keys, parity_bitmaps, reaches, shingle_sets
 from quirelab.llm.tables import identified, look_up, sized
 from quirelab.llm.texts import from_binary, map_slices, to_binary, utf8
+from quirelab.operators.joins import maybe_among
 from quirelab.session import materialize, scratch_table
 
 
@@ -47,16 +48,17 @@ def near_duplicates(
     copies = materialize(by_text.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     everyone = look_up(sketches, copies, "digest", "left", "n").withColumn("first", F.coalesce("first", "doc_id"))
     suspects = _with_shared_halves(everyone.where("size > 0 and doc_id = first").drop("digest", "first", "n"))
-    ids = materialize(suspects.select("doc_id"))
-    suspect_texts = materialize(texts.join(sized(ids), "doc_id", "left_semi"))
-
-    def links_among(pairs: DataFrame) -> DataFrame:
-        return _confirmed(pairs, suspect_texts, shingle_words, percent)
-
     summary = [F.min("doc_id").alias("low"), F.count("*").alias("n")]
     buckets = materialize(_table_keys(suspects).groupBy("key").agg(*summary).where("n > 1"))
     members = look_up(_table_keys(suspects).select("key", "doc_id"), buckets, "key", load="n")
-    pairs = materialize(members.select("low", F.col("doc_id").alias("high")).where("low < high").distinct())
+    met = materialize(members.groupBy("low", "doc_id").count())
+    candidate_texts = scratch_table(maybe_among(texts, met, ["doc_id"]))
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return _confirmed(pairs, candidate_texts, shingle_words, percent)
+
+    most_often = F.max_by("low", F.struct("count", "low")).alias("low")
+    pairs = materialize(met.where("low < doc_id").groupBy(F.col("doc_id").alias("high")).agg(most_often))
     roots = connected_components(links_among(pairs))
 
     # Each document first tries only its likeliest partner, which merges components that have many links.
@@ -103,11 +105,12 @@ def _with_root(rows: DataFrame, roots: DataFrame, node: str = "doc_id") -> DataF
     return rooted.withColumn("root", F.coalesce("root", node))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(wanted: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``(low, high)`` whose full shingle sets are similar enough."""
+    pairs = wanted
     for side in ("high", "low"):
-        pairs = look_up(pairs, texts.toDF(side, f"{side}_text"), side)
-    joined = pairs.select("low", "high", F.length("low_text").alias("cut"), F.concat("low_text", "high_text").alias("text"))
+        pairs = look_up(pairs, maybe_among(texts.toDF(side, f"{side}_text"), wanted, [side]), side)
+    joined = pairs.selectExpr("low", "high", "length(low_text) as cut", "concat(low_text, high_text) as text")
 
     def check(batch: pa.RecordBatch) -> Columns:
         both = from_binary(batch["text"])
@@ -122,9 +125,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
 
 def _in_mixed_buckets(suspects: DataFrame, roots: DataFrame) -> DataFrame:
     """A sketch for each document and left ``half`` with a bucket that may still hide a link."""
-    keys = _table_keys(_with_root(suspects.select("doc_id", "left", "right"), roots)).select("key", "half", "doc_id", "root")
+    keys = _table_keys(_with_root(suspects.drop("size", "bitmap"), roots)).select("key", "half", "doc_id", "root")
     buckets = keys.groupBy("key").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("mixed"))
-    members = look_up(keys, materialize(buckets.where("mixed and n > 2")), "key", load="n")
+    members = look_up(keys, materialize(buckets.where("mixed")), "key", load="n")
     halves = materialize(members.groupBy("doc_id").agg(F.collect_set("half").alias("half")))
     return materialize(suspects.drop("left").join(sized(halves), "doc_id")).withColumn("half", F.explode("half"))
 
