@@ -27,7 +27,7 @@ def centroid_similarity(rows: DataFrame, class_centroids: DataFrame) -> DataFram
 
 def word_contrast(rows: DataFrame, n_words: int = 10) -> DataFrame:
     """The commonest ``tokens`` of each wrong row, with their counts in its true and its predicted class."""
-    words = token_rows(materialize(rows)).withColumnRenamed("token", "word")
+    words = token_rows(rows).withColumnRenamed("token", "word")
     in_wrong_rows = (
         words.where(F.col("predicted") != F.col("y_true"))
         .groupBy("run_name", "passage_id", "y_true", "predicted", "word")
