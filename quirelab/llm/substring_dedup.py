@@ -150,7 +150,10 @@ def _distinct_texts(block: pa.Table) -> tuple[Ragged, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class _Steps:
-    """The work on one block or bucket. What a block sends to a bucket, or back, is packed into one row."""
+    """The work on one block or bucket. What a block sends to a bucket, or back, is packed into one row.
+
+    Blocks are sorted first, so that a task that is run again sends every bucket just what it sent before.
+    """
 
     width: int
     n_buckets: int
@@ -159,7 +162,7 @@ class _Steps:
 
     def report(self, block: pa.Table) -> pa.Table:
         """The block's anchors: those with one piece, and the others with their numbers of pieces and texts."""
-        text, _, _, anchors = anchored_pieces(_distinct_texts(block)[0], self.width)
+        text, _, _, anchors = anchored_pieces(_distinct_texts(block.sort_by("doc_id"))[0], self.width)
         order = np.argsort(anchors)
         text, anchors = text[order], anchors[order]
         firsts = np.flatnonzero(run_starts(anchors))
@@ -191,7 +194,7 @@ class _Steps:
 
     def route(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """The block's pieces that may repeat, in parcels for their buckets."""
-        texts, doc_ids, _ = _distinct_texts(block)
+        texts, doc_ids, _ = _distinct_texts(block.sort_by("doc_id"))
         text, starts, windows, anchors = anchored_pieces(texts, self.width)
         is_hot, is_shared = (_among(anchors, from_binary(replies[kind], "<u8").values) for kind in ("hot", "shared"))
         parts, sent = np.where(is_hot | is_shared, -(-windows // _WINDOWS_PER_PIECE), 0), []

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quirelab.llm import queries
-from quirelab.llm.substring_dedup import remove_repeated_passages
+from quirelab.llm.substring_dedup import _Steps, remove_repeated_passages
 from quirelab.llm.suffix_arrays import MergedWindows, common_prefixes, suffix_array
 from quirelab.llm.texts import from_binary
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose
@@ -59,6 +59,15 @@ def test_shards_merge_to_the_result_of_one(strings):
     assert (marks == MergedWindows(9).add(shard, owners)).all()
 
 
+def test_a_block_sends_the_same_parcels_in_any_row_order():
+    texts = [prose(number % 7, 400) + prose(number, 30) for number in range(40)]
+    block, steps = pa.table({"block": [0] * 40, "doc_id": range(40), "text": texts}), _Steps(50, 5, 5, False)
+    backwards = block.take(list(range(40))[::-1])
+    assert steps.report(backwards) == steps.report(block)
+    replies = steps.reply(steps.report(block))
+    assert steps.route(backwards, replies) == steps.route(block, replies)
+
+
 def test_the_corpus(spark, corpus, corpus_texts):
     expected = {
         doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
