@@ -59,3 +59,11 @@ def test_passages_are_embedded_without_a_shuffle_and_read_only_in_part(spark, re
     plan = capsys.readouterr().out
     assert "Exchange" not in plan
     assert "ReadSchema: struct<passage_id:bigint,excerpt:array<string>>" in plan
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("tfidf_ngrams", 0), ("term_postings", 1)])
+def test_term_cells_are_shuffled_no_more_than_needed_after_the_last_checkpoint(
+    spark, reordered_library, name, shuffles, capsys
+):
+    JOBS[name](spark, reordered_library).explain()
+    assert capsys.readouterr().out.split("BroadcastExchange")[0].count("Exchange") == shuffles
