@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quirelab.llm.tables import identified, look_up, sized
+from quirelab.operators.joins import maybe_among
 from quirelab.session import Scratch, materialize, settings_of
 from quirelab.sources import folders
 from quirelab.sources.tables import file_stream
@@ -100,19 +101,19 @@ class DuplicateIndex:
         wanted = keepers.unionByName(unchecked.drop("keep_id"))
         # Grouping by the whole text compares every byte, and merges equal copies before they are shuffled.
         variants = self._fetch(wanted).groupBy("digest", "text").count()
-        verdicts = materialize(
+        outcomes = materialize(
             variants.groupBy("digest").agg((F.count("*") > 1).alias("collides"), F.sum("count").alias("fetched"))
         )
-        if (verdicts.agg(F.sum("fetched")).first()[0] or 0) != wanted.count():
+        if (outcomes.agg(F.sum("fetched")).first()[0] or 0) != wanted.count():
             raise ValueError(f"Files under {self.source} were changed or removed after they had been read.")
-        look_up(unchecked, verdicts, "digest", load="fetched").write.parquet(self._path("checks"), mode="append")
+        look_up(unchecked, outcomes, "digest", load="fetched").write.parquet(self._path("checks"), mode="append")
         changed.write.parquet(self._path("entries"), mode="append")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the normalised ``text`` at each locator. Only files that hold one are opened."""
+        """Add the normalised ``text`` at each locator. Other files are not opened, and other texts not shuffled."""
         files = [row.file for row in wanted.select("file").distinct().collect()]
         stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source).where(F.col("_metadata.file_path").isin(files))
-        found = _located(stored).join(sized(wanted), ["doc_id", "file", "row"])
+        found = maybe_among(_located(stored), wanted, ["doc_id"]).join(sized(wanted), ["doc_id", "file", "row"])
         return found.withColumn("text", normalised(F.col("text")))
 
     def _path(self, name: str) -> str:
