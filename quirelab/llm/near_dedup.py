@@ -4,7 +4,7 @@ A document gets two collections of half-keys, and every left half combined with
 one table. So 2 x 20 half-keys of 3 minhashes give 400 tables of 6 rows from 120 minhashes rather than 2,400. A
 pair at similarity 0.8 shares no table about once in a million times, and closer pairs far more rarely.
 
-Buckets are never expanded into all pairs. A document is first checked against the id that is smallest in most
+Buckets are never expanded into all pairs. A document is first checked against an id that is smallest in many
 of its buckets, which settles groups of copies of any size. Only members of buckets that then still hold several
 components are compared further, in tiles of bounded size, behind a bound that rules out no true link. Every link
 is confirmed on the full sets, so the result is the components of all true links that share a table.
@@ -24,7 +24,7 @@ from quirelab.llm.components import connected_components
 from quirelab.llm.minhash import BITMAP_BITS, confirm, half_keys, parity_bitmaps, reaches, shingle_sets
 from quirelab.llm.tables import identified, look_up, sized
 from quirelab.llm.texts import from_binary, map_slices, to_binary, utf8
-from quirelab.operators.joins import maybe_among
+from quirelab.operators.joins import maybe_among, salted_join
 from quirelab.session import materialize, scratch_table
 
 
@@ -50,8 +50,8 @@ def near_duplicates(
     suspects = _with_shared_halves(everyone.where("size > 0 and doc_id = first").drop("digest", "first", "n"))
     summary = [F.min("doc_id").alias("low"), F.count("*").alias("n")]
     buckets = materialize(_table_keys(suspects).groupBy("key").agg(*summary).where("n > 1"))
-    members = look_up(_table_keys(suspects).select("key", "doc_id"), buckets, "key", load="n")
-    met = materialize(members.groupBy("low", "doc_id").count())
+    members = salted_join(_table_keys(suspects).select("key", "half", "doc_id"), buckets, ["key"], "inner", "n")
+    met = materialize(members.groupBy("half", "low", "doc_id").count())
     candidate_texts = scratch_table(maybe_among(texts, met, ["doc_id"]))
 
     def links_among(pairs: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def near_duplicates(
     roots = connected_components(links_among(pairs))
 
     # Each document first tries only its likeliest partner, which merges components that have many links.
-    unsettled = _in_mixed_buckets(suspects, roots)
+    unsettled = _in_mixed_buckets(suspects, met, roots)
     for likeliest_only in (True, False):
         pairs = materialize(_tile_pairs(_with_root(unsettled, roots), percent, tile, likeliest_only).distinct())
         if pairs.isEmpty():
@@ -123,11 +123,15 @@ def _confirmed(wanted: DataFrame, texts: DataFrame, shingle_words: int, percent:
     return scratch_table(map_slices(joined, lambda: check, "low bigint, high bigint"))
 
 
-def _in_mixed_buckets(suspects: DataFrame, roots: DataFrame) -> DataFrame:
-    """A sketch for each document and left ``half`` with a bucket that may still hide a link."""
-    keys = _table_keys(_with_root(suspects.drop("size", "bitmap"), roots)).select("key", "half", "doc_id", "root")
-    buckets = keys.groupBy("key").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("mixed"))
-    members = look_up(keys, materialize(buckets.where("mixed")), "key", load="n")
+def _in_mixed_buckets(suspects: DataFrame, met: DataFrame, roots: DataFrame) -> DataFrame:
+    """A sketch for each document and left ``half`` with a bucket that may still hide a link.
+
+    The buckets of one half whose smallest ids, ``low``, are now in one component are judged as one ``family``.
+    """
+    grouped = _with_root(met, roots, "low").select(F.xxhash64("half", "root").alias("family"), "half", "doc_id")
+    rooted = materialize(_with_root(grouped.distinct(), roots))
+    families = rooted.groupBy("family").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("mixed"))
+    members = look_up(rooted, materialize(families.where("mixed")), "family", load="n")
     halves = materialize(members.groupBy("doc_id").agg(F.collect_set("half").alias("half")))
     return materialize(suspects.drop("left").join(sized(halves), "doc_id")).withColumn("half", F.explode("half"))
 
@@ -170,7 +174,8 @@ def _tile_pairs(members: DataFrame, percent: int, tile: int, likeliest_only: boo
                 different = np.bitwise_count(bitmaps[mates] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
                 different = np.maximum(different, np.abs(sizes[mates] - sizes[probe]))
                 possible = reaches(sizes[mates] + sizes[probe], different, percent)
-                partners = ids[mates[possible][np.argsort(different[possible])[: 1 if likeliest_only else None]]]
+                partners = ids[mates[possible]]
+                partners = partners[np.lexsort([partners, different[possible]])[: 1 if likeliest_only else None]]
                 found.update(zip(np.minimum(partners, ids[probe]).tolist(), np.maximum(partners, ids[probe]).tolist()))
         yield np.array(list(found), np.int64).reshape(-1, 2).T
 
