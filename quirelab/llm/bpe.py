@@ -84,6 +84,28 @@ def token_bytes(tokenizer: Tokenizer) -> Ragged:
     return from_binary(pa.array([spelt.get(id_, "�".encode()) for id_ in range(max(spelt) + 2)]))
 
 
+def spell(table: Ragged, ids: Ragged) -> pa.Array:
+    """The bytes that each list of ids stands for in a table of ``token_bytes``."""
+    known = np.where(ids.values < 0, len(table) - 1, np.minimum(ids.values, len(table) - 1))
+    spelt = from_binary(to_binary(table.offsets, table.values).take(known))
+    return to_binary(spelt.offsets[ids.offsets], spelt.values)
+
+
+def _word_bounds(texts: Ragged) -> np.ndarray:
+    """Places where the split pattern starts a match whatever surrounds them, so that the parts encode alone.
+
+    One is the last ASCII white space before something else. Another is an ASCII sign after an ASCII letter.
+    """
+    data, opens = texts.values, np.zeros(len(texts.values) + 1, bool)
+    spaces = np.flatnonzero(((data == 32) | (data - 9 < 5))[:-1])
+    opens[spaces] = _NEVER_SPACE[data[spaces + 1]]
+    opens[texts.offsets[1:] - 1] = False
+    is_letter = (data | 32) - 97 < 26
+    opens[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+    opens[texts.offsets] = True
+    return np.flatnonzero(opens)
+
+
 class Encoder:
     """One task's tokenizer, with a bounded memory of the words it has encoded."""
 
@@ -91,18 +113,12 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._widths = token_bytes(self._tokenizer).lengths
+        self.table = token_bytes(self._tokenizer)
         self._forget()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
-        # The split pattern always starts a match at a space that is followed by something other than white space.
-        spaces = np.flatnonzero(texts.values[:-1] == 32)
-        opens = np.zeros(len(texts.values) + 1, bool)
-        opens[spaces] = _NEVER_SPACE[texts.values[spaces + 1]]
-        opens[texts.offsets[1:] - 1] = False
-        opens[texts.offsets] = True
-        bounds = np.flatnonzero(opens)
+        bounds = _word_bounds(texts)
         words = to_binary(bounds, texts.values).dictionary_encode()
         places = self._remember(words.dictionary)
         ids = self._ids.take(places[words.indices.to_numpy()])
@@ -112,7 +128,7 @@ class Encoder:
         """Where each token starts and ends in its text, in characters; a split character counts for all parts."""
         begun = np.zeros(len(texts.values) + 1, np.int32)
         np.cumsum(texts.values & 0xC0 != 0x80, out=begun[1:])
-        widths = self._widths[ids.values]
+        widths = self.table.lengths[ids.values]
         ends, earlier = np.cumsum(widths), np.repeat(begun[texts.offsets[:-1]], ids.lengths)
         return begun[ends - widths + 1] - 1 - earlier, begun[ends] - earlier
 
@@ -135,7 +151,7 @@ class Encoder:
             some = [strings[first : first + _WORDS_PER_CALL]]
             found += self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(found, np.int32)
-        counts = np.diff(np.searchsorted(np.cumsum(self._widths[ids]), from_binary(new).offsets, "right"))
+        counts = np.diff(np.searchsorted(np.cumsum(self.table.lengths[ids]), from_binary(new).offsets, "right"))
         self._words = pa.concat_arrays([self._words, new])
         self._ids = Ragged(np.append(self._ids.lengths, counts), np.append(self._ids.values, ids))
         return places
@@ -147,13 +163,19 @@ def encodable(column: str = "text") -> Column:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: str, keep: Sequence[str] = ("doc_id",), offsets: bool = True, packed: bool = False
+    docs: DataFrame,
+    vocabulary: str,
+    keep: Sequence[str] = ("doc_id",),
+    offsets: bool = True,
+    packed: bool = False,
+    decoded: bool = False,
 ) -> DataFrame:
     """Encode every whole ``text``: the columns in ``keep``, then ``ids``, ``starts`` and ``ends``.
 
     Token i covers ``text[starts[i]:ends[i]]`` in code points; tokens that share a character overlap on it.
     ``offsets=False`` leaves both out. ``packed`` gives the ids as little-endian unsigned 32-bit bytes instead
-    of an array. Strings of special tokens are ordinary text. The vocabulary file need not be on the executors.
+    of an array. ``decoded`` adds the bytes that the ids decode to, as ``decode_ids`` would but in the same task.
+    Strings of special tokens are ordinary text. The vocabulary file need not be on the executors.
 
     Every input row gives one row, also a repeated one or one with a null key. A null or empty text has no ids.
     Columns outside ``keep`` are ignored.
@@ -168,11 +190,15 @@ def encode_texts(
             texts = from_binary(batch["_bytes"])
             ids = encoder.encode(texts)
             listed = to_binary(ids.offsets, ids.values.astype("<u4")) if packed else ids.to_arrow()
-            return [*batch.columns[:-1], listed, *map(ids.to_arrow, encoder.offsets(texts, ids) if offsets else ())]
+            columns = [*batch.columns[:-1], listed]
+            columns += map(ids.to_arrow, encoder.offsets(texts, ids)) if offsets else []
+            return [*columns, spell(encoder.table, ids)] if decoded else columns
 
         return encode
 
-    added = ("ids binary" if packed else "ids array<int>") + (", starts array<int>, ends array<int>" if offsets else "")
+    added = "ids binary" if packed else "ids array<int>"
+    added += ", starts array<int>, ends array<int>" if offsets else ""
+    added += ", decoded binary" if decoded else ""
     return map_slices(rows, start_task, replacing(rows, "_bytes", added), "_bytes", ENCODE_SLICE_BYTES)
 
 
@@ -189,7 +215,6 @@ def decode_ids(encoded: DataFrame, vocabulary: str, keep: Sequence[str] = ("doc_
 
     def start_task() -> Callable[[pa.RecordBatch], Columns]:
         table = token_bytes(Tokenizer.from_str(definition.value))
-        spellings, unknown = to_binary(table.offsets, table.values), len(table) - 1
 
         def decode(batch: pa.RecordBatch) -> Columns:
             lists = batch["_ids"]
@@ -197,8 +222,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str, keep: Sequence[str] = ("doc_
                 ids = from_binary(lists, "<u4")
             else:
                 ids = Ragged(list_lengths(lists), lists.flatten().fill_null(-1).to_numpy())
-            spelt = from_binary(spellings.take(np.where(ids.values < 0, unknown, np.minimum(ids.values, unknown))))
-            return [*batch.columns[:-1], to_binary(spelt.offsets[ids.offsets], spelt.values)]
+            return [*batch.columns[:-1], spell(table, ids)]
 
         return decode
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quirelab.llm.bpe import decode_ids, encode_texts, vocabulary_file
+from quirelab.llm.bpe import encode_texts, vocabulary_file
 from quirelab.llm.exact_dedup import deduplicate_files
 from quirelab.llm.html_text import extract_main_text
 from quirelab.llm.language_id import fit_languages, identify_languages
@@ -32,14 +32,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     and ``n_chars``, where the last token's offsets end.
     """
     vocabulary = vocabulary_file(MULTILINGUAL_VOCABULARY, tokenizer_dir)
-    encoded = encode_texts(read_corpus(spark, data_dir), vocabulary, packed=True)
-    summary = {
-        "n_tokens": F.size("ends").cast("bigint"),
-        "ids_sha256": F.sha2("ids", 256),
-        "n_chars": F.zeroifnull(F.try_element_at("ends", F.lit(-1))).cast("bigint"),
-    }
-    decoded = decode_ids(encoded.withColumns(summary), vocabulary, ["doc_id", *summary])
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"), "n_chars")
+    return encode_texts(read_corpus(spark, data_dir), vocabulary, packed=True, decoded=True).select(
+        "doc_id",
+        F.size("ends").cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.zeroifnull(F.try_element_at("ends", F.lit(-1))).cast("bigint").alias("n_chars"),
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
