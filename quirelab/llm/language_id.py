@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelab.functions.batches import Columns, Ragged, replacing, run_starts, span_indexes, to_lists
-from quirelab.functions.draws import DEFAULT_SEED, random_key
+from quirelab.functions.draws import DEFAULT_SEED, uniform
 from quirelab.llm.optimiser import minimise
 from quirelab.llm.recurrent import PAD, ByteNetwork
-from quirelab.llm.tables import named
+from quirelab.llm.tables import look_up, named
 from quirelab.llm.texts import from_binary, map_slices, utf8
-from quirelab.operators.ordering import top_per_group
+from quirelab.session import materialize
 
 UNDETERMINED = "und"
 WINDOW = 64
@@ -47,14 +47,17 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``; rows with a null language or without a letter are ignored.
 
-    The fit uses a seeded sample of at most ``per_language`` documents of each language and ``max_rows`` in all,
-    each by ``excerpt_bytes`` from a random place. Many languages call for more ``hidden`` units and ``steps``.
+    The fit uses a seeded sample of about ``per_language`` documents of each language and at most ``max_rows`` in
+    all, each by ``excerpt_bytes`` from a random place. Many languages call for more ``hidden`` units and ``steps``.
     """
-    usable = docs.where(F.col("lang").isNotNull() & _has_letter())
-    usable = usable.select(F.col("lang").cast("string"), utf8().alias("text"), random_key(seed, "language", "doc_id").alias("draw"))
-    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_bytes + 1, F.lit(1))).cast("int")
-    excerpts = usable.withColumn("text", F.substring("text", start + 1, F.lit(excerpt_bytes)))
-    sample = top_per_group(excerpts, ["lang"], ["draw", "text"], per_language).orderBy("place", "lang").limit(max_rows).toArrow()
+    labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset=["lang"])
+    counted = look_up(labelled, materialize(labelled.groupBy("lang").count()), "lang", load="count")
+    # A uniform draw times the language's size is about the row's place in a shuffle of that language.
+    drawn = counted.withColumn("place", uniform(seed, "language", "doc_id") * F.col("count"))
+    start = uniform(seed, "excerpt", "doc_id") * F.greatest(F.length(utf8()) - excerpt_bytes + 1, F.lit(1))
+    excerpt = F.substring(utf8(), start.cast("int") + 1, F.lit(excerpt_bytes)).alias("text")
+    excerpts = drawn.where((F.col("place") < per_language) & _has_letter()).select("place", "lang", excerpt)
+    sample = excerpts.orderBy("place", "lang").limit(max_rows).toArrow()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(hidden, max(len(languages), 1), random)
