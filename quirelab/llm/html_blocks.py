@@ -9,10 +9,17 @@ from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in a class, id or role that mark a part of the page as something other than the article.
+ASIDE_WORDS = frozenset(
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment commentlist
+    comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr login masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar widget""".split()
+)
 
 # Elements that begin and end a block of text; all others run on within one.
 _BLOCKS = HEADINGS | frozenset(
-    """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
     ul""".split()
 )
@@ -23,6 +30,8 @@ _OPAQUE = {
     name: re.compile(rf"</{name}(?:[\s/][^>]*+)?>", re.IGNORECASE)
     for name in "iframe noscript script select style svg template textarea title".split()
 }
+# Controls, and media whose content shows only where they cannot be played.
+_UNREAD = frozenset("audio button canvas datalist object video".split())
 # For a start tag: the open elements that it ends, and those beyond which it does not look.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -40,30 +49,44 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Words after which a class tells what an element has or is about, not what it is: ``has-sidebar``.
+_QUALIFIED = re.compile(r"\b(?:has|with|without|no|and|tag|category)[-_]\S*")
 
 
 class Element(NamedTuple):
-    """A block element: the number of its parent, its tag, and its class, id and role in lower case."""
+    """A block element: the number of its parent, its tag, and the words of its class, id and role."""
 
     parent: int
     tag: str
-    names: str
+    words: tuple[str, ...]
 
 
 class Block(NamedTuple):
-    """A run of text, the number of the element that directly holds it, and how many characters are links."""
+    """A run of text, the number of the element that directly holds it, and how many characters are links.
+
+    Form labels, and inline elements that are named as an aside, count as links.
+    """
 
     element: int
     text: str
     linked: int
 
 
+class _Open(NamedTuple):
+    """A tag not yet closed, the block element that it is or lies in, and how text within it counts."""
+
+    tag: str
+    element: int
+    hidden: bool = False
+    aside: bool = False
+
+
 class Page:
     """The ``elements`` and visible ``blocks`` of a page, in order. Element 0 is the page itself."""
 
     def __init__(self, html: str):
         self.elements, self.blocks = [Element(0, "html", "")], []
-        self._open, self._open_tags = [("html", 0, False)], Counter()
+        self._open, self._open_tags = [_Open("html", 0)], Counter()
         self._parts, self._linked, self._in_link = [], 0, False
         at = 0
         while markup := _MARKUP.search(html, at):
@@ -82,9 +105,9 @@ class Page:
         self._end_block()
 
     def _text(self, text: str) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].hidden:
             self._parts.append(_decoded(text) if "&" in text else text)
-            self._linked += len(self._parts[-1].strip()) if self._in_link else 0
+            self._linked += len(self._parts[-1].strip()) if self._in_link or self._open[-1].aside else 0
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "hr":
@@ -96,15 +119,18 @@ class Page:
         if tag in _VOID or tag in _OPAQUE or tag in ("html", "head", "body"):
             return
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        _, element, hidden = self._open[-1]
+        (_, element, hidden, aside), words = self._open[-1], _name_words(tag, given)
         if tag in _BLOCKS:
-            names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-            self.elements.append(Element(element, tag, re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
-            element = len(self.elements) - 1
-        elif tag == "a":
-            self._in_link = "href" in given
-        hidden = hidden or "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
-        self._open.append((tag, element, hidden))
+            kind = given["role"] if given.get("role") in ("article", "main") else tag
+            self.elements.append(Element(element, kind, words))
+            element, aside = len(self.elements) - 1, False
+        elif not self._open_tags["pre"] and not self._open_tags["code"]:
+            aside = aside or tag == "label" or not ASIDE_WORDS.isdisjoint(words)
+        if tag == "a":
+            is_anchor = self.elements[element].tag in HEADINGS and given.get("href", "").startswith("#")
+            self._in_link = "href" in given and not is_anchor
+        hidden = hidden or tag in _UNREAD or "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+        self._open.append(_Open(tag, element, hidden, aside))
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -115,28 +141,36 @@ class Page:
             self._parts.append(" ")
         else:
             self._in_link &= tag != "a"
-            self._close({tag}, _BLOCKS)
+            self._close({tag}, () if tag in _UNREAD else _BLOCKS)
 
     def _close(self, tags: Collection[str], limits: Collection[str]) -> None:
         """Close the innermost of ``tags`` and all within it, unless one of ``limits`` comes first."""
         if any(map(self._open_tags.get, tags)):
             for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth][0] in tags:
-                    for tag, _, _ in self._open[depth:]:
+                if self._open[depth].tag in tags:
+                    for tag, *_ in self._open[depth:]:
                         self._open_tags[tag] -= 1
                         self._in_link &= tag != "a"
                     del self._open[depth:]
                     return
-                if self._open[depth][0] in limits:
+                if self._open[depth].tag in limits:
                     return
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(self._open[-1][1], text, min(self._linked, len(text))))
+                self.blocks.append(Block(self._open[-1].element, text, min(self._linked, len(text))))
             self._parts, self._linked = [], 0
 
 
+def _name_words(tag: str, attributes: dict[str, str]) -> tuple[str, ...]:
+    """The lower-case words that name an element. A heading's id only repeats its text, so it says nothing."""
+    sources = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    if not (names := " ".join(attributes[name] for name in sources if name in attributes)):
+        return ()
+    return tuple(re.findall(r"[a-z]+", _QUALIFIED.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower())))
+
+
 def _decoded(text: str) -> str:
     """``unescape``, which would fail on a reference with thousands of digits."""
     return unescape(re.sub(r"&#0*+([0-9]{1,8})[0-9]*", r"&#\1", text))

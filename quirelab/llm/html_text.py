@@ -14,7 +14,6 @@ Where a page names its parts, by ``nav``, ``article`` or a class like ``cookie-n
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -22,20 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quirelab.functions.batches import Columns, replacing
-from quirelab.llm.html_blocks import HEADINGS, Element, Page
+from quirelab.llm.html_blocks import ASIDE_WORDS, HEADINGS, Element, Page
 from quirelab.llm.tables import named
 from quirelab.llm.texts import map_slices, utf8
 
-# Tags, and words in a class, id or role, that mark a part of the page as something other than the article.
-_ASIDE_TAGS = frozenset("aside button dialog fieldset footer form menu nav".split())
-_ASIDE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog footer gdpr login masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar widget""".split()
-)
-# Words after which a class tells what an element has or is about, not what it is: ``has-sidebar``.
-_QUALIFIED = re.compile(r"\b(?:has|with|without|no|and|tag|category)[-_]\S*")
+# Tags that mark a part of the page as something other than the article.
+_ASIDE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
+# Tags, and words in a class, id or role, that mark the article.
+_ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Marks of running text in Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = ".,;:!?…،؛؟।、。，！？；："
 # Elements that lay out a page, as opposed to those that structure a text.
@@ -88,8 +81,9 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     np.maximum.at(lasts, path_of, np.arange(len(holders)))
     containers = list(map(tree.container, holders[firsts], holders[lasts]))
     received = tree.spread(containers, fused)
-    # A page's only title often stands one level outside its body. Bare text in a box is seldom part of another.
+    # A page's only title often stands one level outside its body. Short bare text in a box is seldom part of another.
     is_bare = np.array([page.elements[holder].tag in ("div", "header") for holder in holders[firsts]])
+    is_bare &= 2 * text_ratio < text_ratio[fused.argmax()]
     affinity = np.where(is_title & (is_title.sum() == 1), 1 / _DECAY, np.where(is_bare, _DECAY, 1))
     inherited = np.where(holders == containers[fused.argmax()], 1, affinity[path_of]) * received[holders]
     smoothed = np.maximum(fused, np.bincount(path_of, inherited) / blocks)
@@ -103,28 +97,38 @@ class _Tree:
     def __init__(self, elements: list[Element], own_text: list[float]):
         self._elements = elements
         text, titled = own_text.copy(), [element.tag in ("h1", "main") for element in elements]
+        titled[self._article_heading()] = True
         for number in range(len(elements) - 1, 0, -1):
             text[elements[number].parent] += text[number]
             titled[elements[number].parent] |= titled[number]
         headed = {self.container(number, number) for number, element in enumerate(elements) if element.tag == "h1"}
 
         self.paths, self.weights, self._decays, in_article, numbers = [0], [1.0], [1.0], [False], {}
-        for number, (parent, tag, names) in enumerate(elements[1:], 1):
-            words = tuple(re.findall(r"[a-z]+", _QUALIFIED.sub("", names))) if names else ()
+        for number, (parent, tag, words) in enumerate(elements[1:], 1):
             # Top-level containers, and an unnamed one with the title, differ from siblings that look alike.
             region = number if tag in _CONTAINERS and (parent == 0 or (number in headed and not words)) else 0
             self.paths.append(numbers.setdefault((self.paths[parent], tag, words, region), len(numbers) + 1))
-            is_aside = tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words)
+            is_aside = tag in _ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words)
             is_aside |= tag == "header" and not in_article[parent] and (parent == 0 or not titled[number])
             is_aside |= elements[parent].tag == "header" and tag not in HEADINGS and not titled[number]
             # Whatever wraps the title and most of the text is no aside, like a form around the whole page.
             is_wrapper = titled[number] and 2 * text[number] > text[0] and tag != "header"
             hints = (tag in ("article", "main") and not in_article[parent]) + (number in headed)
+            hints += tag == "article" and number in headed
             weight = min(self.weights[parent] * _ARTICLE_WEIGHT**hints, _ARTICLE_WEIGHT**4)
             self.weights.append(0.0 if is_aside and not is_wrapper else weight)
             self._decays.append(_DECAY if tag in _CONTAINERS and not in_article[parent] else 1.0)
             in_article.append(in_article[parent] or tag == "article")
 
+    def _article_heading(self) -> int:
+        """The first ``h1``, or else ``h2``, in a container that is named as the article; 0 if there is none."""
+        headings = ((element.tag, number) for number, element in enumerate(self._elements))
+        for _, number in sorted(heading for heading in headings if heading[0] in ("h1", "h2")):
+            _, tag, words = self._elements[self.container(number, number)]
+            if tag == "article" or (_ARTICLE_WORDS.intersection([tag, *words]) and ASIDE_WORDS.isdisjoint(words)):
+                return number
+        return 0
+
     def container(self, first: int, last: int) -> int:
         """The innermost container that is or holds both elements."""
         while first != last:

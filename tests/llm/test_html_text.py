@@ -49,6 +49,42 @@ def test_unnamed_layouts(layout):
     assert main_text(page).split("\n\n") == ["Ice", FIRST, SECOND]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav>{menu}</nav><article class='post comments-open'><h2>Ice</h2>{body}</article>",
+        "<div class='content-sidebar-wrap'><div class='content'><h2>Ice</h2>{body}</div><div>{menu}</div></div>",
+        "<form><div>{menu}</div><div id='content'><h2>Ice</h2>{body}</div></form>",
+        "<div role='main'><h1>Ice</h1>{body}</div><div id='comments'><h2>Comments</h2>{comments}</div>",
+        "<div class='post'><h2>Ice</h2>{body}</div><div class='post-comments'><h2>Comments</h2>{comments}</div>",
+        "<article><h1>Ice</h1>{body}</article><div>{comments}</div>",
+        "<div><h1>Ice</h1>{body}<ol class='commentlist'><li>{comments}</ol></div>",
+    ],
+)
+def test_misleading_names_and_many_comments_do_not_displace_the_article(layout):
+    page = layout.format(menu=MENU, body=f"<p>{FIRST}<p>{SECOND}", comments=f"<p>{'Well said, and so true. ' * 5}" * 40)
+    assert main_text(page).split("\n\n") == ["Ice", FIRST, SECOND]
+
+
+@pytest.mark.parametrize(
+    ("inserted", "kept"),
+    [
+        ("<span class='advert'>Buy now, pay later!</span>", []),
+        ("<video src='x'>This cannot be played.</video>", []),
+        ("<label>Your address <input></label>", []),
+        ("<button><p>Share</button>", []),
+        ("<p>One <button>Copy</button> line.</p>", ["One line."]),
+        ("<h2><a href='#spring'>Spring</a></h2>", ["Spring"]),
+        ("<h2 id='social-life'>Social life</h2>", ["Social life"]),
+        ("<pre>x <span class='comment'># the unknown</span></pre>", ["x # the unknown"]),
+        (f"<div class='lead'>{FIRST}</div>", [FIRST]),
+    ],
+)
+def test_parts_within_an_article(inserted, kept):
+    page = f"<article><h1>Ice</h1>{inserted}{f'<p>{SECOND}</p>' * 9}</article>"
+    assert main_text(page).split("\n\n") == ["Ice", *kept, *[SECOND] * 9]
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
