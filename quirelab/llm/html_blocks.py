@@ -54,11 +54,12 @@ _QUALIFIED = re.compile(r"\b(?:has|with|without|no|and|tag|category)[-_]\S*")
 
 
 class Element(NamedTuple):
-    """A block element: the number of its parent, its tag, and the words of its class, id and role."""
+    """A block element: its parent's number, its tag, and the words of its class, id and role, or ``only_id``."""
 
     parent: int
     tag: str
     words: tuple[str, ...]
+    only_id: bool = False
 
 
 class Block(NamedTuple):
@@ -85,7 +86,7 @@ class Page:
     """The ``elements`` and visible ``blocks`` of a page, in order. Element 0 is the page itself."""
 
     def __init__(self, html: str):
-        self.elements, self.blocks = [Element(0, "html", "")], []
+        self.elements, self.blocks = [Element(0, "html", ())], []
         self._open, self._open_tags = [_Open("html", 0)], Counter()
         self._parts, self._linked, self._in_link = [], 0, False
         at = 0
@@ -122,7 +123,7 @@ class Page:
         (_, element, hidden, aside), words = self._open[-1], _name_words(tag, given)
         if tag in _BLOCKS:
             kind = given["role"] if given.get("role") in ("article", "main") else tag
-            self.elements.append(Element(element, kind, words))
+            self.elements.append(Element(element, kind, words, given.keys().isdisjoint(("class", "role"))))
             element, aside = len(self.elements) - 1, False
         elif not self._open_tags["pre"] and not self._open_tags["code"]:
             aside = aside or tag == "label" or not ASIDE_WORDS.isdisjoint(words)

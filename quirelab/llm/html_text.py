@@ -33,9 +33,16 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _PUNCTUATION = ".,;:!?…،؛؟।、。，！？；："
 # Elements that lay out a page, as opposed to those that structure a text.
 _CONTAINERS = frozenset("article center div html main td".split())
+# Parts of a text that are often given a ``div`` of their own, only to style them.
+_WRAPPED = frozenset("blockquote figure h2 h3 h4 h5 h6 pre table".split())
+# Names for boxes of links that are everyday words too, and so turn up in ids made from headings.
+_LINK_BOX_WORDS = frozenset("menu navigation related share sharing social".split())
 
 _ARTICLE_WEIGHT = 4.0
 _DECAY = 0.3
+# Running text has at least this many characters, and at most this share of them in links.
+_PROSE_CHARS = 100
+_PROSE_LINKS = 0.1
 
 
 def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"), threshold: float = 0.5) -> DataFrame:
@@ -64,7 +71,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     sizes = np.array([len(block.text) for block in page.blocks])
     plain = sizes - [block.linked for block in page.blocks]
     marks = np.array([sum(map(block.text.count, _PUNCTUATION)) for block in page.blocks]) * plain / sizes
-    tree = _Tree(page.elements, np.bincount(holders, plain, len(page.elements)).tolist())
+    own_text, own_size = (np.bincount(holders, amount, len(page.elements)).tolist() for amount in (plain, sizes))
+    tree = _Tree(_as_used(page.elements, own_text, own_size), own_text)
     _, firsts, path_of = np.unique(np.array(tree.paths)[holders], return_index=True, return_inverse=True)
 
     amounts = (None, plain, marks, sizes, np.array(tree.weights)[holders])
@@ -91,20 +99,52 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     return "\n\n".join(block.text for block, chosen in zip(page.blocks, content[path_of]) if chosen)
 
 
+def _totals(elements: list[Element], own: Iterable[float]) -> list[float]:
+    """Each element's own amount plus that of all elements within it."""
+    totals = list(own)
+    for number in range(len(elements) - 1, 0, -1):
+        totals[elements[number].parent] += totals[number]
+    return totals
+
+
+def _as_used(elements: list[Element], own_text: list[float], own_size: list[float]) -> list[Element]:
+    """The elements, with tags and names corrected where what they hold shows that they serve another end.
+
+    A ``div`` around one heading, table or the like is a part of the text. A top-level section without a heading,
+    beside the section with the title, is a box. Prose under a heading is no box of links, whatever its id says.
+    """
+    text, size = _totals(elements, own_text), _totals(elements, own_size)
+    headings = _totals(elements, (element.tag in HEADINGS for element in elements))
+    titles = _totals(elements, (element.tag == "h1" for element in elements))
+    has_title_section = any(n and element[:2] == (0, "section") for element, n in zip(elements, titles))
+    used, is_part = elements.copy(), [element.tag in _WRAPPED for element in elements]
+    for number in range(len(elements) - 1, 0, -1):
+        parent, tag, words, only_id = elements[number]
+        if is_part[number] and elements[parent].tag == "div" and size[number] == size[parent]:
+            is_part[parent] = elements[parent].parent != 0 and not titles[parent]
+        if tag == "div" and is_part[number]:
+            used[number] = Element(parent, "section", words)
+        elif tag == "section" and parent == 0 and has_title_section and not headings[number]:
+            used[number] = Element(parent, "div", words)
+        elif tag == "section" and only_id and headings[number]:
+            if text[number] >= max(_PROSE_CHARS, (1 - _PROSE_LINKS) * size[number]):
+                used[number] = Element(parent, tag, tuple(word for word in words if word not in _LINK_BOX_WORDS))
+    return used
+
+
 class _Tree:
     """A page's elements, parents first, with the number of each one's path and the weight of its names."""
 
     def __init__(self, elements: list[Element], own_text: list[float]):
         self._elements = elements
-        text, titled = own_text.copy(), [element.tag in ("h1", "main") for element in elements]
-        titled[self._article_heading()] = True
-        for number in range(len(elements) - 1, 0, -1):
-            text[elements[number].parent] += text[number]
-            titled[elements[number].parent] |= titled[number]
+        is_title = [element.tag in ("h1", "main") for element in elements]
+        is_title[self._article_heading()] = True
+        text, titled = _totals(elements, own_text), _totals(elements, is_title)
+        headings = _totals(elements, (element.tag in HEADINGS for element in elements))
         headed = {self.container(number, number) for number, element in enumerate(elements) if element.tag == "h1"}
 
         self.paths, self.weights, self._decays, in_article, numbers = [0], [1.0], [1.0], [False], {}
-        for number, (parent, tag, words) in enumerate(elements[1:], 1):
+        for number, (parent, tag, words, _) in enumerate(elements[1:], 1):
             # Top-level containers, and an unnamed one with the title, differ from siblings that look alike.
             region = number if tag in _CONTAINERS and (parent == 0 or (number in headed and not words)) else 0
             self.paths.append(numbers.setdefault((self.paths[parent], tag, words, region), len(numbers) + 1))
@@ -113,9 +153,10 @@ class _Tree:
             is_aside |= elements[parent].tag == "header" and tag not in HEADINGS and not titled[number]
             # Whatever wraps the title and most of the text is no aside, like a form around the whole page.
             is_wrapper = titled[number] and 2 * text[number] > text[0] and tag != "header"
-            hints = (tag in ("article", "main") and not in_article[parent]) + (number in headed)
-            hints += tag == "article" and number in headed
-            weight = min(self.weights[parent] * _ARTICLE_WEIGHT**hints, _ARTICLE_WEIGHT**4)
+            is_declared = tag in ("article", "main")
+            is_headed = number in headed or (tag == "main" and headings[number] > 0)
+            hints = (is_declared and not in_article[parent]) + is_headed + (is_declared and is_headed)
+            weight = min(self.weights[parent] * _ARTICLE_WEIGHT**hints, _ARTICLE_WEIGHT**6)
             self.weights.append(0.0 if is_aside and not is_wrapper else weight)
             self._decays.append(_DECAY if tag in _CONTAINERS and not in_article[parent] else 1.0)
             in_article.append(in_article[parent] or tag == "article")
@@ -124,7 +165,7 @@ class _Tree:
         """The first ``h1``, or else ``h2``, in a container that is named as the article; 0 if there is none."""
         headings = ((element.tag, number) for number, element in enumerate(self._elements))
         for _, number in sorted(heading for heading in headings if heading[0] in ("h1", "h2")):
-            _, tag, words = self._elements[self.container(number, number)]
+            _, tag, words, _ = self._elements[self.container(number, number)]
             if tag == "article" or (_ARTICLE_WORDS.intersection([tag, *words]) and ASIDE_WORDS.isdisjoint(words)):
                 return number
         return 0
@@ -145,7 +186,7 @@ class _Tree:
         for number in range(len(reach) - 1, 0, -1):
             parent = self._elements[number].parent
             reach[parent] = max(reach[parent], reach[number] * self._decays[number])
-        for number, (parent, tag, _) in enumerate(self._elements):
+        for number, (parent, tag, *_) in enumerate(self._elements):
             # The cells of a table within a text belong to it.
             reach[number] = max(reach[number], reach[parent] * (1.0 if tag == "td" else self._decays[number]))
         return np.array(reach)

@@ -42,6 +42,8 @@ def test_ratios_alone_find_the_article():
         "<table><tr><td>{menu}<td><h1>Ice</h1>{body}<td><p>{other}</table>",
         "<div><div>{menu}</div><div><header><h1>Ice</h1></header>{body}</div><div><p>{other}<p>{other}</div></div>",
         "<h1>Site</h1><article><h1>Ice</h1><div class='x7'>Buy now!</div>{body}</article><div>{other}</div>",
+        "<section><h1>Ice</h1>{body}</section><section><p>All rights reserved.</p></section>",
+        "<div>{menu}</div><div><div class='top'><h2>Ice</h2></div>{body}<div><h3>See also</h3>{menu}</div></div>",
     ],
 )
 def test_unnamed_layouts(layout):
@@ -58,6 +60,7 @@ def test_unnamed_layouts(layout):
         "<div role='main'><h1>Ice</h1>{body}</div><div id='comments'><h2>Comments</h2>{comments}</div>",
         "<div class='post'><h2>Ice</h2>{body}</div><div class='post-comments'><h2>Comments</h2>{comments}</div>",
         "<article><h1>Ice</h1>{body}</article><div>{comments}</div>",
+        "<main><h2>Ice</h2>{body}</main><div>{comments}</div>",
         "<div><h1>Ice</h1>{body}<ol class='commentlist'><li>{comments}</ol></div>",
     ],
 )
@@ -78,6 +81,11 @@ def test_misleading_names_and_many_comments_do_not_displace_the_article(layout):
         ("<h2 id='social-life'>Social life</h2>", ["Social life"]),
         ("<pre>x <span class='comment'># the unknown</span></pre>", ["x # the unknown"]),
         (f"<div class='lead'>{FIRST}</div>", [FIRST]),
+        (f"<section id='related-work'><h2>Related work</h2><p>{FIRST}</section>", ["Related work", FIRST]),
+        (f"<section id='related'><h2>Related</h2><p><a href='/x'>A winter at the harbour</a><p>{FIRST}</section>", []),
+        ("<section id='share'><h2>Share this</h2><a href='/x'><img></a></section>", []),
+        (f"<section class='related'><h2>Related</h2><p>{FIRST}</section>", []),
+        (f"<section id='comments'><h2>Comments</h2><p>{FIRST}</section>", []),
     ],
 )
 def test_parts_within_an_article(inserted, kept):
@@ -101,6 +109,21 @@ def test_markup(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "part", ["<h2>Spring</h2>", "<div><pre>Spring</pre></div>", "<table><tr><td>Spring</table>", "<blockquote>Spring"]
+)
+def test_wrapped_parts_of_an_unnamed_article_stay(part):
+    page = f"<div><h1>Ice</h1><p>{FIRST}</p><div class='wide'>{part}</div><p>{SECOND}</p></div>"
+    assert main_text(page).split("\n\n") == ["Ice", FIRST, "Spring", SECOND]
+
+
+def test_an_article_may_run_over_top_level_sections():
+    headed = f"<section><h1>Ice</h1><p>{FIRST}<p>{SECOND}</section><section><h2>Spring</h2><p>So.</section>"
+    assert main_text(headed).split("\n\n") == ["Ice", FIRST, SECOND, "Spring", "So."]
+    bare = f"<h1>Ice</h1><section><p>{FIRST}<p>{SECOND}</section><section><p>So.</section>"
+    assert main_text(bare).split("\n\n") == ["Ice", FIRST, SECOND, "So."]
+
+
 def test_extreme_pages():
     assert main_text("<div><b>" * 20_000 + FIRST) == FIRST
     assert main_text(f"<p>&#{'9' * 5000};") == "�"
