@@ -50,7 +50,7 @@ def build_index(rows: DataFrame, shard_rows: int = 10_000, degree: int = 16, bea
         distinct = to_binary(np.arange(len(ids) + 1) * vectors.shape[1], vectors.ravel()).dictionary_encode()
         node_of = distinct.indices.to_numpy()
         vectors = vectors[np.unique(node_of, return_index=True)[1]]
-        graph = Graph.build(unit_rows(vectors), degree, beam)
+        graph = Graph.build(unit_rows(_rescaled(vectors)), degree, beam)
         by_node = ids[np.lexsort([ids, node_of])]
         arrays = [graph.layer_sizes, graph.neighbours, vectors.ravel(), np.bincount(node_of), by_node]
         lists = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays]
@@ -79,7 +79,8 @@ def nearest_neighbours(
 
     def search(shard: pa.RecordBatch, block: pa.RecordBatch) -> Columns:
         flat = {name: shard[name].flatten().to_numpy() for name in _FLAT_ARRAYS}
-        vectors, points = flat["vectors"].reshape(len(flat["copies"]), -1), to_numpy(block["embedding"])
+        vectors = _rescaled(flat["vectors"].reshape(len(flat["copies"]), -1))
+        points = _rescaled(to_numpy(block["embedding"]))
         graph = Graph(unit_rows(vectors), flat["layer_sizes"], shard["degree"][0].as_py(), flat["neighbours"])
         members, found = Ragged(flat["copies"], flat["vec_ids"]), []
         step = max(_SCORES_PER_STEP // (vectors.shape[1] * (max(beam, k + 1) if beam else len(vectors))), 1)
@@ -103,6 +104,11 @@ def measure_recall(index: DataFrame, queries: DataFrame, k: int, beam: int = 192
     return truth.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Each row times a power of two, which changes no cosine but keeps squares from overflowing or vanishing."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _cosines(points: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """Summed row by row rather than by matrix products, so that equal vectors tie exactly in every shard."""
     chosen = vectors[nodes]

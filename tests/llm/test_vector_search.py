@@ -45,3 +45,11 @@ def test_ties_unusable_vectors_and_few_candidates(spark):
     found = sorted(map(tuple, nearest_neighbours(index, rows, 5, block_rows=4).collect()))
     assert found[6:] == [(3, 1, 1, 1), (3, 2, 2, 1), (3, 3, 4, -1), (4, 1, 1, -1), (4, 2, 2, -1), (4, 3, 3, -1)]
     assert nearest_neighbours(build_index(rows.limit(0)), rows, 5).collect() == []
+
+
+def test_huge_and_tiny_vectors_keep_their_cosines(spark):
+    vectors = [[3e200, 4e200], [1e-200, 0.0], [0.0, 1.0]]
+    rows = small_table(spark, enumerate(vectors), "vec_id bigint, embedding array<double>")
+    found = sorted(nearest_neighbours(materialize(build_index(rows)), rows, 1).collect())
+    assert [row.vec_id for row in found] == [2, 0, 0]
+    assert [row.score for row in found] == pytest.approx([0.8, 0.6, 0.8], abs=1e-15)
