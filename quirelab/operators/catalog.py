@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quirelab.functions.catalog import is_ascii_name, is_real_author, split_list
-from quirelab.operators.joins import attach
+from quirelab.operators.joins import attach, grid_join
 from quirelab.operators.ordering import shared_places, top_counts, top_per_group
 from quirelab.session import materialize
 
@@ -54,8 +54,8 @@ class Catalog:
 def flatten_catalog(catalog: Catalog) -> DataFrame:
     """Every distinct combination of a book with one of its authors and one of its titles.
 
-    Missing authors and titles are filled in before the last join. That makes it an inner join, whose
-    skewed partitions Spark can split on either side.
+    Missing authors and titles are filled in before the last join. That makes it an inner join, in which a
+    book with very many authors, titles or both can be split over tasks.
     """
     books = catalog.books.select("book_id", "public_id")
 
@@ -65,7 +65,7 @@ def flatten_catalog(catalog: Catalog) -> DataFrame:
 
     credits = with_missing_books(attach(catalog.credited(books), catalog.authors, "author_id"))
     titles = with_missing_books(catalog.titles.select("book_id", "title").distinct())
-    return credits.join(titles, "book_id").select("book_id", "public_id", "author_id", "author_name", "title")
+    return grid_join(credits, titles, ["book_id"]).select("book_id", "public_id", "author_id", "author_name", "title")
 
 
 def first_entries(catalog: Catalog, public_ids: DataFrame) -> DataFrame:

@@ -156,7 +156,7 @@ def sample_sentences(
     drawn = materialize(draw_sentences(books, sentences_per_work, seed))
     drawn = drawn.where(F.size("sentences") == sentences_per_work)
 
-    eligible = credits.join(drawn.select("work_id"), "work_id")
+    eligible = attach(credits, drawn.select("work_id"), "work_id")
     works = materialize(sample_per_group(eligible, "author_id", "public_id", works_per_author, "work_no", seed))
     authors = works.where(F.col("work_no") == works_per_author).select("author_id")
     if n_authors is not None:
@@ -164,5 +164,5 @@ def sample_sentences(
 
     titles = attach(catalog.titles, catalog.books.select("book_id", "public_id"), "book_id")
     works = with_titles(works.join(authors, "author_id"), titles, "public_id")
-    rows = works.join(never_broadcast(drawn), "work_id").select(*works.columns, F.posexplode("sentences"))
+    rows = attach(works, drawn, "work_id").select(*works.columns, F.posexplode("sentences"))
     return rows.select(*works.columns, (F.col("pos") + 1).alias("draw_no"), "col.*")

@@ -110,6 +110,28 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, lo
     return dealt.join(never_broadcast(copied), [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    A ``right`` that measures small is broadcast. Otherwise each hot key gets a grid of tasks: its left rows are
+    dealt over the grid's rows and its right rows over the columns, so that every two meet in exactly one cell.
+    """
+    right = materialize(right)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), keys)
+    left = materialize(left)
+    down, across = (_hot_keys(materialize(side.groupBy(*keys).count()), keys) for side in (left, right))
+    grids = F.broadcast(down.toDF(*keys, "_row").join(across.toDF(*keys, "_column"), keys, "full"))
+
+    def placed(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        own = F.pmod(scatter(side), F.coalesce(dealt, F.lit(1)))
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(copied, F.lit(1)) - 1))
+        return side.join(grids, keys, "left").select(*side.columns, own.alias(dealt), every.alias(copied))
+
+    rows, columns = placed(left, "_row", "_column"), placed(right, "_column", "_row")
+    return rows.join(never_broadcast(columns), [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def _hot_keys(loads: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with over half a task's fair share of rows; there are fewer than two per task."""
     total = loads.agg(F.sum("count")).first()[0] or 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quirelab.operators import corpus
 from quirelab.operators.embeddings import mean_vectors, token_vectors
-from quirelab.operators.joins import attach, fits_broadcast, maybe_among
+from quirelab.operators.joins import attach, fits_broadcast, grid_join, maybe_among
 from quirelab.operators.ordering import numbered, running_totals, shuffled_positions
 from tests.compare import assert_same_rows
 from tests.libraries import passage, table
@@ -31,6 +31,22 @@ def test_attach_deals_out_hot_and_null_keys(spark, rows, large_tables):
     assert tasks[0] > 1 and tasks[None] > 1 and tasks[1] == 1
 
 
+@pytest.fixture
+def others(spark):
+    """90 rows: a third with the key 0, a third with the key 1, and a third with a key each."""
+    return spark.range(90).selectExpr("id as other", "if(id % 3 < 2, id % 3, id) as key")
+
+
+def test_a_grid_join_equals_a_plain_join(rows, others, either_size):
+    assert_same_rows(grid_join(rows, others, ["key"]).toArrow(), rows.join(others, "key").toArrow())
+
+
+def test_a_grid_join_splits_keys_that_are_hot_on_either_side(rows, others, large_tables):
+    joined = grid_join(rows, others, ["key"]).withColumn("task", F.spark_partition_id())
+    tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
+    assert tasks[0] > 1 and tasks[1] > 1 and tasks[2] == 1
+
+
 def test_byte_strings_count_towards_the_broadcast_limit(spark):
     assert not fits_broadcast(spark.range(100).selectExpr("binary(repeat('x', 1000000)) AS content"))
 
