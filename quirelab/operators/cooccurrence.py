@@ -123,13 +123,18 @@ def cooccurrence(documents: DataFrame, terms: DataFrame) -> DataFrame:
 def _shared_documents(top: DataFrame, documents: DataFrame, n_terms: int) -> DataFrame:
     """For each topic and each two of its places ``i`` and ``j``, the documents that hold ``both`` terms.
 
-    A document is reduced to one bit mask of places per topic, and equal masks are counted together.
+    A document is reduced to one bit mask of places per topic, in words of 64, and equal masks are counted together.
     """
+
+    def holds(place: Column) -> Column:
+        return F.getbit(F.col("mask")[F.shiftright(place, 6)], place % 64)
+
     held = attach(documents.select("passage_id", F.explode(F.array_distinct("tokens")).alias("term")), top, "term")
-    masks = held.groupBy("passage_id", "topic").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
+    bits = (F.expr(f"if(i div 64 = {word}, shiftleft(1L, i % 64), 0L)") for word in range(math.ceil(n_terms / 64)))
+    masks = held.groupBy("passage_id", "topic").agg(F.array(*map(F.bit_or, bits)).alias("mask"))
     places = masks.groupBy("topic", "mask").count().withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_terms - 1))))
-    shared_with = F.array(*(F.sum(F.getbit("mask", F.lit(j)) * F.col("count")) for j in range(n_terms)))
-    rows = places.where(F.getbit("mask", "i") == 1).groupBy("topic", "i").agg(shared_with.alias("shared"))
+    shared_with = F.array(*(F.sum(holds(F.lit(j)) * F.col("count")) for j in range(n_terms)))
+    rows = places.where(holds(F.col("i")) == 1).groupBy("topic", "i").agg(shared_with.alias("shared"))
     cells = F.posexplode(F.coalesce("shared", F.array_repeat(F.lit(0), n_terms))).alias("j", "both")
     return top.join(rows, ["topic", "i"], "left").select("topic", "term", "i", cells)
 
@@ -139,8 +144,6 @@ def topic_coherence(ranked_terms: DataFrame, documents: DataFrame, n_terms: int
 
     ``ranked_terms`` has ``topic``, ``place`` from 1 and ``term``. Topics with fewer than two terms drop out.
     """
-    if n_terms > 63:
-        raise ValueError("Coherence is measured on at most 63 terms per topic.")
     top = ranked_terms.where(F.col("place") <= n_terms).select("topic", "term", (F.col("place") - 1).alias("i"))
     i, j, both = F.col("i"), F.col("j"), F.col("both")
     with_term_j = F.max(F.when(i == j, both)).over(Window.partitionBy("topic", "j"))

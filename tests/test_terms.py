@@ -1,4 +1,4 @@
-"""TF-IDF equals a plain count of every n-gram, however the documents fall into blocks."""
+"""TF-IDF and coherence equal plain counts, however the documents fall into blocks."""
 
 import math
 import random
@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from quirelab.operators.cooccurrence import topic_coherence
 from quirelab.operators.terms import tfidf
 from quirelab.session import small_table
 from tests.test_retries import unreliable
@@ -34,3 +35,13 @@ def test_weights_do_not_depend_on_blocks_or_lost_tasks(spark, either_size):
 @pytest.mark.parametrize("documents", [[], [(1, None), (2, []), (3, ["alone"])]])
 def test_documents_without_terms_have_no_cells(spark, either_size, documents):
     assert tfidf(small_table(spark, documents, DOCUMENTS), (2,)).collect() == []
+
+
+def test_coherence_of_a_topic_with_many_terms(spark):
+    terms, draws = [f"t{i}" for i in range(130)], random.Random(0)
+    texts = [terms, *(draws.sample(terms, 40) for _ in range(30))]
+    holders = [{number for number, text in enumerate(texts) if term in text} for term in terms]
+    logs = [math.log(len(holders[i] & holders[j]) / len(holders[j])) for i in range(130) for j in range(i)]
+    ranked = small_table(spark, [(0, *entry) for entry in enumerate(terms, 1)], "topic int, place int, term string")
+    found = topic_coherence(ranked, small_table(spark, enumerate(texts), DOCUMENTS), 130).first()
+    assert found.top_terms == terms and found.coherence == pytest.approx(sum(logs) / len(logs))
