@@ -51,6 +51,20 @@ def half_keys(sets: Ragged, hashes: np.ndarray, n_keys: int, rows: int) -> np.nd
     return keys.view(np.int64)
 
 
+def first_in_buckets(groups: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows that share a bucket, the first row of that bucket, and in how many buckets the two so meet.
+
+    A bucket is the rows of one of the ``groups`` that agree in one column of 32-bit ``right`` half-keys.
+    """
+    met = []
+    for keys in groups << 32 | right.T.astype(np.uint32):
+        _, first, bucket, sizes = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        rows = np.flatnonzero(sizes[bucket] > 1)
+        met.append(rows * len(groups) + first[bucket[rows]])
+    pairs, counts = np.unique(np.concatenate(met), return_counts=True)
+    return *np.divmod(pairs, len(groups)), counts
+
+
 def parity_bitmaps(sets: Ragged, hashes: np.ndarray) -> np.ndarray:
     """One row of bytes per set, in which each shingle flips one bit.
 

@@ -21,12 +21,22 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.batches import Columns, list_lengths, map_batches, to_lists, to_numpy
 from quirelab.llm.components import connected_components
-from quirelab.llm.minhash import BITMAP_BITS, confirm, half_keys, parity_bitmaps, reaches, shingle_sets
+from quirelab.llm.minhash import (
+    BITMAP_BITS,
+    confirm,
+    first_in_buckets,
+    half_keys,
+    parity_bitmaps,
+    reaches,
+    shingle_sets,
+)
 from quirelab.llm.tables import identified, look_up, sized
 from quirelab.llm.texts import from_binary, map_slices, to_binary, utf8
 from quirelab.operators.joins import maybe_among, salted_join
 from quirelab.session import materialize, scratch_table
 
+_MEMBERS_PER_STEP = 1 << 15
+
 
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, halves: int = 20, rows: int = 3, tile: int = 1024
@@ -47,11 +57,8 @@ def near_duplicates(
     by_text = sketches.where("size > 0").groupBy("digest")
     copies = materialize(by_text.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     everyone = look_up(sketches, copies, "digest", "left", "n").withColumn("first", F.coalesce("first", "doc_id"))
-    suspects = _with_shared_halves(everyone.where("size > 0 and doc_id = first").drop("digest", "first", "n"))
-    summary = [F.min("doc_id").alias("low"), F.count("*").alias("n")]
-    buckets = materialize(_table_keys(suspects).groupBy("key").agg(*summary).where("n > 1"))
-    members = salted_join(_table_keys(suspects).select("key", "half", "doc_id"), buckets, ["key"], "inner", "n")
-    met = materialize(members.groupBy("half", "low", "doc_id").count())
+    suspects = _with_shared_halves(everyone.where("size > 0 and doc_id = first").drop("digest", "first", "n"), tile)
+    met = materialize(_meetings(suspects))
     candidate_texts = scratch_table(maybe_among(texts, met, ["doc_id"]))
 
     def links_among(pairs: DataFrame) -> DataFrame:
@@ -86,18 +93,49 @@ def _sketch(texts: DataFrame, shingle_words: int, halves: int, rows: int) -> Dat
     return map_slices(texts.withColumn("digest", F.unhex(F.sha2("text", 256))), lambda: sketch, schema)
 
 
-def _with_shared_halves(sketches: DataFrame) -> DataFrame:
-    """The sketches with only those left halves that occur again; any other table key is alone in its bucket."""
+def _with_shared_halves(sketches: DataFrame, tile: int) -> DataFrame:
+    """The sketches with only those left halves that occur again; any other table key is alone in its bucket.
+
+    Halves of more than ``tile`` documents are also listed as ``crowded``.
+    """
     halves = sketches.select("doc_id", F.explode("left").alias("half"))
     shared = materialize(halves.groupBy("half").count().where("count > 1"))
-    kept = look_up(halves, shared, "half", load="count").groupBy("doc_id").agg(F.collect_set("half").alias("left"))
+    crowded = F.when(F.col("count") > tile, F.col("half"))
+    lists = [F.collect_set("half").alias("left"), F.collect_set(crowded).alias("crowded")]
+    kept = look_up(halves, shared, "half", load="count").groupBy("doc_id").agg(*lists)
     return scratch_table(sketches.drop("left").join(sized(materialize(kept)), "doc_id"))
 
 
-def _table_keys(sketches: DataFrame) -> DataFrame:
-    """A row for each table ``key`` of each document, with the left ``half`` that is part of it."""
-    combined = sketches.withColumn("half", F.explode("left")).select("*", F.posexplode("right"))
-    return combined.withColumn("key", F.xxhash64("half", "pos", "col"))
+def _meetings(suspects: DataFrame) -> DataFrame:
+    """For each left ``half``, the ``count`` of shared buckets that hold ``doc_id`` and have ``low`` as smallest id.
+
+    Every bucket lies within one left half. So a half's members travel as one row each, and are combined with
+    their right halves only on arrival. Crowded halves get the same result without being gathered.
+    """
+
+    def members_of(halves: Column | str) -> DataFrame:
+        return suspects.select("doc_id", "right", F.explode(halves).alias("half"))
+
+    def meet(batch: pa.RecordBatch) -> Columns:
+        ids, right = map(to_numpy, batch["members"].flatten().flatten())
+        groups = np.repeat(np.arange(batch.num_rows), list_lengths(batch["members"]))
+        member, first, counts = first_in_buckets(groups, right)
+        return [batch["half"].take(groups[member]), ids[first], ids[member], counts]
+
+    by_id = F.sort_array(F.collect_list(F.struct("doc_id", "right"))).alias("members")
+    gathered = members_of(F.array_except("left", "crowded")).groupBy("half").agg(by_id)
+    schema = "half bigint, low bigint, doc_id bigint, count bigint"
+    met, crowds = map_slices(gathered, lambda: meet, schema, "members", _MEMBERS_PER_STEP), members_of("crowded")
+    return met if crowds.isEmpty() else met.unionByName(_meetings_in_crowds(crowds))
+
+
+def _meetings_in_crowds(members: DataFrame) -> DataFrame:
+    """``_meetings`` by one row per table key: minima are taken before the shuffle, and large buckets are salted."""
+    keys = members.select("half", "doc_id", F.posexplode("right"))
+    keys = keys.select(F.xxhash64("half", "pos", "col").alias("key"), "half", "doc_id")
+    summary = [F.min("doc_id").alias("low"), F.count("*").alias("n")]
+    buckets = materialize(keys.groupBy("key").agg(*summary).where("n > 1"))
+    return salted_join(keys, buckets, ["key"], "inner", "n").groupBy("half", "low", "doc_id").count()
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str = "doc_id") -> DataFrame:
@@ -133,7 +171,8 @@ def _in_mixed_buckets(suspects: DataFrame, met: DataFrame, roots: DataFrame) ->
     families = rooted.groupBy("family").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("mixed"))
     members = look_up(rooted, materialize(families.where("mixed")), "family", load="n")
     halves = materialize(members.groupBy("doc_id").agg(F.collect_set("half").alias("half")))
-    return materialize(suspects.drop("left").join(sized(halves), "doc_id")).withColumn("half", F.explode("half"))
+    unsettled = materialize(suspects.drop("left", "crowded").join(sized(halves), "doc_id"))
+    return unsettled.withColumn("half", F.explode("half"))
 
 
 def _tile_pairs(members: DataFrame, percent: int, tile: int, likeliest_only: bool) -> DataFrame:
