@@ -53,3 +53,29 @@ def test_stages_keep_awkward_rows_and_extra_columns_as_they_are(spark, stage, n_
     kept = stage(spark, docs, "unused")
     rows = kept.collect()
     assert kept.dtypes == docs.dtypes and len(rows) == n_rows and set(rows) <= set(docs.collect())
+
+
+def test_the_quality_stage_keeps_good_rows_among_awkward_ones(spark, corpus, corpus_texts):
+    good = {row["doc_id"] for row in pq.read_table(f"{corpus}/labels.parquet").to_pylist() if row["quality"]}
+    text = next(text for doc_id, text in corpus_texts if doc_id in good and len(text) > 3000)
+    docs = documents(spark, [*enumerate(AWKWARD_TEXTS), (50, text), (50, text), (None, text)])
+    docs = docs.selectExpr("*", "bigint(null) as n_chars")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, corpus)
+    rows = kept.collect()
+    assert kept.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
+    assert sum(row.text == text for row in rows) == 3
+
+
+def test_the_packing_stage_places_every_awkward_row(spark):
+    rows = [*enumerate(AWKWARD_TEXTS), (4, "x"), (None, "no id")]
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, rows), "unused").collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert len(firsts) == len(rows)
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+
+
+def test_an_empty_corpus_passes_through_all_stages(spark, corpus, tmp_path):
+    for name in ("documents", "labels"):
+        pq.write_table(pq.read_schema(f"{corpus}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.collect() == [] and "sequence_id" in pieces.columns
