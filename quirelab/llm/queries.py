@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from quirelab.llm.bpe import encode_texts, vocabulary_file
 from quirelab.llm.exact_dedup import deduplicate_files
+from quirelab.llm.filter_audit import audit_orders, standard_filters, store_failures
 from quirelab.llm.html_text import extract_main_text
 from quirelab.llm.language_id import fit_languages, identify_languages
 from quirelab.llm.near_dedup import near_duplicates
 from quirelab.llm.packing import pack_documents
 from quirelab.llm.quality import fit_quality, score_quality
+from quirelab.llm.quality_rules import apply_quality_rules
 from quirelab.llm.sharding import hilbert_shards
+from quirelab.llm.source_divergence import source_divergence
 from quirelab.llm.substring_dedup import remove_repeated_passages
 from quirelab.llm.tables import read_corpus
 from quirelab.llm.texts import utf8
@@ -117,5 +120,29 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
     return nearest_neighbours(materialize(build_index(embeddings)), queries, k)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count, per language, what five standard filters remove at each step of each of their 120 orders.
+
+    ``good_lost`` and ``toxic_lost`` are the removed documents with those labels. With an ``out_dir``, the ids that
+    fail each filter are kept there.
+    """
+    failures = store_failures(read_corpus(spark, data_dir), standard_filters(), F.col("lang"), out_dir)
+    labels = read_corpus(spark, data_dir, "labels")
+    losses = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    return audit_orders(failures, losses).drop("filter")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each language and source, the other sources by how their words differ, and its ten most telling."""
+    return source_divergence(read_corpus(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the base rules, and by its robust ``distance`` from its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = apply_quality_rules(read_corpus(spark, data_dir))
+    return verdicts.select("document.doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -66,10 +66,10 @@ def map_slices(
     return frame.mapInArrow(run, schema)
 
 
-def split_words(texts: Ragged) -> tuple[Ragged, pa.Array]:
+def split_words(texts: Ragged, lower: bool = True) -> tuple[Ragged, pa.Array]:
     """Each text's words as numbers, and the words they stand for.
 
-    Words lie between ASCII white space, and A-Z are lower-cased.
+    Words lie between ASCII white space, and A-Z are lower-cased unless ``lower`` is off.
     """
     data = texts.values
     solid = (data != 32) & (data - 9 > 4)
@@ -78,7 +78,8 @@ def split_words(texts: Ragged) -> tuple[Ragged, pa.Array]:
     firsts = texts.offsets[:-1][texts.lengths > 0]
     opens[firsts] = solid[firsts]
     letters = data[solid]
-    letters += (letters - 65 < 26) * np.uint8(32)
+    if lower:
+        letters += (letters - 65 < 26) * np.uint8(32)
     words = to_binary(np.append(np.flatnonzero(opens[solid]), len(letters)), letters).dictionary_encode()
     counts = np.diff(np.searchsorted(np.flatnonzero(opens), texts.offsets))
     return Ragged(counts, words.indices.to_numpy()), words.dictionary

@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quirelab.session import small_table
+from tests.compare import run_sql
 
 AWKWARD_TEXTS = [
     None,
@@ -25,7 +28,8 @@ AWKWARD_TEXTS = [
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """block bucket count digest document file hash ids kept key length other rank root row score shard
-    size slot spans start weight _text _bytes a.b""".split()
+    size slot spans start weight part row_id prefix folder terms vector group n_words scopes distance _text _bytes
+    a.b""".split()
 
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyzé") -> str:
@@ -36,5 +40,19 @@ def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyzé"
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Rows of id and text in several partitions, with extra columns of clashing names."""
-    docs = small_table(spark, rows, "doc_id bigint, text string").repartition(3)
-    return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
+    return _with_extras(small_table(spark, rows, "doc_id bigint, text string"))
+
+
+def sourced_documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """``documents`` for rows of id, text, language and source."""
+    return _with_extras(small_table(spark, rows, "doc_id bigint, text string, lang string, source string"))
+
+
+def corpus_sql(corpus: str, query: str) -> pa.Table:
+    """A DuckDB query over the ``documents`` and ``labels`` of a corpus."""
+    tables = {name: pq.read_table(f"{corpus}/{name}.parquet") for name in ("documents", "labels")}
+    return run_sql(corpus, query, **tables)
+
+
+def _with_extras(docs: DataFrame) -> DataFrame:
+    return docs.repartition(3).select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
