@@ -30,11 +30,13 @@ FAN_IN = 16
 
 ROWS_PER_BLOCK = 4096
 MIN_ROWS_PER_TASK = 1024
+MAX_ROWS_PER_TASK = 1 << 18
 
 
 def worthwhile_tasks(frame: DataFrame, n_rows: int) -> int:
-    """The most tasks worth giving a pass. Each returns a model's worth of sums, however few rows it has."""
-    return min(max(math.ceil(n_rows / MIN_ROWS_PER_TASK), 1), 2 * task_slots(frame.sparkSession))
+    """Enough tasks to fill the cluster and keep each one short, but no more: each returns a model's worth of sums."""
+    to_fill = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), 2 * task_slots(frame.sparkSession))
+    return max(to_fill, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
 def add(left: Any, right: Any) -> Any:

@@ -44,11 +44,16 @@ def _merge_moments(left: Moments, right: Moments) -> Moments:
     return n, left[1] + gap * (right[0] / n), left[2] + right[2] + np.outer(gap, gap) * (left[0] * right[0] / n)
 
 
+def mean_and_scatter(points: Points) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of at least one row, and the summed outer products of the rows' offsets from it."""
+    return points.measure(_moments, _merge_moments)[1:]
+
+
 def fit_projection(points: Points, dims: int) -> Projection:
     """The leading principal axes, in one pass. Each points so that its largest coordinate is positive."""
     if not points.size:
         return Projection(np.empty(0), np.empty((0, dims)))
-    _, mean, scatter = points.measure(_moments, _merge_moments)
+    mean, scatter = mean_and_scatter(points)
     variances, axes = np.linalg.eigh(scatter)
     # Along an axis without variance every coordinate is 0, not rounding noise.
     axes = (axes * (variances > 1e-13 * variances[-1]))[:, ::-1][:, :dims]
@@ -57,8 +62,8 @@ def fit_projection(points: Points, dims: int) -> Projection:
 
 def fit_scaling(points: Points) -> Projection:
     """The map that gives every coordinate mean 0 and deviation 1; a constant coordinate becomes 0."""
-    n, mean, scatter = points.measure(_moments, _merge_moments)
-    deviation = np.sqrt(np.diag(scatter) / n)
+    mean, scatter = mean_and_scatter(points)
+    deviation = np.sqrt(np.diag(scatter) / points.size)
     return Projection(mean, np.diag(1 / np.where(deviation > 0, deviation, np.inf)))
 
 

@@ -1,50 +1,74 @@
 """Passes over a corpus for models that have a row of numbers per term: topics, word vectors, text classifiers.
 
-In a pass each block of documents gets the rows of its own terms and returns a row for each of them, and these
-are summed by term. That is a join and a grouped sum, so a vocabulary may have any size. A model within the
-broadcast limit is broadcast instead of joined, which changes the plan and not the result.
+Documents are stored in small blocks, and blocks in shards of bounded size, one for each task. In a pass a shard
+gets the rows of its own terms once and returns one row for each of them, and these are summed by term. That is a
+join and a grouped sum, so a vocabulary may have any size. A model within the broadcast limit is broadcast instead
+of joined, which changes the plan and not the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from quirelab.functions.batches import Columns, Ragged, map_batches, map_cogroups, to_lists, to_numpy, to_ragged
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from quirelab.functions.batches import (
+    Columns,
+    Ragged,
+    as_schema,
+    map_batches,
+    run_starts,
+    to_batch,
+    to_lists,
+    to_numpy,
+    to_ragged,
+)
 from quirelab.models.blocks import merge_in_tree, pack, unpack
 from quirelab.operators.embeddings import vector_sum
-from quirelab.operators.joins import never_broadcast, salted_join
-from quirelab.session import broadcast_limit, materialize, scratch_table, task_slots
+from quirelab.operators.joins import never_broadcast
+from quirelab.session import Relay, broadcast_limit, materialize, side_by_side, task_slots
 
 # Takes a block's documents, their term ids as row numbers, and the rows. Gives a row per term, and a summary.
-Visit = Callable[[pa.RecordBatch, Ragged, np.ndarray], tuple[np.ndarray, np.ndarray]]
+Visit = Callable[[pa.RecordBatch, Ragged, np.ndarray], Sequence]
+# Takes a shard's stored blocks, rising term ids that include theirs, and those terms' rows.
+_OnShard = Callable[[Iterable[pa.RecordBatch], np.ndarray, np.ndarray], Iterator[Columns]]
 
 IDS_PER_BLOCK = 100_000
+BLOCKS_PER_SHARD = 32
 
-_BLOCKS = "block int, terms array<int>, rows binary"
+_BLOCKS = "shard int, block int, terms array<int>, rows binary"
 _ROWS = "term_id int, vector array<float>"
-_SUMMARY_ID = -1
+# A shard sends its sums in one parcel for each panel of this many consecutive term ids, and its summary in another.
+_PANEL_TERMS = 2048
+_SUMMARY = -1
 
 
 @dataclass(frozen=True)
 class TermRows:
-    """A row of ``width`` numbers for each ``term_id`` from 0: a matrix if it may be broadcast, else a table."""
+    """A row of ``width`` numbers for each ``term_id`` from 0: a matrix if it may be broadcast, else a table.
+
+    A table of sums leaves out rows of zeros.
+    """
 
     spark: SparkSession
     rows: np.ndarray | DataFrame
     width: int
+    _relay: Relay = field(default_factory=Relay)
 
     @classmethod
-    def of(cls, table: DataFrame, n_terms: int, width: int) -> TermRows:
-        """The rows in a table of ``term_id`` and ``vector``."""
+    def of(cls, table: DataFrame, n_terms: int, width: int, widest: int = 0) -> TermRows:
+        """The rows in a table of ``term_id`` and ``vector``. If later rows or sums are wider, name the ``widest``."""
         spark, table = table.sparkSession, table.select("term_id", F.col("vector").cast("array<float>"))
-        if 4 * n_terms * width > broadcast_limit(spark):
-            return cls(spark, scratch_table(table), width)
+        if 4 * n_terms * max(width, widest) > broadcast_limit(spark):
+            relay = Relay()
+            return cls(spark, relay.store(table), width, relay)
         vectors = table.toArrow().sort_by("term_id")["vector"].combine_chunks()
         return cls(spark, to_numpy(vectors).reshape(n_terms, width), width)
 
@@ -62,7 +86,10 @@ class TermRows:
         return self.rows.sum(axis=0, dtype=np.float64)
 
     def updated(self, sums: TermRows, update: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> TermRows:
-        """New rows, each made from the old one and the term's ``sums``, which are zero if no block had it."""
+        """New rows, each made from the old one and the term's ``sums``, which are zero if no block had it.
+
+        The old rows are freed, and cannot be read any more.
+        """
         width = update(np.zeros((0, self.width)), np.zeros((0, sums.width))).shape[1]
         if isinstance(self.rows, np.ndarray):
             return TermRows(self.spark, update(self.rows, sums.rows).astype(np.float32, copy=False), width)
@@ -71,71 +98,173 @@ class TermRows:
             yield [batch["term_id"], to_lists(update(to_numpy(batch["vector"]), to_numpy(batch["sums"])))]
 
         paired = self.rows.join(never_broadcast(sums.rows.toDF("term_id", "sums")), "term_id", "left")
-        paired = paired.withColumn("sums", F.coalesce("sums", F.array_repeat(F.lit(0.0), sums.width)))
-        return TermRows(self.spark, scratch_table(map_batches(paired, apply, _ROWS)), width)
+        paired = paired.withColumn("sums", F.coalesce("sums", F.array_repeat(F.lit(0).cast("float"), sums.width)))
+        return TermRows(self.spark, self._relay.store(map_batches(paired, apply, _ROWS)), width, self._relay)
 
 
 class TermBlocks:
     """Documents with term ``ids``, stored in blocks that depend only on their ``key``, never on the cluster.
 
-    The blocks fall into ``n_parts`` random parts, which can be passed over one at a time.
+    The blocks fall into ``n_parts`` random parts, which are stored apart and passed over one at a time.
     """
 
     def __init__(self, documents: DataFrame, key: Sequence[str], n_ids: int, n_parts: int = 1):
-        self._per_part = n_ids // (n_parts * IDS_PER_BLOCK) + 1
-        self._n_tasks = min(self._per_part, task_slots(documents.sparkSession))
+        spark, per_part = documents.sparkSession, n_ids // (n_parts * IDS_PER_BLOCK) + 1
+        self.n_shards = max(min(per_part, task_slots(spark)), math.ceil(per_part / BLOCKS_PER_SHARD))
+        self._sums, self._states = Relay(), [Relay() for _ in range(n_parts)]
 
-        def store(number: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-            ordered = block.drop_columns("block").sort_by([(name, "ascending") for name in key])
+        def store(numbers: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+            ordered = block.drop_columns(["shard", "block"]).sort_by([(name, "ascending") for name in key])
             rows = pa.concat_batches(ordered.to_batches())
             ids = to_ragged(rows["ids"])
             terms, local = np.unique(ids.values.astype(np.int32), return_inverse=True)
             rows = rows.drop_columns(["ids"]).append_column("ids", ids.to_arrow(local.astype(np.int32)))
-            return pa.table({"block": pa.array(number), "terms": to_lists(terms[None]), "rows": [pack(rows)]})
+            columns = [*(pa.array([number]) for number in numbers), to_lists(terms[None]), [pack(rows)]]
+            return pa.table(columns, ["shard", "block", "terms", "rows"])
 
-        number = F.pmod(F.xxhash64(*key), F.lit(self._per_part * n_parts)).cast("int")
-        dealt = documents.withColumn("block", number).repartitionById(self._n_tasks, "block")
-        self._blocks = materialize(dealt.groupBy("block").applyInArrow(store, _BLOCKS))
+        number = F.pmod(F.xxhash64(*key), F.lit(per_part * n_parts)).cast("int")
+        dealt = self._by_shard(documents.withColumns({"block": number, "shard": number % self.n_shards}))
+        blocks = materialize(dealt.groupBy("shard", "block").applyInArrow(store, _BLOCKS))
+        parts = (partial(materialize, blocks.where(f"block div {per_part} = {part}")) for part in range(n_parts))
+        self._parts = side_by_side(spark, *parts) if n_parts > 1 else [blocks]
 
     def sweep(self, model: TermRows, visit: Visit, part: int = 0) -> tuple[TermRows, np.ndarray] | None:
-        """One pass over a part: the sums by term, and the summed summaries; None if the part holds nothing."""
-        blocks = self._blocks.where(F.col("block").between(part * self._per_part, (part + 1) * self._per_part - 1))
+        """One pass over a part: the sums by term, and the summed summaries; None if the part holds nothing.
+
+        The sums last until the next pass has ended.
+        """
         if isinstance(model.rows, DataFrame):
-            return _sweep_joined(blocks, model, visit)
+            return self._summed(self._on_shards(model, partial(_parcels, visit), _BLOCKS, part))
         shared = model.spark.sparkContext.broadcast(model.rows)
 
         def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            totals = None
-            for batch in batches:
-                for terms, block in zip(batch["terms"], unpack(batch["rows"])):
-                    terms = terms.values.to_numpy()
-                    rows, summary = visit(block, to_ragged(block["ids"]), shared.value[terms])
-                    totals = totals or [np.zeros((len(shared.value), rows.shape[1]), np.float32), 0.0]
-                    totals[0][terms] += rows
-                    totals[1] += summary
-            yield from [totals] if totals else []
-
-        totals = merge_in_tree(blocks, self._n_tasks, visit_all)
+            tally = _Tally(np.arange(len(shared.value)), shared.value)
+            for _, terms, block in _blocks_in(batches):
+                tally.add(visit, terms, block)
+            yield from [] if tally.sums is None else [[tally.sums, tally.summary]]
+
+        totals = merge_in_tree(self._parts[part], self.n_shards, visit_all)
         shared.destroy()
         return totals and (TermRows(model.spark, totals[0], totals[0].shape[1]), totals[1])
 
-
-def _sweep_joined(blocks: DataFrame, model: TermRows, visit: Visit) -> tuple[TermRows, np.ndarray] | None:
-    width = model.width
-
-    def visit_block(stored: pa.RecordBatch, supplied: pa.RecordBatch) -> Columns:
-        (block,), supplied = unpack(stored["rows"]), supplied.drop_null().sort_by("term_id")
-        rows, summary = visit(block, to_ragged(block["ids"]), to_numpy(supplied["vector"]).reshape(-1, width))
-        vectors = [to_lists(values.astype(np.float64)) for values in (rows, summary[None])]
-        return [np.append(supplied["term_id"], _SUMMARY_ID), pa.concat_arrays(vectors)]
-
-    needed = blocks.select("block", F.explode_outer("terms").alias("term_id"))
-    supplied = salted_join(needed, model.rows, ["term_id"], "left")
-    partials = map_cogroups(blocks.drop("terms"), supplied, ["block"], visit_block, "term_id int, vector array<double>")
-    sums = materialize(partials.groupBy("term_id").agg(vector_sum("vector").alias("vector")))
-    summary, *others = sums.orderBy("term_id").take(2) or [None]
-    by_term = TermRows(model.spark, sums.where(F.col("term_id") != _SUMMARY_ID), len(others[0].vector) if others else 0)
-    return (by_term, np.array(summary.vector)) if others else None
+    def revise(self, model: TermRows, visit: Visit, part: int = 0) -> tuple[TermRows, np.ndarray] | None:
+        """A ``sweep`` for documents with a state: ``visit`` also gives the block's rows as they are to be kept."""
+        outcome = self._states[part].store(self._on_shards(model, partial(_parcels, visit), _BLOCKS, part))
+        self._parts[part] = outcome.where("shard is not null")
+        summed = self._summed(outcome.where("shard is null"))
+        if summed is None or isinstance(model.rows, DataFrame):
+            return summed
+        table, sums = summed[0].rows.toArrow(), np.zeros((len(model.rows), summed[0].width), np.float32)
+        sums[table["term_id"].to_numpy()] = to_numpy(table["vector"].combine_chunks())
+        return TermRows(model.spark, sums, sums.shape[1]), summed[1]
+
+    def map(self, model: TermRows, compute: Visit, schema: str, part: int = 0) -> DataFrame:
+        """The rows of the columns that ``compute`` makes of each block."""
+
+        def on_shard(batches: Iterable[pa.RecordBatch], known: np.ndarray, rows: np.ndarray) -> Iterator[Columns]:
+            for _, terms, block in _blocks_in(batches):
+                yield compute(block, to_ragged(block["ids"]), rows[np.searchsorted(known, terms)])
+
+        return self._on_shards(model, on_shard, schema, part)
+
+    def documents(self, select: Callable[[pa.RecordBatch], Columns], schema: str, part: int = 0) -> DataFrame:
+        """The columns that ``select`` takes from the documents as they are now."""
+        return map_batches(self._parts[part], lambda batch: map(select, unpack(batch["rows"])), schema)
+
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.n_shards, "shard")
+
+    def _on_shards(self, model: TermRows, compute: _OnShard, schema: str, part: int) -> DataFrame:
+        blocks, declared, width = self._parts[part], to_arrow_schema(as_schema(schema)), model.width
+
+        def run(batches: Iterable[pa.RecordBatch], known: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+            return (to_batch(columns, declared) for columns in compute(batches, known, rows))
+
+        if isinstance(model.rows, np.ndarray):
+            shared = model.spark.sparkContext.broadcast(model.rows)
+            return blocks.mapInArrow(lambda batches: run(batches, np.arange(len(shared.value)), shared.value), schema)
+
+        def meet(shard: pa.Table, supplied: pa.Table) -> pa.Table:
+            known = np.sort(shard["terms"].combine_chunks().flatten().unique().to_numpy())
+            rows = np.zeros((len(known), width), supplied["vector"].type.value_type.to_pandas_dtype())
+            for batch in filter(len, supplied.to_batches()):
+                rows[np.searchsorted(known, to_numpy(batch["term_id"]))] = to_numpy(batch["vector"])
+            return pa.Table.from_batches(run(shard.sort_by("block").to_batches(), known, rows), declared)
+
+        # A term is needed at most once by each shard, so no key of the join is hot.
+        needed = blocks.select(F.col("shard").alias("shard"), F.explode("terms").alias("term_id"))
+        supplied = needed.repartition("term_id").distinct().join(never_broadcast(model.rows), "term_id")
+        sides = [self._by_shard(side).groupBy("shard") for side in (blocks, supplied)]
+        return sides[0].cogroup(sides[1]).applyInArrow(meet, schema)
+
+    def _summed(self, parcels: DataFrame) -> tuple[TermRows, np.ndarray] | None:
+        sums = self._sums.store(parcels.groupBy("block").applyInArrow(_add_parcels, f"{_ROWS}, summary array<double>"))
+        found = sums.where(F.col("term_id") == _SUMMARY).select("summary").collect()
+        if not found:
+            return None
+        width, *summary = found[0].summary
+        by_term = sums.where(F.col("term_id") != _SUMMARY).drop("summary")
+        return TermRows(parcels.sparkSession, by_term, int(width)), np.array(summary)
+
+
+def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Columns, np.ndarray, pa.RecordBatch]]:
+    """Each block's leading columns, its term ids and its documents."""
+    for batch in batches:
+        for at, block in enumerate(unpack(batch["rows"])):
+            yield batch.slice(at, 1).columns[:-1], batch["terms"][at].values.to_numpy(), block
+
+
+class _Tally:
+    """The sums by term, and the summary, of the blocks that a task has visited."""
+
+    def __init__(self, known: np.ndarray, rows: np.ndarray):
+        self.known, self.rows, self.sums, self.summary = known, rows, None, 0.0
+
+    def add(self, visit: Visit, terms: np.ndarray, block: pa.RecordBatch) -> list[pa.RecordBatch]:
+        at = np.searchsorted(self.known, terms)
+        sums, summary, *revised = visit(block, to_ragged(block["ids"]), self.rows[at])
+        if self.sums is None:
+            self.sums = np.zeros((len(self.known), sums.shape[1]), np.float32)
+        self.sums[at] += sums
+        self.summary += summary
+        return revised
+
+
+def _parcels(visit: Visit, batches: Iterable[pa.RecordBatch], known: np.ndarray, rows: np.ndarray) -> Iterator[Columns]:
+    """A shard's revised blocks, if any, and then its parcels, which have no shard and their panel as ``block``."""
+    tally = _Tally(known, rows)
+    for leading, terms, block in _blocks_in(batches):
+        yield from ([*leading, [pack(revised)]] for revised in tally.add(visit, terms, block))
+    if tally.sums is None:
+        return
+    yield [[None], [_SUMMARY], [[tally.sums.shape[1]]], [np.asarray(tally.summary, np.float64).tobytes()]]
+    changed = np.flatnonzero(tally.sums.any(axis=1))
+    panels, sizes = np.unique(known[changed] // _PANEL_TERMS, return_counts=True)
+    places = Ragged(sizes, known[changed] % _PANEL_TERMS)
+    packed = [tally.sums[changed[a:b]].tobytes() for a, b in zip(places.offsets, places.offsets[1:])]
+    yield [pa.nulls(len(panels)), panels, places.to_arrow(), packed]
+
+
+def _add_parcels(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one panel, summed as the parcels stream by; or the rows' width followed by the summary."""
+    panel, totals = key[0].as_py(), None
+    for batch in batches:
+        for places, packed in zip(batch["terms"], batch["rows"]):
+            if panel == _SUMMARY:
+                at, values, width = [0], np.frombuffer(packed.as_py(), np.float64)[None], places[0].as_py()
+            else:
+                at = places.values.to_numpy()
+                values = np.frombuffer(packed.as_buffer(), np.float32).reshape(len(at), -1)
+            if totals is None:
+                totals = np.zeros((1 if panel == _SUMMARY else _PANEL_TERMS, values.shape[1]))
+            totals[at] += values
+    if panel == _SUMMARY:
+        ids, rows, summaries = [_SUMMARY], np.zeros((1, 0)), np.append(width, totals)[None]
+    else:
+        filled = np.flatnonzero(totals.any(axis=1))
+        ids, rows, summaries = panel * _PANEL_TERMS + filled, totals[filled], np.zeros((len(filled), 0))
+    columns = [pa.array(ids, pa.int32()), to_lists(rows.astype(np.float32)), to_lists(summaries)]
+    yield pa.record_batch(columns, names=["term_id", "vector", "summary"])
 
 
 def weighted_sums(lists: Ragged, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -151,3 +280,11 @@ def sums_by_term(lists: Ragged, weights: np.ndarray, by_list: np.ndarray, n_term
     order = np.argsort(lists.values)
     holders = Ragged(np.bincount(lists.values, minlength=n_terms), lists.owners()[order])
     return weighted_sums(holders, weights[order], by_list)
+
+
+def sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, rising, and the sum of each one's rows."""
+    order = np.argsort(ids)
+    firsts = np.flatnonzero(run_starts(ids[order]))
+    groups = Ragged(np.diff(firsts, append=len(ids)), order)
+    return ids[order[firsts]], weighted_sums(groups, np.ones(len(ids), rows.dtype), rows)

@@ -93,16 +93,37 @@ class Scratch:
         return self.path
 
     def __exit__(self, *_: object) -> None:
+        self.free()
+
+    def free(self) -> None:
+        """Remove the folder now."""
         self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
+def scratch_table(frame: DataFrame, folder: Scratch | None = None) -> DataFrame:
     """Like ``materialize``, but as compressed Parquet: later reads prune columns, and Spark knows the size."""
-    path = f"{Scratch(frame.sparkSession).path}/rows"
+    path = f"{(folder or Scratch(frame.sparkSession)).path}/rows"
     frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class Relay:
+    """Scratch tables for the states of an iteration, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._latest: Scratch | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Store the next state, which may be computed from the last one, and then free that one."""
+        folder = Scratch(frame.sparkSession)
+        stored = scratch_table(frame, folder)
+        if self._latest:
+            self._latest.free()
+        self._latest = folder
+        return stored
+
+
 @contextmanager
 def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
