@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from quirelab.functions.draws import DEFAULT_SEED
 from quirelab.models import neighbours, word_vectors
+from quirelab.models.paragraph_vectors import ParagraphModel, learn_paragraph_vectors
 from quirelab.operators import attention, embeddings, encoders, vector_loss
 from quirelab.operators.corpus import tokenized, tokenized_lines
+from quirelab.operators.joins import never_broadcast
 from quirelab.operators.lookup import map_with_entries
 from quirelab.operators.vocabulary import SEQUENCE_LENGTH
-from quirelab.plans.inputs import read_documents
-from quirelab.session import output_folder
+from quirelab.plans.inputs import of_run, read_documents
+from quirelab.session import newest_run, output_folder, small_table
 from quirelab.sources.stored import write_table
 from quirelab.sources.tables import read_passages, read_table
 from quirelab.sources.vector_files import read_word_vectors, write_word_vectors
@@ -23,6 +25,7 @@ from quirelab.sources.vector_files import read_word_vectors, write_word_vectors
 __all__ = [
     "word_vector_training",
     "document_vectors",
+    "paragraph_vector_inference",
     "word_vector_files",
     "similar_words",
     "word_neighbours_approx",
@@ -63,6 +66,33 @@ def document_vectors(
     return word_vectors.learn_document_vectors(read_documents(spark, data_dir), width, seed)
 
 
+def paragraph_vector_inference(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    passes: int = 8,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Learn paragraph vectors on the dataset, and infer every passage's afresh from the saved token weights.
+
+    ``trained_vector`` is null outside the dataset, and both vectors are null without a known token. Writes the
+    ``model``, the ``trained`` vectors and the ``losses``. With the ``model_dir`` of an earlier run, nothing is learned.
+    """
+    if model_dir is None:
+        model_dir = output_folder(spark, out_dir, "paragraph-vectors")
+        dataset = tokenized(of_run(read_passages(spark, data_dir)))
+        model, trained, losses = learn_paragraph_vectors(dataset, passes=passes, seed=seed)
+        write_table(trained, f"{model_dir}/trained")
+        write_table(small_table(spark, enumerate(losses, 1), "pass_no int, train_loss double"), f"{model_dir}/losses")
+        model.save(f"{model_dir}/model")
+    folder = newest_run(spark, model_dir, "model")
+    inferred = ParagraphModel.load(spark, f"{folder}/model").infer(read_documents(spark, data_dir))
+    trained = never_broadcast(spark.read.parquet(f"{folder}/trained").withColumnRenamed("vector", "trained_vector"))
+    both = inferred.join(trained, "passage_id", "left")
+    return both.select("passage_id", "n_known", "trained_vector", F.col("vector").alias("inferred_vector"))
+
+
 def word_vector_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, header: bool = True) -> DataFrame:
     """Export the pretrained vectors in the common text format and return them as loaded from it.
 
