@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quirelab.functions.books import trim_characters
 from quirelab.operators import books
-from quirelab.session import output_folder, side_by_side
+from quirelab.operators.sentences import SentenceModel, learn_and_split
+from quirelab.session import newest_run, output_folder, side_by_side
 from quirelab.sources.stored import write_table
 from quirelab.sources.tables import read_table
 from quirelab.sources.text_files import read_book_folder
 
-__all__ = ["book_bodies", "book_chunks", "book_sentences"]
+__all__ = ["book_bodies", "book_chunks", "book_sentences", "learned_sentences"]
 
 
 def book_bodies(
@@ -40,3 +43,23 @@ def book_chunks(spark: SparkSession, data_dir: str, length: int = books.PASSAGE_
 def book_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim a tenth of the characters from both ends of every book and split the rest into sentences."""
     return books.sentence_rows(books.clean_books(read_table(spark, data_dir, "book_files")))
+
+
+def learned_sentences(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Learn abbreviations and sentence starters from all books, and cut sentences that survive abbreviations.
+
+    The texts are those of ``book_sentences``. Writes ``abbreviations`` and ``starters`` with their scores. With the
+    ``model_dir`` of an earlier run, those are used and nothing is learned.
+    """
+    bodies = books.clean_books(read_table(spark, data_dir, "book_files"))
+    texts = bodies.select("work_id", trim_characters(F.col("body")).alias("text"))
+    if model_dir:
+        folder = newest_run(spark, model_dir, "starters")
+        saved = SentenceModel(*(spark.read.parquet(f"{folder}/{name}") for name in SentenceModel._fields))
+        return learn_and_split(texts, saved)[0]
+    (sentences, model), out_dir = learn_and_split(texts), output_folder(spark, out_dir, "sentences")
+    for name, table in model._asdict().items():
+        write_table(table, f"{out_dir}/{name}")
+    return sentences

@@ -1,6 +1,6 @@
 """The book jobs' results in DuckDB SQL."""
 
-from quirelab.plans.inputs_sql import SPACE, pieces
+from quirelab.plans.inputs_sql import SPACE, pieces, stripped
 
 _BODIES = r"""
 newest AS (
@@ -62,3 +62,57 @@ cut AS (SELECT work_id, regexp_replace(text, '([.!?])[{SPACE}]', '\1' || chr(10)
 SELECT work_id, unnest(range(1, len(sentences) + 1))::INT AS sentence_no, unnest(sentences) AS sentence
 FROM (SELECT work_id, {pieces("text", chr(10))} AS sentences FROM cut)
 """
+
+_WORD = r"[\p{L}\p{N}_]+(?:\.[\p{L}\p{N}_]+)*"
+_GAP = rf"""["''”’)\]]*[{SPACE}]+"""
+
+LEARNED_SENTENCES = rf"""
+WITH {_BODIES},
+kept AS (
+    SELECT work_id, replace(body, chr(10), ' ')[length(body) // 10 + 1 : 9 * length(body) // 10] AS text
+    FROM bodies WHERE status = 'ok'
+),
+words AS (
+    SELECT lower(rtrim(spelt, '.')) AS word, count(*)::DOUBLE AS n, count(*) FILTER (spelt LIKE '%.') AS a, n - a AS b,
+        sum(n) OVER () AS total, sum(a) OVER () / total AS p, length(replace(word, '.', '')) AS size
+    FROM (SELECT unnest(regexp_extract_all(text, '{_WORD}\.?')) AS spelt FROM kept) GROUP BY word
+),
+abbreviations AS (
+    SELECT word FROM words
+    WHERE regexp_matches(word, '\p{{L}}') AND CASE WHEN a > 0 AND p < 1 THEN 0.3 <=
+        2 * (a * ln(0.99 / p) + b * ln(0.01 / (1 - p))) * (length(word) - size + 1) * exp(-size - b * ln(size)) END
+),
+pieces AS (
+    SELECT *, nullif(regexp_extract(piece, '{_WORD}'), '') AS opening,
+        lower(regexp_extract(piece, '({_WORD})\.{_GAP}$', 1)) IN (FROM abbreviations) AS doubtful
+    FROM (
+        SELECT work_id, unnest(cut) AS piece, generate_subscripts(cut, 1) AS piece_no
+        FROM (FROM kept SELECT *, split(regexp_replace(text, '[.!?]{_GAP}', '\0' || chr(10), 'g'), chr(10)) AS cut)
+    )
+),
+gaps AS (
+    SELECT *, lag(doubtful) OVER book AS after_doubt,
+        first(opening IGNORE NULLS) OVER (book ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_word
+    FROM pieces WINDOW book AS (PARTITION BY work_id ORDER BY piece_no)
+),
+firsts AS (
+    SELECT lower(opening) AS word, count(*) AS k, sum(k) OVER () AS m
+    FROM gaps WHERE NOT after_doubt AND opening IS NOT NULL GROUP BY word
+),
+starters AS (
+    SELECT word FROM (
+        SELECT word, total, unnest([k, n - k, m - k, total - n - m + k]) AS seen,
+            unnest([n * m, n * (total - m), (total - n) * m, (total - n) * (total - m)]) AS margins
+        FROM firsts JOIN words USING (word) WHERE k * total > n * m
+    )
+    WHERE seen > 0 GROUP BY word HAVING 2 * sum(seen * ln(seen * total / margins)) >= 30
+),
+numbered AS (
+    SELECT *, count(*) FILTER (
+        NOT after_doubt OR regexp_matches(next_word, '^\p{{Lu}}') AND lower(next_word) IN (FROM starters)
+    ) OVER (PARTITION BY work_id ORDER BY piece_no) AS cuts
+    FROM gaps
+)
+SELECT work_id, (cuts + 1)::INT AS sentence_no, {stripped("string_agg(piece, '' ORDER BY piece_no)")} AS sentence
+FROM numbered GROUP BY work_id, cuts HAVING length(sentence) > 0
+"""
