@@ -11,6 +11,7 @@ from quirelab.operators import bootstrap, curves, errors, metrics
 from quirelab.operators.corpus import tokenized
 from quirelab.operators.embeddings import centroids
 from quirelab.operators.joins import broadcast_if_small
+from quirelab.operators.resampling import resample_draws
 from quirelab.plans.inputs import embedded
 from quirelab.session import materialize, output_folder
 from quirelab.sources.stored import write_table
@@ -25,6 +26,7 @@ __all__ = [
     "precision_recall_area",
     "calibration_table",
     "bootstrap_intervals",
+    "bootstrap_resamples",
     "error_centroid_similarity",
     "error_word_contrast",
 ]
@@ -123,6 +125,11 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str, repeats: int = 500,
     return bootstrap.bootstrap_intervals(_score_counts(spark, data_dir), RUN_AND_SPLIT, repeats, seed)
 
 
+def bootstrap_resamples(spark: SparkSession, data_dir: str, repeats: int = 200, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw 200 resamples of exactly the original size for every logged binary model and split, as row weights."""
+    return resample_draws(_probabilities(spark, data_dir), ["passage_id"], RUN_AND_SPLIT, repeats, seed)
+
+
 def error_centroid_similarity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Explain errors by comparing each passage with the centroids of its true and its predicted class.
 
