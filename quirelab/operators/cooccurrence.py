@@ -4,110 +4,111 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quirelab.functions.batches import Columns, Ragged, bounded_ranges, map_batches, span_indexes, to_batch, to_ragged
+from quirelab.functions.batches import Columns, Ragged, bounded_ranges, map_batches, run_starts, span_indexes, to_ragged
 from quirelab.operators.joins import attach, broadcast_if_small
 from quirelab.operators.ordering import numbered
 from quirelab.operators.vocabulary import encode
-from quirelab.session import materialize, shuffle_width, task_slots
+from quirelab.session import materialize, shuffle_width
 
-# A stripe of the matrix is given terms with about this many documents in all.
-POSTINGS_PER_STRIPE = 250_000
+# Terms are ranked by frequency and cut into groups, which widen up to this many terms as they get rarer.
+TILE_SIDE = 4096
+# A tile that is expected to tally more pairs than this has its documents dealt out to several tasks.
+PAIRS_PER_TASK = 1 << 28
 
-# The cells among this many of the commonest terms are always summed before any shuffle.
-CORNER_TERMS = 512
-
-# Matrix cells tallied in one step inside a task.
-_CELLS_PER_STEP = 2_000_000
+_PAIRS_PER_STEP = 2_000_000
 
+_PARCELS = "row int, column int, band int, is_whole boolean, sizes binary, ids binary"
 _COUNTS = "rarer int, commoner int, n_documents bigint"
-_ARROW_COUNTS = pa.schema([("rarer", pa.int32()), ("commoner", pa.int32()), ("n_documents", pa.int64())])
-
-
-def _matrix_rows(documents: Ragged, wanted: np.ndarray) -> Iterator[Columns]:
-    """The wanted rows of the lower triangle of XᵀX, for documents given as rising term ids."""
-    postings = np.flatnonzero(wanted)
-    postings = postings[np.argsort(documents.values[postings], kind="stable")]
-    terms, n_before = documents.values[postings], documents.positions()[postings]
-    # Steps end only between terms, so that each row is finished within one.
-    step_of = (np.cumsum(n_before) - n_before)[np.searchsorted(terms, terms)] // _CELLS_PER_STEP
-    for step in np.split(np.arange(len(terms)), np.flatnonzero(np.diff(step_of)) + 1):
-        rows = Ragged(n_before[step], np.repeat(terms[step].astype(np.int64), n_before[step]))
-        columns = documents.values[np.repeat(postings[step] - n_before[step], rows.lengths) + rows.positions()]
-        cells, counts = np.unique(rows.values << 32 | columns, return_counts=True)
-        yield [cells >> 32, cells & 0xFFFFFFFF, counts]
-
-
-def _striped_counts(documents: DataFrame, first_term: int, n_stripes: int) -> DataFrame:
-    """The rows from ``first_term`` on. A stripe gets a document only up to its last term in that stripe."""
-
-    def deal(batch: pa.RecordBatch) -> Iterator[Columns]:
-        lists = to_ragged(batch["ids"])
-        backwards, positions = np.flatnonzero(lists.values >= first_term)[::-1], lists.positions()
-        visits = lists.owners()[backwards] * n_stripes + lists.values[backwards] % n_stripes
-        lasts = backwards[np.unique(visits, return_index=True)[1]]
-        for first, stop in bounded_ranges(positions[lasts] + 1, _CELLS_PER_STEP):
-            some, lengths = lasts[first:stop], positions[lasts[first:stop]] + 1
-            beginnings = Ragged(lengths, lists.values[span_indexes(some + 1 - lengths, lengths)])
-            yield [beginnings.to_arrow(), lists.values[some] % n_stripes]
-
-    dealt = map_batches(documents, deal, "ids array<int>, stripe int")
-    n_tasks = min(n_stripes, 4 * shuffle_width(documents.sparkSession))
-
-    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = to_ragged(pa.concat_arrays([batch["ids"] for batch in batches]))
-        wanted = (lists.values >= first_term) & (lists.values % n_stripes == key[0].as_py())
-        for columns in _matrix_rows(lists, wanted):
-            yield to_batch(columns, _ARROW_COUNTS)
-
-    return dealt.repartitionById(n_tasks, "stripe").groupBy("stripe").applyInArrow(count, _COUNTS)
 
 
-def _summed_counts(documents: DataFrame, n_terms: int) -> DataFrame:
-    """The first ``n_terms`` rows, tallied where the documents lie and then added up.
+def _parcels(starts: np.ndarray, loads: np.ndarray, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """For each tile and band, the documents with terms in both its groups: how many, and which, in each group."""
+    documents, keys = to_ragged(batch["ids"]), batch["key"].to_numpy()
+    groups, owners = np.searchsorted(starts, documents.values, "right") - 1, documents.owners()
+    firsts = np.flatnonzero(run_starts(owners, groups))
+    slices = Ragged(np.diff(firsts, append=len(groups)), (documents.values - starts[groups]).astype(np.uint16))
+    groups, owners = groups[firsts], owners[firsts]
+    earliest = np.searchsorted(owners, owners)
+    n_tiles = np.arange(len(slices)) - earliest + 1
+    for first, stop in bounded_ranges(n_tiles * slices.lengths + firsts - firsts[earliest], _PAIRS_PER_STEP):
+        down = np.repeat(np.arange(first, stop), n_tiles[first:stop])
+        across = span_indexes(earliest[first:stop], n_tiles[first:stop])
+        n_bands = np.ceil(loads[groups[down]] * loads[groups[across]]).astype(np.int64)
+        places = np.array([groups[down], groups[across], keys[owners[down]] % n_bands, n_bands == 1])
+        order = np.lexsort(places)
+        sent = slices.take(np.column_stack([down, across])[order].ravel())
+        opens = np.flatnonzero(run_starts(*places[:, order]))
+        sizes = np.split(sent.lengths.astype(np.uint16), 2 * opens[1:])
+        ids = np.split(sent.values, sent.offsets[2 * opens[1:]])
+        yield [*places[:, order[opens]], *([part.tobytes() for part in parts] for parts in (sizes, ids))]
+
+
+def _cells_in(batches: Iterator[pa.RecordBatch], width: int, on_diagonal: bool) -> Iterator[np.ndarray]:
+    """The number within its tile of the cell of every pair in the parcels, a few million at a time."""
+    for batch in batches:
+        sizes, ids = (np.frombuffer(b"".join(batch[name].to_pylist()), np.uint16) for name in ("sizes", "ids"))
+        slices = Ragged(sizes.astype(np.int64), ids.astype(np.int32))
+        down, times = span_indexes(slices.offsets[:-1:2], slices.lengths[::2]), slices.lengths[::2]
+        across = np.repeat(slices.offsets[1::2], times)
+        n_partners = slices.positions()[down] if on_diagonal else np.repeat(slices.lengths[1::2], times)
+        for first, stop in bounded_ranges(n_partners, _PAIRS_PER_STEP):
+            rows = np.repeat(slices.values[down[first:stop]] * width, n_partners[first:stop])
+            yield rows + slices.values[span_indexes(across[first:stop], n_partners[first:stop])]
+
+
+def _tile_counts(parcels: DataFrame, starts: np.ndarray) -> DataFrame:
+    """The non-zero cells of each tile and band. Documents stream by, so a task holds only its tally."""
 
-    The rows of the commonest terms are nearly full, so a task tallies them all in one dense matrix.
-    """
-    side = min(n_terms, CORNER_TERMS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corner = np.zeros((side, side), np.int64)
-        for batch in batches:
-            lists = to_ragged(batch["ids"])
-            common, holds = lists.keep(lists.values < side), np.zeros((len(lists), side), np.float32)
-            holds[common.owners(), common.values] = 1
-            corner += (holds.T @ holds).astype(np.int64)
-            for columns in _matrix_rows(lists, (lists.values >= side) & (lists.values < n_terms)):
-                yield to_batch(columns, _ARROW_COUNTS)
-        cells = np.nonzero(np.tril(corner, -1))
-        yield to_batch([*cells, corner[cells]], _ARROW_COUNTS)
+    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row, column, _ = (number.as_py() for number in key)
+        height, width = (int(starts[group + 1] - starts[group]) for group in (row, column))
+        tally = np.zeros(height * width, np.uint32)
+        for cells in _cells_in(batches, width, row == column):
+            np.add.at(tally, cells, np.uint32(1))
+        filled = np.flatnonzero(tally)
+        for first in range(0, len(filled), _PAIRS_PER_STEP):
+            cells = filled[first : first + _PAIRS_PER_STEP].astype(np.int32)
+            columns = [starts[row] + cells // width, starts[column] + cells % width, tally[cells].astype(np.int64)]
+            yield pa.record_batch(columns, names=["rarer", "commoner", "n_documents"])
 
-    partial = documents.mapInArrow(count, _COUNTS)
-    return partial.groupBy("rarer", "commoner").agg(F.sum("n_documents").alias("n_documents"))
+    tile, n_tasks = ["row", "column", "band"], 4 * shuffle_width(parcels.sparkSession)
+    return parcels.repartition(n_tasks, *tile).groupBy(*tile).applyInArrow(count, _COUNTS)
 
 
 def cooccurrence(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """For each two of the ``terms`` that share a document, lower one first, how many they share.
 
-    This is the sparse product XᵀX of the document-term matrix, computed by stripes of rows (Lin 2008);
-    no row is made per pair and document. A cell belongs to the row of its rarer term. The commonest
-    terms, and all that are in too many documents for one stripe, are therefore left with only each other, and
-    that corner is tallied without moving the documents.
+    This is the sparse product XᵀX of the document-term matrix, in square tiles; no row is made per pair and
+    document. A tile gets only those terms of a document that lie in its two groups. Tiles depend on the vocabulary
+    alone, and a busy one splits its documents into bands, so what a document sends does not grow with the corpus.
     """
-    ranked, _ = numbered(terms, [F.desc("n_documents"), "term"], "token_id")
+    ranked, n_terms = numbered(terms, [F.desc("n_documents"), "term"], "token_id")
     names = ranked.select(F.col("term").alias("token"), F.col("token_id").cast("int"))
-    is_hot = (F.col("n_documents") > POSTINGS_PER_STRIPE) | (F.col("token_id") < CORNER_TERMS)
-    n_hot, postings = ranked.agg(F.count_if(is_hot), F.sum(F.when(~is_hot, F.col("n_documents")))).first()
-    n_stripes = max(math.ceil((postings or 0) / POSTINGS_PER_STRIPE), task_slots(documents.sparkSession))
+    unit, bounds = max(TILE_SIDE // 8, 1), [0]
+    while bounds[-1] * unit < n_terms:
+        bounds.append(bounds[-1] + min(len(bounds), 8))
+    by_unit = ranked.groupBy(F.expr(f"token_id div {unit}").alias("unit")).agg(F.sum("n_documents").alias("postings"))
+    reached = np.append(0, by_unit.toArrow().sort_by("unit")["postings"].to_numpy().cumsum())
+    # The product of two groups' loads is the number of tasks that their pairs would fill, were terms independent.
+    loads = np.diff(reached.take(bounds, mode="clip")) / math.sqrt(max(documents.count(), 1) * PAIRS_PER_TASK) + 1e-9
+    starts = unit * np.array(bounds, np.int32)
 
     distinct = documents.select("passage_id", F.array_distinct("tokens").alias("tokens"))
-    lists = materialize(encode(distinct, names, unknown_id=None).select(F.sort_array("ids").alias("ids")))
-    counts = _striped_counts(lists, n_hot, n_stripes).union(_summed_counts(lists, n_hot))
+    lists = encode(distinct, names, unknown_id=None).select(F.xxhash64("passage_id"), F.sort_array("ids"))
+    parcels = map_batches(lists.toDF("key", "ids"), partial(_parcels, starts, loads), _PARCELS)
+    if loads.max(initial=0) > 1:
+        parcels = materialize(parcels)
+        whole, banded = (_tile_counts(parcels.where(kind), starts) for kind in ("is_whole", "not is_whole"))
+        counts = whole.union(banded.groupBy("rarer", "commoner").sum("n_documents"))
+    else:
+        counts = _tile_counts(parcels, starts)
 
     # A term has at most one cell per other term, so no key of these joins is hot.
     spellings = broadcast_if_small(names)

@@ -3,6 +3,8 @@
 import importlib
 import importlib.util
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quirelab.cli import available_jobs
@@ -49,11 +51,20 @@ def test_job_matches_its_sql_when_nothing_can_be_broadcast(spark, reordered_libr
     check(spark, reordered_library, name)
 
 
-def test_cooccurrence_is_exact_when_some_terms_outgrow_a_stripe(spark, library, monkeypatch):
-    monkeypatch.setattr(cooccurrence, "POSTINGS_PER_STRIPE", 150)
+def test_cooccurrence_is_exact_when_busy_tiles_are_split_into_bands(spark, library, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "TILE_SIDE", 128)
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 10_000)
     check(spark, library, "term_cooccurrence")
 
 
+def test_a_passage_sends_the_same_bytes_however_many_tasks_count_its_pairs():
+    ids = [sorted(np.random.default_rng(seed).choice(400, 60, replace=False)) for seed in range(200)]
+    batch, starts = pa.record_batch({"key": range(200), "ids": ids}), np.arange(0, 401, 100)
+    sent = [next(cooccurrence._parcels(starts, np.full(4, load), batch)) for load in (1, 8)]
+    assert [len(parcels[0]) for parcels in sent] == [10, 640]
+    assert {sum(map(len, parcels[-2] + parcels[-1])) for parcels in sent} == {200 * 2 * (5 * 60 + 2 * 10)}
+
+
 def test_passages_are_embedded_without_a_shuffle_and_read_only_in_part(spark, reordered_library, capsys):
     JOBS["passage_mean_vectors"](spark, reordered_library).explain()
     plan = capsys.readouterr().out
