@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quirelab.session import small_table
@@ -12,6 +14,7 @@ from quirelab.sources.folders import modified_at
 from quirelab.sources.tables import file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_DATES_AT_ONCE = 16
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
@@ -32,13 +35,20 @@ def read_book_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def empty_book_files(spark: SparkSession, path: str) -> DataFrame:
-    """The deliveries of no length under a folder, which Spark lists but gives no row."""
+    """The deliveries of no length under a folder, which Spark lists but gives no row.
+
+    Spark's listing is spread over tasks and compared there with the files that do give a row. No reader tells
+    the date of an empty file, so the file system is asked for those alone, several at a time.
+    """
     files = _files_under(spark, path)
-    listed = small_table(spark, zip(files.inputFiles()), "file string")
-    unread = listed.join(files.select(F.input_file_name().alias("file")), "file", "left_anti")
-    paths = (unquote(row.file) for row in unread.toLocalIterator())
-    rows = ((empty, modified_at(spark, empty), 0, b"") for empty in paths)
-    return _as_deliveries(small_table(spark, rows, _FILE_SCHEMA))
+    listed = spark.createDataFrame(pa.table({"file": pa.array(files.inputFiles(), pa.string())}))
+    unread = listed.join(files.select(F.input_file_name().alias("file")).hint("merge"), "file", "left_anti")
+
+    def delivery(row: Row) -> tuple:
+        return unquote(row.file), modified_at(spark, unquote(row.file)), 0, b""
+
+    with ThreadPoolExecutor(_DATES_AT_ONCE) as pool:
+        return _as_deliveries(small_table(spark, pool.map(delivery, unread.toLocalIterator()), _FILE_SCHEMA))
 
 
 def stream_book_folder(spark: SparkSession, path: str) -> DataFrame:
