@@ -208,3 +208,63 @@ def test_logged_scores(spark, texts):
     assert_rows(evaluation.calibration_table(spark, texts), [("odds", "val", *row) for row in bins])
     first = [("run", 1, place, 1, 0, word, 1, 1, 0, 1) for place, word in enumerate(["The", "sea,", "SEA", "x"], 1)]
     assert_rows(evaluation.error_word_contrast(spark, texts), [*first, ("run", 3, 1, 0, 1, "sea", 1, 3, 0, 3)])
+
+
+def test_seed_works(spark, tmp_path):
+    def work(number, author, *terms, **changed):
+        subjects = "{" + ", ".join(f"'{term}'" for term in [*GENERIC, "g9", *terms]) + "}"
+        usual = {"languages": "['en']", "media_type": "Text", "birth_year": 1, "death_year": 2, "subjects": subjects}
+        return usual | {"work_id": f"WK{number}", "author": author} | changed
+
+    works = [work(number, "Ann", "Sea") for number in range(4)] + [work(4, "Ann", "War -- Sea")]
+    # Each other author has four good works and one that fails: a repeat, undated, in French, on a junk subject.
+    flawed = {"Bob": {}, "Cy": {"death_year": None}, "Di": {"languages": "['fr']"}, "Ed": {"subjects": "{'etc.'}"}}
+    for tens, (author, flaw) in enumerate(flawed.items(), 1):
+        works += [work(10 * tens + number, author, "Sea") for number in range(4)]
+        works += [work(10 * tens + (4 if flaw else 0), author, "Sea", **flaw)]
+    # Beside "Sea" there is room for 19 leading subjects, so Flo's twentieth work is not on one.
+    works += [work(100 + number, "Flo", f"t{number:02d}") for number in range(20)]
+    seeds = catalog.seed_works(spark, write_library(tmp_path, work_metadata=works))
+    expected = [(f"WK{number}", "Ann", "Sea", "g0", "g1") for number in range(4)] + [("WK4", "Ann", "Sea", "War", "g0")]
+    expected += [(f"WK{100 + number}", "Flo", f"t{number:02d}", "g0", "g1") for number in range(19)]
+    assert_rows(seeds.select("work_id", "author", "sub_a", "sub_b", "sub_c"), expected)
+
+
+def test_shelf_counts(spark, tmp_path):
+    shelved = [(1, "Sea"), (1, "Sea"), (1, "sea"), (1, None), (1, ""), (2, "Mer"), (None, "Sea")]
+    books = [(number, 7, language, None, shelf) for number, (language, shelf) in enumerate(shelved)]
+    counts = catalog.shelf_counts(spark, write_library(tmp_path, books=books, authors=[], book_authors=[], titles=[]))
+    assert_rows(counts, [("Sea", 2, 0.4), ("sea", 1, 0.2), (None, 1, 0.2), ("", 1, 0.2)])
+
+
+def test_language_model_blocks(spark, tmp_path):
+    # 521 tokens: train has 260, of which 4 are left over, and val starts at the 160th "b".
+    passages = [passage(9, "c " * 200), passage(2, "a " * 100, "rare"), passage(3), passage(5, "B " * 220)]
+    blocks = sequences.language_model_blocks(spark, write_library(tmp_path, passages=passages))
+    train = [("train", 0, 2, [0] * 100 + [3] + [1] * 27), ("train", 1, 5, [1] * 128)]
+    assert_rows(blocks, [*train, ("val", 0, 5, [1] * 61 + [2] * 67), ("val", 1, 9, [2] * 128)])
+
+
+def test_error_centroid_similarity(spark, tmp_path):
+    texts = {1: "east", 2: "north", 3: "north north", 4: "unknown", 5: "zero"}
+    judged = [(1, 0, [2, 2, 0]), (2, 0, [0, 1, 0]), (3, 1, [0, 0, 1]), (4, 2, [0, 0, 1]), (5, 1, [1, 0, 0])]
+    directions = {"east": [1, 0], "north": [0, 1], "zero": [0, 0]}
+    data_dir = write_library(
+        tmp_path,
+        passages=[passage(number, text) for number, text in texts.items()],
+        word_vectors=[(word, vector + [0] * 98) for word, vector in directions.items()],
+        model_scores=[(number, "run", "multiclass", "val", *scores) for number, *scores in judged] * 2,
+    )
+    diagonal = math.sqrt(0.5)
+    expected = [(1, 0, 0, diagonal, None), (2, 0, 1, diagonal, 1), (3, 1, 2, 1, None), (5, 1, 0, 0, 0)]
+    assert_rows(evaluation.error_centroid_similarity(spark, data_dir).drop("run_name"), expected)
+
+
+def test_cluster_alignment_kappas(spark, tmp_path):
+    cells = {(0, 0): 2, (1, 0): 4, (1, 1): 1, (2, 2): 3}
+    rows = [(label, [cluster == k for k in range(3)]) for (label, cluster), n in cells.items() for _ in range(n)]
+    scores = [(number, "run", "clustering", "val", label, [*map(float, at)]) for number, (label, at) in enumerate(rows)]
+    # Claimed: 5 of 10 right, by chance (2 * 6 + 3 * 3) / 100. Majority: 8 right, by chance (5 * 7 + 3 * 3) / 100.
+    kappas = (0.5 - 0.21) / 0.79, (0.8 - 0.44) / 0.56
+    aligned = evaluation.cluster_alignment(spark, write_library(tmp_path, model_scores=scores))
+    assert_rows(aligned.drop("run_name"), [(0, 6, 0, 1, *kappas), (1, 1, -1, 1, *kappas), (2, 3, 2, 2, *kappas)])
