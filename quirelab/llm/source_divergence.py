@@ -1,50 +1,31 @@
 """How the sources of each language differ in their words, in exact integer arithmetic.
 
-1. The texts are cleaned once and stored by language, so that no later pass reads another language's rows.
-2. A ``CountVectorizer`` per language, with ``minDF`` and no limit on its size, turns them into sparse vectors.
-   Its vocabulary must fit on the driver, so it is measured first, and a larger one is fitted in slices.
-3. The vectors are summed by source, as ``Summarizer`` would, but sparsely and in integers.
-4. Sources are compared in tiles of bounded size, which visit only the terms that either source has.
-
-The measure is the triangular discrimination, ``(p - q) ** 2 / (p + q)``, of smoothed shares in billionths.
+Each source is a sparse vector of term counts (see ``term_vectors``). The measure is the triangular discrimination,
+``(p - q) ** 2 / (p + q)``, of smoothed shares in billionths. Sources meet in tiles of a bounded number of sources
+and terms, so neither a large vocabulary nor a language with many sources passes through one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quirelab.functions.arrays import whole_quotient
 from quirelab.functions.batches import Columns, map_cogroups, to_ragged
 from quirelab.llm.tables import look_up
-from quirelab.llm.texts import from_binary, map_slices, to_binary, utf8
-from quirelab.operators.joins import attach, never_broadcast
+from quirelab.llm.term_vectors import GROUP, SPAN, count_by_source
+from quirelab.operators.joins import attach, never_broadcast, union_all
 from quirelab.operators.ordering import top_per_group
-from quirelab.session import Scratch, materialize, scratch_table, side_by_side
-from quirelab.sources import folders
-from quirelab.sources.stored import write_table
+from quirelab.session import materialize, scratch_table
 
 SCALE = 1_000_000_000
 SMOOTHING = 2
 
-_NO_LIMIT = 2**31 - 1
-# What a term takes in a fitted model beside its bytes. The size of a vocabulary is measured on one term in 16.
-_BYTES_PER_TERM = 64
-_MEASURED_ONE_IN = 16
-_FITS_AT_ONCE = 4
-
-# Each byte as it counts in a term: A-Z as a-z, and all other ASCII but a-z as a space.
-_CLEANED = np.array([byte if byte > 127 else byte | 32 if chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
-
-_GROUP = ["lang", "source"]
-_TERM = ["lang", "slice", "index"]
+_VALUES = "lang string, source string, item string, value bigint"
 
 
 def source_divergence(
@@ -66,170 +47,90 @@ def source_divergence(
     A null text, language or source counts as empty, and a source without terms still takes part. Texts are read
     whole, repeated rows each count, and an empty table gives no rows. Other columns are ignored.
     """
-    with Scratch(docs.sparkSession) as folder:
-        texts = write_table(_cleaned(docs), f"{folder}/texts", ["folder"])
-        groups = materialize(texts.groupBy(*_GROUP).count())
-        slices = _slices(texts, groups, min_documents, vocabulary_bytes, folder)
-        counts, terms = _count_terms(docs.sparkSession, slices, min_documents)
-
-    totals = counts.groupBy(*_GROUP).agg(F.sum("count").alias("total"))
-    groups = materialize(groups.drop("count").join(totals, _GROUP, "left").fillna(0))
-    sizes = materialize(terms.groupBy("lang", "slice").agg(F.count("*").alias("size")))
-    languages = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.count("*").alias("n_sources"))
-    languages = languages.join(sizes.groupBy("lang").agg(F.sum("size").alias("n_terms")), "lang", "left").fillna(0)
-    languages = materialize(languages)
-    groups = materialize(look_up(groups, languages, "lang", load="n_sources"))
-
-    shares = attach(counts, groups.select(*_GROUP, "total", "n_terms"), _GROUP)
-    shares = shares.select("source", *_TERM, _share(F.col("count"), F.col("total")).alias("p"))
-    overall = look_up(counts.groupBy(*_TERM).agg(F.sum("count").alias("count")), languages, "lang", load="n_terms")
-    overall = overall.select(*_TERM, _share(F.col("count"), F.col("lang_total")).alias("q"))
-    pairs, order = _pair_values(shares, groups, sizes, tile_sources, tile_terms), [F.desc("value"), "item"]
-    pairs = top_per_group(pairs, _GROUP, order, _NO_LIMIT, "rank")
-    favoured = top_per_group(_term_values(shares, overall, terms), _GROUP, order, top_terms, "rank")
-    report = pairs.withColumn("part", F.lit("pair")).unionByName(favoured.withColumn("part", F.lit("term")))
-    return report.select(*_GROUP, "part", "item", "value", "rank")
-
-
-def _cleaned(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, the ``text`` with only spaces between its terms, and a ``folder`` name per language."""
-
-    def clean(batch: pa.RecordBatch) -> Columns:
-        texts = from_binary(batch["text"])
-        return [batch["lang"], batch["source"], to_binary(texts.offsets, _CLEANED.take(texts.values))]
-
-    keys = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _GROUP)
-    rows = docs.select(*keys, utf8().alias("text"))
-    cleaned = map_slices(rows, lambda: clean, "lang string, source string, text binary")
-    return cleaned.withColumns({"text": F.col("text").cast("string"), "folder": _folder_name()})
-
-
-def _folder_name() -> Column:
-    """Safe in a path whatever the language is called; the letter keeps Spark from reading it as a number."""
-    return F.concat(F.lit("x"), F.sha2("lang", 256))
-
-
-def _terms() -> Column:
-    return F.array_remove(F.split("text", " "), "")
-
-
-def _slices(
-    texts: DataFrame, groups: DataFrame, min_documents: int, vocabulary_bytes: int, folder: str
-) -> Iterator[tuple[str, int, DataFrame]]:
-    """For each slice of a vocabulary: its language and number, and the documents' ``source`` and ``terms`` in it."""
-    spark = texts.sparkSession
-    held = texts.select("lang", F.explode_outer(F.array_distinct(F.split("text", " "))).alias("term"))
-    measured = held.where(F.pmod(F.hash("term"), F.lit(_MEASURED_ONE_IN)) == 0).groupBy("lang", "term").count()
-    size = _MEASURED_ONE_IN * F.sum(F.octet_length("term") + _BYTES_PER_TERM)
-    kept = measured.where(F.col("count") >= min_documents)
-    plan = kept.groupBy("lang").agg(F.ceil(size / vocabulary_bytes).alias("n"))
-    fitted = groups.groupBy("lang").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_documents)
-    plan = materialize(fitted.join(plan, "lang", "left").select("lang", _folder_name(), F.coalesce("n", F.lit(1))))
-
-    for lang, name, n_slices in plan.toLocalIterator():
-        rows = spark.read.schema("source string, text string").parquet(f"{folder}/texts/folder={name}")
-        if n_slices == 1:
-            yield lang, 0, rows.select("source", _terms().alias("terms"))
-            continue
-        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-        spread = rows.select("row", "source", F.explode(_terms()).alias("term"))
-        spread = spread.groupBy("row", "source", F.pmod(F.xxhash64("term"), F.lit(n_slices)).alias("slice"))
-        sliced = write_table(spread.agg(F.collect_list("term").alias("terms")), f"{folder}/{name}", ["slice"])
-        yield from ((lang, number, sliced.where(F.col("slice") == number)) for number in range(n_slices))
-
-
-def _count_terms(
-    spark: SparkSession, slices: Iterator[tuple[str, int, DataFrame]], min_documents: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``count`` of each kept term in each source that has it, and each ``term`` as it is spelt.
-
-    Only a few models are held at a time. Partial sums are made where the vectors lie, so no source is gathered.
-    """
-    folder = Scratch(spark).path
-
-    def count(lang: str, number: int, documents: DataFrame, name: str) -> None:
-        vectoriser = CountVectorizer(inputCol="terms", outputCol="vector", vocabSize=_NO_LIMIT)
-        model = vectoriser.setMinDF(max(min_documents, 1)).fit(documents)
-        keys, spelt = {"lang": F.lit(lang), "slice": F.lit(number)}, pa.array(model.vocabulary, pa.string())
-        listed = spark.createDataFrame(pa.table({"index": np.arange(len(spelt), dtype=np.int32), "term": spelt}))
-        listed.withColumns(keys).write.parquet(f"{folder}/terms/{name}")
-        vectors = model.transform(documents).select("source", F.unwrap_udt("vector").alias("vector"))
-        cells = vectors.select("source", F.inline_outer(F.arrays_zip("vector.indices", "vector.values")))
-        sums = cells.toDF("source", "index", "count").dropna().groupBy("source", "index")
-        sums = sums.agg(F.sum(F.col("count").cast("bigint")).alias("count"))
-        sums.withColumns(keys).write.parquet(f"{folder}/counts/{name}")
-
-    def stored(table: str, columns: str) -> DataFrame:
-        paths = [f"{folder}/{table}/*"] if folders.exists(spark, f"{folder}/{table}") else []
-        return spark.read.schema(f"lang string, slice int, index int, {columns}").parquet(*paths)
-
-    fits = (partial(count, *described, str(serial)) for serial, described in enumerate(slices))
-    while some := list(islice(fits, _FITS_AT_ONCE)):
-        side_by_side(spark, *some)
-    return stored("counts", "source string, count bigint"), stored("terms", "term string")
-
-
-def _share(count: Column, total: Column) -> Column:
-    """A smoothed share among ``n_terms``. The product is a decimal, since it outgrows 64 bits on a large corpus."""
-    smoothed = (count + SMOOTHING).cast("decimal(19, 0)") * SCALE
-    return 1 + whole_quotient(smoothed, F.greatest(total + SMOOTHING * F.col("n_terms"), F.lit(1)))
-
-
-def _term_values(shares: DataFrame, overall: DataFrame, terms: DataFrame) -> DataFrame:
-    """A term has one row per source at most, so no key of these joins is hot."""
-    p, q = F.col("p"), F.col("q")
-    favoured = shares.join(never_broadcast(overall.join(never_broadcast(terms), _TERM)), _TERM).where(p > q)
-    value = whole_quotient((p - q) * (p - q), p + q)
-    return favoured.select(*_GROUP, F.col("term").alias("item"), value.alias("value"))
-
-
-def _pair_values(
-    shares: DataFrame, groups: DataFrame, sizes: DataFrame, tile_sources: int, tile_terms: int
-) -> DataFrame:
-    """The summed measure of each source and each other one, its ``item``, from tiles on and above the diagonal."""
-    first = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(tile_terms))).alias("first")
-    spans = sizes.select("*", first).withColumn("size", F.least(F.col("size") - F.col("first"), F.lit(tile_terms)))
-    at = F.col("index") % tile_terms
-    cells = shares.groupBy(*_GROUP, "slice", (F.col("index") - at).cast("bigint").alias("first"))
-    cells = cells.agg(F.collect_list(F.struct(at.alias("at"), "p")).alias("cells"))
-    # Every source has a vector in every span of terms, if only an empty one; a language without terms has one span.
-    vectors = attach(groups, spans, "lang", "left").fillna(0)
-    vectors = scratch_table(
-        vectors.join(never_broadcast(cells), [*_GROUP, "slice", "first"], "left").select(
-            *_GROUP, "slice", "first", "size", "cells.at", "cells.p",
-            _share(F.lit(0), F.col("total")).alias("absent"),
-            F.ceil(F.col("n_sources") / tile_sources).alias("n_tiles"),
-        )
-    )
-    own = F.pmod(F.xxhash64("source"), F.col("n_tiles"))
-    rows = vectors.select("*", own.alias("row"), F.explode(F.sequence(own, F.col("n_tiles") - 1)).alias("column"))
-    columns = vectors.select("*", F.explode(F.sequence(F.lit(0), own)).alias("row"), own.alias("column"))
-    schema = "lang string, one string, other string, value bigint"
-    partials = map_cogroups(rows, columns, ["lang", "slice", "first", "row", "column"], _compare_tile, schema)
-    pairs = partials.groupBy("lang", "one", "other").agg(F.sum("value").alias("value"))
-    return pairs.select("lang", F.stack(F.lit(2), "one", "other", "other", "one").alias("source", "item"), "value")
-
-
-def _compare_tile(left: pa.RecordBatch, right: pa.RecordBatch) -> Columns:
-    """The measure over one span of terms for each two sources of a tile.
+    groups, spans, sums = count_by_source(docs, min_documents, vocabulary_bytes, tile_terms)
+    in_span = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
+    totals = materialize(sums.groupBy(*GROUP).agg(F.sum(in_span).alias("total")))
+    sizes = materialize(spans.select(*SPAN, F.size("terms").alias("size")))
+    languages = groups.groupBy("lang").agg(F.ceil(F.count("*") / tile_sources).alias("n_tiles"))
+    languages = materialize(languages.join(sizes.groupBy("lang").agg(F.sum("size").alias("n_terms")), "lang", "left"))
+
+    # Every source has a vector in every span, if only an empty one, and a language without terms has one span.
+    slots = attach(look_up(groups.join(totals, GROUP, "left"), languages, "lang"), sizes, "lang", "left").fillna(0)
+    vectors = scratch_table(slots.join(never_broadcast(sums), [*SPAN, "source"], "left"))
+    own, last = F.pmod(F.xxhash64("source"), F.col("n_tiles")), F.col("n_tiles") - 1
+    rows = vectors.withColumn("row", own)
+
+    across = rows.withColumn("column", F.explode(F.sequence(own, last)))
+    down = vectors.select("*", F.explode(F.sequence(F.lit(0), own)).alias("row"), own.alias("column"))
+    pairs = map_cogroups(across, down, [*SPAN, "row", "column"], _compare_sources, _VALUES)
+    pairs = pairs.groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
+    pairs = pairs.select("lang", F.stack(F.lit(2), "source", "item", "item", "source").alias("source", "item"), "value")
+
+    overall = sums.where("source is null").join(never_broadcast(spans), SPAN).withColumn("size", F.size("terms"))
+    overall = attach(overall, totals.where("source is null").drop("source").join(languages, "lang"), "lang")
+    overall = overall.withColumn("row", F.explode(F.sequence(F.lit(0), last)))
+    favoured = map_cogroups(rows, overall, [*SPAN, "row"], partial(_favoured_terms, top_terms), _VALUES)
+
+    order = [F.desc("value"), "item"]
+    pairs = pairs.withColumn("rank", F.row_number().over(Window.partitionBy(*GROUP).orderBy(*order)))
+    favoured = top_per_group(favoured, GROUP, order, top_terms, "rank")
+    parts = (materialize(part.withColumn("part", F.lit(name))) for name, part in [("pair", pairs), ("term", favoured)])
+    return union_all(parts).select(*GROUP, "part", "item", "value", "rank")
+
+
+def smoothed_shares(counts: np.ndarray, total: int, n_terms: int) -> np.ndarray:
+    """The share of each count. On a large corpus the product outgrows 64 bits, so it is a Python integer."""
+    levels, level_of = np.unique(counts, return_inverse=True)
+    whole = max(total + SMOOTHING * n_terms, 1)
+    return np.array([1 + SCALE * (count + SMOOTHING) // whole for count in levels.tolist()], np.int64)[level_of]
+
+
+def _sparse_shares(vectors: pa.RecordBatch, row: int) -> tuple[int, np.ndarray]:
+    """A vector's share for the terms that it lacks, and its shares for those that it has."""
+    counts = np.append(0, to_ragged(vectors["counts"][row : row + 1]).values)
+    shares = smoothed_shares(counts, vectors["total"][row].as_py(), vectors["n_terms"][row].as_py())
+    return shares[0], shares[1:]
+
+
+def _dense_shares(vectors: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """A vector's shares for all terms of its span, and the places of those that it has."""
+    (absent, present), at = _sparse_shares(vectors, row), to_ragged(vectors["at"][row : row + 1]).values
+    shares = np.full(vectors["size"][row].as_py(), absent)
+    shares[at] = present
+    return shares, at
+
+
+def _compare_sources(left: pa.RecordBatch, right: pa.RecordBatch) -> Columns:
+    """The measure over one span of terms for each two sources of a tile on or above the diagonal.
 
     A source is first compared as if the other had no term at all, which takes only the histogram of its own
     shares. That sum is then corrected at the terms that the other does have.
     """
     left, right = left.sort_by("source"), right.sort_by("source")
-    places, q, absent = to_ragged(right["at"]), to_ragged(right["p"]).values, right["absent"].to_numpy()
-    absent_by_cell, values = np.repeat(absent, places.lengths), np.zeros((left.num_rows, right.num_rows), np.int64)
+    absent, q = map(np.hstack, zip(*(_sparse_shares(right, row) for row in range(right.num_rows))))
+    places, values = to_ragged(right["at"]), np.zeros((left.num_rows, right.num_rows), np.int64)
     for row in range(left.num_rows):
-        source = left.slice(row, 1)
-        p = np.full(source["size"][0].as_py(), source["absent"][0].as_py())
-        p[to_ragged(source["at"]).values] = to_ragged(source["p"]).values
+        p, _ = _dense_shares(left, row)
         (levels, times), met = np.unique(p, return_counts=True), p[places.values]
         values[row] = times @ _measure(levels[:, None], absent)
-        values[row] += places.sums(_measure(met, q) - _measure(met, absent_by_cell))
+        values[row] += places.sums(_measure(met, q) - _measure(met, np.repeat(absent, places.lengths)))
     wanted = np.ones(values.shape, bool)
     one, other = np.nonzero(np.triu(wanted, 1) if left["row"][0] == left["column"][0] else wanted)
     return [left["lang"].take(one), left["source"].take(one), right["source"].take(other), values[one, other]]
 
 
+def _favoured_terms(n: int, vectors: pa.RecordBatch, language: pa.RecordBatch) -> Columns:
+    """Each source's best ``n`` terms of one span."""
+    (q, _), terms, found = _dense_shares(language, 0), language["terms"].flatten(), []
+    spelling_order = pc.rank(terms).to_numpy()
+    for row in range(vectors.num_rows):
+        p, at = _dense_shares(vectors, row)
+        at, values = at[p[at] > q[at]], _measure(p, q)
+        best = at[np.lexsort([spelling_order[at], -values[at]])[:n]]
+        found.append([np.full(len(best), row), best, values[best]])
+    rows, best, values = np.hstack(found)
+    return [vectors["lang"].take(rows), vectors["source"].take(rows), terms.take(best), values]
+
+
 def _measure(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)

@@ -3,12 +3,11 @@
 import re
 from collections import Counter
 
-import pytest
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.ml.feature import CountVectorizer
 
 from quirelab.llm import queries, queries_sql
-from quirelab.llm import source_divergence as module
-from quirelab.llm.source_divergence import source_divergence
+from quirelab.llm.source_divergence import smoothed_shares, source_divergence
 from tests.compare import assert_same_rows
 from tests.llm.corpora import AWKWARD_TEXTS, corpus_sql, prose, sourced_documents
 
@@ -58,25 +57,23 @@ def test_awkward_rows_equal_the_dense_computation(spark):
 
 
 def test_sliced_vocabularies_and_small_tiles_change_nothing(spark, large_tables, monkeypatch):
-    sizes, fit = [], module.CountVectorizer.fit
+    sizes, fit = [], CountVectorizer.fit
 
     def noting_fit(vectoriser, documents):
         model = fit(vectoriser, documents)
         sizes.append(len(model.vocabulary))
         return model
 
-    monkeypatch.setattr(module.CountVectorizer, "fit", noting_fit)
-    small = {"vocabulary_bytes": 3000, "tile_sources": 4, "tile_terms": 16}
+    monkeypatch.setattr(CountVectorizer, "fit", noting_fit)
+    small = {"vocabulary_bytes": 30_000, "tile_sources": 4, "tile_terms": 16}
     found = source_divergence(sourced_documents(spark, awkward_rows()), min_documents=3, **small)
     assert sorted(map(tuple, found.collect())) == dense_report(awkward_rows(), 3)
     assert max(sizes) < 0.7 * sum(sizes)
 
 
-@pytest.mark.parametrize("count", [0, 10**13 + 7])
-def test_shares_are_exact_beyond_64_bits(spark, count):
-    share = module._share(F.lit(count), F.lit(3 * 10**13))
-    found = spark.range(1).withColumn("n_terms", F.lit(11)).select(share).first()[0]
-    assert found == 1 + 10**9 * (count + 2) // (3 * 10**13 + 22)
+def test_shares_are_exact_beyond_64_bits():
+    shares = smoothed_shares(np.array([10**17 - 2, 0, 10**17 - 3]), 4 * 10**17 - 22, 11)
+    assert shares.tolist() == [250_000_001, 1, 250_000_000]
 
 
 def test_an_empty_table_gives_no_rows(spark):
