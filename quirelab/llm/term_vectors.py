@@ -22,9 +22,9 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quirelab.functions.batches import Columns, Ragged, map_batches, run_starts, to_lists, to_ragged
-from quirelab.llm.texts import from_binary, hash_words, map_slices, split_words, utf8
-from quirelab.session import Scratch, materialize, side_by_side
+from quirelab.functions.batches import Columns, Ragged, list_lengths, map_batches, run_starts, to_lists, to_ragged
+from quirelab.llm.texts import from_binary, hash_words, map_slices, to_binary, utf8
+from quirelab.session import Scratch, materialize, side_by_side, task_slots
 from quirelab.sources import folders
 from quirelab.sources.stored import write_table
 
@@ -34,11 +34,13 @@ SPAN = ["lang", "slice", "span"]
 _NO_LIMIT = 2**31 - 1
 _FITS_AT_ONCE = 4
 _TEXT_BYTES_PER_STEP = 8 << 20
+# Every task of a fit sends, and every task of a transform receives, about a whole vocabulary, so tasks are kept large.
+_STORED_BYTES_PER_TASK = 128 << 20
 # What a term takes in a fitted model beside its bytes.
 _BYTES_PER_TERM = 64
 
 # Each byte as it counts in a term: A-Z as a-z, and all other ASCII but a-z as a space.
-_CLEANED = np.array([byte if byte > 127 else byte | 32 if chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
+_CLEANED = bytes(byte if byte > 127 else byte | 32 if chr(byte).isalpha() else 32 for byte in range(256))
 
 
 def count_by_source(
@@ -86,22 +88,28 @@ def _folder_name() -> Column:
 
 
 def _tokenised(docs: DataFrame, min_documents: int, n_slices: int = 1) -> DataFrame:
-    """Each document's terms in each ``slice`` of the vocabulary, joined by spaces, as ``text`` and ``evidence``."""
+    """Each document's terms in each ``slice`` of the vocabulary, with spaces between, as ``text`` and ``evidence``."""
 
     def tokenise(batch: pa.RecordBatch) -> Columns:
         texts = from_binary(batch["text"])
-        terms, spelt = split_words(Ragged(texts.lengths, _CLEANED[texts.values]), lower=False)
-        rows = np.arange(len(terms))
+        cleaned = to_binary(texts.offsets, np.frombuffer(texts.values.tobytes().translate(_CLEANED), np.uint8))
+        pieces = pc.ascii_split_whitespace(cleaned.view(pa.large_string()))
+        encoded, rows = pieces.flatten().dictionary_encode(), np.arange(len(texts))
+        terms, spelt = Ragged(list_lengths(pieces), encoded.indices.to_numpy()), encoded.dictionary
+        terms = terms.keep(terms.values != spelt.index("").as_py())
+
+        def joined(lists: Ragged) -> pa.Array:
+            return pc.binary_join(lists.to_arrow(spelt.take(lists.values)), pa.scalar(" ", spelt.type))
+
         if n_slices > 1:
-            slice_of = (hash_words(spelt) % np.uint64(n_slices)).astype(np.int64)
+            slice_of = (hash_words(spelt.view(pa.large_binary())) % np.uint64(n_slices)).astype(np.int64)
             places = slice_of[terms.values] * len(texts) + terms.owners()
             rows, lengths = np.unique(places, return_counts=True)
             terms = Ragged(lengths, terms.values[np.argsort(places)])
+            cleaned = joined(terms)
         slices, rows = np.divmod(rows, len(texts))
         evidence = _evidence(terms, batch["lang"].dictionary_encode().indices.to_numpy()[rows], min_documents)
-        space = pa.scalar(b" ", spelt.type)
-        joined = (pc.binary_join(lists.to_arrow(spelt.take(lists.values)), space) for lists in (terms, evidence))
-        return [batch["lang"].take(rows), batch["source"].take(rows), slices, *joined]
+        return [batch["lang"].take(rows), batch["source"].take(rows), slices, cleaned, joined(evidence)]
 
     keys = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in GROUP)
     schema = "lang string, source string, slice int, text binary, evidence binary"
@@ -117,10 +125,10 @@ def _evidence(terms: Ragged, languages: np.ndarray, min_documents: int) -> Ragge
     by_language = np.argsort(languages, kind="stable")
     cells = np.sort(terms.values.astype(np.int64) << 32 | np.repeat(np.argsort(by_language), terms.lengths))
     cells = cells[run_starts(cells)]
-    term, row = cells >> 32, by_language[cells & 0xFFFFFFFF]
-    held, is_early = term << 32 | languages[row], np.ones(len(cells), bool)
+    held, is_early = cells >> 32 << 32 | languages[by_language][cells & 0xFFFFFFFF], np.ones(len(cells), bool)
     is_early[min_documents:] = held[min_documents:] != held[:-min_documents]
-    cells = np.sort(row[is_early] << 32 | term[is_early])
+    cells = cells[is_early]
+    cells = np.sort(by_language[cells & 0xFFFFFFFF] << 32 | cells >> 32)
     return Ragged(np.bincount(cells >> 32, minlength=len(terms)), cells & 0xFFFFFFFF)
 
 
@@ -133,16 +141,23 @@ def _slices(
     that it meets bound the size of the vocabulary. The number of slices changes no count.
     """
     met = texts.sample(1 / min_documents, seed=0).select("lang", F.explode(F.split("evidence", " ")).alias("term"))
-    bound = F.sum(F.octet_length("term") + _BYTES_PER_TERM) / (1 - 1 / math.e)
-    needed = met.distinct().groupBy("lang").agg(F.ceil(bound / vocabulary_bytes).alias("n"))
+    bound = F.approx_count_distinct("term") * F.avg(F.octet_length("term") + _BYTES_PER_TERM) / (1 - 1 / math.e)
+    needed = met.groupBy("lang").agg(F.ceil(bound / vocabulary_bytes).alias("n"))
     fitted = sizes.groupBy("lang").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_documents)
     plan = fitted.join(needed, "lang", "left").select("lang", _folder_name(), F.coalesce("n", F.lit(1)))
 
+    def stored(path: str) -> DataFrame:
+        rows = spark.read.schema("lang string, source string, text string, evidence string").parquet(path)
+        return rows.coalesce(math.ceil(folders.size_of(spark, path) / task_bytes))
+
+    spark = texts.sparkSession
+    task_bytes = min(folders.size_of(spark, f"{staging}/texts") / (2 * task_slots(spark)), _STORED_BYTES_PER_TASK)
     for lang, name, n_slices in materialize(plan).toLocalIterator():
-        rows = texts.sparkSession.read.schema(texts.drop("folder").schema).parquet(f"{staging}/texts/folder={name}")
+        paths = [f"{staging}/texts/folder={name}"]
         if n_slices > 1:
-            rows = write_table(_tokenised(rows, min_documents, n_slices), f"{staging}/{name}", ["slice"])
-        yield from ((lang, number, rows.where(F.col("slice") == number)) for number in range(n_slices))
+            write_table(_tokenised(stored(paths[0]), min_documents, n_slices), f"{staging}/{name}", ["slice"])
+            paths = [f"{staging}/{name}/slice={number}" for number in range(n_slices)]
+        yield from ((lang, number, stored(path)) for number, path in enumerate(paths) if folders.exists(spark, path))
 
 
 def _sums(vectors: DataFrame, span_terms: int) -> DataFrame:
