@@ -65,7 +65,7 @@ class Element(NamedTuple):
 class Block(NamedTuple):
     """A run of text, the number of the element that directly holds it, and how many characters are links.
 
-    Form labels, and inline elements that are named as an aside, count as links.
+    Form labels, and inline elements other than links that are named as an aside, are left out.
     """
 
     element: int
@@ -106,9 +106,9 @@ class Page:
         self._end_block()
 
     def _text(self, text: str) -> None:
-        if not self._open[-1].hidden:
+        if not self._open[-1].hidden and not self._open[-1].aside:
             self._parts.append(_decoded(text) if "&" in text else text)
-            self._linked += len(self._parts[-1].strip()) if self._in_link or self._open[-1].aside else 0
+            self._linked += len(self._parts[-1].strip()) if self._in_link else 0
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "hr":
@@ -126,7 +126,7 @@ class Page:
             self.elements.append(Element(element, kind, words, given.keys().isdisjoint(("class", "role"))))
             element, aside = len(self.elements) - 1, False
         elif not self._open_tags["pre"] and not self._open_tags["code"]:
-            aside = aside or tag == "label" or not ASIDE_WORDS.isdisjoint(words)
+            aside = aside or tag == "label" or (tag != "a" and not ASIDE_WORDS.isdisjoint(words))
         if tag == "a":
             is_anchor = self.elements[element].tag in HEADINGS and given.get("href", "").startswith("#")
             self._in_link = "href" in given and not is_anchor

@@ -9,12 +9,15 @@ long, punctuated text. For each page:
    level further out. This keeps the headings, lists and short lines of an article.
 4. *Threshold* the paths against the best, and return their blocks.
 
-Where a page names its parts, by ``nav``, ``article`` or a class like ``cookie-notice``, the names weigh in.
+Where a page names its parts, by ``nav``, ``article`` or a class like ``cookie-notice``, the names weigh in. A class
+is only a weight, which strong enough ratios overrule. Text that is spread over many like boxes after a headed body
+is a thread of replies, whatever it is called.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ _ASIDE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Marks of running text in Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = ".,;:!?…،؛؟।、。，！？；："
+_SENTENCE_ENDS = ".!?…؟।。！？"
 # Elements that lay out a page, as opposed to those that structure a text.
 _CONTAINERS = frozenset("article center div html main td".split())
 # Parts of a text that are often given a ``div`` of their own, only to style them.
@@ -39,7 +43,9 @@ _WRAPPED = frozenset("blockquote figure h2 h3 h4 h5 h6 pre table".split())
 _LINK_BOX_WORDS = frozenset("menu navigation related share sharing social".split())
 
 _ARTICLE_WEIGHT = 4.0
+_ASIDE_WEIGHT = 0.1
 _DECAY = 0.3
+_THREAD_BOXES = 3
 # Running text has at least this many characters, and at most this share of them in links.
 _PROSE_CHARS = 100
 _PROSE_LINKS = 0.1
@@ -51,9 +57,9 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
     Paths whose smoothed score reaches ``threshold`` times the best are content. Character references are
     decoded, white space inside a block becomes one space, and blocks are joined in page order by a blank line.
     Every input row gives one row; a null or empty page, or one with nothing but menus and the like, gives an
-    empty text. Other columns are ignored.
+    empty text. An empty table gives no rows. A ``text`` to keep gives way to the result; other columns are ignored.
     """
-    rows = pages.select(*map(named, keep), utf8("html").alias("_html"))
+    rows = pages.select(*map(named, keep), utf8("html").alias("_html")).drop("text")
 
     def extract(batch: pa.RecordBatch) -> Columns:
         texts = [main_text(html.decode(errors="replace"), threshold) for html in batch["_html"].to_pylist()]
@@ -72,16 +78,30 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     plain = sizes - [block.linked for block in page.blocks]
     marks = np.array([sum(map(block.text.count, _PUNCTUATION)) for block in page.blocks]) * plain / sizes
     own_text, own_size = (np.bincount(holders, amount, len(page.elements)).tolist() for amount in (plain, sizes))
-    tree = _Tree(_as_used(page.elements, own_text, own_size), own_text)
-    _, firsts, path_of = np.unique(np.array(tree.paths)[holders], return_index=True, return_inverse=True)
-
-    amounts = (None, plain, marks, sizes, np.array(tree.weights)[holders])
-    blocks, length, punctuation, total, weight = (np.bincount(path_of, amount) for amount in amounts)
-    text_ratio, punctuation_ratio = length / blocks, punctuation / blocks
-    is_title = np.array([page.elements[holder].tag == "h1" for holder in holders[firsts]])
-    eligible = (weight > 0) & ((2 * length > total) | is_title)
-    fused = np.sqrt(length * text_ratio) * ((punctuation + 1) * (punctuation_ratio + 1)) ** 0.25
-    fused *= eligible * weight / blocks
+    is_sentence = (plain >= _PROSE_CHARS) | [block.text[-1] in _SENTENCE_ENDS for block in page.blocks]
+    elements = _with_threads_aside(_as_used(page.elements, own_text, own_size), own_text)
+
+    # If the best path lies in parts of the article that are named as asides, it is scored again without those names.
+    while True:
+        tree = _Tree(elements, own_text, set(holders[is_sentence].tolist()))
+        _, firsts, path_of = np.unique(np.array(tree.paths)[holders], return_index=True, return_inverse=True)
+        amounts = (None, plain, marks, sizes, np.array(tree.weights)[holders])
+        blocks, length, punctuation, total, weight = (np.bincount(path_of, amount) for amount in amounts)
+        text_ratio, punctuation_ratio = length / blocks, punctuation / blocks
+        tags = [page.elements[holder].tag for holder in holders[firsts]]
+        is_title, is_named = np.array([tag == "h1" for tag in tags]), np.array(tree.named_aside)[holders[firsts]]
+        eligible = (weight > 0) & ((2 * length > total) | is_title)
+        fused = np.sqrt(length * text_ratio) * ((punctuation + 1) * (punctuation_ratio + 1)) ** 0.25
+        fused *= eligible * weight / blocks
+        # Sheer length must not outweigh a name, or enough comments always would.
+        doubt = _ASIDE_WEIGHT * (weight > blocks) * (length >= _PROSE_CHARS) * np.minimum(4 / blocks, 1) ** 0.75
+        claims = fused * np.where(is_named, doubt, 1) * [tag not in HEADINGS for tag in tags]
+        if not claims.any() or not is_named[claims.argmax()]:
+            break
+        for number in _lineage(elements, holders[firsts[claims.argmax()]]):
+            words = tuple(word for word in elements[number].words if word not in ASIDE_WORDS)
+            elements[number] = elements[number]._replace(words=words)
+    eligible, fused = eligible & ~is_named, fused * ~is_named
     if not fused.any():
         return ""
 
@@ -95,8 +115,8 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     affinity = np.where(is_title & (is_title.sum() == 1), 1 / _DECAY, np.where(is_bare, _DECAY, 1))
     inherited = np.where(holders == containers[fused.argmax()], 1, affinity[path_of]) * received[holders]
     smoothed = np.maximum(fused, np.bincount(path_of, inherited) / blocks)
-    content = eligible & (smoothed >= threshold * fused.max())
-    return "\n\n".join(block.text for block, chosen in zip(page.blocks, content[path_of]) if chosen)
+    content = (eligible & (smoothed >= threshold * fused.max()))[path_of] & (np.array(tree.weights)[holders] > 0)
+    return "\n\n".join(block.text for block, chosen in zip(page.blocks, content) if chosen)
 
 
 def _totals(elements: list[Element], own: Iterable[float]) -> list[float]:
@@ -132,11 +152,51 @@ def _as_used(elements: list[Element], own_text: list[float], own_size: list[floa
     return used
 
 
+def _lineage(elements: list[Element], number: int) -> Iterator[int]:
+    """An element and all that hold it, but for the page itself."""
+    while number:
+        yield number
+        number = elements[number].parent
+
+
+def _with_threads_aside(elements: list[Element], own_text: list[float]) -> list[Element]:
+    """The elements, with threads of replies as asides.
+
+    The body is the first element, outside any aside, that has a heading and paragraphs of running text. A thread is
+    what follows it as articles within an article, or as several like boxes that are not its own parts.
+    """
+    text = _totals(elements, own_text)
+    headings = _totals(elements, (element.tag in ("h1", "h2", "h3") for element in elements))
+    siblings, in_aside, in_article = defaultdict(list), [False], [False]
+    for number, (parent, tag, words, _) in enumerate(elements[1:], 1):
+        in_aside.append(in_aside[parent] or tag in _ASIDE_TAGS or tag == "header" or not ASIDE_WORDS.isdisjoint(words))
+        in_article.append(in_article[parent] or tag == "article")
+        if text[number] and not in_aside[number]:
+            siblings[parent, tag, words[:1]].append(number)
+    bodies = (
+        (parent, members[-1])
+        for (parent, tag, _), members in siblings.items()
+        if tag == "p" and headings[parent] and len(members) > 1 and sum(text[n] for n in members) >= _PROSE_CHARS
+    )
+    body, end = next(bodies, (0, len(elements)))
+    around, marked = {0, *_lineage(elements, body)}, elements.copy()
+    # What comes after a later title, or the start of a later article, belongs to that.
+    later = (n for n in range(end, len(elements)) if elements[n].tag in ("h1", "main", "article"))
+    limit = next((n for n in later if not in_article[elements[n].parent] and headings[n]), len(elements))
+    for (parent, tag, words), boxes in siblings.items():
+        is_own = parent == body or (words and words == elements[body].words[:1]) or any(headings[n] for n in boxes)
+        is_repeated = tag in ("article", "div") and len(boxes) >= _THREAD_BOXES and not is_own
+        if end < boxes[0] < limit and (is_repeated or tag == "article" and in_article[parent]):
+            for number in boxes if parent in around or 2 * sum(text[n] for n in boxes) < text[parent] else [parent]:
+                marked[number] = elements[number]._replace(tag="aside")
+    return marked
+
+
 class _Tree:
-    """A page's elements, parents first, with the number of each one's path and the weight of its names."""
+    """A page's elements, parents first: each one's path, the weight of its tags, and whether it is ``named_aside``."""
 
-    def __init__(self, elements: list[Element], own_text: list[float]):
-        self._elements = elements
+    def __init__(self, elements: list[Element], own_text: list[float], sentences: Collection[int]):
+        self._elements, self.named_aside = elements, [False]
         is_title = [element.tag in ("h1", "main") for element in elements]
         is_title[self._article_heading()] = True
         text, titled = _totals(elements, own_text), _totals(elements, is_title)
@@ -148,9 +208,9 @@ class _Tree:
             # Top-level containers, and an unnamed one with the title, differ from siblings that look alike.
             region = number if tag in _CONTAINERS and (parent == 0 or (number in headed and not words)) else 0
             self.paths.append(numbers.setdefault((self.paths[parent], tag, words, region), len(numbers) + 1))
-            is_aside = tag in _ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(words)
+            is_aside, is_lead = tag in _ASIDE_TAGS, tag in HEADINGS or titled[number] or number in sentences
             is_aside |= tag == "header" and not in_article[parent] and (parent == 0 or not titled[number])
-            is_aside |= elements[parent].tag == "header" and tag not in HEADINGS and not titled[number]
+            is_aside |= elements[parent].tag == "header" and not is_lead
             # Whatever wraps the title and most of the text is no aside, like a form around the whole page.
             is_wrapper = titled[number] and 2 * text[number] > text[0] and tag != "header"
             is_declared = tag in ("article", "main")
@@ -158,6 +218,7 @@ class _Tree:
             hints = (is_declared and not in_article[parent]) + is_headed + (is_declared and is_headed)
             weight = min(self.weights[parent] * _ARTICLE_WEIGHT**hints, _ARTICLE_WEIGHT**6)
             self.weights.append(0.0 if is_aside and not is_wrapper else weight)
+            self.named_aside.append(self.named_aside[parent] or not (is_wrapper or ASIDE_WORDS.isdisjoint(words)))
             self._decays.append(_DECAY if tag in _CONTAINERS and not in_article[parent] else 1.0)
             in_article.append(in_article[parent] or tag == "article")
 

@@ -124,6 +124,46 @@ def test_an_article_may_run_over_top_level_sections():
     assert main_text(bare).split("\n\n") == ["Ice", FIRST, SECOND, "So."]
 
 
+@pytest.mark.parametrize("name", ["story-body ad-free", "entry-content topic-social-science", "texte sans-promo"])
+@pytest.mark.parametrize("layout", ["<article><h1>{}</h1><div class='{}'>{}", "<div><h1>{}</h1><div class='{}'>{}"])
+def test_strong_ratios_overrule_a_misleading_name(layout, name):
+    title = "The winter in which the harbour froze, and what came of it"
+    page = layout.format(title, name, f"<p>{FIRST}<p>{SECOND}<div class='ad'>{FIRST}</div>")
+    assert main_text(f"<div class='cookie'>{SECOND * 3}</div>{page}").split("\n\n") == [title, FIRST, SECOND]
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f"<nav>{MENU}</nav><article class='post share-enabled'><p>{FIRST}<p>{SECOND}</article>", [FIRST, SECOND]),
+        (f"<article><header><h1>Ice</h1><p>By Ann<p>It froze.</header><p>{FIRST}", ["Ice", "It froze.", FIRST]),
+        ("<p>Start. <span class='advert'>Buy now, pay later!</span> End.</p>", ["Start. End."]),
+        (f"<nav>{MENU}</nav><div class='cookie'><p>{FIRST}<p>{SECOND}</div>", [""]),
+        (f"<article><h1>Ice</h1><p>{FIRST}<div id='comments'>{f'<p>{SECOND}' * 900}</div></article>", ["Ice", FIRST]),
+        (f"<div><h1>Ice</h1><div>{f'<div><p>{FIRST}</div>' * 5}</div></div>", ["Ice", *[FIRST] * 5]),
+    ],
+    ids=range(6),
+)
+def test_leads_inline_adverts_and_pages_of_one_kind(page, expected):
+    assert main_text(page).split("\n\n") == expected
+
+
+@pytest.mark.parametrize("box", ["div", "article"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h2>Ice</h2>{body}</div><div>{boxes}</div>",
+        "<div><div><h2>Ice</h2>{body}</div><div id='disqus_thread'>{boxes}</div></div>",
+        "<article><h1>Ice</h1>{body}<section id='kommentare'><h2>Kommentare</h2>{boxes}</section></article>",
+        "<main><h1>Ice</h1>{body}<div id='avis'>{boxes}</div></main>",
+        "<article><h1>Ice</h1>{body}<article>{boxes}</article></article>",
+    ],
+)
+def test_threads_of_replies_go_whatever_they_are_called(layout, box):
+    boxes = f"<{box}><b>Ann</b><p>{'Well said, and so true. ' * 9}</p></{box}>" * 12
+    assert main_text(layout.format(body=f"<p>{FIRST}<p>{SECOND}", boxes=boxes)).split("\n\n") == ["Ice", FIRST, SECOND]
+
+
 def test_extreme_pages():
     assert main_text("<div><b>" * 20_000 + FIRST) == FIRST
     assert main_text(f"<p>&#{'9' * 5000};") == "�"
@@ -147,6 +187,6 @@ def test_corpus_pages_give_their_articles(spark, corpus):
 def test_awkward_rows(spark):
     rows = [(1, None), (2, ""), (3, "<p>x"), (3, "<p>x"), (None, "<p>x"), (4, f"<p>{FIRST}" * 12_000)]
     pages = documents(spark, rows).withColumnRenamed("text", "html").selectExpr("*", "'extra' as text")
-    found = sorted((row.text for row in extract_main_text(pages, ["doc_id"]).collect()), key=len)
+    found = sorted((row.text for row in extract_main_text(pages, ["doc_id", "text"]).collect()), key=len)
     assert found == ["", "", "x", "x", "x", "\n\n".join([FIRST] * 12_000)]
     assert extract_main_text(pages.limit(0), ["doc_id"]).collect() == []
