@@ -1,13 +1,14 @@
 """Language identification by a recurrent network over bytes (see ``recurrent``).
 
-The network is fitted on a bounded sample. Prediction labels every byte of every text, without a shuffle. Texts
-are read in consecutive windows as long as those of training, so that windows of short and very long texts
-advance side by side, and a document's probabilities are the mean over all its bytes.
+The network is fitted on a bounded sample of whole documents. Prediction labels every byte of every text, without a
+shuffle, and a document's probabilities are the mean over all its bytes. Texts are read in overlapping windows, so
+that those of short and very long texts advance side by side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quirelab.functions.batches import Columns, Ragged, replacing, run_starts, span_indexes, to_lists
+from quirelab.functions.batches import Columns, Ragged, as_schema, replacing, run_starts, span_indexes, to_lists
 from quirelab.functions.draws import DEFAULT_SEED, uniform
 from quirelab.llm.optimiser import minimise
 from quirelab.llm.recurrent import PAD, ByteNetwork
 from quirelab.llm.tables import look_up, named
-from quirelab.llm.texts import from_binary, map_slices, utf8
+from quirelab.llm.texts import SLICE_BYTES, from_binary, map_slices, utf8
 from quirelab.session import materialize
 
 UNDETERMINED = "und"
-WINDOW = 64
+# How many bytes an error is propagated back through.
+TRAINING_WINDOW = 64
 _WINDOWS_PER_STEP = 512
 _WINDOWS_PER_UPDATE = 64
 
@@ -38,84 +40,101 @@ class LanguageModel(NamedTuple):
 
 def fit_languages(
     docs: DataFrame,
-    per_language: int = 1000,
+    per_language: int = 100,
     max_rows: int = 100_000,
-    excerpt_bytes: int = 256,
+    max_bytes: int = 64 << 20,
     hidden: int = 16,
     steps: int = 200,
     seed: int = DEFAULT_SEED,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``; rows with a null language or without a letter are ignored.
 
-    The fit uses a seeded sample of about ``per_language`` documents of each language and at most ``max_rows`` in
-    all, each by ``excerpt_bytes`` from a random place. Many languages call for more ``hidden`` units and ``steps``.
+    The fit uses a seeded sample of about ``per_language`` whole documents of each language, with at most
+    ``max_rows`` rows and ``max_bytes`` of text in all. It goes through every byte of them in epochs, as many as it
+    takes to make at least ``steps`` updates. Many languages call for more ``hidden`` units. An empty table gives a
+    model without languages.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset=["lang"])
     counted = look_up(labelled, materialize(labelled.groupBy("lang").count()), "lang", load="count")
     # A uniform draw times the language's size is about the row's place in a shuffle of that language.
-    drawn = counted.withColumn("place", uniform(seed, "language", "doc_id") * F.col("count"))
-    start = uniform(seed, "excerpt", "doc_id") * F.greatest(F.length(utf8()) - excerpt_bytes + 1, F.lit(1))
-    excerpt = F.substring(utf8(), start.cast("int") + 1, F.lit(excerpt_bytes)).alias("text")
-    excerpts = drawn.where((F.col("place") < per_language) & _has_letter()).select("place", "lang", excerpt)
-    sample = excerpts.orderBy("place", "lang").limit(max_rows).toArrow()
+    placed = counted.withColumn("place", uniform(seed, "language", "doc_id") * F.col("count"))
+    drawn = placed.where((F.col("place") < per_language) & _has_letter() & (F.length(utf8()) <= max_bytes))
+    drawn = materialize(drawn.select("place", "lang", F.length(utf8()).alias("size"), utf8().alias("text")))
+    sizes = drawn.drop("text").orderBy("place", "lang", "size").limit(max_rows).toArrow()["size"].to_numpy()
+    sample = drawn.orderBy(*drawn.columns).limit(int(np.searchsorted(sizes.cumsum(), max_bytes, "right"))).toArrow()
+
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(hidden, max(len(languages), 1), random)
-    windows, symbols = cut_windows(from_binary(sample["text"]))
-    labels = labels[windows.owners()]
+    windows, symbols = cut_windows(from_binary(sample["text"]), TRAINING_WINDOW)
+    labels, per_epoch = labels[windows.owners()], math.ceil(len(symbols) / _WINDOWS_PER_UPDATE)
 
-    def gradients() -> list[np.ndarray]:
-        chosen = random.integers(len(labels), size=_WINDOWS_PER_UPDATE)
-        found = network.gradients(symbols[chosen].T, labels[chosen])
-        norm = sum(np.square(part).sum() for part in found) ** 0.5
-        return [part / max(norm, 1.0) for part in found]
+    def updates() -> Iterator[list[np.ndarray]]:
+        while True:
+            for chosen in np.array_split(random.permutation(len(symbols)), per_epoch):
+                found = network.gradients(symbols[chosen].T, labels[chosen])
+                norm = sum(np.square(part).sum() for part in found) ** 0.5
+                yield [part / max(norm, 1.0) for part in found]
 
     if len(languages) > 1:
-        minimise(network, gradients, steps, 0.04)
+        minimise(network, updates().__next__, math.ceil(steps / per_epoch) * per_epoch, 0.04)
     return LanguageModel(languages.tolist(), network)
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",), spans: bool = False
+    docs: DataFrame,
+    model: LanguageModel,
+    keep: Sequence[str] = ("doc_id",),
+    spans: bool = False,
+    window: int | None = 256,
+    overlap: int = 16,
 ) -> DataFrame:
     """The columns in ``keep``, each whole text's ``language``, its ``score``, and all ``probabilities``.
 
-    ``spans`` adds the runs of bytes with one label, as ``start``, ``length`` and ``language``, for mixed texts.
+    The network labels a ``window`` of bytes at a time, and reads ``overlap`` more on each side to build up its
+    state. ``window=None`` runs it over each text uncut, which is exact but far slower. ``spans`` adds the runs of
+    bytes with one label, as ``start``, ``length`` and ``language``, for mixed texts.
+
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-    Ties go to the language that sorts first. Every input row gives one row. Other columns are ignored.
+    Ties go to the language that sorts first. Every input row gives one row, so an empty table gives none. A column
+    to ``keep`` that is named like a result gives way to it. Other columns are ignored.
     """
+    added = "language string, score double, probabilities array<double>"
+    added += ", spans array<struct<start bigint, length bigint, language string>>" if spans else ""
     rows = docs.select(*map(named, keep), F.when(_has_letter(), utf8()).otherwise(F.lit(b"")).alias("_text"))
+    rows = rows.drop(*as_schema(added).names)
     names, n_languages = pa.array([*model.languages, UNDETERMINED]), len(model.languages)
 
     def identify(batch: pa.RecordBatch) -> Columns:
         texts = from_binary(batch["_text"])
-        windows, symbols = cut_windows(texts)
-        sums, labels = np.zeros((len(symbols), len(model.network.bias))), np.zeros(symbols.shape, np.int32)
+        length = window or max(int(texts.lengths.max()), 1)
+        (windows, symbols), own = cut_windows(texts, length, overlap), slice(overlap, overlap + length)
+        real = symbols[:, own] != PAD
+        sums, labels = np.zeros((len(symbols), len(model.network.bias))), np.zeros(real.shape, np.int32)
         for first in range(0, len(symbols), _WINDOWS_PER_STEP):
             some = slice(first, first + _WINDOWS_PER_STEP)
-            by_position = model.network.probabilities(symbols[some].T)
-            by_position *= (symbols[some].T != PAD)[:, None]
+            by_position = model.network.probabilities(symbols[some].T)[own]
+            by_position *= real[some].T[:, None]
             sums[some] = by_position.sum(axis=0).T
             if spans:
                 labels[some] = by_position.argmax(axis=1).T
         pooled = (windows.sums(sums) / np.maximum(texts.lengths, 1)[:, None]).clip(0, 1)
         language, pooled = np.where(texts.lengths > 0, pooled.argmax(axis=1), n_languages), pooled[:, :n_languages]
         found = [*batch.columns[:-1], names.take(language), pooled.max(axis=1, initial=0), to_lists(pooled)]
-        return [*found, _runs(Ragged(texts.lengths, labels[symbols != PAD]), names)] if spans else found
+        return [*found, _runs(Ragged(texts.lengths, labels[real]), names)] if spans else found
 
-    added = "language string, score double, probabilities array<double>"
-    added += ", spans array<struct<start bigint, length bigint, language string>>" if spans else ""
-    return map_slices(rows, lambda: identify, replacing(rows, "_text", added), "_text")
+    return map_slices(rows, lambda: identify, replacing(rows, "_text", added), "_text", SLICE_BYTES if window else 0)
 
 
-def cut_windows(texts: Ragged) -> tuple[Ragged, np.ndarray]:
-    """The lengths of each text's windows, and all windows as rows of symbols; a text's last one is padded."""
-    counts = -(-texts.lengths // WINDOW)
-    passed = WINDOW * span_indexes(np.zeros_like(counts), counts)
-    windows = Ragged(counts, np.minimum(np.repeat(texts.lengths, counts) - passed, WINDOW))
-    symbols = np.full((len(passed), WINDOW), PAD, np.int16)
-    symbols[np.arange(WINDOW) < windows.values[:, None]] = texts.values
-    return windows, symbols
+def cut_windows(texts: Ragged, length: int, overlap: int = 0) -> tuple[Ragged, np.ndarray]:
+    """Where each text's windows start, and all windows as rows of symbols, padded beyond the ends of their text."""
+    counts = -(-texts.lengths // length)
+    room = counts * length + 2 * overlap
+    padded, firsts = np.full(room.sum() + length + 2 * overlap, PAD, np.int16), np.cumsum(room) - room
+    padded[span_indexes(firsts + overlap, texts.lengths)] = texts.values
+    windows = Ragged(counts, length * span_indexes(np.zeros_like(counts), counts))
+    every_start = np.lib.stride_tricks.sliding_window_view(padded, length + 2 * overlap)
+    return windows, every_start[np.repeat(firsts, counts) + windows.values]
 
 
 def _runs(labels: Ragged, names: pa.Array) -> pa.Array:
