@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelab.llm.tables import look_up
-from quirelab.session import scratch_table
+from quirelab.session import Relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,11 +14,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A round ties the smaller neighbours of each node to the smallest of them, and lets each node skip to its
     parent's parent. Minima are taken before the shuffle and lookups are salted, so a star with a third of all
-    nodes is no hot key. Every round is stored, and long chains take a logarithmic number of them.
+    nodes is no hot key. Every round is stored until the next is, and long chains take a logarithmic number of them.
     """
     edges = links.select(F.col("high").alias("node"), F.col("low").alias("parent"))
+    of_roots, of_edges = Relay(), Relay()
     while True:
-        roots = scratch_table(edges.groupBy("node").agg(F.min("parent").alias("root")))
+        roots = of_roots.store(edges.groupBy("node").agg(F.min("parent").alias("root")))
         above = roots.select(F.col("node").alias("parent"), F.col("root").alias("above"))
         known = look_up(look_up(edges, roots, "node"), above, "parent", "left")
         is_best, further = F.col("parent") == F.col("root"), F.coalesce("above", "parent")
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.when(is_best, further).otherwise(F.least(further, "root")).alias("parent"),
             (~is_best | F.col("above").isNotNull()).alias("changed"),
         )
-        edges = scratch_table(moved)
+        edges = of_edges.store(moved)
         if edges.where("changed").isEmpty():
             return roots
         edges = edges.where("node != parent")

@@ -7,7 +7,8 @@ import numpy as np
 from quirelab.functions.batches import Ragged, run_starts, span_indexes
 from quirelab.llm.texts import hash_words, scramble, split_words
 
-BITMAP_BITS = 2048
+MIN_BITMAP_BITS = 2048
+BITS_PER_SHINGLE = 4
 
 
 def shingle_sets(texts: Ragged, width: int) -> tuple[Ragged, np.ndarray]:
@@ -65,15 +66,28 @@ def first_in_buckets(groups: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
     return *np.divmod(pairs, len(groups)), counts
 
 
-def parity_bitmaps(sets: Ragged, hashes: np.ndarray) -> np.ndarray:
-    """One row of bytes per set, in which each shingle flips one bit.
+def parity_bitmaps(sets: Ragged, hashes: np.ndarray) -> Ragged:
+    """A bitmap per set, as 64-bit words, in which each shingle flips one bit.
 
-    Two rows differ in at most as many bits as their sets do in shingles (Sandes, Teodoro and Melo 2020).
+    Two bitmaps differ in at most as many bits as their sets do in shingles (Sandes, Teodoro and Melo 2020). Their
+    size is a power of two that grows with the set, so the bound is as sharp for books as for short texts.
     """
-    flips = np.zeros(len(sets) * BITMAP_BITS // 8, np.uint8)
-    bit = sets.owners() * BITMAP_BITS + (hashes % np.uint64(BITMAP_BITS)).astype(np.int64)
-    np.bitwise_xor.at(flips, bit >> 3, (1 << (bit & 7)).astype(np.uint8))
-    return flips.reshape(len(sets), BITMAP_BITS // 8)
+    n_words = 1 << np.ceil(np.log2(np.maximum(BITS_PER_SHINGLE * sets.lengths, MIN_BITMAP_BITS) / 64)).astype(np.int64)
+    bitmaps, hashes = Ragged(n_words, np.zeros(n_words.sum(), np.uint64)), hashes.view(np.int64)
+    word = np.repeat(bitmaps.offsets[:-1], sets.lengths) + (hashes >> 6 & np.repeat(n_words - 1, sets.lengths))
+    np.bitwise_xor.at(bitmaps.values, word, (1 << (hashes & 63)).view(np.uint64))
+    return bitmaps
+
+
+def differing_bits(bitmaps: Ragged, one: int, others: np.ndarray) -> np.ndarray:
+    """In how many bits one bitmap differs from each of the others. The longer of two is folded onto the shorter."""
+    own, differing = bitmaps.values[bitmaps.offsets[one] : bitmaps.offsets[one + 1]], np.zeros(len(others), np.int64)
+    for size in set(bitmaps.lengths[others].tolist()):
+        alike, common = bitmaps.lengths[others] == size, min(size, len(own))
+        theirs = bitmaps.values[bitmaps.offsets[others[alike], None] + np.arange(size)]
+        folded = np.bitwise_xor.reduce(theirs.reshape(len(theirs), -1, common), axis=1)
+        differing[alike] = np.bitwise_count(folded ^ np.bitwise_xor.reduce(own.reshape(-1, common))).sum(axis=1)
+    return differing
 
 
 def reaches(sizes: np.ndarray, different: np.ndarray, percent: int) -> np.ndarray:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from quirelab.functions.batches import Columns, list_lengths, map_batches, to_lists, to_numpy
 from quirelab.llm.components import connected_components
 from quirelab.llm.minhash import (
-    BITMAP_BITS,
     confirm,
+    differing_bits,
     first_in_buckets,
     half_keys,
     parity_bitmaps,
@@ -36,6 +36,8 @@ from quirelab.operators.joins import maybe_among, salted_join
 from quirelab.session import materialize, scratch_table
 
 _MEMBERS_PER_STEP = 1 << 15
+# A document takes one place in a tile for every so many shingles, since its bitmap grows with them.
+_SHINGLES_PER_PLACE = 8192
 
 
 def near_duplicates(
@@ -49,7 +51,7 @@ def near_duplicates(
     Each collection has ``halves`` half-keys of ``rows`` minhashes; a lower ``percent`` needs fewer ``rows``.
 
     A null or blank text has an empty set and is linked to nothing. Repeated rows are one document and get one
-    result each. Rows with a null ``doc_id`` take no part. Other columns are ignored.
+    result each. Rows with a null ``doc_id`` take no part, and an empty table gives no rows. Other columns are ignored.
     """
     texts = identified(docs).select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
     sketches = scratch_table(_sketch(texts, shingle_words, halves, rows))
@@ -86,7 +88,8 @@ def _sketch(texts: DataFrame, shingle_words: int, halves: int, rows: int) -> Dat
     def sketch(batch: pa.RecordBatch) -> Columns:
         sets, hashes = shingle_sets(from_binary(batch["text"]), shingle_words)
         left, right = np.hsplit(half_keys(sets, hashes, 2 * halves, rows), 2)
-        bitmaps = to_binary(np.arange(len(sets) + 1) * BITMAP_BITS // 8, parity_bitmaps(sets, hashes).ravel())
+        flips = parity_bitmaps(sets, hashes)
+        bitmaps = to_binary(flips.offsets, flips.values)
         return [batch["doc_id"], batch["digest"], sets.lengths, to_lists(left), to_lists(right.astype("i4")), bitmaps]
 
     schema = "doc_id bigint, digest binary, size bigint, left array<bigint>, right array<int>, bitmap binary"
@@ -181,7 +184,7 @@ def _tile_pairs(members: DataFrame, percent: int, tile: int, likeliest_only: boo
     Among the members of a left half, those outside its largest component probe all members, ``tile`` against
     ``tile`` at a time. The largest component is never compared with itself.
     """
-    components = members.groupBy("half", "root").count()
+    components = members.groupBy("half", "root").agg(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)).alias("count"))
     largest = F.max(F.struct("count", "root")).alias("largest")
     groups = materialize(components.groupBy("half").agg(F.sum("count").alias("n"), largest).where("n > largest.count"))
     members = look_up(members, groups, "half", load="n")
@@ -204,14 +207,13 @@ def _tile_pairs(members: DataFrame, percent: int, tile: int, likeliest_only: boo
     def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
         *columns, bitmaps = batch["members"].flatten().flatten()
         probing, ids, roots, sizes, right = map(to_numpy, columns)
-        bitmaps = from_binary(bitmaps, np.uint64).values.reshape(len(ids), -1)
+        bitmaps = from_binary(bitmaps, np.uint64)
         found = set()
         for group in np.split(np.arange(len(ids)), np.cumsum(list_lengths(batch["members"]))[:-1]):
             everyone = group[~probing[group]]
             for probe in group[probing[group]]:
                 mates = everyone[(roots[everyone] != roots[probe]) & (right[everyone] == right[probe]).any(axis=1)]
-                different = np.bitwise_count(bitmaps[mates] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
-                different = np.maximum(different, np.abs(sizes[mates] - sizes[probe]))
+                different = np.maximum(differing_bits(bitmaps, probe, mates), np.abs(sizes[mates] - sizes[probe]))
                 possible = reaches(sizes[mates] + sizes[probe], different, percent)
                 partners = ids[mates[possible]]
                 partners = partners[np.lexsort([partners, different[possible]])[: 1 if likeliest_only else None]]
