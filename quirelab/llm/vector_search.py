@@ -1,11 +1,18 @@
 """Nearest neighbours by cosine: a small-world graph per shard (see ``hnsw``), with the shards' results merged.
 
-Rows are dealt to shards by a hash of their id, so copies of one vector never crowd a task. An index is a plain
-table, one row per shard, that can be written and read again. Each block of queries meets each shard once.
+Rows are filed in cells around centres that are fitted on a bounded sample. A crowded cell is dealt out to several
+shards by a hash of the id, so copies of one vector never crowd a task. An index is a plain table, one row per shard,
+that can be written and read again. A query goes only to the shards of its nearest cells: as many as trial queries
+show to be needed for the recall that is asked for.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,14 +20,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quirelab.functions.batches import Columns, Ragged, map_cogroups, span_indexes, to_batch, to_numpy, unit_rows
+from quirelab.functions.batches import (
+    Columns,
+    Ragged,
+    map_batches,
+    map_cogroups,
+    span_indexes,
+    to_batch,
+    to_numpy,
+    unit_rows,
+)
 from quirelab.llm.hnsw import Graph
 from quirelab.llm.texts import scramble, to_binary
+from quirelab.operators.joins import attach
 from quirelab.operators.ordering import top_per_group
+from quirelab.session import materialize
 
-INDEX_SCHEMA = """shard int, width int, degree int, layer_sizes array<int>, neighbours array<int>,
-    vectors array<double>, copies array<int>, vec_ids array<bigint>"""
+INDEX_SCHEMA = """width int, cell int, shard int, degree int, centre array<float>, layer_sizes array<int>,
+    neighbours array<int>, vectors array<double>, copies array<int>, vec_ids array<bigint>"""
 
+_CELL = ["width", "cell"]
+_SAMPLED_PER_CELL = 32
+_REFINEMENTS = 8
 _FLAT_ARRAYS = ("layer_sizes", "neighbours", "vectors", "copies", "vec_ids")
 _SCORES_PER_STEP = 1 << 21
 
@@ -34,16 +55,39 @@ def searchable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & (largest > 0) & (largest < float("inf")) & whole)
 
 
-def build_index(rows: DataFrame, shard_rows: int = 10_000, degree: int = 16, beam: int = 64) -> DataFrame:
-    """Index every ``searchable`` row, in shards of about ``shard_rows``; nothing is fitted on a sample.
+class _Cells(NamedTuple):
+    """The cells of one width: their numbers, unit centres and numbers of rows."""
+
+    numbers: np.ndarray
+    centres: np.ndarray
+    sizes: np.ndarray
+
 
-    A shard's row holds flat arrays: the graph's ``neighbours``, each node's original vector, and the ids of the
-    ``copies`` that the node stands for. Vectors of another width get a graph of their own. A repeated row counts
-    once, and other columns are ignored.
+def build_index(
+    rows: DataFrame, shard_rows: int = 10_000, degree: int = 16, beam: int = 64, max_cells: int = 4096
+) -> DataFrame:
+    """Index every ``searchable`` row, in shards of about ``shard_rows``; an empty table gives an empty index.
+
+    There is a cell for every ``shard_rows`` rows, up to ``max_cells``. Their centres are fitted on a sample of 32
+    rows per cell. A shard's row holds flat arrays: the graph's ``neighbours``, each node's original vector, and the
+    ids of the ``copies`` that the node stands for. Vectors of another width get cells of their own. A repeated row
+    counts once, and other columns are ignored.
     """
     n_shards, schema = rows.count() // shard_rows + 1, to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
+    usable = searchable(rows).withColumn("width", F.size("embedding"))
+    sample = usable.orderBy(F.xxhash64("vec_id", "embedding")).limit(_SAMPLED_PER_CELL * min(n_shards, max_cells))
+    batches = sample.toArrow().combine_chunks().to_batches() if n_shards > 1 else []
+    fitted = {width: _fit_centres(units) for batch in batches for width, _, units in _by_width(batch)}
+    shared = rows.sparkSession.sparkContext.broadcast(fitted)
+
+    def centres(width: int) -> np.ndarray:
+        return shared.value.get(width, np.zeros((1, width), np.float32))
+
+    def nearest_cell(width: int, units: np.ndarray) -> Ragged:
+        return Ragged(np.ones(len(units), int), (units @ centres(width).T).argmax(axis=1))
 
     def build(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        width, cell, number = (value.as_py() for value in key)
         ids, firsts = np.unique(shard["vec_id"].to_numpy(), return_index=True)
         order = np.argsort(scramble(ids.view(np.uint64)))
         ids, vectors = ids[order], to_numpy(shard["embedding"].combine_chunks())[firsts[order]]
@@ -53,29 +97,106 @@ def build_index(rows: DataFrame, shard_rows: int = 10_000, degree: int = 16, bea
         graph = Graph.build(unit_rows(_rescaled(vectors)), degree, beam)
         by_node = ids[np.lexsort([ids, node_of])]
         arrays = [graph.layer_sizes, graph.neighbours, vectors.ravel(), np.bincount(node_of), by_node]
-        lists = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays]
-        return pa.Table.from_batches([to_batch([[key[0].as_py()], [key[1].as_py()], [degree], *lists], schema)])
+        lists = [pa.ListArray.from_arrays([0, len(array)], array) for array in [centres(width)[cell], *arrays]]
+        return pa.Table.from_batches([to_batch([[width], [cell], [number], [degree], *lists], schema)])
 
-    placed = {"shard": F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"), "width": F.size("embedding")}
-    dealt = searchable(rows).withColumns(placed).repartitionById(n_shards, "shard")
-    return dealt.groupBy("shard", "width").applyInArrow(build, INDEX_SCHEMA)
+    filed = _in_cells(usable, nearest_cell)
+    ways = filed.groupBy(*_CELL).agg(F.greatest(F.round(F.count("*") / shard_rows), F.lit(1)).cast("int").alias("ways"))
+    dealt = attach(filed, ways, _CELL).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("ways")).cast("int"))
+    return dealt.repartition(4 * n_shards, *_CELL, "shard").groupBy(*_CELL, "shard").applyInArrow(build, INDEX_SCHEMA)
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int, beam: int | None = 192, block_rows: int = 20_000
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    beam: int | None = 192,
+    block_rows: int = 20_000,
+    recall: float | None = 0.98,
 ) -> DataFrame:
     """Each ``searchable`` query's ``k`` nearest rows in a stored index: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    The graphs propose ``beam`` nodes per shard, and ``score`` is their cosine on the original vectors in double
-    precision. ``beam=None`` compares with every row instead, which is exact. A query never finds its own id, or
-    a vector of another width. Ties go to the smaller id. With fewer than ``k`` candidates all are returned.
+    A query visits its nearest ``cells_to_visit`` for this ``recall``, or all cells for None. The graphs propose
+    ``beam`` nodes per shard, and ``score`` is their cosine on the original vectors in double precision. ``beam=None``
+    compares with every row of every cell instead, which is exact. A query never finds its own id, or a vector of
+    another width. Ties go to the smaller id. With fewer than ``k`` candidates all are returned.
     """
-    n_blocks = queries.count() // block_rows + 1
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    asked = searchable(queries).dropDuplicates(["vec_id"]).withColumn("width", F.size("embedding"))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
-    shards = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    n_visits = cells_to_visit(index, queries, k, recall) if beam and recall else None
+    found = _search(index, queries, k, beam, block_rows, n_visits)
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def cells_to_visit(index: DataFrame, queries: DataFrame, k: int, recall: float, n_trials: int = 100) -> int:
+    """How many of a query's nearest cells hold ``recall`` of its true neighbours, by exact search for a few queries."""
+    cells = _cells_of(index)
+    if all(len(of_width.numbers) == 1 for of_width in cells.values()):
+        return 1
+    trials = materialize(searchable(queries).dropDuplicates(["vec_id"]).orderBy(F.hash("vec_id")).limit(n_trials))
+    vectors, places = {row.vec_id: np.array([row.embedding]) for row in trials.collect()}, []
+    for row in _search(index, trials, k, None, n_trials, None).collect():
+        numbers, centres, _ = cells[vectors[row.query_id].size]
+        closeness = centres @ unit_rows(_rescaled(vectors[row.query_id]))[0]
+        places.append((closeness >= closeness[numbers == row.cell]).sum())
+    return math.ceil(np.quantile(places or [1], recall))
+
+
+def _by_width(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """Each width in a batch, its rows, and their unit vectors."""
+    widths = batch["width"].to_numpy()
+    for width in np.unique(widths).tolist():
+        rows = batch.filter(widths == width)
+        yield width, rows, unit_rows(_rescaled(to_numpy(rows["embedding"]))).astype(np.float32)
+
+
+def _fit_centres(units: np.ndarray) -> np.ndarray:
+    """Spherical k-means on unit vectors that are in random order."""
+    centres = units[: max(len(units) // _SAMPLED_PER_CELL, 1)]
+    parts = np.array_split(units, len(units) * len(centres) // _SCORES_PER_STEP + 1)
+    for _ in range(_REFINEMENTS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts]), units)
+        centres = unit_rows(sums).astype(np.float32)
+    return np.unique(centres, axis=0)
+
+
+def _cells_of(index: DataFrame) -> dict[int, _Cells]:
+    """The cells by width. They are at most ``max_cells``, and one for each width that the sample lacked."""
+    listed = index.groupBy(*_CELL).agg(F.first("centre"), F.sum(F.size("vec_ids"))).collect()
+    by_width = groupby(sorted(listed), key=lambda row: row.width)
+    return {width: _Cells(*map(np.array, zip(*(row[1:] for row in rows)))) for width, rows in by_width}
+
+
+def _in_cells(rows: DataFrame, choose: Callable[[int, np.ndarray], Ragged]) -> DataFrame:
+    """Each row once for every ``cell`` that ``choose`` gives its width and unit vector."""
+
+    def file(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for first in range(0, batch.num_rows, 1024):
+            for width, some, units in _by_width(batch.slice(first, 1024)):
+                yield [*some.columns, choose(width, units).to_arrow()]
+
+    listed = map_batches(rows, file, "vec_id bigint, embedding array<double>, width int, cells array<int>")
+    return listed.select(*rows.columns, F.explode("cells").alias("cell"))
+
+
+def _search(
+    index: DataFrame, queries: DataFrame, k: int, beam: int | None, block_rows: int, n_visits: int | None
+) -> DataFrame:
+    """The ranked results, with their ``cell``. A shard travels once for each block of the queries that visit it."""
+    shared = index.sparkSession.sparkContext.broadcast(_cells_of(index))
+
+    def nearest_cells(width: int, units: np.ndarray) -> Ragged:
+        numbers, centres, sizes = shared.value.get(width) or (np.zeros(0, int), units[:0], np.zeros(0))
+        order = np.argsort(-(units @ centres.T), kind="stable")
+        # A query goes on until it has met enough rows, however small the cells are.
+        visited = (np.arange(len(sizes)) < (n_visits or len(sizes))) | (sizes[order].cumsum(axis=1) - sizes[order] <= k)
+        return Ragged(visited.sum(axis=1), numbers[order[visited]])
+
+    distinct = searchable(queries).dropDuplicates(["vec_id"]).withColumn("width", F.size("embedding"))
+    visits = _in_cells(materialize(distinct), nearest_cells)
+    loads = materialize(visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks")))
+    asked = attach(visits, loads.join(index.select(*_CELL, "shard"), _CELL), _CELL)
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")))
+    shards = attach(index, loads, _CELL).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
 
     def search(shard: pa.RecordBatch, block: pa.RecordBatch) -> Columns:
         flat = {name: shard[name].flatten().to_numpy() for name in _FLAT_ARRAYS}
@@ -83,18 +204,22 @@ def nearest_neighbours(
         points = _rescaled(to_numpy(block["embedding"]))
         graph = Graph(unit_rows(vectors), flat["layer_sizes"], shard["degree"][0].as_py(), flat["neighbours"])
         members, found = Ragged(flat["copies"], flat["vec_ids"]), []
-        step = max(_SCORES_PER_STEP // (vectors.shape[1] * (max(beam, k + 1) if beam else len(vectors))), 1)
+        step = max(_SCORES_PER_STEP // (vectors.shape[1] * max(beam, k + 1) if beam else len(vectors)), 1)
         for first in range(0, len(points), step):
             some, own = points[first : first + step], block["vec_id"].to_numpy()[first : first + step]
-            everything = np.broadcast_to(np.arange(len(vectors)), (len(some), len(vectors)))
-            nodes = graph.search(unit_rows(some), max(beam, k + 1)) if beam else everything
-            found.append(_best(own, nodes, _cosines(some, vectors, nodes), members, k))
-        return [np.concatenate(column) for column in zip(*found)]
-
-    schema = "query_id bigint, vec_id bigint, score double"
-    found = map_cogroups(shards, asked, ["shard", "width", "block"], search, schema)
-    merged = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return merged.select("query_id", "rank", "vec_id", "score")
+            if beam:
+                nodes = graph.search(unit_rows(some), max(beam, k + 1))
+                found.append(_best(own, nodes, _cosines(some, vectors, nodes), members, k))
+                continue
+            for at, rough in enumerate(unit_rows(some) @ unit_rows(vectors).T):
+                nodes = np.flatnonzero(rough >= np.sort(rough)[-k - 1 :][0] - 1e-12)[None]
+                found.append(_best(own[[at]], nodes, _cosines(some[[at]], vectors, nodes), members, k))
+        columns = [np.concatenate(column) for column in zip(*found)]
+        return [*columns, np.full(len(columns[0]), shard["cell"][0].as_py())]
+
+    schema = "query_id bigint, vec_id bigint, score double, cell int"
+    found = map_cogroups(shards, asked, [*_CELL, "shard", "block"], search, schema)
+    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, k: int, beam: int = 192) -> float:

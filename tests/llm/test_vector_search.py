@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quirelab.llm import queries
-from quirelab.llm.vector_search import build_index, measure_recall, nearest_neighbours
+from quirelab.llm.vector_search import build_index, cells_to_visit, measure_recall, nearest_neighbours
 from quirelab.session import materialize, small_table
 
 
@@ -33,10 +33,25 @@ def test_recall_of_a_stored_index_with_copies_and_a_tight_cluster(spark, tmp_pat
     rows = embeddings(spark, enumerate(vectors.tolist()))
     build_index(rows, shard_rows=4000).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    assert index.agg(F.count("*"), F.sum(F.size("vec_ids"))).first() == (3, 9000)
+    sizes = [size for (size,) in index.select(F.size("vec_ids")).collect()]
+    assert len(sizes) >= 3 and sum(sizes) == 9000 and max(sizes) < 6000
     assert measure_recall(index, rows.where("vec_id % 50 = 0"), 5) >= 0.95
 
 
+def test_queries_visit_few_of_many_shards_and_keep_their_recall(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(60, 16))[random.integers(60, size=6000)] + random.normal(size=(6000, 16)) / 2
+    vectors = np.vstack([vectors, np.ones((3000, 16))]).astype(np.float32)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index, asking = materialize(build_index(rows, shard_rows=200)), rows.where("vec_id % 10 = 0 and vec_id < 6000")
+    n_shards, n_cells, largest = index.agg(F.count("*"), F.count_distinct("cell"), F.max(F.size("vec_ids"))).first()
+    assert n_shards > n_cells > 20 and largest <= 300 and cells_to_visit(index, asking, 5, 0.98) < n_cells / 5
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    truth = {(q, row) for q in range(0, 6000, 10) for row in np.argsort(-units @ units[q])[1:6].tolist()}
+    found = {(row.query_id, row.vec_id) for row in nearest_neighbours(index, asking, 5).collect()}
+    assert len(found) == len(truth) and len(found & truth) > 0.95 * len(truth)
+
+
 def test_ties_unusable_vectors_and_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
     usable = [*enumerate([[1.0, 0.0], [2.0, 0.0], [1.0, 0.0], [-1.0, 0.0], [1.0, 0.0, 0.0]], 1), (3, [1.0, 0.0])]
