@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: quality, exact copies, near copies, repeated passages, packing.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last return the
-columns of ``docs``, extra ones included. In every stage a null text counts as empty and stays null, and an empty
-table gives an empty table. The deduplication stages drop rows without a ``doc_id``.
+columns of ``docs``, extra ones included. In every stage a null text counts as empty and stays null, a text of any
+length is read whole, and an empty table gives an empty table. The deduplication stages drop rows without a ``doc_id``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from quirelab.llm.substring_dedup import remove_repeated_passages
 from quirelab.llm.tables import identified, named, read_corpus, sized
 from quirelab.session import materialize, resumable_folder
 from quirelab.sources.stored import StoredTable, claim_folder
+from quirelab.sources.tables import table_version
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,13 +80,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, each written as Parquet and read again.
 
-    A run that is given the same ``out_dir`` resumes after the last stage that is complete there.
+    A run that is given the same ``out_dir`` resumes after the last stage that is complete there. If the files of
+    ``documents`` or ``labels`` have changed since, every stage is run again.
     """
     folder, docs = resumable_folder(spark, out_dir, "corpus_pipeline"), read_corpus(spark, sf_dir)
     claim_folder(spark, folder, input=sf_dir)
+    version = "".join(table_version(spark, sf_dir, table) for table in ("documents", "labels"))
     for name, stage in STAGES:
         stored = StoredTable(spark, f"{folder}/{name}")
-        docs = stored.read() if stored.parts() else stored.replace(stage(spark, docs, sf_dir))
+        docs = stored.read() if stored.holds(version) else stored.replace(stage(spark, docs, sf_dir), version)
     return docs
 
 
