@@ -28,6 +28,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Hits in up to this many files are fetched from those alone; beyond that all files are scanned.
+_MAX_LISTED_FILES = 1000
+
 _DOCUMENTS = "doc_id bigint, text string"
 _LOCATED = "doc_id bigint, file string, row bigint"
 _TABLES = {
@@ -76,7 +79,8 @@ class DuplicateIndex:
 
         Of texts that are equal once ``normalised``, the smallest ``doc_id`` stays, whenever it arrived. Null
         counts as empty. Repeated rows each count and are each returned, and only one of them is ``kept``. Rows
-        with a null ``doc_id`` take no part. Texts that merely share a digest are told apart by their bytes.
+        with a null ``doc_id`` take no part. Texts that merely share a digest are told apart by their bytes. Without
+        documents there are no rows.
         """
         # Keepers only fall and counts only rise, so a batch that was recorded twice changes nothing.
         latest = [F.min("keeper").alias("keeper"), F.max("group_size").alias("group_size")]
@@ -110,9 +114,11 @@ class DuplicateIndex:
         changed.write.parquet(self._path("entries"), mode="append")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the normalised ``text`` at each locator. Other files are not opened, and other texts not shuffled."""
-        files = [row.file for row in wanted.select("file").distinct().collect()]
-        stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source).where(F.col("_metadata.file_path").isin(files))
+        """Add the normalised ``text`` at each locator. Other texts are not shuffled."""
+        stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
+        files = [row.file for row in wanted.select("file").distinct().take(_MAX_LISTED_FILES + 1)]
+        if len(files) <= _MAX_LISTED_FILES:
+            stored = stored.where(F.col("_metadata.file_path").isin(files))
         found = maybe_among(_located(stored), wanted, ["doc_id"]).join(sized(wanted), ["doc_id", "file", "row"])
         return found.withColumn("text", normalised(F.col("text")))
 

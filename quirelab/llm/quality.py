@@ -120,7 +120,8 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, keep: Sequence[s
     """The columns in ``keep`` as a struct ``document``, and the ``score`` of each whole text, from 0 to 1.
 
     Every input row gives one row, repeated ones too. A null text counts as empty, which is scored by its
-    structure and metadata alone; null metadata is a value of its own. Other columns are ignored.
+    structure and metadata alone; null metadata is a value of its own. An empty table gives no rows, and other
+    columns are ignored.
     """
     rows = _inputs(docs, [F.struct(*map(named, keep)).alias("document")], model.metadata)
     parameters = [values.astype(np.float32) for values in (model.bias, model.weights, model.factors)]

@@ -35,7 +35,8 @@ def hilbert_shards(
     are within one row's weight of an even share. A crowded cell is split like any other stretch of the order.
 
     Every row is placed, repeated ones and those with nulls too; a null weight counts as 0. With fewer rows than
-    shards some stay empty. Input columns with the added names are replaced; all others are kept.
+    shards some stay empty, and an empty table gives no rows. Equal texts are not held together: they can differ in
+    metadata, or lie across a cut. Input columns with the added names are replaced; all others are kept.
     """
     if not 0 < bits * len(dimensions) < 64:
         raise ValueError("The curve needs at least one dimension, and at most 63 bits in all.")

@@ -40,6 +40,26 @@ def test_planted_cases_go_at_their_stages(spark, corpus, tmp_path):
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == final.keys()
 
 
+def test_a_resumed_run_reuses_its_stages_until_files_are_added(spark, tmp_path, monkeypatch):
+    def deliver(table, number):
+        (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+        pq.write_table(pa.table({"doc_id": [number]}), tmp_path / f"{table}.parquet" / f"{number}.parquet")
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count(), len(calls)
+
+    calls = []
+    stages = [(name, lambda _, docs, folder: calls.append(folder) or docs) for name in ("first", "second")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    deliver("documents", 1)
+    deliver("labels", 1)
+    assert run() == run() == (1, 2)
+    deliver("documents", 2)
+    assert run() == (2, 4)
+    deliver("labels", 2)
+    assert run() == (2, 6)
+
+
 @pytest.mark.parametrize(
     ("stage", "n_rows"),
     [
