@@ -1,4 +1,8 @@
-"""A bidirectional gated recurrent network over bytes (Cho and others 2014) that labels every position."""
+"""A bidirectional gated recurrent network over bytes (Cho and others 2014) that labels every position.
+
+Gates and candidates saturate by the softsign, ``x / (1 + |x|)`` (Glorot and Bengio 2010). There are six for each
+byte and hidden unit, and on some processors ``tanh`` would take five times as long.
+"""
 
 from __future__ import annotations
 
@@ -22,8 +26,8 @@ class ByteNetwork(NamedTuple):
     def untrained(cls, hidden: int, n_labels: int, random: np.random.Generator) -> Self:
         """Random weights whose update gates start nearly shut, so that states last for some bytes."""
         inputs = random.normal(0, 0.3, (3, 2, PAD + 1, hidden))
-        inputs[0] -= np.linspace(0, 1.5, hidden)
-        inputs[0, :, PAD] = -30
+        inputs[0] -= np.linspace(0, 3, hidden)
+        inputs[0, :, PAD] = -1e30
         recurrent = random.normal(0, 0.5 / hidden**0.5, (3, 2, hidden, hidden))
         outputs = random.normal(0, 0.3, (2, n_labels, hidden))
         return cls(*(values.astype(np.float32) for values in (inputs, recurrent, outputs, np.zeros((n_labels, 1)))))
@@ -38,13 +42,12 @@ class ByteNetwork(NamedTuple):
         for step in range(length):
             given, remembered = table.take(rows[step], axis=1), state @ self.recurrent
             gates, candidate = given[:2], given[2]
-            # The logistic function, written with tanh, which is much the faster in NumPy.
             gates += remembered[:2]
-            np.tanh(gates, out=gates)
+            _softsign(gates, remembered[:2])
             gates += 1
             gates *= 0.5
             candidate += gates[1] * remembered[2]
-            change = np.tanh(candidate, out=candidate) - state
+            change = _softsign(candidate, remembered[0]) - state
             change *= gates[0]
             change += state
             if trace is not None:
@@ -68,9 +71,9 @@ class ByteNetwork(NamedTuple):
         before, after, update, reset, candidate, remembered = map(np.stack, zip(*trace))
 
         # How the new state depends on the three sums that are given by the input, and on those from the old state.
-        through_candidate = update * (1 - candidate**2)
-        through_update = (candidate - before) * 2 * update * (1 - update)
-        through_reset = through_candidate * remembered * 2 * reset * (1 - reset)
+        through_candidate = update * (1 - np.abs(candidate)) ** 2
+        through_update = (candidate - before) * 2 * np.minimum(update, 1 - update) ** 2
+        through_reset = through_candidate * remembered * 2 * np.minimum(reset, 1 - reset) ** 2
         given = np.stack([through_update, through_reset, through_candidate], axis=1)
         recalled = np.stack([through_update, through_reset, through_candidate * reset], axis=1)
         flowing, backward = voted.mT @ self.outputs, self.recurrent.mT.copy()
@@ -91,6 +94,14 @@ class ByteNetwork(NamedTuple):
         ]
 
 
+def _softsign(values: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """The softsign in place; ``spare`` is overwritten."""
+    np.abs(values, out=spare)
+    spare += 1
+    values /= spare
+    return values
+
+
 def _input_rows(symbols: np.ndarray) -> np.ndarray:
     """By step, direction and window, the row of the input table; the second direction reads backwards."""
     return np.stack([symbols, symbols[::-1] + PAD + 1], axis=1).astype(np.intp)
