@@ -178,7 +178,8 @@ def encode_texts(
     Strings of special tokens are ordinary text. The vocabulary file need not be on the executors.
 
     Every input row gives one row, also a repeated one or one with a null key. A null or empty text has no ids.
-    Columns outside ``keep`` are ignored.
+    An empty table gives no rows. Columns outside ``keep`` are ignored; a kept one that is named like a result comes
+    before it, under the same name.
     """
     definition = docs.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary))
     rows = docs.select(*map(named, keep), encodable().alias("_bytes"))

@@ -55,8 +55,8 @@ def remove_repeated_passages(
     character that is only partly covered stays, so ``kept`` is valid UTF-8.
 
     A null text counts as empty, and texts under ``width`` bytes lose nothing. Repeated rows are one document and
-    get one result each. Rows with a null ``doc_id`` take no part. A task holds ``block_bytes`` of text at a
-    time, or one longer document.
+    get one result each. Rows with a null ``doc_id`` take no part, and an empty table gives no rows. A task holds
+    ``block_bytes`` of text at a time, or one longer document.
     """
     if not 8 <= width <= _SHARD_BYTES:
         raise ValueError(f"The width must be between 8 and {_SHARD_BYTES} bytes.")

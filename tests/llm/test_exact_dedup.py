@@ -1,6 +1,9 @@
 """Streaming deduplication equals grouping by text, across restarts and digest collisions."""
 
 import os
+import re
+from collections import defaultdict
+from hashlib import sha256
 
 import duckdb
 import pyarrow as pa
@@ -9,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from quirelab.llm import queries, queries_sql
+from quirelab.llm import exact_dedup, queries, queries_sql
 from quirelab.llm.exact_dedup import DuplicateIndex, exact_duplicates
 from tests.llm.corpora import AWKWARD_TEXTS, documents
 
@@ -19,14 +22,21 @@ def as_table(rows):
 
 
 def expected(rows):
-    return sorted(duckdb.connect().register("documents", as_table(rows)).sql(queries_sql.EXACT_COPIES).fetchall())
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()].append(doc_id)
+    plain = [(n, min(ids), len(ids), n == min(ids), sha256(t).hexdigest()) for t, ids in groups.items() for n in ids]
+    stated = duckdb.connect().register("documents", as_table(rows)).sql(queries_sql.EXACT_COPIES).fetchall()
+    assert sorted(stated) == sorted(plain)
+    return sorted(plain)
 
 
 def test_the_corpus_equals_its_statement(spark, corpus, corpus_texts):
     assert sorted(map(tuple, queries.exact_copies(spark, corpus).collect())) == expected(corpus_texts)
 
 
-def test_awkward_rows_and_a_hot_group(spark, large_tables):
+def test_awkward_rows_and_a_hot_group(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_MAX_LISTED_FILES", 1)
     spaced = ["a b", "a\tb", "a \r\n b", " a b", "a b ", "a b", "A b", "long " * 400_000, "long\n" * 400_000]
     rows = list(enumerate([*AWKWARD_TEXTS, *spaced, *["hot"] * 500], -3))
     docs = documents(spark, [*rows, (None, "x"), (900, "y"), (900, "y")])

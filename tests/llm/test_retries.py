@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from quirelab.llm.bpe import vocabulary_file
 from quirelab.llm.exact_dedup import exact_duplicates
+from quirelab.llm.filter_audit import LaterCopy, audit_orders, store_failures
 from quirelab.llm.near_dedup import near_duplicates
 from quirelab.llm.packing import pack_documents
+from quirelab.llm.quality_rules import apply_quality_rules
 from quirelab.llm.queries import PACKING_VOCABULARY
 from quirelab.llm.sharding import hilbert_shards
+from quirelab.llm.source_divergence import source_divergence
 from quirelab.llm.substring_dedup import remove_repeated_passages
 from quirelab.llm.vector_search import build_index, nearest_neighbours
 from quirelab.session import materialize, small_table
@@ -22,9 +25,16 @@ STEPS = {
     "sharding": lambda docs: hilbert_shards(docs.withColumn("size", F.length("text")), ["size", "doc_id"], 4),
     "passage_dedup": lambda docs: remove_repeated_passages(docs, block_bytes=8192),
     "near_dedup": near_duplicates,
+    "filter_audit": lambda docs: audit_orders(store_failures(docs, {"copy": LaterCopy(F.col("text"))}, F.lit(""))),
+    "source_divergence": lambda docs: source_divergence(with_sources(docs), min_documents=2),
+    "quality_rules": lambda docs: apply_quality_rules(with_sources(docs), min_rows=20).drop("distance"),
 }
 
 
+def with_sources(docs):
+    return docs.withColumns({"lang": F.lit("en"), "source": F.col("doc_id") % 3})
+
+
 def assert_survives(step, rows):
     expected = sorted(map(repr, step(rows).collect()))
     assert expected and sorted(map(repr, step(unreliable(rows)).collect())) == expected

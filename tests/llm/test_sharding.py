@@ -1,9 +1,12 @@
 """The curve is a Hilbert curve, and its shards are even and prunable."""
 
 import itertools
+import zlib
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +58,32 @@ def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     assert sum(file.n_rows for file in files) == 4096
     assert len({file.shard for file in files if file.x.low <= 20 <= file.x.high}) == 4
     assert len({file.shard for file in files if file.y.low <= "40" <= file.y.high}) == 4
+
+
+def plain_curve_index(cell, bits):
+    """Skilling's algorithm on plain integers."""
+    cell, index = list(cell), 0
+    for level in range(bits - 1, 0, -1):
+        for axis in range(len(cell)):
+            if cell[axis] >> level & 1:
+                cell[0] ^= (1 << level) - 1
+            else:
+                swapped = (cell[0] ^ cell[axis]) & (1 << level) - 1
+                cell[0], cell[axis] = cell[0] ^ swapped, cell[axis] ^ swapped
+    for level, value in itertools.product(reversed(range(bits)), cell):
+        index = index << 1 | (index ^ value >> level) & 1
+    return index
+
+
+def test_the_corpus_query_equals_plain_cells_order_and_cuts(spark, corpus):
+    rows = pq.read_table(f"{corpus}/documents.parquet").to_pylist()
+    described = [(row["lang"], row["source"], len(row["text"].encode()) + 1) for row in rows]
+    scales, placed = [sorted(values) for values in zip(*described)], []
+    for row, values in zip(rows, described):
+        cell = [(bisect_left(all_, v) + bisect_right(all_, v)) * 128 // len(rows) for all_, v in zip(scales, values)]
+        placed.append((plain_curve_index(cell, 8), zlib.crc32(row["text"].encode()), row["doc_id"], values[-1]))
+    expected = [
+        (doc_id, size, checksum, "rows", *divmod(rank, len(rows) // 8), None, index)
+        for rank, (index, checksum, doc_id, size) in enumerate(sorted(placed))
+    ]
+    assert sorted(map(tuple, queries.curve_shards(spark, corpus).collect())) == sorted(expected)
