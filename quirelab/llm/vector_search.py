@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,14 +54,6 @@ def searchable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & (largest > 0) & (largest < float("inf")) & whole)
 
 
-class _Cells(NamedTuple):
-    """The cells of one width: their numbers, unit centres and numbers of rows."""
-
-    numbers: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
-
-
 def build_index(
     rows: DataFrame, shard_rows: int = 10_000, degree: int = 16, beam: int = 64, max_cells: int = 4096
 ) -> DataFrame:
@@ -159,11 +150,11 @@ def _fit_centres(units: np.ndarray) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
-def _cells_of(index: DataFrame) -> dict[int, _Cells]:
-    """The cells by width. They are at most ``max_cells``, and one for each width that the sample lacked."""
+def _cells_of(index: DataFrame) -> dict[int, list[np.ndarray]]:
+    """By width, the cells' numbers, centres and sizes: ``max_cells`` at most, and one per width outside the sample."""
     listed = index.groupBy(*_CELL).agg(F.first("centre"), F.sum(F.size("vec_ids"))).collect()
     by_width = groupby(sorted(listed), key=lambda row: row.width)
-    return {width: _Cells(*map(np.array, zip(*(row[1:] for row in rows)))) for width, rows in by_width}
+    return {width: [*map(np.array, zip(*(row[1:] for row in rows)))] for width, rows in by_width}
 
 
 def _in_cells(rows: DataFrame, choose: Callable[[int, np.ndarray], Ragged]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Graph search against brute force."""
 
+import pickle
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +17,14 @@ def embeddings(spark, rows):
     return table.withColumns(dict.fromkeys(["shard", "width", "block", "score"], F.lit("extra")))
 
 
-def test_the_corpus(spark, corpus):
+def test_the_corpus(spark, corpus, monkeypatch):
+    broadcast = spark.sparkContext.broadcast
+
+    def without_this_package(value):
+        assert b"quirelab" not in pickle.dumps(value), "executors need not have the package"
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", without_this_package)
     table = pq.read_table(f"{corpus}/embeddings.parquet").sort_by("vec_id")
     ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
