@@ -120,7 +120,7 @@ def nearest_neighbours(
 def cells_to_visit(index: DataFrame, queries: DataFrame, k: int, recall: float, n_trials: int = 100) -> int:
     """How many of a query's nearest cells hold ``recall`` of its true neighbours, by exact search for a few queries."""
     cells = _cells_of(index)
-    if all(len(of_width.numbers) == 1 for of_width in cells.values()):
+    if all(len(numbers) == 1 for numbers, *_ in cells.values()):
         return 1
     trials = materialize(searchable(queries).dropDuplicates(["vec_id"]).orderBy(F.hash("vec_id")).limit(n_trials))
     vectors, places = {row.vec_id: np.array([row.embedding]) for row in trials.collect()}, []
