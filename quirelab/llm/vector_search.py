@@ -3,7 +3,7 @@
 Rows are filed in cells around centres that are fitted on a bounded sample. A crowded cell is dealt out to several
 shards by a hash of the id, so copies of one vector never crowd a task. An index is a plain table, one row per shard,
 that can be written and read again. A query goes only to the shards of its nearest cells: as many as trial queries
-show to be needed for the recall that is asked for.
+show to be needed for the recall that is asked for. The number of cells is bounded, so tables by cell are broadcast.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from quirelab.functions.batches import (
 )
 from quirelab.llm.hnsw import Graph
 from quirelab.llm.texts import scramble, to_binary
-from quirelab.operators.joins import attach
 from quirelab.operators.ordering import top_per_group
 from quirelab.session import materialize
 
@@ -93,7 +92,8 @@ def build_index(
 
     filed = _in_cells(usable, nearest_cell)
     ways = filed.groupBy(*_CELL).agg(F.greatest(F.round(F.count("*") / shard_rows), F.lit(1)).cast("int").alias("ways"))
-    dealt = attach(filed, ways, _CELL).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("ways")).cast("int"))
+    shard = F.pmod(F.xxhash64("vec_id"), F.col("ways")).cast("int")
+    dealt = filed.join(F.broadcast(ways), _CELL).withColumn("shard", shard)
     return dealt.repartition(4 * n_shards, *_CELL, "shard").groupBy(*_CELL, "shard").applyInArrow(build, INDEX_SCHEMA)
 
 
@@ -183,11 +183,12 @@ def _search(
         return Ragged(visited.sum(axis=1), numbers[order[visited]])
 
     distinct = searchable(queries).dropDuplicates(["vec_id"]).withColumn("width", F.size("embedding"))
-    visits = _in_cells(materialize(distinct), nearest_cells)
-    loads = materialize(visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks")))
-    asked = attach(visits, loads.join(index.select(*_CELL, "shard"), _CELL), _CELL)
+    visits = _in_cells(distinct, nearest_cells)
+    loads = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    loads = F.broadcast(materialize(loads.join(index.groupBy(*_CELL).agg(F.max("shard").alias("last")), _CELL)))
+    asked = visits.join(loads, _CELL).withColumn("shard", F.explode(F.sequence(F.lit(0), "last")))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")))
-    shards = attach(index, loads, _CELL).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    shards = index.join(loads, _CELL).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
 
     def search(shard: pa.RecordBatch, block: pa.RecordBatch) -> Columns:
         flat = {name: shard[name].flatten().to_numpy() for name in _FLAT_ARRAYS}
