@@ -10,6 +10,10 @@ from quirelab.llm.texts import hash_words, scramble, split_words
 MIN_BITMAP_BITS = 2048
 BITS_PER_SHINGLE = 4
 
+# A shingle in up to this many sets is counted pair by pair, and the others by matrix products.
+_FEW_HOLDERS = 16
+_SHINGLES_PER_PRODUCT = 2048
+
 
 def shingle_sets(texts: Ragged, width: int) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct shingles of ``width`` words, as sorted codes, and a hash of each.
@@ -101,3 +105,37 @@ def confirm(sets: Ragged, first: np.ndarray, second: np.ndarray, percent: int) -
     shared = [len(np.intersect1d(members[a], members[b], assume_unique=True)) for a, b in zip(first, second)]
     sizes = sets.lengths[first] + sets.lengths[second]
     return reaches(sizes, sizes - 2 * np.array(shared, np.int64), percent)
+
+
+def overlaps(sets: Ragged) -> np.ndarray:
+    """How many members each two of a bounded number of sets share; the diagonal is zero."""
+    order, n_sets = np.argsort(sets.values), len(sets)
+    firsts = np.flatnonzero(run_starts(sets.values[order]))
+    holders = Ragged(np.diff(firsts, append=len(order)), sets.owners()[order])
+    shared = np.zeros((n_sets, n_sets), np.int32)
+    rare = holders.take(np.flatnonzero((holders.lengths > 1) & (holders.lengths <= _FEW_HOLDERS)))
+    for _, places in rare.rectangles():
+        members = rare.values[places]
+        np.add.at(shared.ravel(), (members[:, :, None] * n_sets + members[:, None]).ravel(), np.int32(1))
+    common = np.flatnonzero(holders.lengths > _FEW_HOLDERS)
+    for first in range(0, len(common), _SHINGLES_PER_PRODUCT):
+        some = holders.take(common[first : first + _SHINGLES_PER_PRODUCT])
+        held = np.zeros((len(some), n_sets), np.float32)
+        held[some.owners(), some.values] = 1
+        shared += (held.T @ held).astype(np.int32)
+    np.fill_diagonal(shared, 0)
+    return shared
+
+
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two ends of the links of a forest with the same components as a symmetric matrix of links."""
+    parents = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        if parents[start] < 0:
+            parents[start], queue = start, [start]
+            for node in queue:
+                reached = np.flatnonzero(linked[node] & (parents < 0))
+                parents[reached] = node
+                queue += reached.tolist()
+    children = np.flatnonzero(parents != np.arange(len(linked)))
+    return parents[children], children

@@ -6,38 +6,43 @@ pair at similarity 0.8 shares no table about once in a million times, and closer
 
 Buckets are never expanded into all pairs. A document is first checked against an id that is smallest in many
 of its buckets, which settles groups of copies of any size. Only members of buckets that then still hold several
-components are compared further, in tiles of bounded size, behind a bound that rules out no true link. Every link
-is confirmed on the full sets, so the result is the components of all true links that share a table.
+components are compared further, in tiles of bounded size, behind a bound that rules out no true link. No tile
+emits more pairs than it has members: one where the bound leaves more fetches each member's whole set once, and
+emits only a spanning forest. Every link is confirmed on the full sets, so the result is the components of all
+true links that share a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quirelab.functions.batches import Columns, list_lengths, map_batches, to_lists, to_numpy
+from quirelab.functions.batches import Columns, list_lengths, map_batches, to_lists, to_numpy, to_ragged
 from quirelab.llm.components import connected_components
 from quirelab.llm.minhash import (
     confirm,
     differing_bits,
     first_in_buckets,
     half_keys,
+    overlaps,
     parity_bitmaps,
     reaches,
     shingle_sets,
+    spanning_links,
 )
 from quirelab.llm.tables import identified, look_up, sized
 from quirelab.llm.texts import from_binary, map_slices, to_binary, utf8
-from quirelab.operators.joins import maybe_among, salted_join
+from quirelab.operators.joins import maybe_among, never_broadcast, salted_join
 from quirelab.session import materialize, scratch_table
 
 _MEMBERS_PER_STEP = 1 << 15
-# A document takes one place in a tile for every so many shingles, since its bitmap grows with them.
-_SHINGLES_PER_PLACE = 8192
+# A document takes one place in a tile for every so many shingles, since its bitmap and its set grow with them.
+_SHINGLES_PER_PLACE = 2048
 
 
 def near_duplicates(
@@ -73,9 +78,13 @@ def near_duplicates(
     # Each document first tries only its likeliest partner, which merges components that have many links.
     unsettled = _in_mixed_buckets(suspects, met, roots)
     for likeliest_only in (True, False):
-        pairs = materialize(_tile_pairs(_with_root(unsettled, roots), percent, tile, likeliest_only).distinct())
-        if pairs.isEmpty():
+        leads = materialize(_tile_leads(_with_root(unsettled, roots), percent, tile, likeliest_only).distinct())
+        if leads.isEmpty():
             break
+        pairs, crowds = leads.where("tile is null").select("low", "high"), leads.where("tile is not null")
+        if not likeliest_only and not crowds.isEmpty():
+            crowds = materialize(_with_root(crowds.select("tile", F.col("high").alias("doc_id")), roots))
+            pairs = materialize(pairs.union(_forests(crowds, candidate_texts, shingle_words, percent)).distinct())
         roots = connected_components(roots.select("root", "node").toDF("low", "high").union(links_among(pairs)))
 
     grouped = _with_root(everyone.select("doc_id", "size", "first"), roots, "first")
@@ -165,7 +174,7 @@ def _confirmed(wanted: DataFrame, texts: DataFrame, shingle_words: int, percent:
 
 
 def _in_mixed_buckets(suspects: DataFrame, met: DataFrame, roots: DataFrame) -> DataFrame:
-    """A sketch for each document and left ``half`` with a bucket that may still hide a link.
+    """A sketch for each document and left ``half`` with a bucket that may still hide a link, and its ``earlier`` ones.
 
     The buckets of one half whose smallest ids, ``low``, are now in one component are judged as one ``family``.
     """
@@ -173,16 +182,19 @@ def _in_mixed_buckets(suspects: DataFrame, met: DataFrame, roots: DataFrame) ->
     rooted = materialize(_with_root(grouped.distinct(), roots))
     families = rooted.groupBy("family").agg(F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("mixed"))
     members = look_up(rooted, materialize(families.where("mixed")), "family", load="n")
-    halves = materialize(members.groupBy("doc_id").agg(F.collect_set("half").alias("half")))
+    halves = materialize(members.groupBy("doc_id").agg(F.sort_array(F.collect_set("half")).alias("halves")))
     unsettled = materialize(suspects.drop("left", "crowded").join(sized(halves), "doc_id"))
-    return unsettled.withColumn("half", F.explode("half"))
+    each = unsettled.select("*", F.posexplode("halves").alias("place", "half"))
+    return each.withColumn("earlier", F.slice("halves", 1, F.col("place"))).drop("halves", "place")
 
 
-def _tile_pairs(members: DataFrame, percent: int, tile: int, likeliest_only: bool) -> DataFrame:
-    """Pairs in different components that share a table key and that their bitmaps cannot rule out.
+def _tile_leads(members: DataFrame, percent: int, tile: int, likeliest_only: bool) -> DataFrame:
+    """Pairs ``(low, high)`` in different components that share a table key and that their bitmaps cannot rule out.
 
     Among the members of a left half, those outside its largest component probe all members, ``tile`` against
-    ``tile`` at a time. The largest component is never compared with itself.
+    ``tile`` at a time. The largest component is never compared with itself, and a full search leaves each pair to
+    the first half that it shares. A tile with more pairs than members gives instead its members, as ``high``, with
+    its number as ``tile``.
     """
     components = members.groupBy("half", "root").agg(F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE)).alias("count"))
     largest = F.max(F.struct("count", "root")).alias("largest")
@@ -197,7 +209,8 @@ def _tile_pairs(members: DataFrame, percent: int, tile: int, likeliest_only: boo
         return F.explode(F.sequence(F.lit(0), tiles - 1))
 
     def member(probes: bool) -> Column:
-        return F.struct(F.lit(probes).alias("probes"), "doc_id", "root", "size", "right", "bitmap")
+        earlier = F.when(F.lit(not likeliest_only), F.col("earlier")).alias("earlier")
+        return F.struct(F.lit(probes).alias("probes"), "doc_id", "root", "size", "right", earlier, "bitmap")
 
     probes = members.where("root != largest.root").select("half", own(probe_tiles), every(target_tiles), member(True))
     targets = members.select("half", every(probe_tiles), own(target_tiles), member(False))
@@ -205,19 +218,54 @@ def _tile_pairs(members: DataFrame, percent: int, tile: int, likeliest_only: boo
     tiles = placed.groupBy("half", "row", "column").agg(F.collect_list("member").alias("members"))
 
     def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
-        *columns, bitmaps = batch["members"].flatten().flatten()
+        *columns, earlier, bitmaps = batch["members"].flatten().flatten()
         probing, ids, roots, sizes, right = map(to_numpy, columns)
-        bitmaps = from_binary(bitmaps, np.uint64)
-        found = set()
-        for group in np.split(np.arange(len(ids)), np.cumsum(list_lengths(batch["members"]))[:-1]):
+        earlier, bitmaps = to_ragged(earlier), from_binary(bitmaps, np.uint64)
+
+        def pairs_in(group: np.ndarray) -> Iterator[tuple[int, int]]:
             everyone = group[~probing[group]]
             for probe in group[probing[group]]:
                 mates = everyone[(roots[everyone] != roots[probe]) & (right[everyone] == right[probe]).any(axis=1)]
                 different = np.maximum(differing_bits(bitmaps, probe, mates), np.abs(sizes[mates] - sizes[probe]))
                 possible = reaches(sizes[mates] + sizes[probe], different, percent)
-                partners = ids[mates[possible]]
-                partners = partners[np.lexsort([partners, different[possible]])[: 1 if likeliest_only else None]]
-                found.update(zip(np.minimum(partners, ids[probe]).tolist(), np.maximum(partners, ids[probe]).tolist()))
-        yield np.array(list(found), np.int64).reshape(-1, 2).T
+                mates = mates[possible]
+                if likeliest_only:
+                    mates = mates[np.lexsort([ids[mates], different[possible]])[:1]]
+                elif len(mates):
+                    theirs = earlier.take(mates)
+                    mates = mates[theirs.keep(np.isin(theirs.values, earlier.take([probe]).values)).lengths == 0]
+                yield from zip(np.minimum(ids[mates], ids[probe]).tolist(), np.maximum(ids[mates], ids[probe]).tolist())
+
+        found, groups = set(), np.split(np.arange(len(ids)), np.cumsum(list_lengths(batch["members"]))[:-1])
+        for number, group in zip(batch["tile"], groups):
+            pairs = list(islice(pairs_in(group), len(group) + 1))
+            if len(pairs) <= len(group):
+                found.update(pairs)
+            else:
+                yield [pa.nulls(len(group)), ids[group], pa.repeat(number, len(group))]
+        yield [*np.array(list(found), np.int64).reshape(-1, 2).T, pa.nulls(len(found))]
+
+    numbered = tiles.select(F.xxhash64("half", "row", "column").alias("tile"), "members")
+    return map_batches(numbered, compare, "low bigint, high bigint, tile bigint")
+
+
+def _forests(crowds: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """For each ``tile``, fewer pairs ``(low, high)`` than members, which connect all that its links would.
+
+    Each member's whole set comes to the tile once, as 64-bit hashes, and all overlaps are counted there.
+    """
 
-    return map_batches(tiles.select("members"), compare, "low bigint, high bigint")
+    def hash_sets(batch: pa.RecordBatch) -> Columns:
+        sets, hashes = shingle_sets(from_binary(batch["text"]), shingle_words)
+        return [batch["doc_id"], to_binary(sets.offsets, hashes)]
+
+    def span(members: pa.Table) -> pa.Table:
+        members = members.sort_by("doc_id")
+        ids, roots, sets = members["doc_id"].to_numpy(), members["root"].to_numpy(), from_binary(members["set"], "u8")
+        sizes = np.add.outer(sets.lengths, sets.lengths)
+        one, other = spanning_links(reaches(sizes, sizes - 2 * overlaps(sets), percent) | np.equal.outer(roots, roots))
+        pairs = pa.table({"low": np.minimum(ids[one], ids[other]), "high": np.maximum(ids[one], ids[other])})
+        return pairs.filter(roots[one] != roots[other])
+
+    sets = map_slices(maybe_among(texts, crowds, ["doc_id"]), lambda: hash_sets, "doc_id bigint, set binary")
+    return crowds.join(never_broadcast(sets), "doc_id").groupBy("tile").applyInArrow(span, "low bigint, high bigint")
