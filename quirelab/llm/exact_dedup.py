@@ -3,7 +3,8 @@
 A first stream digests each new document once into a narrow ledger. A second one folds the ledger into keyed
 state in RocksDB that never expires: per digest, the smallest ``doc_id``, where that document's content lies
 (file and row), and a count. It is an aggregation, so copies are merged before the shuffle and no text enters
-the state. When a digest is hit, the texts are fetched by their locators and compared in full.
+the state. A third takes the ledger rows that are new: where one hits a digest, its text and the keeper's are
+fetched by their locators and compared in full. No stream reads a row again once it is done with it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from quirelab.llm.tables import identified, look_up, sized
 from quirelab.operators.joins import maybe_among
@@ -36,7 +38,7 @@ _LOCATED = "doc_id bigint, file string, row bigint"
 _TABLES = {
     "ledger": f"digest string, {_LOCATED}",
     "entries": f"digest string, keeper struct<{_LOCATED}>, group_size bigint",
-    "checks": "digest string, file string, row bigint, keep_id bigint, collides boolean",
+    "checks": "digest string, collides boolean",
 }
 
 
@@ -65,14 +67,15 @@ class DuplicateIndex:
         """Take in every file that has arrived since the last call. It is safe to repeat after a failure."""
         arrivals = _located(file_stream(self.spark, _DOCUMENTS, files_per_batch).parquet(self.source))
         ledger = arrivals.select(self._digest(normalised(F.col("text"))).alias("digest"), "doc_id", "file", "row")
-        writer = ledger.writeStream.trigger(availableNow=True).option("checkpointLocation", self._path("arrivals"))
-        writer.start(self._path("ledger"), "parquet").awaitTermination()
+        self._writer(ledger, "arrivals").start(self._path("ledger"), "parquet").awaitTermination()
 
         sightings = file_stream(self.spark, _TABLES["ledger"], files_per_batch).parquet(self._path("ledger"))
         state = sightings.groupBy("digest").agg(*_group_summary())
-        writer = state.writeStream.trigger(availableNow=True).option("checkpointLocation", self._path("state"))
         with settings_of(self.spark, STATE_SETTINGS):
-            writer.outputMode("update").foreachBatch(self._record).start().awaitTermination()
+            self._writer(state, "state").outputMode("update").foreachBatch(self._record).start().awaitTermination()
+
+        unchecked = file_stream(self.spark, _TABLES["ledger"]).parquet(self._path("ledger"))
+        self._writer(unchecked, "checked").foreachBatch(self._compare).start().awaitTermination()
 
     def decisions(self) -> DataFrame:
         """One row per document so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
@@ -95,14 +98,18 @@ class DuplicateIndex:
         return _decided(sound).unionByName(_decided(look_up(texts, groups, "text", load="group_size")))
 
     def _record(self, changed: DataFrame, _: int) -> None:
-        """Store a micro-batch's changed entries, after comparing the bytes behind each digest that was hit."""
-        changed = materialize(changed)
-        hits = changed.where("group_size > 1")
-        copies = look_up(self._read("ledger"), hits, "digest", load="group_size")
-        copies = copies.select("digest", "doc_id", "file", "row", F.col("keeper.doc_id").alias("keep_id"))
-        unchecked = materialize(copies.join(self._read("checks"), ["file", "row", "keep_id"], "left_anti"))
-        keepers = hits.select("digest", "keeper.*")
-        wanted = keepers.unionByName(unchecked.drop("keep_id"))
+        changed.write.parquet(self._path("entries"), mode="append")
+
+    def _compare(self, arrived: DataFrame, _: int) -> None:
+        """Compare the new rows behind each digest that was hit with its keepers, and store the digests that collide.
+
+        Earlier rows were compared with the keeper of their time, so past keepers stand for them all.
+        """
+        entries = self._read("entries")
+        hits = materialize(entries.where("group_size > 1").groupBy("digest").agg(F.max("group_size").alias("n")))
+        copies = materialize(look_up(arrived, hits, "digest", load="n").drop("n"))
+        keepers = entries.join(sized(materialize(copies.select("digest").distinct())), "digest")
+        wanted = materialize(keepers.select("digest", "keeper.*").unionByName(copies).distinct())
         # Grouping by the whole text compares every byte, and merges equal copies before they are shuffled.
         variants = self._fetch(wanted).groupBy("digest", "text").count()
         outcomes = materialize(
@@ -110,8 +117,7 @@ class DuplicateIndex:
         )
         if (outcomes.agg(F.sum("fetched")).first()[0] or 0) != wanted.count():
             raise ValueError(f"Files under {self.source} were changed or removed after they had been read.")
-        look_up(unchecked, outcomes, "digest", load="fetched").write.parquet(self._path("checks"), mode="append")
-        changed.write.parquet(self._path("entries"), mode="append")
+        outcomes.where("collides").write.parquet(self._path("checks"), mode="append")
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the normalised ``text`` at each locator. Other texts are not shuffled."""
@@ -122,6 +128,9 @@ class DuplicateIndex:
         found = maybe_among(_located(stored), wanted, ["doc_id"]).join(sized(wanted), ["doc_id", "file", "row"])
         return found.withColumn("text", normalised(F.col("text")))
 
+    def _writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        return rows.writeStream.trigger(availableNow=True).option("checkpointLocation", self._path(checkpoint))
+
     def _path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 

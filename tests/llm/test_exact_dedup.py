@@ -66,6 +66,19 @@ def test_state_survives_a_restart_and_bytes_decide_over_digests(spark, tmp_path)
     assert list((tmp_path / "state").rglob("*.changelog"))
 
 
+def test_a_new_keeper_is_compared_with_the_last_one_and_not_with_its_copies(spark, tmp_path, monkeypatch):
+    early, late = [(n, "abc") for n in range(10, 60)], [(1, "xyz")]
+    index = DuplicateIndex(spark, str(tmp_path / "*.parquet"), str(tmp_path / "state"), lambda t: F.hex(F.length(t)))
+    pq.write_table(as_table(early), tmp_path / "early.parquet")
+    index.catch_up()
+    fetch, fetched = index._fetch, []
+    monkeypatch.setattr(index, "_fetch", lambda wanted: fetched.extend(wanted.collect()) or fetch(wanted))
+    pq.write_table(as_table(late), tmp_path / "late.parquet")
+    index.catch_up()
+    assert sorted(row.doc_id for row in fetched) == [1, 10]
+    assert sorted(row[:4] for row in index.decisions().collect()) == [row[:4] for row in expected(early + late)]
+
+
 def test_a_removed_file_is_reported(spark, tmp_path):
     index = DuplicateIndex(spark, str(tmp_path / "*.parquet"), str(tmp_path / "state"))
     pq.write_table(as_table([(1, "same")]), tmp_path / "first.parquet")
