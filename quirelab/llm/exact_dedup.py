@@ -4,7 +4,7 @@ A first stream digests each new document once into a narrow ledger. A second one
 state in RocksDB that never expires: per digest, the smallest ``doc_id``, where that document's content lies
 (file and row), and a count. It is an aggregation, so copies are merged before the shuffle and no text enters
 the state. A third takes the ledger rows that are new: where one hits a digest, its text and the keeper's are
-fetched by their locators and compared in full. No stream reads a row again once it is done with it.
+fetched by their locators and compared in full. Of earlier runs, only the stored entries are read again.
 """
 
 from __future__ import annotations
