@@ -2,7 +2,8 @@
 
 1. The texts are tokenised once and stored by language, so that no later pass reads another language's rows.
 2. A ``CountVectorizer`` per language, with ``minDF`` and no limit on its size, turns them into sparse vectors.
-   Its vocabulary must fit on the driver, so it is measured first, and a larger one is fitted in slices.
+   Its fit is spared the documents that hold a term beyond the ``minDF`` that decide on it. Its vocabulary must
+   fit on the driver, so it is measured first, and a larger one is fitted in slices.
 3. The vectors are summed by source as ``Summarizer`` would, first within tasks, but sparsely and in integers.
 
 A summed vector is cut into spans of term numbers, so that no row grows with the vocabulary.
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quirelab.functions.batches import Columns, Ragged, list_lengths, map_batches, run_starts, to_lists, to_ragged
@@ -34,10 +35,10 @@ SPAN = ["lang", "slice", "span"]
 _NO_LIMIT = 2**31 - 1
 _FITS_AT_ONCE = 4
 _TEXT_BYTES_PER_STEP = 8 << 20
-# Every task of a fit sends, and every task of a transform receives, about a whole vocabulary, so tasks are kept large.
+# Every task of a transform receives a whole vocabulary, so tasks are kept large.
 _STORED_BYTES_PER_TASK = 128 << 20
-# What a term takes in a fitted model beside its bytes.
-_BYTES_PER_TERM = 64
+# About what a term takes on the driver beside its bytes: a JVM string, its count, its map entry and a Python string.
+_BYTES_PER_TERM = 256
 
 # Each byte as it counts in a term: A-Z as a-z, and all other ASCII but a-z as a space.
 _CLEANED = bytes(byte if byte > 127 else byte | 32 if chr(byte).isalpha() else 32 for byte in range(256))
@@ -54,41 +55,42 @@ def count_by_source(
     spark, min_documents = docs.sparkSession, max(min_documents, 1)
     results = Scratch(spark).path
 
-    def count(serial: int, lang: str, number: int, documents: DataFrame) -> None:
-        def terms_in(column: str) -> DataFrame:
-            return documents.where(F.octet_length(column) > 0).select("source", F.split(column, " ").alias("terms"))
-
+    def count(serial: int, lang: str, number: int, documents: DataFrame, frequencies: DataFrame) -> None:
+        documents = documents.where(F.octet_length("text") > 0).select("source", F.split("text", " ").alias("terms"))
         vectoriser = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_NO_LIMIT)
-        model, keys = vectoriser.fit(terms_in("evidence")), {"lang": F.lit(lang), "slice": F.lit(number)}
+        model = vectoriser.fit(_evidence(frequencies, min_documents))
+        keys = {"lang": F.lit(lang), "slice": F.lit(number)}
         spelt = pa.array(model.vocabulary, pa.string())
         spans = pa.ListArray.from_arrays([*range(0, len(spelt), span_terms), len(spelt)], spelt)
         listed = spark.createDataFrame(pa.table({"span": np.arange(len(spans), dtype=np.int32), "terms": spans}))
         listed.withColumns(keys).write.parquet(f"{results}/terms/{serial}")
-        _sums(model.transform(terms_in("text")), span_terms).withColumns(keys).write.parquet(f"{results}/sums/{serial}")
+        _sums(model.transform(documents), span_terms).withColumns(keys).write.parquet(f"{results}/sums/{serial}")
 
     def stored(table: str, columns: str) -> DataFrame:
         paths = [f"{results}/{table}/*"] if folders.exists(spark, f"{results}/{table}") else []
         return spark.read.schema(f"lang string, slice int, span int, {columns}").parquet(*paths)
 
     with Scratch(spark) as staging:
-        tokenised = _tokenised(docs, min_documents).withColumn("folder", _folder_name())
-        texts = write_table(tokenised, f"{staging}/texts", ["folder"])
-        sizes = materialize(texts.groupBy(*GROUP).count())
-        slices = _slices(texts, sizes, min_documents, vocabulary_bytes, staging)
+        texts = _stored_by_language(_tokenised(docs), f"{staging}/texts")
+        groups = materialize(texts.select(*GROUP).distinct())
+        slices = _slices(texts, min_documents, vocabulary_bytes, staging)
         fits = (partial(count, serial, *described) for serial, described in enumerate(slices))
         while some := list(islice(fits, _FITS_AT_ONCE)):
             side_by_side(spark, *some)
     sums = stored("sums", "source string, at array<int>, counts array<bigint>")
-    return sizes.drop("count"), stored("terms", "terms array<string>"), sums
+    return groups, stored("terms", "terms array<string>"), sums
+
 
+def _stored_by_language(rows: DataFrame, path: str) -> DataFrame:
+    """Write a ``folder`` per language. A digest is safe in any path, and with a letter it is not read as a number."""
+    return write_table(rows.withColumn("folder", F.concat(F.lit("x"), F.sha2("lang", 256))), path, ["folder"])
 
-def _folder_name() -> Column:
-    """Safe in a path whatever the language is called; the letter keeps Spark from reading it as a number."""
-    return F.concat(F.lit("x"), F.sha2("lang", 256))
 
+def _tokenised(docs: DataFrame, n_slices: int = 1) -> DataFrame:
+    """Each document's terms in each ``slice`` of the vocabulary, with spaces between, as ``text``.
 
-def _tokenised(docs: DataFrame, min_documents: int, n_slices: int = 1) -> DataFrame:
-    """Each document's terms in each ``slice`` of the vocabulary, with spaces between, as ``text`` and ``evidence``."""
+    ``firsts`` are the terms that it brings into its batch and language, and ``holders`` their documents there.
+    """
 
     def tokenise(batch: pa.RecordBatch) -> Columns:
         texts = from_binary(batch["text"])
@@ -108,56 +110,65 @@ def _tokenised(docs: DataFrame, min_documents: int, n_slices: int = 1) -> DataFr
             terms = Ragged(lengths, terms.values[np.argsort(places)])
             cleaned = joined(terms)
         slices, rows = np.divmod(rows, len(texts))
-        evidence = _evidence(terms, batch["lang"].dictionary_encode().indices.to_numpy()[rows], min_documents)
-        return [batch["lang"].take(rows), batch["source"].take(rows), slices, cleaned, joined(evidence)]
+        firsts, holders = _first_sightings(terms, batch["lang"].dictionary_encode().indices.to_numpy()[rows])
+        return [*(batch[name].take(rows) for name in GROUP), slices, cleaned, joined(firsts), firsts.to_arrow(holders)]
 
     keys = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in GROUP)
-    schema = "lang string, source string, slice int, text binary, evidence binary"
+    schema = "lang string, source string, slice int, text binary, firsts binary, holders array<int>"
     rows = map_slices(docs.select(*keys, utf8().alias("text")), lambda: tokenise, schema, limit=_TEXT_BYTES_PER_STEP)
-    return rows.withColumns({name: F.col(name).cast("string") for name in ("text", "evidence")})
+    return rows.withColumns({name: F.col(name).cast("string") for name in ("text", "firsts")})
 
 
-def _evidence(terms: Ragged, languages: np.ndarray, min_documents: int) -> Ragged:
-    """Each document's distinct terms, less those that ``min_documents`` earlier ones of its language hold.
-
-    The vocabulary fitted on these is the same, and the fit is spared most occurrences of common terms.
-    """
+def _first_sightings(terms: Ragged, languages: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """Each document's terms that no earlier one of its language holds, and how many of that language hold each."""
     by_language = np.argsort(languages, kind="stable")
     cells = np.sort(terms.values.astype(np.int64) << 32 | np.repeat(np.argsort(by_language), terms.lengths))
     cells = cells[run_starts(cells)]
-    held, is_early = cells >> 32 << 32 | languages[by_language][cells & 0xFFFFFFFF], np.ones(len(cells), bool)
-    is_early[min_documents:] = held[min_documents:] != held[:-min_documents]
-    cells = cells[is_early]
-    cells = np.sort(by_language[cells & 0xFFFFFFFF] << 32 | cells >> 32)
-    return Ragged(np.bincount(cells >> 32, minlength=len(terms)), cells & 0xFFFFFFFF)
+    held, rows = cells >> 32, by_language[cells & 0xFFFFFFFF]
+    firsts = np.flatnonzero(run_starts(held, languages[rows]))
+    by_row, lengths = np.argsort(rows[firsts]), np.bincount(rows[firsts], minlength=len(terms))
+    return Ragged(lengths, held[firsts[by_row]]), np.diff(firsts, append=len(cells))[by_row]
+
+
+def _frequencies(texts: DataFrame) -> DataFrame:
+    """The number of ``holders`` of each ``term`` among all ``_tokenised`` documents of its ``lang``."""
+    sightings = F.inline(F.arrays_zip(F.split("firsts", " "), "holders")).alias("term", "holders")
+    listed = texts.where(F.size("holders") > 0).select("lang", sightings)
+    return listed.groupBy("lang", "term").agg(F.sum("holders").alias("holders"))
+
+
+def _evidence(frequencies: DataFrame, min_documents: int) -> DataFrame:
+    """Lists of ``terms`` that give the vocabulary of the corpus: one per holder of a term, up to ``min_documents``."""
+    times = F.least("holders", F.lit(min_documents)).cast("int")
+    return frequencies.select(F.explode(F.array_repeat(F.array("term"), times)).alias("terms"))
 
 
 def _slices(
-    texts: DataFrame, sizes: DataFrame, min_documents: int, vocabulary_bytes: int, staging: str
-) -> Iterator[tuple[str, int, DataFrame]]:
-    """For each slice of a vocabulary: its language, its number and its ``_tokenised`` documents.
+    texts: DataFrame, min_documents: int, vocabulary_bytes: int, staging: str
+) -> Iterator[tuple[str, int, DataFrame, DataFrame]]:
+    """For each slice of a vocabulary: its language, its number, its ``_tokenised`` documents and ``_frequencies``.
 
-    A draw of one document in ``min_documents`` meets a kept term with a chance of over ``1 - 1 / e``, so the terms
-    that it meets bound the size of the vocabulary. The number of slices changes no count.
+    The number of slices follows from the exact size of the vocabulary, and changes no count.
     """
-    met = texts.sample(1 / min_documents, seed=0).select("lang", F.explode(F.split("evidence", " ")).alias("term"))
-    bound = F.approx_count_distinct("term") * F.avg(F.octet_length("term") + _BYTES_PER_TERM) / (1 - 1 / math.e)
-    needed = met.groupBy("lang").agg(F.ceil(bound / vocabulary_bytes).alias("n"))
-    fitted = sizes.groupBy("lang").agg(F.sum("count").alias("rows")).where(F.col("rows") >= min_documents)
-    plan = fitted.join(needed, "lang", "left").select("lang", _folder_name(), F.coalesce("n", F.lit(1)))
+    frequencies = _stored_by_language(_frequencies(texts), f"{staging}/frequencies")
+    n_slices = F.ceil(F.sum(F.octet_length("term") + _BYTES_PER_TERM) / vocabulary_bytes)
+    plan = frequencies.where(F.col("holders") >= min_documents).groupBy("lang", "folder").agg(n_slices)
 
     def stored(path: str) -> DataFrame:
-        rows = spark.read.schema("lang string, source string, text string, evidence string").parquet(path)
+        rows = spark.read.schema(texts.drop("slice", "folder").schema).parquet(path)
         return rows.coalesce(math.ceil(folders.size_of(spark, path) / task_bytes))
 
     spark = texts.sparkSession
     task_bytes = min(folders.size_of(spark, f"{staging}/texts") / (2 * task_slots(spark)), _STORED_BYTES_PER_TASK)
-    for lang, name, n_slices in materialize(plan).toLocalIterator():
-        paths = [f"{staging}/texts/folder={name}"]
-        if n_slices > 1:
-            write_table(_tokenised(stored(paths[0]), min_documents, n_slices), f"{staging}/{name}", ["slice"])
-            paths = [f"{staging}/{name}/slice={number}" for number in range(n_slices)]
-        yield from ((lang, number, stored(path)) for number, path in enumerate(paths) if folders.exists(spark, path))
+    for lang, name, n in materialize(plan).toLocalIterator():
+        documents = stored(f"{staging}/texts/folder={name}")
+        if n == 1:
+            yield lang, 0, documents, frequencies.where(F.col("folder") == name)
+            continue
+        write_table(_tokenised(documents, n), f"{staging}/{name}", ["slice"])
+        for number in range(n):
+            if folders.exists(spark, path := f"{staging}/{name}/slice={number}"):
+                yield lang, number, stored(path), _frequencies(stored(path))
 
 
 def _sums(vectors: DataFrame, span_terms: int) -> DataFrame:
