@@ -146,8 +146,14 @@ def deduplicate_files(spark: SparkSession, source: str, state_dir: str | None =
     return index.decisions()
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``DuplicateIndex.decisions`` for any DataFrame, which is staged as files meanwhile. Other columns are ignored."""
+def exact_duplicates(docs: DataFrame, stored_in: str | None = None) -> DataFrame:
+    """``DuplicateIndex.decisions`` for any DataFrame. Other columns are ignored.
+
+    ``stored_in`` may name a Parquet folder that holds exactly these rows. It is then streamed where it lies, unless
+    its types need a cast; otherwise the rows are staged as files meanwhile.
+    """
+    if stored_in and {("doc_id", "bigint"), ("text", "string")} <= set(docs.dtypes):
+        return materialize(deduplicate_files(docs.sparkSession, stored_in))
     with Scratch(docs.sparkSession) as folder:
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).write.parquet(f"{folder}/documents")
         return materialize(deduplicate_files(docs.sparkSession, f"{folder}/documents"))

@@ -45,6 +45,16 @@ def test_awkward_rows_and_a_hot_group(spark, large_tables, monkeypatch):
     assert [row[:4] for row in found[-2:]] == [(900, 900, 2, False), (900, 900, 2, True)]
 
 
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_stored_rows_are_streamed_where_they_lie_unless_they_need_a_cast(spark, tmp_path, monkeypatch, id_type):
+    rows, folder = [(3, "a b"), (1, "a\tb"), (2, None), (4, "")], str(tmp_path / "stage")
+    documents(spark, rows).withColumn("doc_id", F.col("doc_id").cast(id_type)).write.parquet(folder)
+    deduplicate, sources = exact_dedup.deduplicate_files, []
+    monkeypatch.setattr(exact_dedup, "deduplicate_files", lambda s, path: sources.append(path) or deduplicate(s, path))
+    assert sorted(map(tuple, exact_duplicates(spark.read.parquet(folder), folder).collect())) == expected(rows)
+    assert (sources == [folder]) == (id_type == "bigint")
+
+
 def test_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 
