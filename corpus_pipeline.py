@@ -7,6 +7,8 @@ length is read whole, and an empty table gives an empty table. The deduplication
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return score_quality(docs, model, docs.columns).where("score >= 0.5").select("document.*")
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the smallest ``doc_id``; of repeated rows, one."""
-    decisions = exact_duplicates(docs)
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, stored_in: str | None = None) -> DataFrame:
+    """Of texts that differ only in white space, keep the smallest ``doc_id``; of repeated rows, one.
+
+    This stage streams files, so naming the folder that ``docs`` is ``stored_in`` spares it a copy of all texts.
+    """
+    decisions = exact_duplicates(docs, stored_in)
     kept = _without(docs, decisions.where("doc_id != keep_id"))
     return kept if decisions.where("doc_id = keep_id and not kept").isEmpty() else kept.dropDuplicates(["doc_id"])
 
@@ -86,7 +91,10 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     folder, docs = resumable_folder(spark, out_dir, "corpus_pipeline"), read_corpus(spark, sf_dir)
     claim_folder(spark, folder, input=sf_dir)
     version = "".join(table_version(spark, sf_dir, table) for table in ("documents", "labels"))
+    stored = None
     for name, stage in STAGES:
+        if stage is drop_exact_copies and stored:
+            stage = partial(stage, stored_in=stored.parts()[0])
         stored = StoredTable(spark, f"{folder}/{name}")
         docs = stored.read() if stored.holds(version) else stored.replace(stage(spark, docs, sf_dir), version)
     return docs
