@@ -27,6 +27,8 @@ Statistic = TypeVar("Statistic")
 
 # How many partial statistics are merged in one place.
 FAN_IN = 16
+# How many bytes of them the driver takes at once, unless a single one is larger.
+COLLECTED_BYTES = 16 * 1024 * 1024
 
 ROWS_PER_BLOCK = 4096
 MIN_ROWS_PER_TASK = 1024
@@ -46,17 +48,18 @@ def add(left: Any, right: Any) -> Any:
     return left + right
 
 
-def pack(block: pa.RecordBatch) -> bytes:
+def pack(block: pa.RecordBatch, compression: str | None = None) -> bytes:
     """Rows as one value, which Spark moves without converting them."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, block.schema) as writer:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
         writer.write_batch(block)
     return sink.getvalue().to_pybytes()
 
 
 def unpack(packed: pa.Array) -> Iterator[pa.RecordBatch]:
     """The blocks in a column of packed ones."""
-    return (pa.ipc.open_stream(block.as_py()).read_next_batch() for block in packed)
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return (pa.ipc.open_stream(block.as_py(), options=options).read_next_batch() for block in packed)
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -70,8 +73,12 @@ def merge_in_tree(
     n_partitions: int,
     statistics: Callable[[Iterator[pa.RecordBatch]], Iterator[Statistic]],
     merge: Callable[[Statistic, Statistic], Statistic] = add,
+    n_bytes: int = 0,
 ) -> Statistic | None:
-    """The ``statistics`` of all partitions, merged a few at a time; None if there are none."""
+    """The ``statistics`` of all partitions, merged a few at a time; None if there are none.
+
+    Give the ``n_bytes`` of a large statistic, and executors merge until the driver has room for what is left.
+    """
 
     def merged(values: Iterator[Statistic]) -> Iterator[pa.RecordBatch]:
         first = next(values, None)
@@ -82,7 +89,7 @@ def merge_in_tree(
         return merged(pickle.loads(value.as_buffer()) for batch in batches for value in batch["value"])
 
     partials = frame.mapInArrow(lambda batches: merged(statistics(batches)), "value binary")
-    while n_partitions > FAN_IN:
+    while n_partitions > FAN_IN or (n_partitions > 1 and n_partitions * n_bytes > COLLECTED_BYTES):
         n_partitions = math.ceil(n_partitions / FAN_IN)
         partials = partials.repartition(n_partitions).mapInArrow(of_partials, "value binary")
     values = [pickle.loads(row.value) for row in partials.collect()]

@@ -2,8 +2,8 @@
 
 Documents are stored in small blocks, and blocks in shards of bounded size, one for each task. In a pass a shard
 gets the rows of its own terms once and returns one row for each of them, and these are summed by term. That is a
-join and a grouped sum, so a vocabulary may have any size. A model within the broadcast limit is broadcast instead
-of joined, which changes the plan and not the result.
+join and a grouped sum, so a vocabulary may have any size. A model of a few megabytes is kept on the driver and
+broadcast instead of joined, which changes the plan and not the result.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ _OnShard = Callable[[Iterable[pa.RecordBatch], np.ndarray, np.ndarray], Iterator
 
 IDS_PER_BLOCK = 100_000
 BLOCKS_PER_SHARD = 32
+# The largest model that the driver keeps. A pass needs several copies: the rows, the sums, the update, the broadcast.
+DRIVER_MODEL_BYTES = 18 * 1024 * 1024
 
 _BLOCKS = "shard int, block int, terms array<int>, rows binary"
 _ROWS = "term_id int, vector array<float>"
@@ -52,7 +55,7 @@ _SUMMARY = -1
 
 @dataclass(frozen=True)
 class TermRows:
-    """A row of ``width`` numbers for each ``term_id`` from 0: a matrix if it may be broadcast, else a table.
+    """A row of ``width`` numbers for each ``term_id`` from 0: a matrix if it is small, else a table.
 
     A table of sums leaves out rows of zeros.
     """
@@ -66,7 +69,7 @@ class TermRows:
     def of(cls, table: DataFrame, n_terms: int, width: int, widest: int = 0) -> TermRows:
         """The rows in a table of ``term_id`` and ``vector``. If later rows or sums are wider, name the ``widest``."""
         spark, table = table.sparkSession, table.select("term_id", F.col("vector").cast("array<float>"))
-        if 4 * n_terms * max(width, widest) > broadcast_limit(spark):
+        if 4 * n_terms * max(width, widest) > min(broadcast_limit(spark), DRIVER_MODEL_BYTES):
             relay = Relay()
             return cls(spark, relay.store(table), width, relay)
         vectors = table.toArrow().sort_by("term_id")["vector"].combine_chunks()
@@ -112,6 +115,7 @@ class TermBlocks:
         spark, per_part = documents.sparkSession, n_ids // (n_parts * IDS_PER_BLOCK) + 1
         self.n_shards = max(min(per_part, task_slots(spark)), math.ceil(per_part / BLOCKS_PER_SHARD))
         self._sums, self._states = Relay(), [Relay() for _ in range(n_parts)]
+        self._needs: dict[int, DataFrame] = {}
 
         def store(numbers: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
             ordered = block.drop_columns(["shard", "block"]).sort_by([(name, "ascending") for name in key])
@@ -119,7 +123,7 @@ class TermBlocks:
             ids = to_ragged(rows["ids"])
             terms, local = np.unique(ids.values.astype(np.int32), return_inverse=True)
             rows = rows.drop_columns(["ids"]).append_column("ids", ids.to_arrow(local.astype(np.int32)))
-            columns = [*(pa.array([number]) for number in numbers), to_lists(terms[None]), [pack(rows)]]
+            columns = [*(pa.array([number]) for number in numbers), to_lists(terms[None]), [_packed(rows, terms)]]
             return pa.table(columns, ["shard", "block", "terms", "rows"])
 
         number = F.pmod(F.xxhash64(*key), F.lit(per_part * n_parts)).cast("int")
@@ -143,7 +147,7 @@ class TermBlocks:
                 tally.add(visit, terms, block)
             yield from [] if tally.sums is None else [[tally.sums, tally.summary]]
 
-        totals = merge_in_tree(self._parts[part], self.n_shards, visit_all)
+        totals = merge_in_tree(self._parts[part], self.n_shards, visit_all, n_bytes=model.rows.nbytes)
         shared.destroy()
         return totals and (TermRows(model.spark, totals[0], totals[0].shape[1]), totals[1])
 
@@ -184,18 +188,21 @@ class TermBlocks:
             shared = model.spark.sparkContext.broadcast(model.rows)
             return blocks.mapInArrow(lambda batches: run(batches, np.arange(len(shared.value)), shared.value), schema)
 
-        def meet(shard: pa.Table, supplied: pa.Table) -> pa.Table:
-            known = np.sort(shard["terms"].combine_chunks().flatten().unique().to_numpy())
-            rows = np.zeros((len(known), width), supplied["vector"].type.value_type.to_pandas_dtype())
-            for batch in filter(len, supplied.to_batches()):
-                rows[np.searchsorted(known, to_numpy(batch["term_id"]))] = to_numpy(batch["vector"])
-            return pa.Table.from_batches(run(shard.sort_by("block").to_batches(), known, rows), declared)
-
+        def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """A shard's rows come first and are held. Its blocks follow in order, and stream by."""
+            held = []
+            for batch in batches:
+                held.append(batch.select(["term_id", "vector"])[: batch["block"].null_count])
+                if len(held[-1]) < len(batch):
+                    stored = (later.select(names)[later["block"].null_count :] for later in chain([batch], batches))
+                    yield from run(stored, *_gathered(held, width))
+
+        if part not in self._needs:
+            self._needs[part] = materialize(blocks.select("shard", F.explode("terms").alias("term_id")).distinct())
         # A term is needed at most once by each shard, so no key of the join is hot.
-        needed = blocks.select(F.col("shard").alias("shard"), F.explode("terms").alias("term_id"))
-        supplied = needed.repartition("term_id").distinct().join(never_broadcast(model.rows), "term_id")
-        sides = [self._by_shard(side).groupBy("shard") for side in (blocks, supplied)]
-        return sides[0].cogroup(sides[1]).applyInArrow(meet, schema)
+        supplied, names = self._needs[part].join(never_broadcast(model.rows), "term_id", "left"), blocks.columns
+        met = blocks.unionByName(supplied.select("shard", "term_id", "vector"), allowMissingColumns=True)
+        return self._by_shard(met).sortWithinPartitions("block").mapInArrow(meet, schema)
 
     def _summed(self, parcels: DataFrame) -> tuple[TermRows, np.ndarray] | None:
         sums = self._sums.store(parcels.groupBy("block").applyInArrow(_add_parcels, f"{_ROWS}, summary array<double>"))
@@ -207,11 +214,31 @@ class TermBlocks:
         return TermRows(parcels.sparkSession, by_term, int(width)), np.array(summary)
 
 
+def _gathered(held: list[pa.RecordBatch], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Empty a list of batches into their rising term ids and a matrix of those terms' rows, zeros for null."""
+    known = np.sort(np.concatenate([to_numpy(batch["term_id"]) for batch in held]))
+    rows = np.zeros((len(known), width), held[0]["vector"].type.value_type.to_pandas_dtype())
+    while held:
+        if len(batch := held.pop().drop_null()):
+            rows[np.searchsorted(known, to_numpy(batch["term_id"]))] = to_numpy(batch["vector"])
+    return known, rows
+
+
+def _with_ids_as(kind: pa.DataType, block: pa.RecordBatch) -> pa.RecordBatch:
+    return block.set_column(block.schema.get_field_index("ids"), "ids", block["ids"].cast(pa.list_(kind)))
+
+
+def _packed(block: pa.RecordBatch, terms: np.ndarray) -> bytes:
+    """A block's documents in few bytes, since a joined pass moves them all."""
+    return pack(_with_ids_as(pa.uint16(), block) if len(terms) <= 1 << 16 else block, "zstd")
+
+
 def _blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Columns, np.ndarray, pa.RecordBatch]]:
     """Each block's leading columns, its term ids and its documents."""
     for batch in batches:
         for at, block in enumerate(unpack(batch["rows"])):
-            yield batch.slice(at, 1).columns[:-1], batch["terms"][at].values.to_numpy(), block
+            terms = batch["terms"][at].values.to_numpy()
+            yield batch.slice(at, 1).columns[:-1], terms, _with_ids_as(pa.int32(), block)
 
 
 class _Tally:
@@ -234,15 +261,14 @@ def _parcels(visit: Visit, batches: Iterable[pa.RecordBatch], known: np.ndarray,
     """A shard's revised blocks, if any, and then its parcels, which have no shard and their panel as ``block``."""
     tally = _Tally(known, rows)
     for leading, terms, block in _blocks_in(batches):
-        yield from ([*leading, [pack(revised)]] for revised in tally.add(visit, terms, block))
+        yield from ([*leading, [_packed(revised, terms)]] for revised in tally.add(visit, terms, block))
     if tally.sums is None:
         return
     yield [[None], [_SUMMARY], [[tally.sums.shape[1]]], [np.asarray(tally.summary, np.float64).tobytes()]]
     changed = np.flatnonzero(tally.sums.any(axis=1))
     panels, sizes = np.unique(known[changed] // _PANEL_TERMS, return_counts=True)
-    places = Ragged(sizes, known[changed] % _PANEL_TERMS)
-    packed = [tally.sums[changed[a:b]].tobytes() for a, b in zip(places.offsets, places.offsets[1:])]
-    yield [pa.nulls(len(panels)), panels, places.to_arrow(), packed]
+    for panel, some in zip(panels, np.split(changed, np.cumsum(sizes))):
+        yield [[None], [panel], to_lists(known[None, some] % _PANEL_TERMS), [tally.sums[some].tobytes()]]
 
 
 def _add_parcels(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

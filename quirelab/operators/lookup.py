@@ -56,8 +56,7 @@ def map_with_entries(
             yield [*rows.drop_columns([tokens]).columns, *compute(rows, part, entries)]
 
     if fits_broadcast(table):
-        shared = documents.sparkSession.sparkContext.broadcast(_unpack(table.toArrow()))
-        return map_batches(documents, lambda batch: resolve(batch, *shared.value), schema)
+        return _map_broadcast(documents, table, resolve, schema)
     return _map_blocks(documents, table, tokens, resolve, schema)
 
 
@@ -74,6 +73,23 @@ def _unpack(table: pa.Table) -> tuple[pa.Array, Entries]:
     return table[key].combine_chunks(), {name: to_numpy(table[name].combine_chunks()) for name in names}
 
 
+def _map_broadcast(
+    documents: DataFrame,
+    table: DataFrame,
+    resolve: Callable[[pa.RecordBatch, pa.Array, Entries], Iterator[Columns]],
+    schema: StructType,
+) -> DataFrame:
+    """The driver passes the table on as it arrives. Each task sorts it, which takes further copies."""
+    shared, unpacked = documents.sparkSession.sparkContext.broadcast(table.toArrow()), []
+
+    def run(batch: pa.RecordBatch) -> Iterator[Columns]:
+        if not unpacked:
+            unpacked.extend(_unpack(shared.value))
+        return resolve(batch, *unpacked)
+
+    return map_batches(documents, run, schema)
+
+
 def _map_blocks(
     documents: DataFrame,
     table: DataFrame,

@@ -20,6 +20,9 @@ from quirelab.sources import folders
 BROADCAST_LIMIT_SETTING = "spark.quirelab.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The shuffles behind a state smaller than this are not worth a garbage collection.
+_LARGE_STATE_BYTES = 8 * 1024 * 1024
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -108,6 +111,14 @@ def scratch_table(frame: DataFrame, folder: Scratch | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files that no DataFrame needs any more.
+
+    Its cleaner learns of them only when the driver collects garbage, which may be half an hour away.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 class Relay:
     """Scratch tables for the states of an iteration, of which only the latest is kept."""
 
@@ -115,12 +126,14 @@ class Relay:
         self._latest: Scratch | None = None
 
     def store(self, frame: DataFrame) -> DataFrame:
-        """Store the next state, which may be computed from the last one, and then free that one."""
+        """Store the next state, which may be computed from the last one, and free that one and the shuffles."""
         folder = Scratch(frame.sparkSession)
         stored = scratch_table(frame, folder)
         if self._latest:
             self._latest.free()
         self._latest = folder
+        if folders.size_of(frame.sparkSession, folder.path) > _LARGE_STATE_BYTES:
+            release_shuffles(frame.sparkSession)
         return stored
 
 

@@ -41,6 +41,22 @@ def test_the_widest_form_of_a_model_decides_whether_it_is_broadcast(spark):
         assert isinstance(TermRows.of(numbers(spark), 5000, 2, widest=4).rows, DataFrame)
 
 
+def test_a_model_that_would_crowd_the_driver_stays_a_table(spark):
+    wide = spark.range(50_000).selectExpr("int(id) as term_id", "array_repeat(id, 51) as vector")
+    assert isinstance(TermRows.of(wide, 50_000, 51, widest=102).rows, DataFrame)
+
+
+def test_the_driver_receives_large_sums_once_however_many_shards_there_are(spark, monkeypatch):
+    monkeypatch.setattr(term_rows, "IDS_PER_BLOCK", 100)
+    wide = spark.range(20_000).selectExpr("int(id) as term_id", "array_repeat(1, 100) as vector")
+    documents = spark.range(1000).selectExpr("id", "array(int(id)) as ids")
+    stored, model = TermBlocks(documents, ["id"], 1000), TermRows.of(wide, 20_000, 100)
+    collect, received = type(wide).collect, []
+    monkeypatch.setattr(type(wide), "collect", lambda frame: received.extend(rows := collect(frame)) or rows)
+    sums, _ = stored.sweep(model, lambda block, ids, rows: (rows, np.zeros(1)))
+    assert stored.n_shards > 1 and len(received) == 1 and sums.totals().tolist() == [1000] * 100
+
+
 def test_an_update_frees_the_model_before_it(spark, large_tables):
     def n_tables():
         return len(list(Path(shared_folder(spark)).glob("scratch-*")))
