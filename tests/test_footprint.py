@@ -1,8 +1,12 @@
 """Memory, disk and shuffles stay bounded as corpora and vocabularies grow."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 
 from quirelab.models import term_rows
+from quirelab.models.kmeans import starting_centres
 from quirelab.models.text_classifier import fit_text_model
 from quirelab.session import task_slots
 
@@ -31,3 +35,18 @@ def shard_counts(monkeypatch):
 def test_an_epoch_sends_narrow_weights_to_one_shard_per_core(spark, shard_counts):
     fit_text_model(texts(spark, 100, 10, 0), n_epochs=1)
     assert shard_counts == [task_slots(spark)]
+
+
+def peak_megabytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_centres_start_without_a_matrix_of_sample_by_centres():
+    random = np.random.default_rng(1)
+    sample = random.normal(size=(6000, 2))
+    assert peak_megabytes(lambda: starting_centres(sample, 1500, random, refinements=1)) < 30
