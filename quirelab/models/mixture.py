@@ -95,7 +95,8 @@ def fit_mixtures(points: Points, ks: Sequence[int], max_passes: int = 100, seed:
     for _ in range(max_passes):
         if not running:
             break
-        tallies = points.measure(partial(_expect, list(running.values())))
+        n_bytes = sum(mixture.covariances.nbytes for mixture in running.values())
+        tallies = points.measure(partial(_expect, list(running.values())), n_bytes=n_bytes)
         for k, (likelihood, *moments) in zip(list(running), tallies, strict=True):
             gain = likelihood - scored[k].log_likelihood
             scored[k] = replace(running.pop(k), log_likelihood=float(likelihood))

@@ -5,8 +5,9 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from quirelab.models import term_rows
+from quirelab.models import blocks, term_rows
 from quirelab.models.kmeans import starting_centres
+from quirelab.models.mixture import fit_mixtures
 from quirelab.models.text_classifier import fit_text_model
 from quirelab.session import task_slots
 
@@ -50,3 +51,12 @@ def test_many_centres_start_without_a_matrix_of_sample_by_centres():
     random = np.random.default_rng(1)
     sample = random.normal(size=(6000, 2))
     assert peak_megabytes(lambda: starting_centres(sample, 1500, random, refinements=1)) < 30
+
+
+def test_wide_covariances_are_summed_before_they_reach_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 1)
+    rows = spark.range(0, 80, 1, 8).selectExpr("id", "transform(sequence(1, 300), i -> sin(id * i)) as vector")
+    points, collect, received = blocks.Points(rows), type(rows).collect, []
+    monkeypatch.setattr(type(rows), "collect", lambda frame: received.append(len(found := collect(frame))) or found)
+    (fit,) = fit_mixtures(points, [5], max_passes=1)
+    assert received[-1] == 1 and np.isfinite(fit.log_likelihood)
