@@ -9,6 +9,8 @@ from quirelab.models import blocks, term_rows
 from quirelab.models.kmeans import starting_centres
 from quirelab.models.mixture import fit_mixtures
 from quirelab.models.text_classifier import fit_text_model
+from quirelab.models.topics import fit_topics
+from quirelab.operators.terms import prune_vocabulary
 from quirelab.session import task_slots
 
 
@@ -60,3 +62,23 @@ def test_wide_covariances_are_summed_before_they_reach_the_driver(spark, monkeyp
     monkeypatch.setattr(type(rows), "collect", lambda frame: received.append(len(found := collect(frame))) or found)
     (fit,) = fit_mixtures(points, [5], max_passes=1)
     assert received[-1] == 1 and np.isfinite(fit.log_likelihood)
+
+
+@pytest.fixture
+def broadcast_matrices(spark, monkeypatch):
+    """The shapes of the matrices that the driver broadcasts."""
+    shapes, broadcast = [], spark.sparkContext.broadcast
+
+    def noting(value):
+        shapes.extend([value.shape] if isinstance(value, np.ndarray) else [])
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noting)
+    return shapes
+
+
+@pytest.mark.parametrize(("n_topics", "n_documents"), [(145, 350)])
+def test_large_topic_models_are_learned_on_executors(spark, broadcast_matrices, n_topics, n_documents):
+    documents = texts(spark, n_documents, 100, 100)
+    model = fit_topics(documents, prune_vocabulary(documents), n_topics, passes=1)
+    assert not broadcast_matrices and model.totals[:-1].sum() == pytest.approx(100 * n_documents, rel=1e-4)
