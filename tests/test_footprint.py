@@ -8,7 +8,7 @@ import pytest
 from quirelab.models import blocks, term_rows
 from quirelab.models.kmeans import starting_centres
 from quirelab.models.mixture import fit_mixtures
-from quirelab.models.text_classifier import fit_text_model
+from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
 from quirelab.operators.terms import prune_vocabulary
 from quirelab.session import task_slots
@@ -82,3 +82,10 @@ def test_large_topic_models_are_learned_on_executors(spark, broadcast_matrices,
     documents = texts(spark, n_documents, 100, 100)
     model = fit_topics(documents, prune_vocabulary(documents), n_topics, passes=1)
     assert not broadcast_matrices and model.totals[:-1].sum() == pytest.approx(100 * n_documents, rel=1e-4)
+
+
+def test_a_large_text_model_is_trained_on_executors_and_attributes_once_saved(spark, broadcast_matrices, tmp_path):
+    documents = texts(spark, 510, 100, 100)
+    fit_text_model(documents, n_epochs=1).save(str(tmp_path))
+    predictions = TextModel.load(spark, str(tmp_path)).predict(documents)
+    assert predictions.where("predicted = label").count() == 510 and not broadcast_matrices
