@@ -1,5 +1,6 @@
 """Memory, disk and shuffles stay bounded as corpora and vocabularies grow."""
 
+import time
 import tracemalloc
 
 import numpy as np
@@ -11,7 +12,7 @@ from quirelab.models.mixture import fit_mixtures
 from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
 from quirelab.operators.terms import prune_vocabulary
-from quirelab.session import task_slots
+from quirelab.session import Relay, task_slots
 
 
 def texts(spark, n_documents, n_words, stride):
@@ -89,3 +90,14 @@ def test_a_large_text_model_is_trained_on_executors_and_attributes_once_saved(sp
     fit_text_model(documents, n_epochs=1).save(str(tmp_path))
     predictions = TextModel.load(spark, str(tmp_path)).predict(documents)
     assert predictions.where("predicted = label").count() == 510 and not broadcast_matrices
+
+
+def test_the_shuffles_behind_a_large_state_go_with_it(spark):
+    context = spark.sparkContext._jsc.sc()
+    shuffle, tracker = context.newShuffleId() + 1, context.env().mapOutputTracker()
+    relay = Relay()
+    relay.store(relay.store(spark.range(1_500_000).selectExpr("xxhash64(id) as noise").repartition(4)))
+    deadline = time.monotonic() + 20
+    while tracker.containsShuffle(shuffle) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert context.newShuffleId() > shuffle and not tracker.containsShuffle(shuffle)
