@@ -2,6 +2,7 @@
 
 import time
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,8 @@ from quirelab.models.mixture import fit_mixtures
 from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
 from quirelab.operators.terms import prune_vocabulary
-from quirelab.session import Relay, task_slots
+from quirelab.operators.vector_loss import loss_by_target
+from quirelab.session import Relay, shared_folder, task_slots
 
 
 def texts(spark, n_documents, n_words, stride):
@@ -101,3 +103,19 @@ def test_the_shuffles_behind_a_large_state_go_with_it(spark):
     while tracker.containsShuffle(shuffle) and time.monotonic() < deadline:
         time.sleep(0.1)
     assert context.newShuffleId() > shuffle and not tracker.containsShuffle(shuffle)
+
+
+def test_a_corpus_in_parts_is_stored_once(spark):
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("*/rdd-*"))
+    term_rows.TermBlocks(spark.range(100).selectExpr("id", "array(int(id)) as ids"), ["id"], 100, 2)
+    assert len(set(folder.glob("*/rdd-*")) - before) == 2
+
+
+def test_held_out_examples_fetch_their_vectors_by_shard(spark, shard_counts):
+    columns = "id as passage_id", "0 as pos", "int(id % 2) as target_id", "array(1, 2) as samples"
+    examples = spark.range(50).selectExpr(*columns, "array(1, 0) as sample_labels")
+    vectors = "array(float(id)) as target_vector", "array(float(2 * id)) as context_vector"
+    losses = sorted(loss_by_target(examples, spark.range(3).selectExpr("int(id) as token_id", *vectors)).collect())
+    assert np.allclose(losses, [(0, 25, np.log(2)), (1, 25, np.logaddexp(0, [-2, 4]).mean())], rtol=1e-12, atol=0)
+    assert shard_counts == [3]
