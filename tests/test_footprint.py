@@ -5,6 +5,7 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from quirelab.models import blocks, term_rows
@@ -14,6 +15,7 @@ from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
 from quirelab.operators.terms import prune_vocabulary
 from quirelab.operators.vector_loss import loss_by_target
+from quirelab.plans.vectors import line_vectors
 from quirelab.session import Relay, shared_folder, task_slots
 
 
@@ -119,3 +121,10 @@ def test_held_out_examples_fetch_their_vectors_by_shard(spark, shard_counts):
     losses = sorted(loss_by_target(examples, spark.range(3).selectExpr("int(id) as token_id", *vectors)).collect())
     assert np.allclose(losses, [(0, 25, np.log(2)), (1, 25, np.logaddexp(0, [-2, 4]).mean())], rtol=1e-12, atol=0)
     assert shard_counts == [3]
+
+
+@pytest.mark.parametrize("job", [line_vectors])
+def test_tables_with_a_vector_per_line_are_stored_compactly(spark, library, tmp_path, job):
+    job(spark, library, str(tmp_path))
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
