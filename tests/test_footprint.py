@@ -15,7 +15,7 @@ from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
 from quirelab.operators.terms import prune_vocabulary
 from quirelab.operators.vector_loss import loss_by_target
-from quirelab.plans.vectors import line_vectors
+from quirelab.plans.vectors import line_vectors, passage_matrices
 from quirelab.session import Relay, shared_folder, task_slots
 
 
@@ -123,7 +123,7 @@ def test_held_out_examples_fetch_their_vectors_by_shard(spark, shard_counts):
     assert shard_counts == [3]
 
 
-@pytest.mark.parametrize("job", [line_vectors])
+@pytest.mark.parametrize("job", [line_vectors, passage_matrices])
 def test_tables_with_a_vector_per_line_are_stored_compactly(spark, library, tmp_path, job):
     job(spark, library, str(tmp_path))
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
