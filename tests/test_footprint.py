@@ -82,7 +82,7 @@ def broadcast_matrices(spark, monkeypatch):
     return shapes
 
 
-@pytest.mark.parametrize(("n_topics", "n_documents"), [(145, 350)])
+@pytest.mark.parametrize(("n_topics", "n_documents"), [(145, 350), (17, 2700)])
 def test_large_topic_models_are_learned_on_executors(spark, broadcast_matrices, n_topics, n_documents):
     documents = texts(spark, n_documents, 100, 100)
     model = fit_topics(documents, prune_vocabulary(documents), n_topics, passes=1)
