@@ -11,6 +11,7 @@ import pytest
 from quirelab.models import blocks, term_rows
 from quirelab.models.kmeans import starting_centres
 from quirelab.models.mixture import fit_mixtures
+from quirelab.models.paragraph_vectors import learn_paragraph_vectors
 from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
 from quirelab.operators.terms import prune_vocabulary
@@ -128,3 +129,8 @@ def test_tables_with_a_vector_per_line_are_stored_compactly(spark, library, tmp_
     job(spark, library, str(tmp_path))
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_paragraph_training_sends_token_vectors_to_one_shard_per_core(spark, shard_counts):
+    learn_paragraph_vectors(texts(spark, 100, 10, 0), passes=1)
+    assert shard_counts == [task_slots(spark)]
