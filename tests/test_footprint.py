@@ -14,7 +14,7 @@ from quirelab.models.mixture import fit_mixtures
 from quirelab.models.paragraph_vectors import learn_paragraph_vectors
 from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
-from quirelab.models.word_vectors import learn_document_vectors
+from quirelab.models.word_vectors import learn_document_vectors, learn_word_vectors
 from quirelab.operators.terms import prune_vocabulary
 from quirelab.operators.vector_loss import loss_by_target
 from quirelab.plans.vectors import line_vectors, passage_matrices
@@ -137,7 +137,7 @@ def test_paragraph_training_sends_token_vectors_to_one_shard_per_core(spark, sha
     assert shard_counts == [task_slots(spark)]
 
 
-@pytest.mark.parametrize("learn", [learn_document_vectors])
+@pytest.mark.parametrize("learn", [learn_document_vectors, learn_word_vectors])
 def test_skip_gram_training_sends_word_vectors_to_one_shard_per_core(spark, shard_counts, learn):
     learn(texts(spark, 200, 10, 0))
     assert shard_counts == [task_slots(spark)]
