@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from quirelab.functions.batches import Columns, map_batches, replacing, to_numpy
 from quirelab.functions.draws import uniform_array
-from quirelab.session import materialize, task_slots
+from quirelab.session import limit_batches, materialize, task_slots
 
 Statistic = TypeVar("Statistic")
 
@@ -100,6 +100,7 @@ class Blocks:
     """A DataFrame checkpointed as Arrow blocks, so that a pass converts no rows. ``with`` also caches it."""
 
     def __init__(self, frame: DataFrame):
+        limit_batches(frame.sparkSession)
         packed = materialize(map_batches(frame, _cut, "n_rows int, block binary"))
         size, last = packed.withColumn("part", F.spark_partition_id()).agg(F.sum("n_rows"), F.max("part")).first()
         self.size: int = size or 0

@@ -29,10 +29,13 @@ _RINGS = 128
 
 def _with_parts(shard: pa.RecordBatch, anchors: pa.RecordBatch) -> Columns:
     """Add each point's ``part``: its nearest anchor, and its ring, which keeps outliers apart."""
-    anchors = anchors.sort_by("place")
-    squares = squared_distances(vectors_of(shard), vectors_of(anchors))
-    ring = np.log2(squares.min(axis=1).clip(2.0**-_RINGS, 2.0 ** (_RINGS - 1))) // 2 + _RINGS // 2
-    return [*shard.columns, squares.argmin(axis=1) * _RINGS + ring.astype(int)]
+    points, centres, parts = vectors_of(shard), vectors_of(anchors.sort_by("place")), np.empty(len(shard), int)
+    for first in range(0, len(points), _POINTS_PER_STEP):
+        some = slice(first, first + _POINTS_PER_STEP)
+        squares = squared_distances(points[some], centres)
+        ring = np.log2(squares.min(axis=1).clip(2.0**-_RINGS, 2.0 ** (_RINGS - 1))) // 2 + _RINGS // 2
+        parts[some] = squares.argmin(axis=1) * _RINGS + ring.astype(int)
+    return [*shard.columns, parts]
 
 
 def _total_score(points: np.ndarray, own: np.ndarray, own_part: np.ndarray, summaries: pa.RecordBatch) -> float | None:

@@ -20,6 +20,9 @@ from quirelab.sources import folders
 BROADCAST_LIMIT_SETTING = "spark.quirelab.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 4 * 1024 * 1024
+
 # The shuffles behind a state smaller than this are not worth a garbage collection.
 _LARGE_STATE_BYTES = 8 * 1024 * 1024
 
@@ -165,6 +168,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, keep the batches that reach Python to a few megabytes, unless the caller has set a limit.
+
+    A row here is a whole text or a packed block, and a worker's arrays are many times the size of its batch.
+    """
+    if spark.conf.get(BATCH_LIMIT_SETTING, None) is None:
+        spark.conf.set(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_BYTES))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

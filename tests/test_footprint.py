@@ -5,10 +5,12 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quirelab.models import blocks, term_rows
+from quirelab.functions.batches import to_lists
+from quirelab.models import blocks, quality, term_rows
 from quirelab.models.kmeans import starting_centres
 from quirelab.models.mixture import fit_mixtures
 from quirelab.models.paragraph_vectors import learn_paragraph_vectors
@@ -141,3 +143,39 @@ def test_paragraph_training_sends_token_vectors_to_one_shard_per_core(spark, sha
 def test_skip_gram_training_sends_word_vectors_to_one_shard_per_core(spark, shard_counts, learn):
     learn(texts(spark, 200, 10, 0))
     assert shard_counts == [task_slots(spark)]
+
+
+@pytest.fixture
+def fresh(spark):
+    """A session whose settings no job has touched."""
+    return spark.newSession()
+
+
+def wide_points(session):
+    return blocks.Points(session.range(0, 30_000, 1, 1).selectExpr("id", "array_repeat(double(id), 100) as vector"))
+
+
+def largest_batch(frame):
+    """The megabytes of the largest batch in which a frame reaches Python."""
+
+    def sizes(batches):
+        return (pa.record_batch([[batch.nbytes / 1e6]], names=["size"]) for batch in batches)
+
+    return max(row.size for row in frame.mapInArrow(sizes, "size double").collect())
+
+
+def test_packed_vectors_reach_python_a_few_blocks_at_a_time(fresh):
+    assert largest_batch(wide_points(fresh)._packed) < 10
+
+
+def test_the_callers_batch_limit_stays(fresh):
+    fresh.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "12345")
+    blocks.Blocks(fresh.range(1))
+    assert fresh.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "12345"
+
+
+def test_silhouettes_need_no_matrix_of_shard_by_anchors():
+    vectors = np.random.default_rng(1).normal(size=(quality.ROWS_PER_SHARD, 2))
+    shard = pa.record_batch({"vector": to_lists(vectors)})
+    anchors = pa.record_batch({"place": np.arange(256), "vector": to_lists(vectors[:256])})
+    assert peak_megabytes(lambda: quality._with_parts(shard, anchors)) < 10
