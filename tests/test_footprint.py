@@ -19,6 +19,7 @@ from quirelab.models.topics import fit_topics
 from quirelab.models.word_vectors import learn_document_vectors, learn_word_vectors
 from quirelab.operators.terms import prune_vocabulary
 from quirelab.operators.vector_loss import loss_by_target
+from quirelab.plans import clustering
 from quirelab.plans.vectors import line_vectors, passage_matrices
 from quirelab.session import Relay, shared_folder, task_slots
 
@@ -179,3 +180,9 @@ def test_silhouettes_need_no_matrix_of_shard_by_anchors():
     shard = pa.record_batch({"vector": to_lists(vectors)})
     anchors = pa.record_batch({"place": np.arange(256), "vector": to_lists(vectors[:256])})
     assert peak_megabytes(lambda: quality._with_parts(shard, anchors)) < 10
+
+
+@pytest.mark.parametrize("job", ["ward_clusters"])
+def test_jobs_on_passage_vectors_run_with_small_batches(fresh, planted, job):
+    getattr(clustering, job)(fresh, planted)
+    assert fresh.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(4 * 1024 * 1024)
