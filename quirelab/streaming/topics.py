@@ -71,7 +71,8 @@ class OnlineTopics:
         arrived = materialize(cells.groupBy("term_id").agg(F.count("*").alias("cells"), F.sum("count").alias("new")))
         n_cells, n_new = arrived.agg(F.zeroifnull(F.sum("cells")), F.zeroifnull(F.sum("new"))).first()
         if n_new:
-            rows = self._blended(model, n_terms, TermBlocks(counted, ["passage_id"], n_cells), n_before, n_new)
+            batch = TermBlocks(counted, ["passage_id"], n_cells, width=2 * len(model.topic_prior) + 1)
+            rows = self._blended(model, n_terms, batch, n_before, n_new)
             terms = model.terms.drop("vector").join(never_broadcast(arrived), "term_id", "left")
             terms = terms.withColumn("occurrences", F.col("occurrences") + F.zeroifnull("new")).drop("cells", "new")
             model = TopicModel(terms.join(never_broadcast(rows.table()), "term_id"), rows.totals(), model.topic_prior)

@@ -22,6 +22,7 @@ from quirelab.operators.vector_loss import loss_by_target
 from quirelab.plans import clustering
 from quirelab.plans.vectors import line_vectors, passage_matrices
 from quirelab.session import Relay, shared_folder, task_slots
+from quirelab.streaming.topics import OnlineTopics
 
 
 def texts(spark, n_documents, n_words, stride):
@@ -186,3 +187,10 @@ def test_silhouettes_need_no_matrix_of_shard_by_anchors():
 def test_jobs_on_passage_vectors_run_with_small_batches(fresh, planted, job):
     getattr(clustering, job)(fresh, planted)
     assert fresh.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(4 * 1024 * 1024)
+
+
+def test_an_online_update_sends_topics_to_one_shard_per_core(spark, shard_counts, tmp_path):
+    documents, online = texts(spark, 100, 10, 0), OnlineTopics(spark, str(tmp_path), passes=1)
+    online.start(prune_vocabulary(documents), 5)
+    online.learn(documents, 0)
+    assert shard_counts == [task_slots(spark)]
