@@ -17,6 +17,7 @@ from quirelab.models.paragraph_vectors import learn_paragraph_vectors
 from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
 from quirelab.models.word_vectors import learn_document_vectors, learn_word_vectors
+from quirelab.operators.skipgram import context_pairs
 from quirelab.operators.terms import prune_vocabulary
 from quirelab.operators.vector_loss import loss_by_target
 from quirelab.plans import clustering
@@ -194,3 +195,11 @@ def test_an_online_update_sends_topics_to_one_shard_per_core(spark, shard_counts
     online.start(prune_vocabulary(documents), 5)
     online.learn(documents, 0)
     assert shard_counts == [task_slots(spark)]
+
+
+def test_context_pairs_are_shuffled_as_numbers_and_spelt_afterwards(spark):
+    rows = [(1, ["a", "a", "rare", "b"]), (2, ["b"]), (3, []), (4, None)]
+    pairs = context_pairs(spark.createDataFrame(rows, "passage_id bigint, tokens array<string>"), min_count=2)
+    assert "hashpartitioning(pair#" in pairs._jdf.queryExecution().executedPlan().toString()
+    expected = [("a", "<UNK>", 2), ("a", "a", 2), ("a", "b", 1), ("b", "<UNK>", 1), ("b", "a", 1), ("b", "b", 1)]
+    assert sorted(pairs.collect()) == expected
