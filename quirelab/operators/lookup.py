@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from quirelab.functions.batches import Columns, Ragged, list_lengths, map_batches, replacing, to_batch, to_numpy
 from quirelab.operators.joins import fits_broadcast, never_broadcast, scatter
-from quirelab.session import shuffle_width, task_slots
+from quirelab.session import limit_batches, shuffle_width, task_slots
 
 Entries = dict[str, np.ndarray]
 Compute = Callable[[pa.RecordBatch, Ragged, Entries], Columns]
@@ -44,6 +44,7 @@ def map_with_entries(
     A table that measures small is broadcast and nothing is shuffled. A larger one is joined to the
     distinct tokens of each block of documents, so a word counts once per block however common it is.
     """
+    limit_batches(documents.sparkSession)
     schema = replacing(documents, tokens, added)
 
     def resolve(batch: pa.RecordBatch, keys: pa.Array, entries: Entries) -> Iterator[Columns]:

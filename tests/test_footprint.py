@@ -17,6 +17,7 @@ from quirelab.models.paragraph_vectors import learn_paragraph_vectors
 from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
 from quirelab.models.word_vectors import learn_document_vectors, learn_word_vectors
+from quirelab.operators.lookup import map_with_entries
 from quirelab.operators.skipgram import context_pairs
 from quirelab.operators.terms import prune_vocabulary
 from quirelab.operators.vector_loss import loss_by_target
@@ -203,3 +204,12 @@ def test_context_pairs_are_shuffled_as_numbers_and_spelt_afterwards(spark):
     assert "hashpartitioning(pair#" in pairs._jdf.queryExecution().executedPlan().toString()
     expected = [("a", "<UNK>", 2), ("a", "a", 2), ("a", "b", 1), ("b", "<UNK>", 1), ("b", "a", 1), ("b", "b", 1)]
     assert sorted(pairs.collect()) == expected
+
+
+def test_texts_reach_a_lookup_a_few_megabytes_at_a_time(fresh):
+    def sizes(rows, *_):
+        return [np.full(len(rows), rows.nbytes / 1e6)]
+
+    words = fresh.range(1).selectExpr("'w1' as word")
+    seen = map_with_entries(texts(fresh, 400, 5000, 0).coalesce(1), words, sizes, "size double")
+    assert max(row.size for row in seen.collect()) < 10
