@@ -34,7 +34,7 @@ from quirelab.functions.batches import (
 from quirelab.models.blocks import merge_in_tree, pack, unpack
 from quirelab.operators.embeddings import vector_sum
 from quirelab.operators.joins import never_broadcast
-from quirelab.session import Relay, broadcast_limit, materialize, release_shuffles, task_slots
+from quirelab.session import Relay, broadcast_limit, limit_batches, materialize, release_shuffles, task_slots
 
 # Takes a block's documents, their term ids as row numbers, and the rows. Gives a row per term, and a summary.
 Visit = Callable[[pa.RecordBatch, Ragged, np.ndarray], Sequence]
@@ -121,6 +121,7 @@ class TermBlocks:
         self.n_shards = min(per_part, task_slots(spark) * math.ceil(per_part / per_wave))
         self._sums, self._states = Relay(), [Relay() for _ in range(n_parts)]
         self._needs: dict[int, DataFrame] = {}
+        limit_batches(spark)
 
         def store(numbers: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
             ordered = block.drop_columns(["shard", "block"]).sort_by([(name, "ascending") for name in key])

@@ -213,3 +213,9 @@ def test_texts_reach_a_lookup_a_few_megabytes_at_a_time(fresh):
     words = fresh.range(1).selectExpr("'w1' as word")
     seen = map_with_entries(texts(fresh, 400, 5000, 0).coalesce(1), words, sizes, "size double")
     assert max(row.size for row in seen.collect()) < 10
+
+
+def test_stored_documents_reach_a_pass_a_few_blocks_at_a_time(fresh):
+    ids = "sequence(int(id * 10000), int(id * 10000 + 9999)) as ids"
+    stored = term_rows.TermBlocks(fresh.range(1200).selectExpr("id", ids), ["id"], 12_000_000)
+    assert largest_batch(stored._parts[0]) < 6
