@@ -185,7 +185,7 @@ def test_silhouettes_need_no_matrix_of_shard_by_anchors():
     assert peak_megabytes(lambda: quality._with_parts(shard, anchors)) < 10
 
 
-@pytest.mark.parametrize("job", ["ward_clusters", "mixture_clusters", "kmeans_sweep"])
+@pytest.mark.parametrize("job", ["ward_clusters", "mixture_clusters", "kmeans_sweep", "density_grid"])
 def test_jobs_on_passage_vectors_run_with_small_batches(fresh, planted, job):
     getattr(clustering, job)(fresh, planted)
     assert fresh.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(4 * 1024 * 1024)
