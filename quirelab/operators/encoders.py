@@ -13,16 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quirelab.functions.batches import (
-    Columns,
-    Ragged,
-    list_lengths,
-    map_batches,
-    replacing,
-    softmax,
-    to_lists,
-    to_numpy,
-)
+from quirelab.functions.batches import Columns, Ragged, list_lengths, map_batches, replacing, to_lists, to_numpy
 from quirelab.operators.embeddings import centroids, map_with_vectors
 from quirelab.operators.joins import fits_broadcast
 from quirelab.operators.lookup import entry_values
@@ -127,10 +118,9 @@ def pool_transformer_states(
             states = np.tile(closing, (len(mask), length, 1))
             states[:, 0], states[:, 1:-1][mask] = opening, entry_values(matrix, windows.values, unknown)
             states += places
-            hidden = np.where(np.arange(length) < windows.lengths[:, None, None] + 2, 0, -np.inf).astype(np.float32)
             for query, key, value, inner, outer in weights.value:
-                scores = (states @ query / width**0.5) @ (states @ key).mT
-                states = _standardised(states + softmax(scores + hidden) @ (states @ value))
+                mixed = _attended(states @ (query / width**0.5), states @ key, states @ value, windows.lengths + 2)
+                states = _standardised(states + mixed)
                 states = _standardised(states + np.maximum(states @ inner, 0) @ outer)
             return states[:, 1:-1]
 
@@ -139,5 +129,22 @@ def pool_transformer_states(
     return map_with_vectors(documents, tokens.withColumnRenamed("token", "word"), compute, _POOLED)
 
 
+def _attended(queries: np.ndarray, keys: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each position's softmax-weighted mean of the first ``lengths`` values of its window.
+
+    Windows go one at a time, so that their scores stay in the processor's cache and padding is never a key.
+    """
+    mixed = np.empty_like(values)
+    for window, length in enumerate(lengths):
+        scores = keys[window, :length] @ queries[window].T
+        scores -= scores.max(axis=0)
+        np.exp(scores, out=scores)
+        np.divide(scores.T @ values[window, :length], scores.sum(axis=0)[:, None], out=mixed[window])
+    return mixed
+
+
 def _standardised(states: np.ndarray) -> np.ndarray:
-    return (states - states.mean(axis=-1, keepdims=True)) / np.sqrt(states.var(axis=-1, keepdims=True) + 1e-5)
+    # Over so short an axis, products are much faster than ``mean`` and ``var``.
+    shares = np.full((states.shape[-1], 1), 1 / states.shape[-1], states.dtype)
+    centred = states - states @ shares
+    return centred / np.sqrt((centred * centred) @ shares + 1e-5)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from quirelab.functions.batches import to_lists
+from quirelab.functions.batches import softmax, to_lists
 from quirelab.models import blocks, quality, term_rows
 from quirelab.models.kmeans import starting_centres
 from quirelab.models.mixture import fit_mixtures
@@ -17,6 +17,7 @@ from quirelab.models.paragraph_vectors import learn_paragraph_vectors
 from quirelab.models.text_classifier import TextModel, fit_text_model
 from quirelab.models.topics import fit_topics
 from quirelab.models.word_vectors import learn_document_vectors, learn_word_vectors
+from quirelab.operators import encoders
 from quirelab.operators.lookup import map_with_entries
 from quirelab.operators.skipgram import context_pairs
 from quirelab.operators.terms import prune_vocabulary
@@ -219,3 +220,17 @@ def test_stored_documents_reach_a_pass_a_few_blocks_at_a_time(fresh):
     ids = "sequence(int(id * 10000), int(id * 10000 + 9999)) as ids"
     stored = term_rows.TermBlocks(fresh.range(1200).selectExpr("id", ids), ["id"], 12_000_000)
     assert largest_batch(stored._parts[0]) < 6
+
+
+def test_attention_skips_padding_and_never_holds_the_scores_of_a_whole_batch():
+    queries, keys, values = np.random.default_rng(0).normal(0, 3, (3, 32, 128, 8)).astype(np.float32)
+    lengths = np.linspace(2, 128, 32).astype(int)
+    padding = np.arange(128) >= lengths[:, None]
+    expected = softmax(np.where(padding[:, None], -np.inf, queries.astype(float) @ keys.mT)) @ values
+    keys[padding] = values[padding] = np.nan
+    tracemalloc.start()
+    found = encoders._attended(queries, keys, values, lengths)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(found, expected, atol=1e-4)
+    assert peak < 32 * 128 * 128 * 4 / 4
