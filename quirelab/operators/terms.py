@@ -6,40 +6,26 @@ Matrices are in long form, one row per non-zero cell, so that no dimension is li
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from quirelab.functions.arrays import value_counts, whole_quotient
-from quirelab.functions.batches import (
-    Columns,
-    Ragged,
-    bounded_ranges,
-    list_lengths,
-    map_batches,
-    map_cogroups,
-    replacing,
-    span_indexes,
-)
+from quirelab.functions.batches import Columns, Ragged, replacing
 from quirelab.functions.text import ngrams
-from quirelab.operators.joins import attach, fits_broadcast
-from quirelab.operators.lookup import Entries, entry_values, map_with_entries
+from quirelab.operators.joins import attach
 from quirelab.operators.ordering import numbered, running_totals
 from quirelab.operators.sampling import exact_fraction
-from quirelab.operators.term_counts import TermCounts, cells_of
+from quirelab.operators.term_counts import BLOCK_TOKENS, TermCounts, cells_of, terms_of
 from quirelab.operators.vocabulary import token_counts
-from quirelab.session import broadcast_limit, materialize
+from quirelab.session import materialize
 
 BIAS = "<BIAS>"
 
-# About what a term and its count take in a broadcast table.
-_BYTES_PER_TERM = 64
-
 
 def with_ngrams(documents: DataFrame, n: int) -> DataFrame:
     """The documents with runs of ``n`` words as their tokens."""
@@ -107,89 +93,23 @@ def _unit_weights(counts: np.ndarray, holders: np.ndarray, n_documents: int, row
     return weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
 
 
-def _numbered_runs(words: Ragged, spelt: pa.Array, n: int) -> tuple[Ragged, pa.Array]:
-    """Each document's runs of ``n`` words as numbers, and the terms they stand for, each spelt out once."""
-    lengths = np.maximum(words.lengths - n + 1, 0)
-    starts = span_indexes(words.offsets[:-1], lengths)
-    numbers = np.zeros(len(starts), np.int64)
-    for place in range(n):
-        longer = pa.array(numbers * len(spelt) + words.values[starts + place])
-        numbers = longer.dictionary_encode().indices.to_numpy().astype(np.int64)
-    examples = np.empty(numbers.max(initial=-1) + 1, np.int64)
-    examples[numbers] = starts
-    parts = (spelt.take(words.values[examples + place]) for place in range(n))
-    return Ragged(lengths, numbers), pc.binary_join_element_wise(*parts, " ")
-
-
-def _count_blocks(documents: DataFrame, sizes: Sequence[int], block_tokens: int) -> DataFrame:
-    """The count matrix in one row per ``n`` and block of ``documents``, cut where they lie.
-
-    A block lists its distinct ``terms`` and how many of its documents are ``holders`` of each. Its ``cells`` are
-    packed numbers of document, term and count.
-    """
-    schema = StructType.fromDDL("n int, cells binary, terms array<string>, holders array<int>")
-    schema.add("documents", ArrayType(documents.drop("tokens").schema.toNullable()))
-
-    def count(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for first, stop in bounded_ranges(list_lengths(batch["tokens"]), block_tokens):
-            rows = batch[first:stop]
-            spelt = rows["tokens"].flatten().dictionary_encode()
-            words = Ragged(list_lengths(rows["tokens"]), spelt.indices.to_numpy())
-            for n in sizes:
-                runs, terms = _numbered_runs(words, spelt.dictionary, n)
-                held, counts = runs.counted()
-                cells = np.array([held.owners(), held.values, counts], "<i4").tobytes()
-                lists = (terms, np.bincount(held.values), rows.drop_columns(["tokens"]).to_struct_array())
-                yield [[n], [cells], *(pa.ListArray.from_arrays([0, len(values)], values) for values in lists)]
-
-    return map_batches(documents, count, schema)
-
-
-def _few_shared_terms(listed: DataFrame) -> DataFrame | None:
-    """The terms in several documents with their ``total``, if they can be broadcast.
-
-    A sketch of their number spares the exact count where there are too many.
-    """
-    if listed.agg(F.approx_count_distinct("term")).first()[0] * _BYTES_PER_TERM > broadcast_limit(listed.sparkSession):
-        return None
-    shared = materialize(listed.groupBy("term").agg(F.sum("holders").alias("total")).where("total > 1"))
-    return shared if fits_broadcast(shared) else None
-
-
-def tfidf(documents: DataFrame, sizes: Sequence[int] = (1,), block_tokens: int = 1 << 19) -> DataFrame:
+def tfidf(documents: DataFrame, sizes: Sequence[int] = (1,), block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """The TF-IDF ``weight`` of every run of ``n`` words in every document, of unit length per document and ``n``.
 
-    Documents are tokenised once, and counted in blocks of about ``block_tokens`` words. Only each block's distinct
-    terms are shuffled to be summed, so the commonest term has one row per block. A small table of sums is broadcast
-    and no cell moves; otherwise each block meets its own sums, with its cells still packed.
+    Documents are tokenised once, and counted in blocks of about ``block_tokens`` words. Each block then meets its
+    own terms' sums, with its cells still packed.
     """
-    counted = _count_blocks(documents, sizes, block_tokens)
-    blocks, n_documents = materialize(counted.withColumn("block", F.monotonically_increasing_id())), documents.count()
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("terms", "holders")))
-    listed = listed.select("block", "pos", F.col("col.terms").alias("term"), "col.holders")
-    schema = replacing(documents, "tokens", "n int, term string, term_count int, n_documents bigint, weight double")
+    grams = TermCounts(documents, sizes, block_tokens)
+    n_documents = grams.n_documents
 
     def weigh(block: pa.RecordBatch, totals: np.ndarray) -> Columns:
-        row, term, counts = np.frombuffer(block["cells"][0].as_buffer(), "<i4").reshape(3, -1)
+        row, term, counts = cells_of(block)
         weights = _unit_weights(counts, totals[term], n_documents, row)
-        n, spelt = np.full(len(row), block["n"][0].as_py()), block["terms"].flatten().take(term)
+        n, spelt = np.full(len(row), block["n"][0].as_py()), terms_of(block).take(term)
         return [*block["documents"].flatten().take(row).flatten(), n, spelt, counts, totals[term], weights]
 
-    def weigh_in_place(block: pa.RecordBatch, found: Ragged, entries: Entries) -> Columns:
-        cells = pa.StructArray.from_arrays(weigh(block, entry_values(entries["total"], found.values, 1)), schema.names)
-        return [pa.ListArray.from_arrays([0, len(cells)], cells)]
-
-    def weigh_on_meeting(block: pa.RecordBatch, sums: pa.RecordBatch) -> Columns:
-        return weigh(block, sums["total"].to_numpy()[np.argsort(sums["pos"].to_numpy())])
-
-    if (shared := _few_shared_terms(listed)) is not None:
-        added = StructType().add("weighed", ArrayType(schema))
-        needed = blocks.select("n", "cells", "terms", "documents")
-        return map_with_entries(needed, shared, weigh_in_place, added, "terms", 1).select(F.inline("weighed"))
-    # Many n-grams begin alike, so they sort much faster behind their hash.
-    same_term = Window.partitionBy(F.xxhash64("term"), "term")
-    sums = listed.repartition("term").select("block", "pos", F.sum("holders").over(same_term).alias("total"))
-    return map_cogroups(blocks.drop("holders"), sums, ["block"], weigh_on_meeting, schema)
+    added = "n int, term string, term_count int, n_documents bigint, weight double"
+    return grams.map_with_totals(weigh, replacing(documents, "tokens", added))
 
 
 def counted(documents: DataFrame) -> TermCounts:
