@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,19 @@ _PROMPTS_PER_STEP = 128
 _STATE = ["_size", "_texts", "_totals"]
 
 
+class Ranking(NamedTuple):
+    """A row per token. Its successors are ranked once, so that a step sorts small whole numbers instead of scores.
+
+    Each of the ``ids`` has a rank ``as_new``, and a ``setback`` as a repeat. ``scores`` and ``tokens`` are by rank.
+    """
+
+    ids: np.ndarray
+    as_new: np.ndarray
+    setback: np.ndarray
+    scores: np.ndarray
+    tokens: np.ndarray
+
+
 @dataclass(frozen=True)
 class Sampler:
     """How texts are continued to ``length`` tokens.
@@ -45,19 +59,33 @@ class Sampler:
     top_p: float = 0.95
     beams: int = 5
 
-    def allowed(self, texts: np.ndarray, ids: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By prompt and candidate, the ``top_k`` of the successors ``ids`` and their scores, -inf if not allowed."""
-        n_ids, n_texts = int(max(ids.max(), texts.max())) + 1, texts.shape[0] * texts.shape[1]
-        own = n_ids * np.arange(n_texts).reshape(*texts.shape[:2], 1)
-        is_repeat = np.isin(ids + own, texts + own, kind="table" if n_texts * n_ids < 1 << 26 else "sort")
-        # Complex numbers sort by their real part and then by their imaginary part: by score, and ties by id.
-        ranked = np.empty(ids.shape, complex)
-        ranked.real, ranked.imag = logs / -self.temperature * np.where(is_repeat, self.penalty, 1), ids
-        ranked.sort(kind="stable")
-        scores, ids = -ranked.real[:, :, : self.top_k], ranked.imag[:, :, : self.top_k]
+    def ranked(self, ids: np.ndarray, logs: np.ndarray) -> Ranking:
+        """Each token's successors ``ids`` in order of score, ties by id, both as new and as repeated tokens."""
+        costs = logs / -self.temperature
+        costs, both = np.hstack([costs, costs * self.penalty]), np.hstack([ids, ids])
+        order = np.lexsort([both, costs])
+        as_new, as_repeat = np.hsplit(order.argsort(axis=1).astype(np.int32), 2)
+        scores, tokens = (np.take_along_axis(values, order, axis=1) for values in (-costs, both))
+        return Ranking(ids, as_new.copy(), as_repeat - as_new, scores, tokens)
+
+    def allowed(self, texts: np.ndarray, last: np.ndarray, ranking: Ranking) -> tuple[np.ndarray, np.ndarray]:
+        """By prompt and candidate, where the ``top_k`` after ``last`` rank, and their scores, -inf if not allowed."""
+        ids = ranking.ids[last]
+        n_ids = int(max(ids.max(), texts.max())) + 1
+        own = n_ids * np.arange(last.size).reshape(*last.shape, 1)
+        if last.size * n_ids < 1 << 26:
+            is_held = np.zeros(last.size * n_ids, bool)
+            is_held[texts + own] = True
+            is_repeat = is_held.take(ids + own)
+        else:
+            is_repeat = np.isin(ids + own, texts + own, kind="sort")
+        ranks = ranking.as_new[last] + is_repeat * ranking.setback[last]
+        ranks.sort()
+        places = ranks[:, :, : self.top_k] + last[:, :, None].astype(np.int64) * ranking.scores.shape[1]
+        scores = ranking.scores.take(places)
         weights = np.exp(scores - scores[:, :, :1])
         reached = weights.cumsum(axis=2)
-        return ids, np.where(reached - weights < self.top_p * reached[:, :, -1:], scores, -np.inf)
+        return places, np.where(reached - weights < self.top_p * reached[:, :, -1:], scores, -np.inf)
 
     def chosen(self, keys: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Which extensions of each prompt are kept, best first, given their total scores."""
@@ -129,7 +157,7 @@ def _count_chances(counts: DataFrame) -> DataFrame:
     return attach(pairs, totals, "context", load="kinds").selectExpr("context", "word", "count / total as count")
 
 
-def _advance(sampler: Sampler, rows: pa.RecordBatch, entries: Entries, places: np.ndarray | None = None) -> Columns:
+def _advance(sampler: Sampler, rows: pa.RecordBatch, ranking: Ranking, places: np.ndarray | None = None) -> Columns:
     """The state of prompts at their end; or, given the ``places`` of their last tokens' entries, one step on.
 
     Candidates beyond those that a prompt has so far repeat its best one, with a total of -inf.
@@ -138,13 +166,14 @@ def _advance(sampler: Sampler, rows: pa.RecordBatch, entries: Entries, places: n
     texts = texts.reshape(len(keys), sampler.beams, -1)
     while len(short := np.flatnonzero(sizes < sampler.length)):
         last = texts[short, :, sizes[short] - 1] if places is None else places[short]
-        ids, scores = sampler.allowed(texts[short], entries["ids"][last], entries["logs"][last])
+        best, scores = sampler.allowed(texts[short, :, : sizes[short].max()], last, ranking)
         extended = (totals[short, :, None] + scores).reshape(len(short), -1)
         kept = sampler.chosen(keys[short], sizes[short], extended)
         totals[short] = np.take_along_axis(extended, kept, axis=1)
         kept = np.where(totals[short] > -np.inf, kept, kept[:, :1])
         texts[short] = texts[short[:, None], kept // sampler.top_k]
-        texts[short, :, sizes[short]] = np.take_along_axis(ids.reshape(len(short), -1), kept, axis=1)
+        added = np.take_along_axis(best.reshape(len(short), -1), kept, axis=1)
+        texts[short, :, sizes[short]] = ranking.tokens.take(added)
         sizes[short] += 1
         if places is not None:
             break
@@ -154,19 +183,23 @@ def _advance(sampler: Sampler, rows: pa.RecordBatch, entries: Entries, places: n
 def _in_tasks(state: DataFrame, table: DataFrame, sampler: Sampler) -> DataFrame:
     table = table.toArrow().sort_by("token_id")
     entries = {name: to_numpy(table[name].combine_chunks()) for name in ("ids", "logs")}
-    shared = state.sparkSession.sparkContext.broadcast(entries)
+    shared, ranking = state.sparkSession.sparkContext.broadcast(entries), []
 
     def finish(batch: pa.RecordBatch) -> Iterator[Columns]:
+        if not ranking:
+            ranking.append(sampler.ranked(**shared.value))
         for first in range(0, batch.num_rows, _PROMPTS_PER_STEP):
             rows = batch.slice(first, _PROMPTS_PER_STEP)
-            yield [*rows.drop_columns(_STATE).columns, *_advance(sampler, rows, shared.value)]
+            yield [*rows.drop_columns(_STATE).columns, *_advance(sampler, rows, *ranking)]
 
     return map_batches(state, finish, state.schema.toNullable())
 
 
 def _by_joins(state: DataFrame, table: DataFrame, sampler: Sampler) -> DataFrame:
     def advance(rows: pa.RecordBatch, found: Ragged, entries: Entries) -> Columns:
-        return _advance(sampler, rows, entries, found.values.reshape(len(found), -1))
+        used, places = np.unique(found.values, return_inverse=True)
+        ranking = sampler.ranked(entries["ids"][used], entries["logs"][used])
+        return _advance(sampler, rows, ranking, places.reshape(len(found), -1))
 
     relay, added = Relay(), "_next_size int, _next_texts array<int>, _next_totals array<double>"
     lasts = F.array(*(F.col("_texts")[beam * sampler.length + F.col("_size") - 1] for beam in range(sampler.beams)))

@@ -45,3 +45,17 @@ def test_a_model_of_counts_gives_the_same_text_broadcast_or_joined(spark, reques
     assert found[3].continuation[0] == "[UNK]" and found[4][1:] == (6, [], 0)
     request.getfixturevalue("large_tables")
     assert continued() == found
+
+
+def test_ranks_made_once_order_successors_as_their_scores_do():
+    random, sampler = np.random.default_rng(3), Sampler(top_k=6, top_p=0.9)
+    ids = np.array([random.permutation(30)[:15] for _ in range(30)])
+    logs, texts = -np.sort(random.integers(1, 5, ids.shape)).astype(float), random.integers(0, 30, (20, 5, 9))
+    ranking = sampler.ranked(ids, logs)
+    places, scores = sampler.allowed(texts, texts[:, :, -1], ranking)
+    for text, tokens, found in zip(*(x.reshape(100, -1) for x in (texts, ranking.tokens.take(places), scores))):
+        best = sorted((log / -0.7 * (1 + (i in text)), i) for i, log in zip(ids[text[-1]], logs[text[-1]]))[:6]
+        weights = np.exp([-cost for cost, _ in best])
+        n_allowed = 1 + (weights.cumsum() < 0.9 * weights.sum()).sum()
+        assert list(tokens) == [i for _, i in best]
+        assert list(found) == [-cost for cost, _ in best[:n_allowed]] + [-np.inf] * (6 - n_allowed)
