@@ -32,7 +32,7 @@ from quirelab.functions.batches import (
     to_ragged,
 )
 from quirelab.models.blocks import pack, unpack
-from quirelab.session import limit_batches, materialize, task_slots
+from quirelab.session import broadcast_limit, limit_batches, materialize, task_slots
 
 BLOCK_TOKENS = 1 << 19
 # About how many of the blocks' terms one task sums.
@@ -71,7 +71,18 @@ class TermCounts:
             return compute(block, to_ragged(answers.sort_by("range_no")["totals"]).values)
 
         answers = self._answers(ranked=False).select("block", "range_no", "totals")
-        return map_cogroups(self.blocks.drop("sample"), answers, ["block"], meet, schema)
+        spark, blocks = self.blocks.sparkSession, self.blocks.drop("sample")
+        if 8 * self._n_listed > broadcast_limit(spark) / 4:
+            return map_cogroups(blocks, answers, ["block"], meet, schema)
+        # Few totals are broadcast, and no cell moves.
+        shared = spark.sparkContext.broadcast(answers.toArrow())
+
+        def in_place(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for at, number in enumerate(batch["block"]):
+                own = shared.value.filter(pc.equal(shared.value["block"], number))
+                yield meet(batch.slice(at, 1), pa.concat_batches(own.to_batches()))
+
+        return map_batches(blocks, in_place, schema)
 
     def map_with_positions(
         self, compute: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns], schema: StructType
