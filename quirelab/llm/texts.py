@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quirelab.functions.batches import Columns, Ragged, as_schema, bounded_ranges, list_lengths, to_batch
+from quirelab.session import limit_batches
 
 SLICE_BYTES = 1 << 20
 
@@ -50,8 +51,10 @@ def map_slices(
 ) -> DataFrame:
     """Map rows in slices with at most ``limit`` bytes or items in ``column``; a longer value comes alone.
 
-    ``start_task`` runs once per task and returns the function that turns a slice into output columns.
+    ``start_task`` runs once per task and returns the function that turns a slice into output columns. Batches
+    are kept small too, since the executor and its worker both hold a whole one while it is sliced.
     """
+    limit_batches(frame.sparkSession)
     arrow_schema = to_arrow_schema(as_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,6 +65,10 @@ def map_slices(
             sizes = list_lengths(values) if pa.types.is_list(values.type) else from_binary(values).lengths
             for first, last in bounded_ranges(sizes, limit):
                 yield to_batch(compute(batch.slice(first, last - first)), arrow_schema)
+        # The worker lives on for later tasks, and its allocators would keep all that this one has freed.
+        del compute
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return frame.mapInArrow(run, schema)
 
